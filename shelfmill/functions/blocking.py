@@ -1,6 +1,5 @@
 """Recognising the pages that shops show to a crawler instead of their listings."""
 
-import re
 from functools import reduce
 from operator import or_
 
@@ -19,12 +18,18 @@ TRAFFIC_CHECK_MARKERS = ("detected unusual traffic", "please verify you are a hu
 CHALLENGE_PATH = "/challenge?"
 
 
+def _contains_any(text: Column, markers: tuple[str, ...]) -> Column:
+    return reduce(or_, [text.contains(marker) for marker in markers])
+
+
 def block_reason(html: Column, url: Column) -> Column:
     """``captcha``, ``traffic_check`` or ``challenge``, the first that applies; else null."""
-    captcha = reduce(or_, (html.contains(marker) for marker in CAPTCHA_MARKERS))
-    traffic_check = html.rlike("(?i)" + "|".join(map(re.escape, TRAFFIC_CHECK_MARKERS)))
+    # As the argument of a function, the page is lower-cased once rather than once per marker.
+    is_traffic_check = F.exists(
+        F.array(F.lower(html)), lambda text: _contains_any(text, TRAFFIC_CHECK_MARKERS)
+    )
     return (
-        F.when(captcha, "captcha")
-        .when(traffic_check, "traffic_check")
+        F.when(_contains_any(html, CAPTCHA_MARKERS), "captcha")
+        .when(is_traffic_check, "traffic_check")
         .when(url.contains(CHALLENGE_PATH), "challenge")
     )

@@ -5,13 +5,11 @@ them into prices, ratings and links is done by column expressions. A page is rea
 over its tags, without building a tree.
 """
 
-import html
 import re
 from bisect import bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections import defaultdict
 from functools import lru_cache
-from itertools import chain
+from html import unescape
 from typing import NamedTuple
 
 from shelfmill.functions.text import UNICODE_SPACE
@@ -21,15 +19,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 
 # Only start and end tags are captured. Comments, scripts, styles and declarations are skipped.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | script(?=[\s/>]).*?(?:</script[^>]*>|\Z)
+    r"""<(?: script(?=[\s/>]).*?(?:</script[^>]*>|\Z)
            | style(?=[\s/>]).*?(?:</style[^>]*>|\Z)
-           | (/?[a-z] (?:[^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | =)* (?:>|\Z))
+           | (/?[a-z] [^>=]* (?:=\s*(?:"[^"]*"|'[^']*')? [^>=]*)* >?)
+           | !--.*?(?:-->|\Z)
            | [!?/][^>]*>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAME_VALUE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_SKIPPED, _START, _EMPTY, _END = range(4)
 
+# A step of a selector describes one element, such as a.title[href*='/item/'].
 _TEST = r"""\.([\w-]+)|\[([\w:-]+)(\*?)=(?:'([^']*)'|"([^"]*)")\]"""
 _STEP = re.compile(rf"(?=\S)([a-zA-Z][\w-]*)?((?:{_TEST})*)(?:\s+|\Z)")
 
@@ -37,8 +37,9 @@ _STEP = re.compile(rf"(?=\S)([a-zA-Z][\w-]*)?((?:{_TEST})*)(?:\s+|\Z)")
 class Rule(NamedTuple):
     """Where a layout keeps a field. Of the rules for one field, the first that yields wins.
 
-    A rule reads ``attr_name``, or else the text, of the elements that match ``selector``, keeps
-    group 1 of ``value_regex`` if given, and yields the first value that isn't empty.
+    ``selector`` is made of tag names, .class, [a='v'], [a*='v'] and the descendant space. A rule
+    reads ``attr_name``, or else the text, of the matching elements, keeps group 1 of
+    ``value_regex`` if given, and yields the first value that isn't empty.
     With ``first_only``, the first matching element settles the field even if it has no value.
     With ``within``, only the card's first element that matches that selector is searched.
     """
@@ -52,146 +53,144 @@ class Rule(NamedTuple):
     rule_no: int = 0
 
 
-class Step(NamedTuple):
-    """What a selector asks of one element, such as ``a.title[href*='/item/']``."""
-
-    tag: str
-    classes: frozenset[str]
-    attributes: tuple[tuple[str, bool, str], ...]
-
-    def accepts(self, tag: str, classes: set[str], attributes: dict[str, str]) -> bool:
-        if self.tag not in ("", tag) or not self.classes <= classes:
-            return False
-        return all(
-            name in attributes and (value in attributes[name] if partly else value == attributes[name])
-            for name, partly, value in self.attributes
-        )
-
-
-def selector_steps(selector: str) -> list[Step]:
-    """The steps of a selector made of tags, classes, [a='v'], [a*='v'] and descendant spaces."""
-    parts = list(_STEP.finditer(selector))
-    if not parts or "".join(part[0] for part in parts) != selector.lstrip():
-        raise ValueError(f"Unsupported selector: {selector!r}")
-    steps = []
-    for part in parts:
-        tests = re.findall(_TEST, part[2])
-        classes = frozenset(name for name, *_ in tests if name)
-        attributes = tuple((a.lower(), bool(star), one or two) for _, a, star, one, two in tests if a)
-        steps.append(Step((part[1] or "").lower(), classes, attributes))
-    return steps
-
-
 class Page(NamedTuple):
     """A page that has been read. An element is known by the position of its start tag."""
 
     texts: list[str]
+    tags: list[tuple[int, str, int, dict[str, str]]]
     matches: dict[str, list[int]]
     ends: dict[int, int]
-    attributes: dict[int, dict[str, str]]
 
-    def find(self, selector: str, parent: int = -1) -> list[int]:
-        """The matching descendants of an element, or of the page, in document order."""
-        found, end = self.matches[selector], self.ends.get(parent, len(self.texts))
+    def find(self, selector: str, parent: int) -> list[int]:
+        """The matching descendants of an element, or with -1 of the page, in document order."""
+        found, end = self.matches.get(selector, []), self.ends.get(parent, len(self.tags))
         return found[bisect_right(found, parent) : bisect_right(found, end)]
 
     def read(self, element: int, rule: Rule) -> str | None:
         """The value that a rule takes from an element."""
         if rule.attr_name is None:
             pieces = self.texts[element : self.ends.get(element)]
-            value = "".join([html.unescape(piece).strip(UNICODE_SPACE) for piece in pieces])
+            value = "".join([unescape(piece).strip(UNICODE_SPACE) for piece in pieces if piece])
         else:
-            value = self.attributes[element].get(rule.attr_name.lower())
+            *_, attributes = self.tags[element]
+            value = attributes.get(rule.attr_name.lower())
         if value and rule.value_regex is not None:
             found = re.search(rule.value_regex, value)
             return found and found[1]
         return value
 
-    def settle(self, rules: Iterable[Rule], parent: int = -1) -> tuple[Rule | None, str | None]:
-        """The winning rule of a field and its value."""
+    def settle(self, rules: list[Rule], parent: int, winners: list[int]) -> dict[str, str | None]:
+        """The value of each field inside an element. The winning rules are added to ``winners``."""
+        values = {}
         for rule in rules:
-            for scope in self.find(rule.within, parent)[:1] if rule.within else [parent]:
+            if rule.field_name in values:
+                continue
+            for scope in self.find(rule.within, parent)[:1] if rule.within else (parent,):
                 for element in self.find(rule.selector, scope):
                     value = self.read(element, rule)
                     if value or rule.first_only:
-                        return rule, value
-        return None, None
+                        values[rule.field_name] = value
+                        winners.append(rule.rule_no)
+                        break
+        return values
 
 
 class PageReader:
     """Applies the rules of one layout to pages.
 
-    Each selector step has a bit. While tags open and close, an integer per open element says
-    which steps its descendants may match next, so all selectors are tested at once.
+    Each selector step has a bit. While tags open and close, one integer says which steps the
+    next element may match, given its ancestors. So all selectors are tested at once.
     """
 
     def __init__(self, rules: list[Rule]):
-        self._fields: dict[str, list[Rule]] = defaultdict(list)
+        self._rules, self._steps, self._first_steps, self._last_steps = rules, [], 0, {}
         for rule in rules:
-            self._fields[rule.field_name].append(rule)
             if rule.value_regex is not None and not re.compile(rule.value_regex).groups:
                 raise ValueError(f"The pattern {rule.value_regex!r} has no group")
-        self._card_rules = self._fields.pop("card", [])
-        self._next_rules = self._fields.pop("next", [])
-
-        self._steps: list[Step] = []
-        self._first_steps, self._last_steps = 0, {}
-        for selector in set(chain(*[(rule.selector, rule.within) for rule in rules])) - {None}:
-            self._first_steps |= 1 << len(self._steps)
-            self._steps += selector_steps(selector)
-            self._last_steps[selector] = 1 << len(self._steps) - 1
-        self._describe = lru_cache(maxsize=4096)(self._describe_tag)
-
-    def __call__(self, markup: str) -> dict:
+            for selector in {rule.selector, rule.within} - {None, *self._last_steps}:
+                self._add_selector(selector)
+        # Shops repeat the same tags on every card and page.
+        self._describe = lru_cache(maxsize=8192)(self._describe)
+        self._candidate_steps = lru_cache(maxsize=8192)(self._candidate_steps)
+        self._completed = lru_cache(maxsize=8192)(self._completed)
+
+    def __call__(self, html: str) -> dict:
         """The page's ``cards`` with their values, its ``next`` link and the ``rules`` that won."""
-        page = self._scan(markup)
-        next_rule, next_link = page.settle(self._next_rules)
-        card_rule = next((rule for rule in self._card_rules if page.find(rule.selector)), None)
-        cards, winners = [], [card_rule, next_rule]
-        for card_no, element in enumerate(page.find(card_rule.selector) if card_rule else [], 1):
-            card = {}
-            for name, rules in self._fields.items():
-                winner, card[name] = page.settle(rules, element)
-                winners.append(winner)
-            cards.append({**card, "card_no": card_no})
-        return {"cards": cards, "next": next_link, "rules": [r.rule_no for r in winners if r]}
-
-    def _describe_tag(self, tag: str) -> tuple[str, dict[str, str], int, bool]:
-        """Name, attributes, the steps it passes, and whether it has no content."""
-        (name, *_), *pairs = _NAME_VALUE.findall(tag)
-        name = name.lower()
-        attributes = {key.lower(): html.unescape(a or b or c) for key, a, b, c in reversed(pairs)}
-        classes = set(attributes.get("class", "").split())
-        passed = [n for n, step in enumerate(self._steps) if step.accepts(name, classes, attributes)]
+        page = self._scan(html)
+        live = [rule for rule in self._rules if rule.selector in page.matches]
+        value_rules = [rule for rule in live if rule.field_name not in ("card", "next")]
+        winners, cards = [], []
+        for rule in [rule for rule in live if rule.field_name == "card"][:1]:
+            winners.append(rule.rule_no)
+            for card_no, card in enumerate(page.matches[rule.selector], 1):
+                cards.append({**page.settle(value_rules, card, winners), "card_no": card_no})
+        link = page.settle([rule for rule in live if rule.field_name == "next"], -1, winners)
+        return {"cards": cards, "next": link.get("next"), "rules": winners}
+
+    def _add_selector(self, selector: str) -> None:
+        steps = list(_STEP.finditer(selector))
+        if not steps or "".join(step[0] for step in steps) != selector.lstrip():
+            raise ValueError(f"Unsupported selector: {selector!r}")
+        self._first_steps |= 1 << len(self._steps)
+        for step in steps:
+            parts, bit = re.findall(_TEST, step[2]), 1 << len(self._steps)
+            classes = {name for name, *_ in parts if name}
+            tests = [(key.lower(), partly, a or b) for _, key, partly, a, b in parts if key]
+            self._steps.append((bit, (step[1] or "").lower(), classes, tests))
+            self._last_steps[selector] = bit
+
+    def _candidate_steps(self, name: str, class_text: str) -> list[tuple[int, list]]:
+        """The steps that fit a tag's name and classes, with the attribute tests that remain."""
+        return [
+            (bit, tests)
+            for bit, tag, classes, tests in self._steps
+            if tag in ("", name) and classes.issubset(class_text.split())
+        ]
+
+    def _completed(self, steps: int) -> list[str]:
+        return [selector for selector, last in self._last_steps.items() if steps & last]
+
+    def _describe(self, tag: str | None) -> tuple[int, str, int, dict[str, str]]:
+        """A tag's kind, its name, the steps that it passes and its attributes."""
+        if tag is None or tag[-1] != ">":
+            return _SKIPPED, "", 0, {}
+        first, *pairs = _NAME_VALUE.findall(tag)
+        name = first[0].lower()
+        if tag[0] == "/":
+            return _END, name, 0, {}
+        attributes = {key.lower(): unescape(a or b or c) for key, a, b, c in reversed(pairs)}
+        passed = 0
+        for bit, tests in self._candidate_steps(name, attributes.get("class", "")):
+            for key, partly, wanted in tests:
+                value = attributes.get(key)
+                if value is None or not (wanted in value if partly else wanted == value):
+                    break
+            else:
+                passed |= bit
         closes_itself = tag.endswith("/>") and not (pairs and pairs[-1][3].endswith("/"))
-        return name, attributes, sum(1 << n for n in passed), name in _VOID or closes_itself
-
-    def _scan(self, markup: str) -> Page:
-        pieces = _MARKUP.split(markup)
-        page = Page(texts=pieces[2::2], matches=defaultdict(list), ends={}, attributes={})
-        expected, open_elements, open_names = self._first_steps, [], Counter()
-        for position, tag in enumerate(pieces[1::2]):
-            if tag is None or tag[-1] != ">":
-                continue
-            name, attributes, passed, is_empty = self._describe(tag)
-            if tag[0] == "/":
+        return _EMPTY if closes_itself or name in _VOID else _START, name, passed, attributes
+
+    def _scan(self, html: str) -> Page:
+        pieces = _MARKUP.split(html)
+        tags, matches, ends = list(map(self._describe, pieces[1::2])), defaultdict(list), {}
+        expected, open_elements, open_counts = self._first_steps, [], defaultdict(int)
+        for position, (kind, name, passed, _) in enumerate(tags):
+            if kind == _END:
                 # An end tag also closes what was left open inside; a stray one closes nothing.
                 closed = None
-                while closed != name and open_names[name]:
+                while closed != name and open_counts[name]:
                     closed, start, expected = open_elements.pop()
-                    open_names[closed] -= 1
-                    page.ends[start] = position
+                    open_counts[closed] -= 1
+                    ends[start] = position
                 continue
             reached = passed & expected
             if reached:
-                page.attributes[position] = attributes
-                for selector, last_step in self._last_steps.items():
-                    if reached & last_step:
-                        page.matches[selector].append(position)
-            if is_empty:
-                page.ends[position] = position
-            else:
+                for selector in self._completed(reached):
+                    matches[selector].append(position)
+            if kind == _START:
                 open_elements.append((name, position, expected))
-                open_names[name] += 1
+                open_counts[name] += 1
                 expected |= reached << 1
-        return page
+            else:
+                ends[position] = position
+        return Page(pieces[2::2], tags, matches, ends)

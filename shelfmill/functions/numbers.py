@@ -2,6 +2,9 @@
 
 Spark orders NaN above every number and lets it poison sums, so everything that is not a finite
 number becomes null here and later code only has to think about null.
+
+Texts are checked by a pattern before they are cast. Besides being stricter, that is faster: a
+cast that fails costs an exception.
 """
 
 from pyspark.sql import Column
@@ -40,9 +43,10 @@ def truncate(number: Column) -> Column:
 def to_count(text: Column) -> Column:
     """A finite ASCII decimal cut toward zero; null for other text and beyond 64 bits.
 
-    Plain integers don't pass through a double, so they keep all their digits.
+    Integers too long for a double keep all their digits.
     """
-    count = F.coalesce(text.try_cast("long"), truncate(text.try_cast("double")))
+    exact = F.when(F.length(text) > 15, text.try_cast("long"))
+    count = F.coalesce(exact, truncate(text.try_cast("double")))
     return F.when(text.rlike(rf"\A{DECIMAL}\z"), count)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmill.functions.numbers import finite, to_number
+from shelfmill.functions.numbers import to_number
 from shelfmill.functions.text import UNICODE_SPACE, trim_space, without_commas
 
 # How a text that is a price begins: a currency sign, at most one space, a digit.
@@ -12,12 +12,12 @@ CURRENCY_START = f"^[$€£][{UNICODE_SPACE}]?[0-9]"
 
 def money_price(text: Column) -> Column:
     """All digits and dots of the text as one number; a range such as "$1.50 to $2.50" is null."""
-    return finite(F.regexp_replace(text, "[^0-9.]+", "").try_cast("double"))
+    return to_number(F.regexp_replace(text, "[^0-9.]+", ""))
 
 
 def first_number_price(text: Column) -> Column:
     """The first number in the text, whatever stands around it."""
-    return finite(without_commas(F.regexp_extract(text, "[0-9,.]+", 0)).try_cast("double"))
+    return to_number(without_commas(F.regexp_extract(text, "[0-9,.]+", 0)))
 
 
 def first_token_price(text: Column) -> Column:
@@ -32,7 +32,7 @@ def split_price(whole: Column, fraction: Column) -> Column:
     """
     cents = F.regexp_replace(F.coalesce(trim_space(fraction), F.lit("")), r"^\.+", "")
     text = F.concat(without_commas(trim_space(whole)), F.lit("."), cents)
-    return finite(F.regexp_extract(text, r"\A[0-9]+\.[0-9]*\z", 0).try_cast("double"))
+    return to_number(F.regexp_extract(text, r"\A[0-9]+\.[0-9]*\z", 0))
 
 
 def joined_pieces(whole: Column, fraction: Column) -> Column:

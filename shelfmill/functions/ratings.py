@@ -3,23 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmill.functions.numbers import finite, to_integer
-from shelfmill.functions.text import trim_space, without_commas
+from shelfmill.functions.numbers import to_integer, to_number
+from shelfmill.functions.text import UNICODE_SPACE, trim_space, without_commas
 
 
 def text_rating(text: Column) -> Column:
     """The number that a text such as "4.5 of 5 stars" starts with."""
-    return finite(F.regexp_extract(trim_space(text), "^[0-9.]+", 0).try_cast("double"))
+    return to_number(F.regexp_extract(text, f"^[{UNICODE_SPACE}]*([0-9.]+)", 1))
 
 
 def class_rating(classes: Column) -> Column:
     """The whole stars named by a class attribute such as "item-rating rating-4"."""
-    return F.regexp_extract(classes, "rating-([0-9]+)", 1).try_cast("long")
+    return to_integer(F.regexp_extract(classes, "rating-([0-9]+)", 1))
 
 
 def bracket_reviews(text: Column) -> Column:
     """The first count in parentheses, as in "votes (1,234) so far"."""
-    return without_commas(F.regexp_extract(text, r"\(([0-9,]+)\)", 1)).try_cast("long")
+    return to_integer(without_commas(F.regexp_extract(text, r"\(([0-9,]+)\)", 1)))
 
 
 def lenient_reviews(text: Column) -> Column:

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmill.functions.numbers import ASCII_SPACE
-
 # The characters with the Unicode property White_Space.
 UNICODE_SPACE = (
     "\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -29,10 +27,10 @@ def without_commas(text: Column) -> Column:
 
 def title_key(title: Column) -> Column:
     """A title in the form in which titles are compared: lower case, single spaces, no padding."""
-    return F.trim(F.regexp_replace(F.lower(title), f"[{ASCII_SPACE}]+", " "))
+    # Single spaces are left alone, which spares most titles any rewriting.
+    return F.trim(F.regexp_replace(F.lower(title), r"\s{2,}|[\t-\r]", " "))
 
 
 def title_words(title: Column) -> Column:
-    """The distinct lower-cased words of a title. Decimals such as 15.6 stay one word."""
-    word = r"(?:[\p{L}\p{M}\p{N}]++|(?<=[0-9])\.(?=[0-9]))++"
-    return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(word), 0))
+    """The distinct lower-cased runs of letters and digits in a title."""
+    return F.array_distinct(F.array_remove(F.split(F.lower(title), r"\P{LD}+"), ""))

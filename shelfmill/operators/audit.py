@@ -1,6 +1,6 @@
 """Accounts of what cleaning and storing do to the records: what is dropped, hidden or behind."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import PRICE_TOLERANCE, finite, to_number
@@ -49,7 +49,7 @@ def cleaning_losses(records: DataFrame) -> DataFrame:
         F.count("*").alias("firsts"), F.count("price").alias("priced")
     )
 
-    def records_lacking(name: str | None):
+    def records_lacking(name: str | None) -> Column:
         return F.sum(F.when(F.col("gap").eqNullSafe(name), F.col("records")).otherwise(0))
 
     return (

@@ -83,7 +83,8 @@ def compare_counts(
     ]
     # Partitioning by category alone serves both the widening and the count of shops.
     by_group = per_field.repartition("category").groupBy(*GROUP_FIELDS)
-    return in_shared_categories(by_group.agg(*columns, F.max("products").alias("count")), min_sources)
+    groups = by_group.agg(*columns, F.max("products").alias("count"))
+    return in_shared_categories(groups, min_sources)
 
 
 def leading_rows(comparison: DataFrame, categories: int = 7, rows_each: int = 3) -> DataFrame:
@@ -95,10 +96,7 @@ def leading_rows(comparison: DataFrame, categories: int = 7, rows_each: int = 3)
 
 def cheapest_offers(products: DataFrame) -> DataFrame:
     """For each title that several shops list, the cheapest offer and the best one elsewhere."""
-    offers = products.withColumn("title_key", title_key(F.col("title"))).where(
-        F.col("source").isNotNull() & (finite(F.col("price")) > 0) & (F.col("title_key") != "")
-    )
-    per_shop = offers.groupBy("title_key", "source").agg(
+    per_shop = _offers(products).groupBy("title_key", "source").agg(
         F.count("*").alias("listings"),
         F.min(F.struct("price", "id")).alias("best"),
         F.max("price").alias("max_price"),
@@ -117,3 +115,37 @@ def cheapest_offers(products: DataFrame) -> DataFrame:
         F.row_number().over(cheapest_first).alias("_rank"),
     )
     return ranked.where((F.col("_rank") == 1) & (F.col("sources") > 1)).drop("_rank")
+
+
+def price_positions(products: DataFrame) -> DataFrame:
+    """How dear each shop is on the titles that other shops list too.
+
+    Unlike a mean per category, this doesn't depend on what else a shop carries. ``price_level``
+    is the geometric mean, over those titles, of the shop's best price divided by the geometric
+    mean of the other shops' best prices; ``cheapest`` counts the titles that none sells for less.
+    """
+    offers = _offers(products).groupBy("title_key", "source").agg(F.min("price").alias("price"))
+    same_title, log_price = Window.partitionBy("title_key"), F.log("price")
+    rivals = F.count("*").over(same_title) - 1
+    rival_level = F.try_divide(F.sum(log_price).over(same_title) - log_price, rivals)
+    compared = offers.select(
+        "source",
+        (log_price - rival_level).alias("gap"),
+        (F.col("price") == F.min("price").over(same_title)).alias("is_cheapest"),
+    )
+    return (
+        compared.dropna(subset="gap")
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("shared_titles"),
+            F.count_if("is_cheapest").alias("cheapest"),
+            F.exp(F.avg("gap")).alias("price_level"),
+        )
+    )
+
+
+def _offers(products: DataFrame) -> DataFrame:
+    """The products with a shop, a price above 0 and a title, which is added as ``title_key``."""
+    priced = products.where(F.col("source").isNotNull() & (finite(F.col("price")) > 0))
+    title = F.col("title")
+    return priced.where(title.rlike(r"\S")).withColumn("title_key", title_key(title))

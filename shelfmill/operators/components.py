@@ -43,14 +43,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _rank(column: str, seed: int) -> Column:
-    """The first pass ranks by id, which at once contracts stars around their lowest id."""
+    """The first pass ranks by id, which at once merges each star into their lowest id."""
     shuffled = F.xxhash64(F.lit(seed), column) if seed else F.lit(0)
     return F.struct(shuffled.alias("hash"), F.col(column).alias("id"))
 
 
 def _follow(rows: DataFrame, leaders: Lookup) -> DataFrame:
     """Replace ``node`` by its leader. Broadcast joins can pile up; shuffled ones are kept."""
-    moved = leaders.join(rows, "left").withColumn("node", F.coalesce("leader", "node")).drop("leader")
+    joined = leaders.join(rows, "left")
+    moved = joined.withColumn("node", F.coalesce("leader", "node")).drop("leader")
     return moved if leaders.is_small else checkpoint(moved)
 
 

@@ -75,7 +75,7 @@ def rule_usage(pages: DataFrame, shops: DataFrame, selector_rules: DataFrame) ->
         .groupBy("source", "rule_no")
         .agg(F.count("*").alias("times"), F.sum("cards").alias("cards"))
     )
-    totals = tallies.where(F.col("rule_no").isNull()).selectExpr("source", "times AS pages", "cards")
+    totals = tallies.where("rule_no IS NULL").selectExpr("source", "times AS pages", "cards")
     wins = tallies.selectExpr("source", "rule_no", "times AS wins")
     is_page_rule = F.col("field_name").isin("card", "next")
     chances = F.when(is_page_rule, F.col("pages")).otherwise(F.col("cards"))

@@ -1,7 +1,6 @@
 """The tables behind the charts: histogram, density curve, box plots and strip plots."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from shelfmill.operators.joins import join_lookup
 from shelfmill.operators.quantiles import QUARTILES, describe_counts, weight_where
 from shelfmill.operators.statistics import field_counts, numeric_fields
 from shelfmill.schemas import DOUBLE, GROUP_FIELDS, INT, LONG, struct_of
+from shelfmill.sources.inputs import literal_rows
 
 _HISTOGRAM = struct_of(bin=INT, lower_edge=DOUBLE, upper_edge=DOUBLE, n=LONG)
 _CURVE = struct_of(point=INT, x=DOUBLE, density=DOUBLE)
@@ -44,7 +44,7 @@ def histogram(rows: DataFrame, field: str = "price", bins: int = 40) -> DataFram
     spark, values = rows.sparkSession, _finite_values(rows, field)
     low, high = values.agg(F.min("value"), F.max("value")).first()
     if low is None:
-        return spark.createDataFrame([], _HISTOGRAM)
+        return literal_rows(spark, _HISTOGRAM)
     if low == high:
         low, high = low - 0.5, high + 0.5
     width = (high - low) / bins
@@ -78,7 +78,7 @@ def density_curve(rows: DataFrame, field: str = "price", points: int = 200) -> D
     spark, values, value = rows.sparkSession, _finite_values(rows, field), F.col("value")
     n, low, high, std = values.agg(F.count("*"), F.min(value), F.max(value), F.std(value)).first()
     if low == high or not std:
-        return spark.createDataFrame([], _CURVE)
+        return literal_rows(spark, _CURVE)
     bandwidth, step = std * n**-0.2, (high - low) / (points - 1)
 
     cells = values.groupBy(F.floor((value - low) / bandwidth * _CELLS_PER_BANDWIDTH)).agg(

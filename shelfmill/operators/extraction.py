@@ -18,9 +18,8 @@ from shelfmill.functions.prices import currency_candidate, money_price
 from shelfmill.functions.ratings import lenient_reviews
 from shelfmill.functions.text import trim_to_null
 from shelfmill.operators import layouts
-from shelfmill.operators.joins import join_lookup
 from shelfmill.schemas import INT, LONG, RECORD_FIELDS, TEXT, struct_of
-from shelfmill.sources.inputs import configuration_rows
+from shelfmill.sources.inputs import broadcast_configuration, configuration_rows
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +29,8 @@ cloudpickle.register_pickle_by_value(markup)
 CARD_FIELDS = ("title", "url", "img_url", "price", "whole", "fraction", "rating", "reviews")
 CARD_ORDER = ("page_id", "card_no")
 
+_FEW_FILES = 32
+
 RulesByLayout = Mapping[str, list[Rule]]
 
 
@@ -45,7 +46,7 @@ def load_rules(selector_rules: DataFrame, fields: Collection[str] | None = None)
 
 def with_shop(rows: DataFrame, shops: DataFrame) -> DataFrame:
     """The rows whose exact source is a configured shop, with that shop's settings."""
-    return join_lookup(rows, shops, ["source"])
+    return rows.join(broadcast_configuration(shops), "source")
 
 
 def fetched_pages(pages: DataFrame, shops: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def scan_pages(pages: DataFrame, rules: RulesByLayout, fields: Sequence[str] = (
 
     # Reading a page costs far more than moving it, so pages in few files are spread out first.
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(pages.inputFiles()) < cores:
+    if 0 < len(pages.inputFiles()) <= min(cores, _FEW_FILES):
         pages = pages.repartition(cores)
     schema = T.StructType([*pages.drop("html").schema, *found])
     return pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(scan, schema)

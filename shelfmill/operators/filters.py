@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 
 from shelfmill.functions.numbers import DECIMAL, PRICE_TOLERANCE
 from shelfmill.operators.grouping import lowest_per_group, union_all
-from shelfmill.sources.inputs import configuration_rows
+from shelfmill.schemas import LONG, TEXT, struct_of
+from shelfmill.sources.inputs import configuration_rows, literal_rows
+from shelfmill.sources.workspace import checkpoint
 
 _ORDERINGS = {">": operator.gt, "<": operator.lt, ">=": operator.ge, "<=": operator.le}
 _SEARCHES = ("contains", "not contains")
@@ -136,7 +138,7 @@ def answer_requests(
     ]
     # Every valid request starts from no matches, so that one without any still gets its answer.
     is_ok = F.col("status") == "ok"
-    judged = requests.sparkSession.createDataFrame(statuses, "request_no long, status string")
+    judged = literal_rows(requests.sparkSession, struct_of(request_no=LONG, status=TEXT), statuses)
     no_matches = judged.withColumns(
         {"matches": F.when(is_ok, 0).cast("long"), "id": F.lit(None).cast("long")}
     )
@@ -155,6 +157,8 @@ def _request_condition(rows: DataFrame, request: Row) -> Column:
 def _count_matches(rows: DataFrame, tests: list[tuple[int, Column]], shown: int) -> DataFrame:
     """Per request, one row with its ``matches`` and up to ``shown`` rows with an ``id`` each."""
     passed = F.array(*[F.when(test, F.lit(number).cast("long")) for number, test in tests])
-    hits = rows.select(F.explode(passed).alias("request_no"), "id").dropna(subset="request_no")
+    # Searching the texts is the dear part, so it is done once for both the counts and the ids.
+    tested = checkpoint(rows.select("id", passed.alias("passed")))
+    hits = tested.select(F.explode("passed").alias("request_no"), "id").dropna(subset="request_no")
     totals = hits.groupBy("request_no").agg(F.count("*").alias("matches"))
     return union_all(totals, lowest_per_group(hits, ["request_no"], ["id"], shown))

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
+
 _SALTS = 256
 
 
@@ -16,7 +18,14 @@ def union_all(*frames: DataFrame) -> DataFrame:
 
 def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the frames, with a first column that holds the label of each row's frame."""
-    return union_all(*[rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items()])
+    labelled = [rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items()]
+    return union_all(*labelled)
+
+
+def zero_rows(spark: SparkSession, key: str, groups: Sequence[str], counter: str) -> DataFrame:
+    """A row with ``counter`` 0 for each group, so that an aggregate has it even without data."""
+    names = F.explode(F.lit(list(groups)).cast("array<string>"))
+    return spark.range(1, numPartitions=1).select(names.alias(key), F.lit(0).alias(counter))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,23 +34,34 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     This is an aggregate, not a window, so a hot key is cut to one row per task before the
     shuffle. Rows that tie in ``order`` should be copies of each other.
     """
-    return _one_per_key(rows, keys, order, F.min_by)
+    return pick_per_key(rows, keys, order, F.min_by).drop(KEY_HASH)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that comes last by ``order`` for each key; see :func:`first_per_key`."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return pick_per_key(rows, keys, order, F.max_by).drop(KEY_HASH)
+
+
+def key_hash(*keys: str) -> Column:
+    """A hash to put before the keys wherever Spark sorts by them.
+
+    Spark's sort looks at the first eight bytes of a key before it compares whole rows, and those
+    are the same for all urls. The keys themselves still decide what is equal.
+    """
+    return F.xxhash64(*keys).alias(KEY_HASH)
 
 
-def _one_per_key(
+def pick_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     pick: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return winners.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
+    """One row per key, chosen by min_by or max_by, and partitioned by its key hash and keys."""
+    others = F.struct(*[name for name in rows.columns if name not in keys])
+    winners = rows.groupBy(key_hash(*keys), *keys).agg(pick(others, F.struct(*order)).alias("_row"))
+    columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
+    return winners.select(*columns, KEY_HASH)
 
 
 def lowest_per_group(
@@ -64,4 +84,6 @@ def lowest_per_group(
 
 def has_group_above(rows: DataFrame, keys: Sequence[str], size: int) -> bool:
     """Whether any group has more than ``size`` rows."""
+    if rows.offset(size).isEmpty():
+        return False
     return not rows.groupBy(*keys).count().where(F.col("count") > size).isEmpty()

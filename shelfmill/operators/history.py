@@ -1,10 +1,12 @@
-"""What repeated sightings of a listing say about its price."""
+"""What repeated sightings of a listing say about its price and its time on offer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import PRICE_TOLERANCE
-from shelfmill.operators.cleaning import with_numbers
+from shelfmill.functions.times import utc_day, utc_week
+from shelfmill.operators.cleaning import with_lower_keys, with_numbers
+from shelfmill.operators.grouping import key_hash, last_per_key
 from shelfmill.operators.ordering import with_previous
 
 # The order in which sightings happened, whatever the order in which they were delivered.
@@ -19,8 +21,8 @@ def priced_sightings(records: DataFrame) -> DataFrame:
 
 def price_changes(records: DataFrame) -> DataFrame:
     """One row per sighting whose price differs from that of the listing's sighting before."""
-    sightings = priced_sightings(records).select("url", *TIME_ORDER, "price").distinct()
-    pairs = with_previous(sightings, ["url"], TIME_ORDER, ["scraped_at", "price"])
+    sightings = priced_sightings(records).select("url", *TIME_ORDER, "price")
+    pairs = with_previous(sightings, ["url"], TIME_ORDER, ["price"])
     old, new = F.col("previous.price"), F.col("price")
     return pairs.where(F.abs(new - old) > PRICE_TOLERANCE).select(
         "record_id",
@@ -48,3 +50,49 @@ def latest_prices(records: DataFrame) -> DataFrame:
         F.col("latest.scraped_at").alias("last_seen"),
         *("first_seen", "min_price", "max_price"),
     )
+
+
+def price_cuts(records: DataFrame, days: int = 30) -> DataFrame:
+    """Each fall in a listing's daily price, and whether it is a ``new_low``.
+
+    A day's price is the last one seen on that UTC day. A cut is a new low if it goes below every
+    daily price of the ``days`` before, so a cut that only undoes a recent rise is not.
+    """
+    price, day = F.col("price"), utc_day(F.col("scraped_at")).alias("day")
+    sightings = priced_sightings(records).where(price > 0).select("url", day, *TIME_ORDER, "price")
+    by_day = Window.partitionBy(key_hash("url"), "url").orderBy(F.unix_date("day"))
+    daily = last_per_key(sightings, ["url", "day"], TIME_ORDER).select(
+        "url",
+        "day",
+        F.lag(price).over(by_day).alias("old_price"),
+        price.alias("new_price"),
+        F.min(price).over(by_day.rangeBetween(-days, -1)).alias("recent_low"),
+    )
+    new_price = F.col("new_price") + PRICE_TOLERANCE
+    is_new_low = F.coalesce(new_price < F.col("recent_low"), F.lit(True))
+    return daily.where(new_price < F.col("old_price")).withColumn("new_low", is_new_low)
+
+
+def range_changes(records: DataFrame) -> DataFrame:
+    """Per shop and UTC week, the listings seen: first-time, continued, or back after a gap.
+
+    ``gone`` counts those of the week before that weren't seen again, in weeks with any listing.
+    """
+    week, gap = F.col("week_start"), F.col("gap")
+    by_week = Window.partitionBy(key_hash("url"), "url", "source").orderBy(week)
+    weeks = (
+        with_lower_keys(records.dropna(subset=["source", "url", "scraped_at"]))
+        .select("source", "url", utc_week(F.col("scraped_at")).alias("week_start"))
+        .distinct()
+        .withColumn("gap", F.datediff(week, F.lag(week).over(by_week)))
+        .groupBy("source", week)
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(gap.isNull()).alias("first_seen"),
+            F.count_if(gap == 7).alias("continued"),
+            F.count_if(gap > 7).alias("returned"),
+        )
+    )
+    week_before = Window.partitionBy("source").orderBy(F.unix_date(week)).rangeBetween(-7, -7)
+    listed_before = F.coalesce(F.sum("listings").over(week_before), F.lit(0))
+    return weeks.withColumn("gone", listed_before - F.col("continued"))

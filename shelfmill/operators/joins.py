@@ -1,18 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmill.limits import max_broadcast_bytes
-from shelfmill.operators.grouping import first_per_key
+from shelfmill.limits import max_broadcast_bytes, max_group_rows
+from shelfmill.operators.grouping import KEY_HASH, key_hash, pick_per_key
 from shelfmill.sources.workspace import checkpoint
 
 # A key that isn't among this many most frequent ones holds less than 1/HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 
+Operator = Callable[[DataFrame], DataFrame]
+
 
 class Lookup:
     """A table with at most one row per key, computed once and measured, to join many rows to.
@@ -24,7 +26,9 @@ class Lookup:
     def __init__(self, entries: DataFrame, keys: Sequence[str]):
         self.entries = checkpoint(entries)
         self.keys = keys
-        self.is_small = _bytes_of(self.entries) <= max_broadcast_bytes(entries.sparkSession)
+        size = _bytes_of(self.entries)
+        self.is_empty = size == 0
+        self.is_small = size <= max_broadcast_bytes(entries.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join, in which null keys match each other."""
@@ -35,9 +39,9 @@ class Lookup:
         hottest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
         hot_keys = F.broadcast(checkpoint(hottest.select(*keys)))
         hot_entries = F.broadcast(_join(self.entries, hot_keys, keys, "left_semi"))
-        hot = _join(_join(rows, hot_keys, keys, "left_semi"), hot_entries, keys, how)
-        rest = _join(_join(rows, hot_keys, keys, "left_anti"), self.entries.hint("merge"), keys, how)
-        return hot.unionByName(rest)
+        hot, rest = [_join(rows, hot_keys, keys, side) for side in ("left_semi", "left_anti")]
+        shuffled = _join(rest, self.entries.hint("merge"), keys, how)
+        return _join(hot, hot_entries, keys, how).unionByName(shuffled)
 
 
 def join_lookup(
@@ -60,16 +64,42 @@ def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
     )
 
 
-def first_unseen(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The first row of each key that ``stored`` lacks; null counts as one key.
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], small: Operator, large: Operator
+) -> DataFrame:
+    """Apply ``small`` to the groups that fit one task and ``large`` to any others.
 
-    Both sides are cut to one row per key before they meet. Wrapping the key in a struct makes
-    nulls equal in a plain join, which can then reuse the partitioning of the two aggregates.
+    The two must compute the same. This lets the usual groups take a cheap way that gathers each
+    in one place, while a hot group takes a dearer way that spreads it.
+    """
+    sizes = rows.groupBy(key_hash(*keys)).count()
+    hot = Lookup(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)), [KEY_HASH])
+    if hot.is_empty:
+        return small(rows)
+    hashed = rows.select("*", key_hash(*keys))
+    usual, oversized = [hot.join(hashed, how).drop(KEY_HASH) for how in ("left_anti", "left_semi")]
+    return small(usual).unionByName(large(oversized))
+
+
+def first_with_stored(
+    rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str], summary: Column
+) -> DataFrame:
+    """The first row of each key, with an aggregate of the stored rows of that key, or null.
+
+    Both sides are cut to one row per key before they meet. Null counts as one key: wrapped in a
+    struct it equals itself in a plain join, which reuses the partitioning of the two aggregates.
     """
     wrapped = F.struct(key)
-    firsts = first_per_key(rows.withColumn(key, wrapped), [key], order)
-    unseen = firsts.join(stored.select(wrapped.alias(key)).distinct(), key, "left_anti")
-    return unseen.withColumn(key, F.col(key)[key]).select(*rows.columns)
+    firsts = pick_per_key(rows.withColumn(key, wrapped), [key], order, F.min_by)
+    held = stored.withColumn(key, wrapped).groupBy(key_hash(key), key).agg(summary)
+    joined = firsts.join(held, [KEY_HASH, key], "left")
+    return joined.withColumn(key, F.col(key)[key]).select(*rows.columns, held.columns[-1])
+
+
+def first_unseen(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The first row of each key that ``stored`` lacks; null counts as one key."""
+    marked = first_with_stored(rows, stored, key, order, F.lit(True).alias("_is_stored"))
+    return marked.where(F.col("_is_stored").isNull()).drop("_is_stored")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -86,6 +86,12 @@ class CategoryModel:
             *rows.columns, category.alias("predicted_category"), confidence.alias("confidence")
         )
 
+    def misfiled(self, rows: DataFrame, min_confidence: float = 0.99) -> DataFrame:
+        """The rows filed under a known category although their title clearly says another."""
+        filed, suggested = F.trim(F.lower("category")), F.trim(F.lower("predicted_category"))
+        scored = self.predict(rows.where(~filed.isin(*UNKNOWN_CATEGORIES)))
+        return scored.where((filed != suggested) & (F.col("confidence") >= min_confidence))
+
 
 @dataclass(frozen=True)
 class PriceModel:
@@ -107,7 +113,8 @@ class PriceModel:
             solver="normal", regParam=1 / examples, elasticNetParam=0.05, standardization=False
         )
         training = priced.select(F.log("price").alias("label"), _price_terms().alias("terms"))
-        return cls(Pipeline(stages=[_vectorizer(_PRICE_TERMS), regression]).fit(training), lowest, highest)
+        stages = Pipeline(stages=[_vectorizer(_PRICE_TERMS), regression]).fit(training)
+        return cls(stages, lowest, highest)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows that have a title, with ``expected_price`` and whether theirs is ``suspicious``.
@@ -119,7 +126,8 @@ class PriceModel:
         estimate = F.lit(None).cast("double")
         if self.stages is not None:
             scored = self.stages.transform(scored.withColumn("terms", _price_terms()))
-            estimate = F.greatest(F.least(F.exp("prediction"), F.lit(self.highest)), F.lit(self.lowest))
+            capped = F.least(F.exp("prediction"), F.lit(self.highest))
+            estimate = F.greatest(capped, F.lit(self.lowest))
         expected = F.col("expected_price")
         is_far = (price > expected * SUSPICIOUS_FACTOR) | (price < expected / SUSPICIOUS_FACTOR)
         estimated = scored.select(*rows.columns, estimate.alias("expected_price"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfmill.functions.numbers import finite
 from shelfmill.functions.text import title_key, title_words
 from shelfmill.operators.components import connected_components
-from shelfmill.operators.joins import Lookup, join_lookup
+from shelfmill.operators.grouping import first_per_key
+from shelfmill.operators.joins import join_lookup
 from shelfmill.sources.workspace import checkpoint
 
 # A word with both letters and digits, as model codes are.
@@ -49,33 +50,37 @@ def reworded_matches(products: DataFrame, min_overlap: float = 0.8) -> DataFrame
 
     Returns the listings of the groups that span several shops, with their group's figures.
     """
-    listings = products.select("id", "source", "title", "price").withColumn(
-        "words", F.array_join(F.array_sort(title_words(F.col("title"))), " ")
-    )
-    worded = listings.where(F.col("words") != "")
-    wordings = Lookup(worded.groupBy("words").agg(F.min("id").alias("wording")), ["words"])
-    profiles = checkpoint(_weighted_words(wordings.entries))
+    # A wording is a set of words, known by its 64-bit hash. All further work is per wording.
+    listings = checkpoint(
+        products.select("id", "source", "title", "price")
+        .withColumn("words", F.sort_array(title_words(F.col("title"))))
+        .withColumn("wording", F.xxhash64("words"))
+    ).where(F.size("words") > 0)
+    wordings = first_per_key(listings.select("wording", "words", "id"), ["wording"], ["id"])
+    profiles = checkpoint(_weighted_words(checkpoint(wordings.drop("id"))))
     components = connected_components(_similar_wordings(profiles, min_overlap))
 
-    labelled = join_lookup(
-        wordings.join(worded), components.withColumnRenamed("id", "wording"), ["wording"], "left"
-    )
+    labelled = join_lookup(listings, components.toDF("wording", "component"), ["wording"], "left")
     component = F.coalesce("component", "wording").alias("component")
     grouped = _with_group_figures(labelled.select("id", "source", "title", "price", component))
     return grouped.where(F.col("sources") > 1)
 
 
 def _weighted_words(wordings: DataFrame) -> DataFrame:
-    """Per wording ``id``: its weighted ``terms``, their total ``weight`` and its ``pivot`` word."""
-    uses = wordings.select(F.col("wording").alias("id"), F.explode(F.split("words", " ")).alias("word"))
-    rarity = F.log1p(wordings.count() / F.count("*")).alias("rarity")
-    weighted = join_lookup(uses, uses.groupBy("word").agg(rarity), ["word"])
-    most_telling = F.max(F.struct(F.col("word").rlike(_MODEL_CODE), "rarity", "word"))
-    per_wording = weighted.groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("word", "rarity"))).alias("terms"),
-        most_telling["word"].alias("pivot"),
+    """Per wording ``id``: its hashed ``terms`` with their rarity, their ``weight``, a ``pivot``."""
+    word = F.col("word")
+    uses = wordings.select("wording", F.explode("words").alias("word")).select(
+        F.col("wording").alias("id"), F.xxhash64(word).alias("term"), word
+    )
+    vocabulary = uses.groupBy("term", word).agg(
+        F.log1p(wordings.count() / F.count("*")).alias("rarity"),
+        word.rlike(_MODEL_CODE).alias("is_code"),
     )
-    return per_wording.withColumn("weight", _weight_of(F.col("terms")))
+    terms = F.sort_array(F.collect_list(F.struct("is_code", "rarity", "term"))).alias("terms")
+    weighted = join_lookup(uses.drop("word"), vocabulary.drop("word"), ["term"])
+    most_telling = F.element_at("terms", -1)["term"]
+    figures = {"weight": _weight_of(F.col("terms")), "pivot": most_telling}
+    return weighted.groupBy("id").agg(terms).withColumns(figures)
 
 
 def _weight_of(terms: Column) -> Column:
@@ -83,24 +88,27 @@ def _weight_of(terms: Column) -> Column:
 
 
 def _similar_wordings(profiles: DataFrame, min_overlap: float) -> DataFrame:
-    """Links between matching wordings, from about one comparison per word of a title.
+    """Links between matching wordings, from at most one comparison per word of a title.
 
     Wordings with the same pivot and one more word in common form a block. Each is compared with
     the block's plainest wording, the one most likely to be contained in the others.
     """
-    block = ["pivot", "word"]
-    members = profiles.select("id", "weight", "pivot", F.explode("terms.word").alias("word"))
+    members = profiles.select("id", "weight", "pivot", F.explode("terms.term").alias("term"))
+    members = members.select("id", "weight", F.xxhash64("pivot", "term").alias("block"))
+    # One integer that orders by weight and breaks ties by id keeps the aggregation hash-based.
+    plainness = F.shiftleft((F.col("weight") * 1000).cast("long"), 32) + F.pmod("id", F.lit(2**32))
     anchors = (
-        members.groupBy(*block)
-        .agg(F.count("*").alias("size"), F.min(F.struct("weight", "id"))["id"].alias("other"))
+        members.groupBy("block")
+        .agg(F.count("*").alias("size"), F.min_by("id", plainness).alias("other"))
         .where(F.col("size") > 1)
     )
-    pairs = join_lookup(members, anchors, block).where(F.col("id") != F.col("other"))
+    pairs = join_lookup(members, anchors, ["block"]).where(F.col("id") != F.col("other"))
     with_own_terms = checkpoint(pairs.select("id", "other").distinct().join(profiles, "id"))
-    anchor_terms = profiles.selectExpr("id AS other", "terms AS other_terms", "weight AS other_weight")
-    shared = _weight_of(F.array_intersect("terms", "other_terms"))
-    compared = join_lookup(with_own_terms, anchor_terms, ["other"])
-    return compared.where(shared >= min_overlap * F.col("other_weight")).select("id", "other")
+    anchor = F.struct("terms", "weight").alias("anchor")
+    by_anchor = profiles.select(F.col("id").alias("other"), anchor)
+    shared = _weight_of(F.array_intersect("terms", "anchor.terms"))
+    compared = join_lookup(with_own_terms, by_anchor, ["other"])
+    return compared.where(shared >= min_overlap * F.col("anchor.weight")).select("id", "other")
 
 
 def _with_group_figures(listings: DataFrame) -> DataFrame:

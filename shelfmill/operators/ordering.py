@@ -1,43 +1,58 @@
-"""Operations that depend on row order, spread over tasks by ranges of that order."""
+"""Operations that depend on row order, without putting all rows in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmill.operators.grouping import key_hash
+from shelfmill.operators.joins import by_group_size
 from shelfmill.sources.workspace import checkpoint
 
 
-def with_rising_ids(
-    rows: DataFrame, order: Sequence[str], above: int = 0, name: str = "id"
+def with_ids(
+    rows: DataFrame, order: Sequence[str] = (), above: int = 0, name: str = "id"
 ) -> DataFrame:
-    """Number the rows with unique ids that lie above ``above`` and rise with ``order``.
+    """Number the rows with unique ids above ``above``; with an ``order``, ids that rise with it.
 
-    Every task numbers its own range of the order, so there are gaps between the ranges. Store
-    the result before using it twice: another evaluation may choose other ranges.
+    Every task numbers its own rows, so there are gaps between tasks. Store the result before
+    using it twice: another evaluation may divide the rows differently.
     """
-    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + (above + 1))
+    if order:
+        rows = rows.orderBy(*order)
+    return rows.withColumn(name, F.monotonically_increasing_id() + (above + 1))
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous``, a struct of ``columns`` from the row before within the same key.
+    """Add ``previous``, a struct of ``order`` and ``columns`` from the key's row before.
 
-    It is null for the first row of a key. Rows must be unique in keys and order. Unlike a window
-    over the key, this cuts the rows into even ranges first, so a hot key spans many tasks. Only
-    the first and last row of each range meet again, to link the ranges up.
+    It is null for the first row of a key. Rows that are equal in keys and order must be copies,
+    and count once.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    carried = F.struct(*columns)
-    in_range = Window.partitionBy("_range", *keys).orderBy(*order)
-    linked = checkpoint(ranged).withColumns(
-        {
-            "previous": F.lag(carried).over(in_range),
-            "_is_last": F.lead("_range").over(in_range).isNull(),
-        }
-    )
-    at_edge = F.col("previous").isNull() | F.col("_is_last")
-    across_ranges = F.lag(carried).over(Window.partitionBy(*keys).orderBy(*order))
-    edges = linked.where(at_edge).withColumn("previous", F.coalesce("previous", across_ranges))
-    return linked.where(~at_edge).unionByName(edges).drop("_range", "_is_last")
+    carried = F.struct(*order, *columns)
+    in_key = Window.partitionBy(key_hash(*keys), *keys).orderBy(*order)
+
+    def within_one_task(part: DataFrame) -> DataFrame:
+        linked = part.withColumn("previous", F.lag(carried).over(in_key))
+        return linked.where(~F.col("previous").eqNullSafe(carried))
+
+    def across_tasks(part: DataFrame) -> DataFrame:
+        """Cut hot keys into even ranges; only the first and last row of each range meet again."""
+        tasks = int(part.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = part.distinct().repartitionByRange(tasks, *keys, *order)
+        numbered = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+        in_range = Window.partitionBy("_range", *keys).orderBy(*order)
+        linked = numbered.repartitionById(tasks, "_range").withColumns(
+            {
+                "previous": F.lag(carried).over(in_range),
+                "_is_last": F.lead("_range").over(in_range).isNull(),
+            }
+        )
+        at_edge = F.col("previous").isNull() | F.col("_is_last")
+        from_range_before = F.coalesce("previous", F.lag(carried).over(in_key))
+        edges = linked.where(at_edge).withColumn("previous", from_range_before)
+        return linked.where(~at_edge).unionByName(edges).drop("_range", "_is_last")
+
+    return by_group_size(rows, keys, within_one_task, across_tasks)

@@ -12,7 +12,7 @@ from shelfmill.operators.cleaning import (
     with_lower_keys,
     with_numbers,
 )
-from shelfmill.operators.grouping import union_all
+from shelfmill.operators.grouping import union_all, zero_rows
 from shelfmill.operators.joins import with_group_values
 from shelfmill.operators.quantiles import count_values, describe_counts, weight_where
 from shelfmill.operators.statistics import Missing
@@ -103,18 +103,21 @@ def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counted.select(*by, F.inline("_entries"), "rows")
 
 
+def distinct_groups(rows: DataFrame) -> DataFrame:
+    """The number of distinct categories and of distinct sources."""
+    keys = [name for name in GROUP_FIELDS if name in rows.columns]
+    return text_profile(rows, keys).select("column_name", "distinct_values")
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """The columns with their null counts and, for category and source, their distinct values."""
-    keys = [name for name in GROUP_FIELDS if name in rows.columns]
-    distinct = text_profile(rows, keys).select("column_name", "distinct_values")
-    return null_counts(rows).drop("rows").join(distinct, "column_name", "left")
+    return null_counts(rows).drop("rows").join(distinct_groups(rows), "column_name", "left")
 
 
 def text_profile(rows: DataFrame, columns: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Per text column: its values, how many differ, and the commonest (the first on a tie)."""
     texts = rows.unpivot([], list(columns), "column_name", "text").dropna(subset="text")
-    names = F.explode(F.lit(list(columns))).alias("column_name")
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("count"))
+    every_column = zero_rows(rows.sparkSession, "column_name", columns, "count")
     frequencies = union_all(texts.groupBy("column_name", "text").count(), every_column)
     return frequencies.groupBy("column_name").agg(
         F.sum("count").alias("n"),

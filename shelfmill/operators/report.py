@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import finite
-from shelfmill.limits import max_group_rows
 from shelfmill.operators.comparison import compare_counts, with_known_groups
-from shelfmill.operators.grouping import union_all
+from shelfmill.operators.grouping import has_group_above, union_all, zero_rows
 from shelfmill.operators.quality import null_counts
 from shelfmill.operators.quantiles import describe_counts, weighted_mean
 from shelfmill.operators.statistics import (
@@ -33,6 +32,9 @@ from shelfmill.sources.workspace import checkpoint
 STATISTICS_SECTIONS = ("summary", "nulls", "uniques", "by_source", "by_category")
 FIGURE_KEYS = ("section", "category", "source", "field", "stat")
 
+# A document is built by one task, so a larger report is cut into pages of about this size.
+FIGURES_PER_PAGE = 500_000
+
 # The names under which the report prints the statistics of a field.
 _PRINTED_STATISTICS = {
     "count": "n",
@@ -53,7 +55,7 @@ class Report:
 
     Every part has a ``scope`` column: "all", and with ``per_source`` also each shop. A shop that
     is itself named all gets no scope of its own. With ``by``, there is a separate report for each
-    value of those columns, such as a month.
+    non-null value of those columns, such as a month.
     """
 
     def __init__(self, products: DataFrame, per_source: bool = True, by: Sequence[str] = ()):
@@ -62,6 +64,8 @@ class Report:
         self._by = list(by)
         self.keys = [*by, "scope"]
         self.fields = numeric_fields(products)
+        if not self.fields:
+            raise ValueError("A report needs at least one of price, rating and review_count")
         self.counts = field_counts(products, [*by, *GROUP_FIELDS], self.fields)
 
     def comparison(self) -> DataFrame:
@@ -91,9 +95,9 @@ class Report:
         Usually page 0 is the only one. If there are more figures than one task may hold, page 0
         keeps the overall sections, and the figures of groups are spread over further pages.
         """
-        pages = math.ceil(self.figures.count() / max(1, max_group_rows(self.figures.sparkSession)))
         page = F.lit(0)
-        if pages > 1:
+        if has_group_above(self.figures, self.keys, FIGURES_PER_PAGE):
+            pages = math.ceil(self.figures.count() / FIGURES_PER_PAGE)
             is_overall = F.col("section").isin("summary", "nulls", "uniques")
             page = F.when(is_overall, 0).otherwise(F.pmod(F.hash(*GROUP_FIELDS), F.lit(pages)) + 1)
         entries = F.array_sort(F.collect_list(F.struct(*FIGURE_KEYS, "value"))).alias("entries")
@@ -101,6 +105,7 @@ class Report:
         return checkpoint(paged.select(*self.keys, "page", *_sections(self.fields)))
 
     def _with_scopes(self, rows: DataFrame) -> DataFrame:
+        rows = rows.dropna(subset=self._by)
         if not self._per_source:
             return rows.withColumn("scope", F.lit(ALL))
         scopes = F.array_distinct(F.array(F.lit(ALL), F.coalesce("source", F.lit(ALL))))
@@ -117,18 +122,19 @@ class Report:
             for label, name in _PRINTED_STATISTICS.items()
         ]
         section = F.when(is_overall, "summary").otherwise(F.concat(F.lit("by_"), group_type))
-        return statistics.select(
-            *self.keys,
-            section.alias("section"),
-            *[F.when(group_type == name, F.col("group_value")).alias(name) for name in GROUP_FIELDS],
-            "field",
-            F.inline(F.array(*printed)),
-        ).where((stat != "sum") | (F.col("section") == "summary"))
+        groups = {name: F.when(group_type == name, F.col("group_value")) for name in GROUP_FIELDS}
+        figures = statistics.withColumns({"section": section, **groups}).select(
+            *self.keys, "section", *GROUP_FIELDS, "field", F.inline(F.array(*printed))
+        )
+        return figures.where((stat != "sum") | (F.col("section") == "summary"))
 
     def _nulls(self) -> DataFrame:
         per_shop = null_counts(self._products, [*self._by, "source"])
+        columns = [name for name in self._products.columns if name not in self._by]
+        no_rows = zero_rows(per_shop.sparkSession, "column_name", columns, "nulls")
         return (
-            self._with_scopes(per_shop.where(F.col("column_name").isin(PRODUCT.names)))
+            self._with_scopes(union_all(per_shop, no_rows))
+            .where(F.col("column_name").isin(columns))
             .groupBy(*self.keys, F.col("column_name").alias("field"))
             .agg(F.sum("nulls").alias("value"))
             .withColumns({"section": F.lit("nulls"), "stat": F.lit("count")})
@@ -143,12 +149,12 @@ class Report:
         return counted.unpivot(self.keys, list(GROUP_FIELDS), "field", "value").withColumns(labels)
 
     def _trends(self) -> DataFrame:
-        trend = F.coalesce(*[F.when(F.col("field") == field, name) for name, field in TRENDS.items()])
+        trends = [F.when(F.col("field") == field, trend) for trend, field in TRENDS.items()]
         means = (
             with_known_groups(self.counts)
             .groupBy(*self._by, *GROUP_FIELDS, "field")
             .agg(weighted_mean().alias("value"))
-            .withColumns({"section": trend, "stat": F.lit("mean")})
+            .withColumns({"section": F.coalesce(*trends), "stat": F.lit("mean")})
         )
         return self._with_scopes(means.where(F.col("section").isNotNull()))
 

@@ -72,11 +72,9 @@ def estimate_distinct(rows: DataFrame, by: Sequence[str], columns: Mapping[str,
         *[sketch(column).alias(name) for name, column in columns.items()],
     )
     no_rows = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("row_count"))
-    return (
-        with_groups(union_all(finest, no_rows), by)
-        .groupBy("group_type", "group_value")
-        .agg(F.sum("row_count").alias("row_count"), *[estimate(name).alias(name) for name in columns])
-    )
+    groups = with_groups(union_all(finest, no_rows), by).groupBy("group_type", "group_value")
+    estimates = [estimate(name).alias(name) for name in columns]
+    return groups.agg(F.sum("row_count").alias("row_count"), *estimates)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002) -> DataFrame:

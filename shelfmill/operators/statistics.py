@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import NOT_SHOWN, finite
-from shelfmill.operators.grouping import union_all
+from shelfmill.operators.grouping import union_all, zero_rows
 from shelfmill.operators.quantiles import count_values, describe_counts
 from shelfmill.schemas import GROUP_FIELDS, NUMERIC_FIELDS
 
@@ -70,12 +70,12 @@ def field_counts(
     """
     fields = numeric_fields(rows, fields)
     counts = count_values(field_values(rows, keys, fields), [*keys, "field"], F.col("value"))
-    names = F.explode(F.lit(fields).cast("array<string>"))
-    one_row = rows.sparkSession.range(1, numPartitions=1)
-    return union_all(counts, one_row.select(names.alias("field"), F.lit(0).alias("weight")))
+    return union_all(counts, zero_rows(rows.sparkSession, "field", fields, "weight"))
 
 
-def with_groups(rows: DataFrame, by: Sequence[str] = GROUP_FIELDS, overall=True) -> DataFrame:
+def with_groups(
+    rows: DataFrame, by: Sequence[str] = GROUP_FIELDS, overall: bool = True
+) -> DataFrame:
     """Repeat each row for every group it is in, named by ``group_type`` and ``group_value``.
 
     There is one group type per column of ``by``, in which null is no group, and the overall one.
@@ -110,7 +110,8 @@ def summarize_counts(counts: DataFrame) -> DataFrame:
     described = describe_counts(Missing.NEGATIVE.apply(counts), ["field"], REPORT_QUANTILES)
     reviews = F.col("total").try_cast("long")
     reported = F.when(F.col("field") == "review_count", reviews).otherwise(F.col("n"))
-    return described.select("field", "n", reported.alias("reported_count"), *STATISTICS[1:], "total")
+    columns = ["field", "n", reported.alias("reported_count"), *STATISTICS[1:], "total"]
+    return described.select(*columns)
 
 
 def group_statistics(

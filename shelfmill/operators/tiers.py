@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import finite
-from shelfmill.limits import max_group_rows
-from shelfmill.operators.joins import Lookup
+from shelfmill.operators.joins import by_group_size, join_lookup
 from shelfmill.operators.quantiles import count_values, describe_counts
 from shelfmill.schemas import DOUBLE, INT, LONG, TEXT, struct_of
 from shelfmill.sources.workspace import checkpoint
@@ -34,13 +33,12 @@ def price_tiers(products: DataFrame, tiers: int = 4, max_iterations: int = 20) -
     priced = products.where(F.col("category").isNotNull() & (finite(price) > 0))
     counts = count_values(priced, ["category"], price)
     starts = [(tier + 0.5) / tiers for tier in range(tiers)]
-
-    sizes = counts.groupBy("category").count()
-    large = Lookup(sizes.where(F.col("count") > max_group_rows(products.sparkSession)), ["category"])
-    found = _iterate_in_tasks(large.join(counts, "left_anti"), starts, max_iterations)
-    if not large.entries.isEmpty():
-        spread = _iterate_across_tasks(large.join(counts, "left_semi"), starts, max_iterations)
-        found = found.unionByName(spread)
+    found = by_group_size(
+        counts,
+        ["category"],
+        lambda small: _iterate_in_tasks(small, starts, max_iterations),
+        lambda large: _iterate_across_tasks(checkpoint(large), starts, max_iterations),
+    )
     return found.withColumn("typical_price", F.exp("centre")).drop("centre")
 
 
@@ -84,7 +82,7 @@ def _iterate_across_tasks(counts: DataFrame, starts: list[float], max_iterations
     # A tier is an interval of prices, so its bounds say which products it has.
     membership, before = ["category", "tier", "min_price", "max_price"], None
     for _ in range(max_iterations):
-        placed = Lookup(centres.select("category", *quantiles), ["category"]).join(counts)
+        placed = join_lookup(counts, centres.select("category", *quantiles), ["category"])
         found = checkpoint(
             placed.groupBy("category", *quantiles, nearest.alias("tier")).agg(
                 F.sum(weight).alias("products"),

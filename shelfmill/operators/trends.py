@@ -13,6 +13,7 @@ from shelfmill.operators.comparison import with_known_groups
 from shelfmill.operators.grouping import first_per_key, last_per_key
 from shelfmill.operators.history import priced_sightings
 from shelfmill.schemas import DOUBLE, GROUP_FIELDS, TEXT, struct_of
+from shelfmill.sources.inputs import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,7 @@ def group_trends(products: DataFrame) -> DataFrame:
         else:
             means.append(F.avg(finite(F.col(field).cast("double"))).alias(trend))
     if not means:
-        return products.sparkSession.createDataFrame([], _TREND_SCHEMA)
+        return literal_rows(products.sparkSession, _TREND_SCHEMA)
     wide = with_known_groups(products).groupBy(*GROUP_FIELDS).agg(*means)
     return wide.unpivot(GROUP_FIELDS, None, "trend_type", "value").select(*_TREND_SCHEMA.names)
 

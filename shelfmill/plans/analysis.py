@@ -61,8 +61,8 @@ def store_report(change: Change, report: Report, run_id: Column, analysis_time:
         (TREND_ROWS, trends),
     ]
     identity = {"run_id": run_id, "analysis_time": analysis_time}
-    appends = [partial(change.append, table, rows.withColumns(identity)) for table, rows in contents]
-    side_by_side(change.warehouse.spark, *appends)
+    steps = [partial(change.append, table, rows.withColumns(identity)) for table, rows in contents]
+    side_by_side(change.warehouse.spark, *steps)
 
 
 def stored_statistics(change: Change) -> DataFrame:
@@ -91,17 +91,16 @@ def analyze_and_store(change: Change, products: DataFrame, out_dir: str) -> Anal
         side_by_side(spark, *[partial(write_files, rows, f"{path}.{t}", t) for t in EXPORT_TYPES])
         return read_files(spark, rows.schema, "csv", f"{path}.csv")
 
-    def store_and_export_report() -> None:
+    def store_and_export() -> None:
         store_report(change, report, F.lit(run.run_id), F.lit(run.started_at))
         path = f"{out_dir}/reports/{run.stamped('full_report')}.json"
         _write_document(report, path, *STATISTICS_SECTIONS, "trends")
 
-    comparison, _, _ = side_by_side(
-        spark,
-        lambda: export_both_ways(checkpoint(report.comparison()), "reports", "comparative_analysis"),
-        lambda: export_both_ways(products, "processed", "products_clean"),
-        store_and_export_report,
-    )
+    def export_comparison() -> DataFrame:
+        return export_both_ways(checkpoint(report.comparison()), "reports", "comparative_analysis")
+
+    export_products = partial(export_both_ways, products, "processed", "products_clean")
+    comparison, *_ = side_by_side(spark, export_comparison, export_products, store_and_export)
     log.info("Analysis %s is stored, and exported to %s", run.run_id, out_dir)
     return Analysis(run, report, comparison)
 

@@ -13,7 +13,7 @@ from shelfmill.operators.browsing import preview
 from shelfmill.operators.comparison import compare_counts
 from shelfmill.operators.distributions import box_plots_of_counts, histogram
 from shelfmill.operators.grouping import union_labelled
-from shelfmill.operators.quality import business_totals, null_counts, text_profile
+from shelfmill.operators.quality import business_totals, distinct_groups, null_counts
 from shelfmill.operators.statistics import field_counts, summarize_counts
 from shelfmill.operators.trends import TRENDS, group_trends
 from shelfmill.plans.running import Run, side_by_side
@@ -40,12 +40,14 @@ class Dashboard:
         saved, groups = self.sections, list(GROUP_FIELDS)
         totals = saved["totals"].toDF("products", "reviews", "reviewed")
         means = [F.col(f"avg_{field}").alias(field) for field in NUMERIC_FIELDS]
+        compared = saved["comparison"].select(*groups, *means)
+        trends = saved["trend"].replace(TRENDS, subset="trend_type")
         parts = {
             "totals": totals.unpivot([], None, "item", "value"),
             "missing": saved["missing"].toDF("item", "value"),
             "uniques": saved["uniques"].toDF("item", "value"),
-            "trend": saved["trend"].withColumnRenamed("trend_type", "item").replace(TRENDS, subset="item"),
-            "comparison": saved["comparison"].select(*groups, *means).unpivot(groups, None, "item", "value"),
+            "trend": trends.withColumnRenamed("trend_type", "item"),
+            "comparison": compared.unpivot(groups, None, "item", "value"),
             "histogram": saved["histogram"].selectExpr("CAST(bin AS STRING) AS item", "n AS value"),
         }
         figures = union_labelled("section", parts).fillna("", groups)
@@ -60,7 +62,7 @@ def write_dashboard(products: DataFrame, out_dir: str, file_type: str = "parquet
         "totals": lambda: business_totals(products),
         "summary": lambda: summarize_counts(counts),
         "missing": lambda: null_counts(products).select("column_name", "nulls"),
-        "uniques": lambda: text_profile(counts, GROUP_FIELDS).select("column_name", "distinct_values"),
+        "uniques": lambda: distinct_groups(counts),
         "trend": lambda: group_trends(products),
         "comparison": lambda: compare_counts(counts),
         "histogram": lambda: histogram(products),

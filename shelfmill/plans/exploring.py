@@ -24,7 +24,10 @@ class Export:
 
 
 def export_matching(
-    products: DataFrame, path: str, file_type: str = "csv", wanted: Mapping[str, object] | None = None
+    products: DataFrame,
+    path: str,
+    file_type: str = "csv",
+    wanted: Mapping[str, object] | None = None,
 ) -> Export:
     """Export the products that equal the wanted values, or all of them, as csv or json."""
     hits = where_equal(products, wanted or {})

@@ -17,7 +17,7 @@ from shelfmill.operators.cleaning import complete_rows, is_complete, normalize,
 from shelfmill.operators.grouping import first_per_key, last_per_key, union_all
 from shelfmill.operators.history import TIME_ORDER, priced_sightings
 from shelfmill.operators.joins import first_unseen, join_lookup
-from shelfmill.operators.ordering import with_rising_ids
+from shelfmill.operators.ordering import with_ids
 from shelfmill.plans.running import side_by_side
 from shelfmill.plans.tables import (
     CLEAN,
@@ -28,6 +28,7 @@ from shelfmill.plans.tables import (
     RAW,
     REJECTED,
 )
+from shelfmill.schemas import RECORD_FIELDS
 from shelfmill.sources.record_files import (
     accepted_records,
     file_ledger,
@@ -66,16 +67,17 @@ def with_origin(table: Table, rows: DataFrame, origin: Sequence[str]) -> Table:
 
 def with_load_time(records: DataFrame) -> DataFrame:
     """Delivered records, where one without a time counts as seen when its run's day began."""
-    return records.withColumn("scraped_at", F.coalesce("scraped_at", utc_midnight(F.col("run_date"))))
+    load_time = utc_midnight(F.col("run_date"))
+    return records.withColumn("scraped_at", F.coalesce("scraped_at", load_time))
 
 
-def with_new_ids(change: Change, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_new_ids(change: Change, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Give rows ids above all stored ones. Clean rows keep their raw id, so both tables count."""
     highest = None
     if change.paths(RAW) or change.paths(CLEAN):
         stored = union_all(change.read_history(RAW), change.read_history(CLEAN))
         highest = stored.agg(F.max("id")).first()[0]
-    return with_rising_ids(rows, order, above=highest or 0)
+    return with_ids(rows, order, above=highest or 0)
 
 
 def append_counted(change: Change, table: Table, rows: DataFrame) -> Appended:
@@ -86,19 +88,26 @@ def append_counted(change: Change, table: Table, rows: DataFrame) -> Appended:
     return appended
 
 
-def store_raw(change: Change, records: DataFrame, order: Sequence[str] = DELIVERY_ORDER) -> Appended:
+def store_raw(
+    change: Change,
+    records: DataFrame,
+    order: Sequence[str] = DELIVERY_ORDER,
+    ids_in_order: bool = False,
+) -> Appended:
     """Append the first record of each url that the raw table lacks; null counts as one url.
 
     Numbers are converted and nothing else is changed. The ``order`` columns are stored with each
-    row, so that it can be traced to its delivery, file or page.
+    row, so that it can be traced to its delivery, file or page. The new ids lie above all stored
+    ones; ``ids_in_order`` makes them rise with ``order`` too, at the cost of a sort.
     """
     if "scraped_at" not in records.columns:
         records = records.withColumn("scraped_at", F.current_timestamp())
-    table = with_origin(RAW, records, order)
-    stored = change.read(RAW)
-    with_all_columns = union_all(with_numbers(records), stored.limit(0)).select(*table.schema.names)
-    unseen = first_unseen(with_all_columns.drop("id"), stored, "url", order)
-    return append_counted(change, table, with_new_ids(change, unseen, order))
+    table, stored = with_origin(RAW, records, order), change.read(RAW)
+    wanted = records.select(*[name for name in records.columns if name in table.schema.names])
+    unseen = with_numbers(first_unseen(wanted, stored, "url", order))
+    absent = {name: F.lit(None) for name in RECORD_FIELDS if name not in records.columns}
+    numbered = with_new_ids(change, unseen.withColumns(absent), order if ids_in_order else ())
+    return append_counted(change, table, numbered)
 
 
 def clean_new_rows(change: Change, raw_rows: DataFrame) -> Appended:
@@ -132,12 +141,11 @@ def store_clean(change: Change, records: DataFrame) -> DataFrame:
     firsts = first_per_key(complete_rows(records), ["url"], DELIVERY_ORDER)
     stored_urls = change.read(CLEAN).select("url", F.lit("already_stored").alias("outcome"))
     verdict = F.when(to_number(F.col("price")).isNull(), "rejected").otherwise("inserted")
-    judged = checkpoint(
-        firsts.join(stored_urls, "url", "left").withColumn("outcome", F.coalesce("outcome", verdict))
-    )
+    looked_up = firsts.join(stored_urls, "url", "left")
+    judged = checkpoint(looked_up.withColumn("outcome", F.coalesce("outcome", verdict)))
 
     inserted = normalize(with_load_time(judged.where(F.col("outcome") == "inserted")))
-    inserted = with_new_ids(change, inserted, DELIVERY_ORDER)
+    inserted = with_new_ids(change, inserted)
     rejected = (
         judged.where(F.col("outcome") == "rejected")
         .join(change.read(REJECTED), "record_id", "left_anti")
@@ -172,7 +180,7 @@ def refresh_prices(change: Change, records: DataFrame) -> DataFrame:
         }
     )
     unseen = normalize(latest.join(stored, "url", "left_anti"))
-    inserted = with_new_ids(change, unseen, DELIVERY_ORDER).withColumn("action", F.lit("inserted"))
+    inserted = with_new_ids(change, unseen).withColumn("action", F.lit("inserted"))
     return change.replace(with_origin(CLEAN, known, ["action"]), union_all(known, inserted))
 
 
@@ -207,7 +215,7 @@ def backfill(change: Change, records: DataFrame) -> DataFrame:
 def land_files(change: Change, files: DataFrame) -> DataFrame:
     """Store the records of record files, quarantine refused files and list all in the ledger.
 
-    Returns the records as stored. Files that the ledger already lists by name are skipped.
+    Returns the records as stored. Files that the ledger already lists are skipped.
     """
     unseen = files.join(change.read(FILE_LEDGER), ["file_id", "file_name"], "left_anti")
     parsed = checkpoint(parse_files(unseen))

@@ -23,6 +23,9 @@ from shelfmill.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The input tables of the jobs that start from pages, in the order of their arguments.
+PAGE_INPUTS = ("listing_pages", "shops", "selector_rules")
+
 
 class NothingToAnalyze(RuntimeError):
     """A run found no products. The stored tables are left as they were."""
@@ -41,7 +44,9 @@ def open_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
     return Warehouse(spark, f"{out_dir}/tables")
 
 
-def scrape(pages: DataFrame, shops: DataFrame, selector_rules: DataFrame, out_dir: str) -> DataFrame:
+def scrape(
+    pages: DataFrame, shops: DataFrame, selector_rules: DataFrame, out_dir: str
+) -> DataFrame:
     """Extract the records of all shops and save them as raw JSON, in place of earlier ones.
 
     Returns the records as saved.
@@ -79,10 +84,16 @@ def process_files(files: DataFrame, out_dir: str, allow_empty: bool = True) -> O
         return _rebuild(change, land_files(change, files), FILE_ORDER, out_dir, allow_empty)
 
 
+def process_scraped(spark: SparkSession, out_dir: str) -> Outcome:
+    """:func:`process` for the records that :func:`scrape` saved, of which there must be some."""
+    records = open_warehouse(spark, out_dir).read(SCRAPED)
+    return process(records, CARD_ORDER, out_dir, allow_empty=False)
+
+
 def run_all(pages: DataFrame, shops: DataFrame, selector_rules: DataFrame, out_dir: str) -> Outcome:
     """Scrape, process and analyze. Raises :class:`NothingToAnalyze` if no product is found."""
-    records = scrape(pages, shops, selector_rules, out_dir)
-    outcome = process(records, CARD_ORDER, out_dir, allow_empty=False)
+    scrape(pages, shops, selector_rules, out_dir)
+    outcome = process_scraped(pages.sparkSession, out_dir)
     analyze(outcome.products.select(*PRODUCT.names), out_dir, outcome.analysis.report)
     return outcome
 
@@ -97,4 +108,4 @@ def _rebuild(
     clean = clean_new_rows(change, raw.rows)
     if clean.count == 0 and not allow_empty:
         raise NothingToAnalyze(f"None of the {raw.count} records has a title, a price and a url")
-    return Outcome(clean.rows, analyze_and_store(change, clean.rows.select(*PRODUCT.names), out_dir))
+    return Outcome(clean.rows, analyze_and_store(change, change.read(CLEAN), out_dir))

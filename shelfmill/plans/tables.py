@@ -45,7 +45,12 @@ FILE_LEDGER = Table(
 LOAD_LOG = Table(
     "load_log",
     struct_of(
-        run_date=DATE, received=LONG, raw_added=LONG, skipped=LONG, clean_added=LONG, clean_total=LONG
+        run_date=DATE,
+        received=LONG,
+        raw_added=LONG,
+        skipped=LONG,
+        clean_added=LONG,
+        clean_total=LONG,
     ),
 )
 

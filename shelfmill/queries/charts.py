@@ -45,3 +45,8 @@ def strip_plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_trend_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean prices with one row per category and one column per shop."""
     return trend_by_shop(read_input(spark, data_dir, "products"), CHARTED_SHOPS)
+
+
+def review_trend_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review counts with one row per category and one column per shop."""
+    return trend_by_shop(read_input(spark, data_dir, "products"), CHARTED_SHOPS, "review_count")

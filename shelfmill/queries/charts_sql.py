@@ -30,6 +30,8 @@ PRICE_HISTOGRAM = _histogram(PRODUCTS, "price")
 
 PRICE_TREND_WIDE = _wide_trend("price")
 
+REVIEW_TREND_WIDE = _wide_trend("review_count")
+
 BOX_PLOT_STATISTICS = f"""
 SELECT category, source, field, count(*) AS n, q[1] AS q1, q[2] AS median, q[3] AS q3,
        min(v) FILTER (inside) AS whisker_low, max(v) FILTER (inside) AS whisker_high,

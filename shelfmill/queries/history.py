@@ -19,3 +19,13 @@ def weekly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a listing's price from one sighting to the next."""
     return history.price_changes(read_input(spark, data_dir, "scraped_records"))
+
+
+def price_cut_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cut in a listing's daily price, and whether it beats the 30 days before."""
+    return history.price_cuts(read_input(spark, data_dir, "scraped_records"))
+
+
+def weekly_range_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings each shop added, kept, brought back and dropped each week."""
+    return history.range_changes(read_input(spark, data_dir, "scraped_records"))

@@ -34,3 +34,28 @@ FROM (SELECT record_id, url, lag(scraped_at) OVER in_time AS previous_at, scrape
              lag(price) OVER in_time AS old_price, price AS new_price
       FROM {SIGHTINGS} WINDOW in_time AS (PARTITION BY url ORDER BY scraped_at, record_id))
 WHERE abs(new_price - old_price) > 0.0001"""
+
+PRICE_CUT_EVENTS = f"""
+WITH daily AS (SELECT url, {utc('scraped_at')}::DATE AS day,
+                      last(price ORDER BY scraped_at, record_id) AS price
+               FROM {SIGHTINGS} WHERE price > 0 GROUP BY 1, 2)
+SELECT b.url, b.day, arg_max(a.price, a.day) AS old_price, b.price AS new_price,
+       min(a.price) FILTER (a.day >= b.day - 30) AS recent_low,
+       coalesce(new_price + 0.0001 < recent_low, true) AS new_low
+FROM daily a JOIN daily b ON a.url = b.url AND a.day < b.day
+GROUP BY b.url, b.day, b.price HAVING new_price + 0.0001 < old_price"""
+
+WEEKLY_RANGE_CHANGES = f"""
+WITH listings AS (SELECT lower(source) AS source, url,
+                         list(DISTINCT date_trunc('week', {utc('scraped_at')})::DATE) AS weeks
+                  FROM scraped_records WHERE source || url IS NOT NULL AND scraped_at IS NOT NULL
+                  GROUP BY 1, 2),
+     states AS (SELECT *, week_start IN weeks AS seen, week_start - 7 IN weeks AS seen_before
+                FROM (SELECT *, unnest(list_distinct(weeks || [w + 7 FOR w IN weeks])) AS week_start
+                      FROM listings))
+SELECT source, week_start, count(*) FILTER (seen) AS listings,
+       count(*) FILTER (week_start = list_min(weeks)) AS first_seen,
+       count(*) FILTER (seen AND seen_before) AS continued,
+       count(*) FILTER (NOT seen_before AND week_start > list_min(weeks)) AS returned,
+       count(*) FILTER (NOT seen) AS gone
+FROM states GROUP BY source, week_start HAVING bool_or(seen)"""

@@ -5,20 +5,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators.comparison import compare_sources
+from shelfmill.operators.extraction import CARD_ORDER
 from shelfmill.plans import analysis, runs
 from shelfmill.plans.dashboard import write_dashboard
 from shelfmill.plans.loading import DELIVERY_ORDER, FILE_ORDER, with_load_time
+from shelfmill.plans.runs import PAGE_INPUTS
 from shelfmill.plans.tables import RAW
 from shelfmill.queries.scratch import warehouse_with
 from shelfmill.schemas import GROUP_FIELDS, PRODUCT, RECORD_FIELDS
-from shelfmill.sources.exports import read_files, write_files
-from shelfmill.sources.inputs import read_input, read_inputs
+from shelfmill.sources.exports import read_product_json, write_files
+from shelfmill.sources.inputs import literal_rows, read_input, read_inputs
 from shelfmill.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-PAGE_INPUTS = ("listing_pages", "shops", "selector_rules")
-INGESTED_COLUMNS = ("page_id", "card_no", "source", "category", "title", "price", "url", "scraped_at")
+INGESTED_COLUMNS = (*CARD_ORDER, "source", "category", "title", "price", "url", "scraped_at")
 
 
 def scrape_pages_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def analyze_clean_file(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_folder(spark, "analysis")
     clean_file = f"{out_dir}/products_clean.json"
     write_files(read_input(spark, data_dir, "products"), clean_file, "json")
-    report = analysis.analyze(read_files(spark, PRODUCT, "json", clean_file), out_dir)
+    report = analysis.analyze(read_product_json(spark, clean_file), out_dir)
     return report.figures.drop("scope")
 
 
@@ -66,11 +67,12 @@ def full_run_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_run_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scrape, process and analyze the pages; returns the comparison of the shops' prices."""
+    inputs = read_inputs(spark, data_dir, *PAGE_INPUTS)
     try:
-        outcome = runs.run_all(*read_inputs(spark, data_dir, *PAGE_INPUTS), new_folder(spark, "run"))
+        outcome = runs.run_all(*inputs, new_folder(spark, "run"))
     except runs.NothingToAnalyze as reason:
         log.error("The run stopped: %s", reason)
-        return compare_sources(spark.createDataFrame([], PRODUCT), ["price"])
+        return compare_sources(literal_rows(spark, PRODUCT), ["price"])
     prices = [f"{statistic}_price" for statistic in ("avg", "median", "min", "max")]
     return outcome.analysis.comparison.select(*GROUP_FIELDS, *prices, "count")
 

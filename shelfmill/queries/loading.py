@@ -24,7 +24,8 @@ def store_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records that enter the raw table because it lacks their url."""
     records = loading.with_load_time(read_input(spark, data_dir, "scraped_records"))
     with warehouse_with(spark, data_dir, RAW).change() as change:
-        return loading.store_raw(change, records).rows.select("record_id", *PRODUCT.names)
+        appended = loading.store_raw(change, records, ids_in_order=True)
+    return appended.rows.select("record_id", *PRODUCT.names)
 
 
 def process_raw_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,12 @@ def learn_category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return CategoryModel.fit(products).predict(raw).select("id", "predicted_category", "confidence")
 
 
+def misfiled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that are probably in the wrong category, with the one their title suggests."""
+    products, raw = read_inputs(spark, data_dir, "products", "products_raw")
+    return CategoryModel.fit(products).misfiled(raw.select("id", "source", "category", "title"))
+
+
 def learn_expected_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each raw row should cost going by the clean products, and whether it is far off."""
     products, raw = read_inputs(spark, data_dir, "products", "products_raw")

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmill.operators import quality
 from shelfmill.operators.grouping import union_labelled
 from shelfmill.operators.statistics import describe
-from shelfmill.sources.inputs import read_input
+from shelfmill.sources.inputs import read_input, read_inputs
 
 
 def on_both_tables(
     spark: SparkSession, data_dir: str, measure: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """An operator's result for the raw and for the clean table, told apart by ``table_name``."""
-    tables = ("products_raw", "products")
-    return union_labelled("table_name", {t: measure(read_input(spark, data_dir, t)) for t in tables})
+    names = ("products_raw", "products")
+    results = map(measure, read_inputs(spark, data_dir, *names))
+    return union_labelled("table_name", dict(zip(names, results)))
 
 
 def quality_report_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def quality_report_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_after_cleaning(records, ["record_id"])
 
 
+def quality_report_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight quality measures of each stored table once it is cleaned."""
+    return on_both_tables(spark, data_dir, quality.quality_after_cleaning)
+
+
 def quality_by_run_and_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight quality measures per collection run and shop, to see when a shop went bad."""
     return quality.quality_per_delivery(read_input(spark, data_dir, "scraped_records"))

@@ -14,7 +14,8 @@ _MEASURES = """
     count(*) AS total_rows, count(*) - count(title) AS missing_titles,
     count(*) - count(price) AS missing_prices, count(*) - count(url) AS missing_urls,
     count(*) - count(rating) AS missing_ratings, count(*) - count(DISTINCT url) AS duplicate_urls,
-    count(*) FILTER (price < 0) AS negative_prices, count(*) FILTER (price > p99) AS outlier_prices"""
+    count(*) FILTER (price < 0) AS negative_prices,
+    count(*) FILTER (price > p99) AS outlier_prices"""
 
 QUALITY_REPORT_RAW = f"""
 SELECT {_MEASURES} FROM (SELECT *, quantile_cont(price, 0.99) OVER () AS p99 FROM {RAW})"""
@@ -23,6 +24,13 @@ QUALITY_REPORT_CLEANED = f"""
 SELECT {_MEASURES}
 FROM (SELECT *, quantile_cont(price, 0.99) OVER () AS p99 FROM ({CLEAN_RECORDS}))"""
 
+QUALITY_REPORT_STORED = f"""
+SELECT table_name, {_MEASURES}
+FROM (SELECT *, quantile_cont(price, 0.99) OVER (PARTITION BY table_name) AS p99
+      FROM (SELECT DISTINCT ON (table_name, url) * FROM {BOTH_TABLES}
+            WHERE title || price || url IS NOT NULL ORDER BY id))
+GROUP BY table_name"""
+
 QUALITY_BY_RUN_AND_SOURCE = f"""
 SELECT run_date, lower(source) AS source, {_MEASURES}
 FROM (SELECT *, quantile_cont(price, 0.99) OVER (PARTITION BY run_date, lower(source)) AS p99

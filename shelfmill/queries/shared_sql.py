@@ -32,7 +32,8 @@ def utc(instant: str) -> str:
 
 def stored(table: str) -> str:
     """A stored table in which numbers that aren't finite are null."""
-    return f"(SELECT * REPLACE ({finite('price')} AS price, {finite('rating')} AS rating) FROM {table})"
+    numbers = f"{finite('price')} AS price, {finite('rating')} AS rating"
+    return f"(SELECT * REPLACE ({numbers}) FROM {table})"
 
 
 def field_values(rows: str, missing: str = "false") -> str:
@@ -111,8 +112,8 @@ PARSED_FILES = """(
     SELECT file_id, file_name,
            CASE WHEN len(list_filter(items, lambda o: coalesce(json_type(o), '') <> 'OBJECT')) = 0
                 THEN items END AS objects
-    FROM (SELECT *, CASE WHEN json_valid(body)
-                         THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN
+                        CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END
                     END AS items
           FROM record_files))"""
 

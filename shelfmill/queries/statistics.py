@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators import comparison
-from shelfmill.operators.statistics import flat_summary, summarize
+from shelfmill.operators.statistics import flat_summary, group_statistics, summarize
 from shelfmill.operators.trends import group_trends
 from shelfmill.sources.inputs import read_input
 
@@ -13,6 +13,11 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(read_input(spark, data_dir, "products"))
 
 
+def statistics_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same statistics per category and per shop."""
+    return group_statistics(read_input(spark, data_dir, "products"))
+
+
 def flat_grouped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row of statistics per category and per shop."""
     return flat_summary(read_input(spark, data_dir, "products"))
@@ -41,3 +46,8 @@ def compare_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheapest_source_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to buy each title that several shops list, and the best price elsewhere."""
     return comparison.cheapest_offers(read_input(spark, data_dir, "products"))
+
+
+def shop_price_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's price level against its rivals, on the titles that they both list."""
+    return comparison.price_positions(read_input(spark, data_dir, "products"))

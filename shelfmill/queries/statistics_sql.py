@@ -8,6 +8,15 @@ SELECT field, n, if(field = 'review_count', total::BIGINT, n) AS reported_count,
 FROM (SELECT field, {DESCRIBED}, coalesce(sum(v), 0) AS total
       FROM {field_values(PRODUCTS, missing="v < 0")} GROUP BY field)"""
 
+_GROUPED = f"""(
+    SELECT *, unnest(['category', 'source']) AS group_type,
+           unnest([category, source]) AS group_value
+    FROM {PRODUCTS})"""
+
+STATISTICS_BY_GROUP = f"""
+SELECT group_type, group_value, field, {DESCRIBED} FROM {field_values(_GROUPED, missing="v < 0")}
+WHERE group_value IS NOT NULL GROUP BY group_type, group_value, field"""
+
 _FLAT_MEASURES = ", ".join(
     f"{measure}({value}::DOUBLE) AS {field}_{measure}"
     for field, value in [
@@ -20,10 +29,7 @@ _FLAT_MEASURES = ", ".join(
 
 FLAT_GROUPED_SUMMARY = f"""
 SELECT group_type, group_value, {_FLAT_MEASURES}
-FROM (SELECT *, unnest(['category', 'source']) AS group_type,
-             unnest([category, source]) AS group_value
-      FROM {PRODUCTS})
-WHERE group_value IS NOT NULL GROUP BY group_type, group_value"""
+FROM {_GROUPED} WHERE group_value IS NOT NULL GROUP BY group_type, group_value"""
 
 CATEGORY_SOURCE_TRENDS = f"""
 SELECT unnest(['price_trend', 'review_trend']) AS trend_type, category, source,
@@ -53,3 +59,15 @@ SELECT title_key, count(DISTINCT o.source) AS sources, count(*) AS listings, b.i
        min(o.price) FILTER (o.source <> b.source) AS next_price, max(o.price) AS max_price
 FROM offers o JOIN best b USING (title_key)
 GROUP BY title_key, b.id, b.source, b.price HAVING sources >= 2"""
+
+SHOP_PRICE_POSITIONS = f"""
+WITH offers AS (SELECT {TITLE_KEY} AS title_key, source, min(price) AS price FROM {PRODUCTS}
+                WHERE source IS NOT NULL AND price > 0 GROUP BY 1, 2)
+SELECT source, count(*) AS shared_titles, count(*) FILTER (is_cheapest) AS cheapest,
+       geomean(ratio) AS price_level
+FROM (SELECT own.source, own.price / geomean(rival.price) AS ratio,
+             own.price <= min(rival.price) AS is_cheapest
+      FROM offers own JOIN offers rival USING (title_key)
+      WHERE own.source <> rival.source AND title_key <> ''
+      GROUP BY title_key, own.source, own.price)
+GROUP BY source"""

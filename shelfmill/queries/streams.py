@@ -15,7 +15,8 @@ def stream_ingest_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table that arriving records build up."""
     warehouse = empty_warehouse(spark)
     drain(ingest.ingest_records(stream_input(spark, data_dir, "scraped_records"), warehouse))
-    return warehouse.read(ingest.CLEAN_FROM_RECORDS).select("record_id", *RECORD_FIELDS, "scraped_at")
+    clean = warehouse.read(ingest.CLEAN_FROM_RECORDS)
+    return clean.select("record_id", *RECORD_FIELDS, "scraped_at")
 
 
 def stream_pages_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmill.functions.numbers import finite
+from shelfmill.schemas import PRODUCT
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,7 @@ _CSV = {
     **_ISO_TIMES,
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -57,6 +59,11 @@ def read_files(spark: SparkSession, schema: StructType, file_type: str, *paths:
     return spark.read.options(**_READ_OPTIONS[file_type]).load(list(paths), file_type, schema)
 
 
+def read_product_json(spark: SparkSession, path: str, as_array: bool = False) -> DataFrame:
+    """Exported products: JSON Lines, or with ``as_array`` files that each hold one JSON array."""
+    return spark.read.options(**_READ_OPTIONS["json"]).json(path, PRODUCT, multiLine=as_array)
+
+
 def export(rows: DataFrame, path: str, file_type: str = "csv") -> int:
     """Export the rows as ``csv`` or ``json`` and return their number."""
     if file_type not in EXPORT_TYPES:

@@ -20,6 +20,13 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._path_type(self._root, name))
 
+    def names_in(self, name: str) -> list[str]:
+        """The names inside a subfolder; none if it doesn't exist."""
+        if not self.has(name):
+            return []
+        entries = self._files.listStatus(self._path_type(self._root, name))
+        return [entry.getPath().getName() for entry in entries]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path_type(self._root, name))
@@ -37,4 +44,5 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._path_type(self._root, name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+            failure = FileExistsError if self.has(name) else OSError
+            raise failure(f"Cannot create {self.uri}/{name}")

@@ -1,8 +1,13 @@
 """The input tables of a data folder: NAME.parquet, each a single file or a folder of files."""
 
 import re
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfmill.schemas import INPUT_TABLES
 
@@ -43,3 +48,14 @@ def configuration_rows(table: DataFrame) -> list[Row]:
     if len(rows) > MAX_CONFIGURATION_ROWS:
         raise ValueError(f"A configuration table may have at most {MAX_CONFIGURATION_ROWS} rows")
     return rows
+
+
+def broadcast_configuration(table: DataFrame) -> DataFrame:
+    """A configuration table marked for broadcast, unless it has too many rows for that."""
+    return F.broadcast(table) if table.offset(MAX_CONFIGURATION_ROWS).isEmpty() else table
+
+
+def literal_rows(spark: SparkSession, schema: StructType, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A few rows, or none, as constants of the plan, so that the optimizer knows their size."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from shelfmill.functions.numbers import to_count, to_number
 from shelfmill.operators.grouping import union_all
 from shelfmill.operators.joins import Lookup
-from shelfmill.operators.ordering import with_rising_ids
+from shelfmill.operators.ordering import with_ids
 from shelfmill.schemas import LONG, RECORD_FIELDS, RECORD_FILE, REQUIRED_FIELDS, TEXT, struct_of
 from shelfmill.sources.folders import Folder
 
@@ -41,10 +41,10 @@ def read_record_folder(spark: SparkSession, path: str) -> DataFrame:
         F.col("content").cast("string").alias("body"),
     )
     # The scan skips empty files. They are in its listing, and have to be refused like others.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    names = union_all(listed.select(relative(F.col("uri")).alias("file_name")), contents.drop("body"))
-    dated = names.groupBy("file_name").agg(F.max("written_at").alias("written_at"))
-    numbered = Lookup(with_rising_ids(dated, ["written_at", "file_name"], name="file_id"), ["file_name"])
+    uris = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    listed = union_all(uris.select(relative(F.col("uri")).alias("file_name")), contents)
+    dated = listed.groupBy("file_name").agg(F.max("written_at").alias("written_at"))
+    numbered = Lookup(with_ids(dated, ["written_at", "file_name"], name="file_id"), ["file_name"])
     empty = numbered.entries.where(F.col("written_at").isNull()).withColumn("body", F.lit(""))
     return union_all(numbered.join(contents.drop("written_at")), empty).select(*RECORD_FILE.names)
 
@@ -58,7 +58,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     body, envelope = F.col("body"), F.col("envelope")
     seal = F.xxhash64(body)
-    sealed = F.concat(F.lit('{"bodies":['), body, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"bodies":['), body, F.format_string('],"seal":%d}', seal))
     parsed = files.withColumn("envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
 
     records = F.get(envelope["bodies"], 0)
@@ -100,7 +100,7 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
             return to_number(text)
         return F.when(F.schema_of_variant(value) == "STRING", text)
 
-    records = parsed.select("file_id", "written_at", F.posexplode("records").alias("index", "record"))
+    records = parsed.select("*", F.posexplode("records").alias("index", "record"))
     return records.select(
         "file_id",
         (F.col("index") + 1).alias("record_no"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from copy import deepcopy
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,13 +23,14 @@ from pyspark.sql.types import DataType, StructType
 from shelfmill.schemas import BOOLEAN, LONG, struct_of
 from shelfmill.sources.exports import read_files, write_files
 from shelfmill.sources.folders import Folder
+from shelfmill.sources.inputs import literal_rows
 
 # A table is rewritten as one folder when upserts have added this many.
 MAX_UPSERT_PARTS = 32
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job committed first. Nothing of this change is visible; run it again."""
+    """Another job changed the same table first. Nothing of this change is visible."""
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,15 @@ class Warehouse:
         state = json.loads(self.folder.read_text(_commit_file(version))) if version else {}
         return Change(self, version + 1, **state)
 
+    def unlisted_folders(self) -> list[str]:
+        """The folders of replaced rows and abandoned writes, for a retention job to delete.
+
+        The writes of a job that is still running look the same, so ask when none is.
+        """
+        parts = self.change().parts
+        present = {f"{table}/{name}" for table in parts for name in self.folder.names_in(table)}
+        return [f"{self.folder.uri}/{part}" for part in sorted(present.difference(*parts.values()))]
+
 
 @dataclass
 class Change:
@@ -83,6 +94,10 @@ class Change:
     keys: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, object] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self._before = deepcopy(self._state())
+        self._used_tables: set[str] = set()
+
     def __enter__(self) -> Change:
         return self
 
@@ -91,12 +106,18 @@ class Change:
             self.commit()
 
     def commit(self) -> None:
-        """Make all writes and marks visible at once."""
-        state = json.dumps({"parts": self.parts, "keys": self.keys, "marks": self.marks}, indent=1)
-        try:
-            self.warehouse.folder.publish_text(_commit_file(self.version), state)
-        except FileExistsError as error:
-            raise ConcurrentChange(f"{error} was committed by another job") from error
+        """Make all writes and marks visible at once.
+
+        If other jobs have committed meanwhile, this one follows them, unless they changed a table
+        that it read or wrote, or a mark that it set.
+        """
+        attempt = self
+        while True:
+            try:
+                text = json.dumps(attempt._state(), indent=1)
+                return self.warehouse.folder.publish_text(_commit_file(attempt.version), text)
+            except FileExistsError:
+                attempt = self._applied_to(self.warehouse.change())
 
     def read(self, table: Table) -> DataFrame:
         """A table with the writes made so far."""
@@ -105,8 +126,8 @@ class Change:
             return self.read_history(table)
         rows = self.read_history(_stamped(table)).fillna({"_version": 0, "_removed": False})
         if len(self.parts[table.name]) > 1:
-            others = [name for name in rows.columns if name not in key]
-            rows = rows.groupBy(*key).agg(*[F.max_by(name, "_version").alias(name) for name in others])
+            newest = [F.max_by(name, "_version").alias(name) for name in rows.drop(*key).columns]
+            rows = rows.groupBy(*key).agg(*newest)
         return rows.where(~F.col("_removed")).select(*table.schema.names)
 
     def read_history(self, table: Table) -> DataFrame:
@@ -115,11 +136,13 @@ class Change:
 
     def paths(self, table: Table) -> list[str]:
         """The folders that hold the table's files."""
+        self._used_tables.add(table.name)
         return [self._uri(part) for part in self.parts.get(table.name, [])]
 
     def clear(self, *tables: Table) -> None:
         """Create the tables if they are missing, and empty them."""
         for table in tables:
+            self._used_tables.add(table.name)
             self.parts[table.name] = []
             self.keys.pop(table.name, None)
 
@@ -150,6 +173,20 @@ class Change:
         self.keys[table.name] = list(key)
         return self._write(table, rows, remove)
 
+    def _state(self) -> dict[str, dict]:
+        return {"parts": self.parts, "keys": self.keys, "marks": self.marks}
+
+    def _applied_to(self, latest: Change) -> Change:
+        for kind, before in self._before.items():
+            own, theirs = self._state()[kind], latest._state()[kind]
+            changed = {name for name in own | before if own.get(name) != before.get(name)}
+            for name in changed | (self._used_tables if kind == "parts" else set()):
+                if theirs.pop(name, None) != before.get(name):
+                    raise ConcurrentChange(f"Another job has changed {name}")
+                if name in own:
+                    theirs[name] = own[name]
+        return latest
+
     def _write(self, table: Table, rows: DataFrame, remove: Column | bool = False) -> DataFrame:
         schema = table.schema
         if table.name in self.keys:
@@ -168,8 +205,7 @@ class Change:
     def _read_paths(self, table: Table, paths: list[str]) -> DataFrame:
         spark = self.warehouse.spark
         if not paths:
-            # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return spark.createDataFrame([], table.schema).limit(0)
+            return literal_rows(spark, table.schema)
         return read_files(spark, table.schema, table.file_type, *paths)
 
 

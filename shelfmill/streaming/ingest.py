@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmill.operators.cleaning import is_complete, normalize, with_numbers
 from shelfmill.operators.extraction import CARD_ORDER, extract_products
-from shelfmill.operators.grouping import first_per_key
+from shelfmill.operators.joins import first_with_stored
 from shelfmill.plans.loading import DELIVERY_ORDER, land_files, with_new_ids
 from shelfmill.plans.tables import CLEAN, RAW
 from shelfmill.schemas import BOOLEAN, INT, LONG
@@ -57,16 +57,9 @@ def _keep_firsts(change: Change, table: Table, rows: DataFrame, order: Sequence[
     urls were seen: nothing expires, and rows that other jobs stored count too, as earliest.
     Returns the stored rows; ``displaces`` marks those that took the place of another.
     """
-    # In a struct, a null url equals another null url.
-    wrapped_url, position = F.struct("url"), F.struct(*order)
-    firsts = first_per_key(rows.withColumn("url", wrapped_url), ["url"], order)
-    history = change.read_history(table).withColumn("url", wrapped_url)
-    held = history.groupBy("url").agg(F.min(position).alias("held"))
-    is_known = F.col("held").isNotNull()
-    winners = (
-        firsts.join(held, "url", "left")
-        .where(~is_known | (position < F.col("held")))
-        .withColumns({"url": F.col("url.url"), "displaces": is_known})
-    )
-    numbered = with_new_ids(change, with_numbers(winners), order)
+    position, held = F.struct(*order), F.col("held")
+    earliest = F.min(position).alias("held")
+    firsts = first_with_stored(rows, change.read_history(table), "url", order, earliest)
+    winners = with_numbers(firsts.where(held.isNull() | (position < held)))
+    numbered = with_new_ids(change, winners.withColumn("displaces", held.isNotNull()))
     return change.upsert(table.plus(displaces=BOOLEAN), numbered, ["url"])

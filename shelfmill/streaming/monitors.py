@@ -16,6 +16,7 @@ from shelfmill.operators.history import latest_prices
 from shelfmill.operators.quality import quality_counters
 from shelfmill.operators.trends import daily_sightings
 from shelfmill.schemas import INPUT_TABLES
+from shelfmill.sources.inputs import literal_rows
 from shelfmill.sources.warehouse import Table, Warehouse
 from shelfmill.streaming.sink import keep_current
 
@@ -31,14 +32,15 @@ class Monitor:
 
     def writer(self, stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         """A writer that updates the table from a stream of the input."""
-        return keep_current(self.aggregate(stream), warehouse, self._table(warehouse.spark), self.key)
+        table = self._table(warehouse.spark)
+        return keep_current(self.aggregate(stream), warehouse, table, self.key)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The figures as of the last batch."""
         return warehouse.read(self._table(warehouse.spark))
 
     def _table(self, spark: SparkSession) -> Table:
-        no_input = spark.createDataFrame([], INPUT_TABLES[self.input_table])
+        no_input = literal_rows(spark, INPUT_TABLES[self.input_table])
         return Table(self.name, self.aggregate(no_input).schema.toNullable())
 
 
@@ -50,3 +52,5 @@ LATEST_PRICES = Monitor("latest_prices", "scraped_records", latest_prices, ("url
 BLOCKED_PAGES = Monitor(
     "blocked_pages", "listing_pages", blocked_share_by_hour, ("source", "hour_start")
 )
+
+MONITORS = {m.name: m for m in (DAILY_TRENDS, QUALITY_COUNTERS, LATEST_PRICES, BLOCKED_PAGES)}

@@ -1,11 +1,14 @@
 """Building small frames and comparing rows."""
 
+import io
 import math
-import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timezone
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -54,12 +57,45 @@ def shops(spark: SparkSession, max_pages: int = 5) -> DataFrame:
     return spark.createDataFrame(rows, SHOP)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    """An input table, read without Spark."""
+    return pq.read_table(input_path(data_dir, name)).to_pylist()
+
+
+def dicts_of(result: DataFrame) -> list[dict]:
+    """The rows as sorted dictionaries."""
+    return [dict(zip(result.columns, row)) for row in rows_of(result)]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with times in UTC."""
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
-def _sorted_rows(table) -> list[tuple]:
+def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
 
 
@@ -82,13 +118,12 @@ def _same(got: object, wanted: object) -> bool:
     return got == wanted
 
 
-def run_sql(sql: str, data_dir: str):
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
-            path = input_path(data_dir, name)
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+            connection.read_parquet(input_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
