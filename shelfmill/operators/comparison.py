@@ -90,6 +90,7 @@ def compare_counts(
 def leading_rows(comparison: DataFrame, categories: int = 7, rows_each: int = 3) -> DataFrame:
     """The start of a comparison for its largest categories, numbered in reading order."""
     shown = in_largest_categories(comparison, categories).orderBy(*GROUP_FIELDS)
+    # The window has no partitions because it numbers only the rows within the limit.
     row_no = F.row_number().over(Window.orderBy(*GROUP_FIELDS))
     return shown.limit(categories * rows_each).select(row_no.alias("row_no"), *comparison.columns)
 

@@ -139,7 +139,7 @@ def normalize_cards(card_texts: DataFrame, shops: DataFrame) -> DataFrame:
     """One record per listing among saved card texts. Texts that are blank count as missing."""
     layout = F.col("layout")
     pieces = F.transform("price_pieces", trim_to_null)
-    candidate = currency_candidate(F.col("price_candidates"))
+    candidate = F.coalesce(currency_candidate(F.col("price_candidates")), F.array_join(pieces, "."))
     rating = F.when(layout == "D", F.col("rating_class")).otherwise(F.col("rating_text"))
     cards = with_shop(card_texts, shops).withColumns(
         {

@@ -26,10 +26,8 @@ UNKNOWN_CATEGORIES = ("", "unknown")
 SUSPICIOUS_FACTOR = 4
 
 # The category model holds one number per category and word; more categories leave fewer words.
-_MAX_CATEGORY_MODEL_SIZE = 2**23
+_MAX_CATEGORY_MODEL_SIZE = 2**22
 _MIN_CATEGORY_WORDS = 256
-# The price model is solved from a matrix with one row and column per term.
-_PRICE_TERMS = 2048
 # Every listing has this term, so a vocabulary exists even if no title has a word.
 _COMMON_TERM = "<listing>"
 
@@ -102,8 +100,12 @@ class PriceModel:
     highest: float | None = None
 
     @classmethod
-    def fit(cls, products: DataFrame) -> PriceModel:
-        """Learn from all products that have a title and a finite price above 0."""
+    def fit(cls, products: DataFrame, terms: int = 1024) -> PriceModel:
+        """Learn from all products that have a title and a finite price above 0.
+
+        The commonest ``terms`` get a factor. The solver's matrix has a row and a column for each,
+        and takes at most 4096.
+        """
         priced = _titled(products).where(finite(F.col("price")) > 0)
         examples, lowest, highest = priced.agg(F.count("*"), F.min("price"), F.max("price")).first()
         if examples == 0:
@@ -113,7 +115,7 @@ class PriceModel:
             solver="normal", regParam=1 / examples, elasticNetParam=0.05, standardization=False
         )
         training = priced.select(F.log("price").alias("label"), _price_terms().alias("terms"))
-        stages = Pipeline(stages=[_vectorizer(_PRICE_TERMS), regression]).fit(training)
+        stages = Pipeline(stages=[_vectorizer(terms), regression]).fit(training)
         return cls(stages, lowest, highest)
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfmill.functions.numbers import finite
 from shelfmill.functions.times import utc_day, utc_week
 from shelfmill.operators.cleaning import normalize
 from shelfmill.operators.comparison import with_known_groups
-from shelfmill.operators.grouping import first_per_key, last_per_key
+from shelfmill.operators.grouping import first_per_key, key_hash, last_per_key
 from shelfmill.operators.history import priced_sightings
 from shelfmill.schemas import DOUBLE, GROUP_FIELDS, TEXT, struct_of
 from shelfmill.sources.inputs import literal_rows
@@ -104,7 +104,7 @@ def weekly_price_index(records: DataFrame) -> DataFrame:
         *("url", "scraped_at", "record_id", "price"),
     )
     weekly = last_per_key(dated, ["source", "url", "week_start"], ["scraped_at", "record_id"])
-    by_week = Window.partitionBy("source", "url").orderBy(week)
+    by_week = Window.partitionBy(key_hash("url"), "url", "source").orderBy(week)
     follows_directly = F.lag(week).over(by_week) == F.date_sub(week, 7)
     paired = weekly.withColumn("old_price", F.when(follows_directly, F.lag(price).over(by_week)))
     old_price = F.col("old_price")

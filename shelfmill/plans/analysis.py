@@ -72,6 +72,13 @@ def stored_statistics(change: Change) -> DataFrame:
     return groups.select(*_SUMMARY_KEY, "group_type", "group_value", F.inline("statistics"))
 
 
+def _export_both_ways(rows: DataFrame, path: str) -> DataFrame:
+    """Write PATH.csv and PATH.json, and return the rows as the CSV reads back."""
+    writes = [partial(write_files, rows, f"{path}.{kind}", kind) for kind in EXPORT_TYPES]
+    side_by_side(rows.sparkSession, *writes)
+    return read_files(rows.sparkSession, rows.schema, "csv", f"{path}.csv")
+
+
 def _write_document(report: Report, path: str, *sections: str | Column) -> None:
     """Write the report on all products as one JSON document, or one per line if it has pages."""
     pages = report.documents.where(F.col("scope") == ALL).repartition("page")
@@ -84,25 +91,25 @@ def analyze_and_store(change: Change, products: DataFrame, out_dir: str) -> Anal
     The report goes to the analysis tables. The products are exported to ``out_dir``/processed,
     the comparison of shops and the full report to ``out_dir``/reports, all with timestamped names.
     """
-    spark, run, report = products.sparkSession, Run(), Report(products)
-
-    def export_both_ways(rows: DataFrame, folder: str, name: str) -> DataFrame:
-        path = f"{out_dir}/{folder}/{run.stamped(name)}"
-        side_by_side(spark, *[partial(write_files, rows, f"{path}.{t}", t) for t in EXPORT_TYPES])
-        return read_files(spark, rows.schema, "csv", f"{path}.csv")
-
-    def store_and_export() -> None:
-        store_report(change, report, F.lit(run.run_id), F.lit(run.started_at))
-        path = f"{out_dir}/reports/{run.stamped('full_report')}.json"
-        _write_document(report, path, *STATISTICS_SECTIONS, "trends")
-
-    def export_comparison() -> DataFrame:
-        return export_both_ways(checkpoint(report.comparison()), "reports", "comparative_analysis")
-
-    export_products = partial(export_both_ways, products, "processed", "products_clean")
-    comparison, *_ = side_by_side(spark, export_comparison, export_products, store_and_export)
+    spark, run = products.sparkSession, Run()
+
+    def analyze_products() -> Analysis:
+        report = Report(products)
+        comparison_path = f"{out_dir}/reports/{run.stamped('comparative_analysis')}"
+        comparison, _ = side_by_side(
+            spark,
+            lambda: _export_both_ways(checkpoint(report.comparison()), comparison_path),
+            lambda: store_report(change, report, F.lit(run.run_id), F.lit(run.started_at)),
+        )
+        report_path = f"{out_dir}/reports/{run.stamped('full_report')}.json"
+        _write_document(report, report_path, *STATISTICS_SECTIONS, "trends")
+        return Analysis(run, report, comparison)
+
+    products_path = f"{out_dir}/processed/{run.stamped('products_clean')}"
+    export_products = partial(_export_both_ways, products, products_path)
+    stored, _ = side_by_side(spark, analyze_products, export_products)
     log.info("Analysis %s is stored, and exported to %s", run.run_id, out_dir)
-    return Analysis(run, report, comparison)
+    return stored
 
 
 def analyze(products: DataFrame, out_dir: str, report: Report | None = None) -> Report:

@@ -44,5 +44,6 @@ def filter_and_export(
     """
     hits = where(products, (column, op, operand))
     shown = preview(hits, PREVIEW_ROWS).collect()
-    log.info("First hits for %s %s %s:\n%s", column, op, operand, "\n".join(map(str, shown)))
+    for hit in shown:
+        log.info("Product %d: %r for %s at %s", hit.id, hit.title, hit.price, hit.url)
     return shown, export_matching(hits, path, file_type)

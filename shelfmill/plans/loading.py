@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shelfmill.functions.numbers import to_number
 from shelfmill.functions.times import utc_midnight
 from shelfmill.operators.cleaning import complete_rows, is_complete, normalize, with_numbers
-from shelfmill.operators.grouping import first_per_key, last_per_key, union_all
+from shelfmill.operators.grouping import KEY_HASH, key_hash, pick_per_key, union_all
 from shelfmill.operators.history import TIME_ORDER, priced_sightings
-from shelfmill.operators.joins import first_unseen, join_lookup
+from shelfmill.operators.joins import first_unseen, first_with_stored, join_lookup
 from shelfmill.operators.ordering import with_ids
 from shelfmill.plans.running import side_by_side
 from shelfmill.plans.tables import (
@@ -28,7 +28,7 @@ from shelfmill.plans.tables import (
     RAW,
     REJECTED,
 )
-from shelfmill.schemas import RECORD_FIELDS
+from shelfmill.schemas import RECORD_FIELDS, TEXT
 from shelfmill.sources.record_files import (
     accepted_records,
     file_ledger,
@@ -138,11 +138,12 @@ def store_clean(change: Change, records: DataFrame) -> DataFrame:
     Returns the first complete record of each url, as delivered, with its ``outcome``:
     already_stored, rejected (its price is no number; it goes to products_rejected) or inserted.
     """
-    firsts = first_per_key(complete_rows(records), ["url"], DELIVERY_ORDER)
-    stored_urls = change.read(CLEAN).select("url", F.lit("already_stored").alias("outcome"))
+    stored = F.lit("already_stored").alias("outcome")
+    firsts = first_with_stored(
+        complete_rows(records), change.read(CLEAN), "url", DELIVERY_ORDER, stored
+    )
     verdict = F.when(to_number(F.col("price")).isNull(), "rejected").otherwise("inserted")
-    looked_up = firsts.join(stored_urls, "url", "left")
-    judged = checkpoint(looked_up.withColumn("outcome", F.coalesce("outcome", verdict)))
+    judged = checkpoint(firsts.withColumn("outcome", F.coalesce("outcome", verdict)))
 
     inserted = normalize(with_load_time(judged.where(F.col("outcome") == "inserted")))
     inserted = with_new_ids(change, inserted)
@@ -166,22 +167,22 @@ def refresh_prices(change: Change, records: DataFrame) -> DataFrame:
     updated in price and time if the sighting is later or its own time is unknown, else kept.
     """
     sightings = priced_sightings(records.where(F.col("title").isNotNull()))
-    latest = checkpoint(last_per_key(sightings, ["url"], TIME_ORDER))
-    stored = change.read(CLEAN)
-
-    news = latest.select("url", F.struct("price", "scraped_at").alias("seen"))
-    seen_at, stored_at = F.col("seen.scraped_at"), F.col("scraped_at")
-    is_newer = seen_at.isNotNull() & (stored_at.isNull() | (seen_at > stored_at))
-    known = stored.join(news, "url", "left").withColumns(
+    latest = normalize(pick_per_key(sightings, ["url"], TIME_ORDER, F.max_by))
+    news = latest.select(KEY_HASH, "url", F.struct(*RECORD_FIELDS, "scraped_at").alias("seen"))
+    both = change.read(CLEAN).select("*", key_hash("url")).join(news, [KEY_HASH, "url"], "full")
+
+    seen, stored_at = F.col("seen"), F.col("scraped_at")
+    is_new = F.col("stored_id").isNull()
+    is_newer = seen.isNotNull() & (stored_at.isNull() | (seen["scraped_at"] > stored_at))
+    takes_seen = dict.fromkeys(RECORD_FIELDS, is_new) | {"price": is_newer, "scraped_at": is_newer}
+    merged = with_new_ids(change, both.withColumnRenamed("id", "stored_id")).withColumns(
         {
-            "action": F.when(is_newer, "updated").otherwise("kept"),
-            "price": F.when(is_newer, F.col("seen.price")).otherwise(F.col("price")),
-            "scraped_at": F.when(is_newer, seen_at).otherwise(stored_at),
+            **{c: F.when(takes, seen[c]).otherwise(F.col(c)) for c, takes in takes_seen.items()},
+            "id": F.coalesce("stored_id", "id"),
+            "action": F.when(is_new, "inserted").when(is_newer, "updated").otherwise("kept"),
         }
     )
-    unseen = normalize(latest.join(stored, "url", "left_anti"))
-    inserted = with_new_ids(change, unseen).withColumn("action", F.lit("inserted"))
-    return change.replace(with_origin(CLEAN, known, ["action"]), union_all(known, inserted))
+    return change.replace(CLEAN.plus(action=TEXT), merged)
 
 
 def backfill(change: Change, records: DataFrame) -> DataFrame:

@@ -33,22 +33,21 @@ def load_in_steps(warehouse: Warehouse, records: DataFrame) -> Iterator[Progress
     disagree. If the warehouse's last load is unfinished, this continues it under its run id and
     skips its finished stages; pass it the same records. Leaving the iterator stops the load.
     """
-    last = warehouse.change().marks.get(_MARK)
-    if last is not None and len(last["finished"]) < len(STAGES):
-        run_id, finished = last["run_id"], last["finished"]
-        log.info("Resuming load %s after stage %s", run_id, finished[-1])
-    else:
-        run_id, finished = Run().run_id, []
-
-    for stage in STAGES[len(finished) :]:
+    state = warehouse.change().marks.get(_MARK)
+    if state is None or state["stages_done"] == len(STAGES):
+        with warehouse.change() as change:
+            state = change.marks[_MARK] = {"run_id": Run().run_id, "stages_done": 0}
+    run_id, done = state["run_id"], state["stages_done"]
+
+    for number, stage in enumerate(STAGES[done:], done + 1):
+        log.info("Load %s: %s stage", run_id, stage)
         change = warehouse.change()
         if stage == "raw":
             store_raw(change, with_load_time(records))
         else:
             process_raw(change)
         yield Progress(run_id, stage, committed=False)
-        finished = [*finished, stage]
-        change.marks[_MARK] = {"run_id": run_id, "finished": finished}
+        change.marks[_MARK] = {"run_id": run_id, "stages_done": number}
         change.commit()
         yield Progress(run_id, stage, committed=True)
 

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmill.operators.cleaning import is_complete, normalize, with_numbers
 from shelfmill.operators.extraction import CARD_ORDER, extract_products
-from shelfmill.operators.joins import first_with_stored
+from shelfmill.operators.grouping import KEY_HASH, first_per_key, key_hash
+from shelfmill.operators.joins import Lookup, first_with_stored
 from shelfmill.plans.loading import DELIVERY_ORDER, land_files, with_new_ids
 from shelfmill.plans.tables import CLEAN, RAW
 from shelfmill.schemas import BOOLEAN, INT, LONG
 from shelfmill.sources.warehouse import Change, Table, Warehouse
+from shelfmill.sources.workspace import checkpoint
 from shelfmill.streaming.sink import into_warehouse
 
 # The raw and clean tables with the columns that say where a streamed row came from.
@@ -57,9 +59,16 @@ def _keep_firsts(change: Change, table: Table, rows: DataFrame, order: Sequence[
     urls were seen: nothing expires, and rows that other jobs stored count too, as earliest.
     Returns the stored rows; ``displaces`` marks those that took the place of another.
     """
+    history = change.read_history(table)
+    if change.paths(table):
+        # A batch is tiny next to the table, so its urls filter the scan before anything shuffles.
+        rows = checkpoint(first_per_key(rows, ["url"], order))
+        arriving = Lookup(rows.select(key_hash("url")), [KEY_HASH])
+        if arriving.is_small:
+            history = arriving.join(history.select("*", key_hash("url")), "left_semi")
+
     position, held = F.struct(*order), F.col("held")
-    earliest = F.min(position).alias("held")
-    firsts = first_with_stored(rows, change.read_history(table), "url", order, earliest)
+    firsts = first_with_stored(rows, history, "url", order, F.min(position).alias("held"))
     winners = with_numbers(firsts.where(held.isNull() | (position < held)))
     numbered = with_new_ids(change, winners.withColumn("displaces", held.isNotNull()))
     return change.upsert(table.plus(displaces=BOOLEAN), numbered, ["url"])

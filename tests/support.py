@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfmill.schemas import INPUT_TABLES, LISTING_PAGE, PRODUCT, SCRAPED_RECORD, SHOP
-from shelfmill.sources.inputs import input_path
+from shelfmill.sources.inputs import input_path, literal_rows
 
 NAN, INF = math.nan, math.inf
 
@@ -25,7 +25,7 @@ def at(day: int, hour: int = 0, microsecond: int = 0) -> datetime:
 
 def frame(spark: SparkSession, schema: StructType, rows: Iterable[Mapping]) -> DataFrame:
     """A frame in which every column that a row doesn't name is null."""
-    return spark.createDataFrame([[row.get(name) for name in schema.names] for row in rows], schema)
+    return literal_rows(spark, schema, [tuple(map(row.get, schema.names)) for row in rows])
 
 
 def products(spark: SparkSession, *rows: Mapping) -> DataFrame:
@@ -54,7 +54,7 @@ def pages(spark: SparkSession, *rows: Mapping) -> DataFrame:
 def shops(spark: SparkSession, max_pages: int = 5) -> DataFrame:
     """The shops a to d, one for each layout."""
     rows = [(name, name.upper(), f"https://{name}.example", max_pages, 3) for name in "abcd"]
-    return spark.createDataFrame(rows, SHOP)
+    return literal_rows(spark, SHOP, rows)
 
 
 @contextmanager

@@ -109,8 +109,8 @@ def test_a_stopped_load_ends_like_an_unbroken_one(spark, warehouse, steps_before
     assert warehouse.read(CLEAN).isEmpty()
 
     after = list(resuming.load_in_steps(Warehouse(spark, warehouse.folder.uri), delivered))
-    if raw_is_done:
-        assert {(step.run_id, step.stage) for step in after} == {(before[0].run_id, "clean")}
+    assert {step.run_id for step in after} == {before[0].run_id}
+    assert {step.stage for step in after} == ({"clean"} if raw_is_done else {"raw", "clean"})
     assert rows_of(warehouse.read(RAW), "url") == [("u1",), ("u2",)]
     assert rows_of(warehouse.read(CLEAN), "url") == [("u1",)]
 
