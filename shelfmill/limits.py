@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.shelfmill.maxBroadcastBytes"
-GROUP_ROWS = "spark.shelfmill.maxGroupRows"
+KEY_ROWS = "spark.shelfmill.maxKeyRows"
+GROUP_VALUES = "spark.shelfmill.maxGroupValues"
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -11,6 +12,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most pre-aggregated rows of one group that a single task may hold."""
-    return int(spark.conf.get(GROUP_ROWS, "500000"))
+def max_key_rows(spark: SparkSession) -> int:
+    """A key with more rows than this is hot, and its rows are not shuffled to one task."""
+    return int(spark.conf.get(KEY_ROWS, "50000"))
+
+
+def max_group_values(spark: SparkSession) -> int:
+    """The most distinct values of one group, each with its count, that one task may hold."""
+    return int(spark.conf.get(GROUP_VALUES, "500000"))

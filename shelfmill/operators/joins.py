@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmill.limits import max_broadcast_bytes, max_group_rows
+from shelfmill.limits import max_broadcast_bytes, max_key_rows
 from shelfmill.operators.grouping import KEY_HASH, key_hash, pick_per_key
 from shelfmill.sources.workspace import checkpoint
 
@@ -36,12 +36,15 @@ class Lookup:
         if self.is_small:
             return _join(rows, F.broadcast(self.entries), keys, how)
 
-        hottest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+        all_entries = self.entries.hint("merge")
+        sizes = rows.groupBy(*keys).count().where(F.col("count") > max_key_rows(rows.sparkSession))
+        hottest = sizes.orderBy(F.desc("count")).limit(HOT_KEYS)
         hot_keys = F.broadcast(checkpoint(hottest.select(*keys)))
+        if hot_keys.isEmpty():
+            return _join(rows, all_entries, keys, how)
         hot_entries = F.broadcast(_join(self.entries, hot_keys, keys, "left_semi"))
         hot, rest = [_join(rows, hot_keys, keys, side) for side in ("left_semi", "left_anti")]
-        shuffled = _join(rest, self.entries.hint("merge"), keys, how)
-        return _join(hot, hot_entries, keys, how).unionByName(shuffled)
+        return _join(hot, hot_entries, keys, how).unionByName(_join(rest, all_entries, keys, how))
 
 
 def join_lookup(
@@ -65,15 +68,15 @@ def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], small: Operator, large: Operator
+    rows: DataFrame, keys: Sequence[str], limit: int, small: Operator, large: Operator
 ) -> DataFrame:
-    """Apply ``small`` to the groups that fit one task and ``large`` to any others.
+    """Apply ``small`` to the groups of up to ``limit`` rows and ``large`` to any others.
 
     The two must compute the same. This lets the usual groups take a cheap way that gathers each
     in one place, while a hot group takes a dearer way that spreads it.
     """
     sizes = rows.groupBy(key_hash(*keys)).count()
-    hot = Lookup(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)), [KEY_HASH])
+    hot = Lookup(sizes.where(F.col("count") > limit), [KEY_HASH])
     if hot.is_empty:
         return small(rows)
     hashed = rows.select("*", key_hash(*keys))

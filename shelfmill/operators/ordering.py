@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmill.limits import max_key_rows
 from shelfmill.operators.grouping import key_hash
 from shelfmill.operators.joins import by_group_size
 from shelfmill.sources.workspace import checkpoint
@@ -15,8 +16,8 @@ def with_ids(
 ) -> DataFrame:
     """Number the rows with unique ids above ``above``; with an ``order``, ids that rise with it.
 
-    Every task numbers its own rows, so there are gaps between tasks. Store the result before
-    using it twice: another evaluation may divide the rows differently.
+    Every task numbers its own rows, so there are gaps between tasks; 64 bits last for a billion
+    tasks. Store the result before using it twice: another evaluation may divide the rows anew.
     """
     if order:
         rows = rows.orderBy(*order)
@@ -55,4 +56,4 @@ def with_previous(
         edges = linked.where(at_edge).withColumn("previous", from_range_before)
         return linked.where(~at_edge).unionByName(edges).drop("_range", "_is_last")
 
-    return by_group_size(rows, keys, within_one_task, across_tasks)
+    return by_group_size(rows, keys, max_key_rows(rows.sparkSession), within_one_task, across_tasks)

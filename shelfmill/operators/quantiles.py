@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmill.limits import max_group_rows
+from shelfmill.limits import max_group_values
 from shelfmill.operators.grouping import has_group_above
 from shelfmill.sources.workspace import checkpoint
 
@@ -53,7 +53,7 @@ def describe_counts(
     aggregates over ``value`` and ``weight``; rows of weight 0 must not change them.
     """
     value, weight = F.col("value"), F.col("weight")
-    if has_group_above(counts, keys, max_group_rows(counts.sparkSession)):
+    if has_group_above(counts, keys, max_group_values(counts.sparkSession)):
         stand_ins = _stand_ins(counts, keys, quantiles.values()).withColumn("weight", F.lit(0))
         unranked = counts.select(*keys, value, weight, F.lit(0).alias("ranks"))
         ranked = unranked.unionByName(stand_ins)

@@ -1,9 +1,13 @@
-"""Estimates from one pass and fixed-size sketches, for when exact answers cost too much."""
+"""Estimates from one pass and fixed-size sketches, for when exact answers cost too much.
+
+Every input task leaves one sketch per group, and a large table has hundreds of thousands of tasks.
+So sketches are merged in two steps: within slices of those tasks, then across the slices.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfmill.operators.features import is_outlier, price_group, with_finite_price
@@ -19,32 +23,45 @@ from shelfmill.operators.statistics import (
 )
 from shelfmill.schemas import GROUP_FIELDS
 
-# An estimated quantile is off by at most 1/5000 of the values in rank.
-QUANTILE_ACCURACY = 5000
+# KLL sketches of this size have a standard error of about 0.01% in rank.
+QUANTILE_SKETCH_SIZE = 10_000
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 
+_SLICES = 512
+
+
+def _per_slice(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("_slice", F.spark_partition_id() % _SLICES).groupBy(*keys, "_slice")
 
-def _estimates(value: str, quantiles: Mapping[str, float]) -> list[Column]:
-    """Aggregates that share one sketch, so the estimates never decrease."""
-    found = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
-    return [found[index].alias(name) for index, name in enumerate(quantiles)]
+
+def _estimates(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group, the exact number ``n`` of non-null values and their estimated quantiles."""
+    slices = _per_slice(values.dropna(subset="value"), *keys).agg(
+        F.count("*").alias("n"),
+        F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = slices.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    fractions = F.lit(list(quantiles.values()))
+    found = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", fractions))
+    return merged.select(*keys, "n", *[found[i].alias(name) for i, name in enumerate(quantiles)])
 
 
 def estimate_quantiles(products: DataFrame, by: Sequence[str] = GROUP_FIELDS) -> DataFrame:
     """Estimated quartiles and 99th percentile per field, overall and per group; no markers."""
     values = Missing.NEGATIVE.apply(field_values(products, by, numeric_fields(products)))
-    grouped = with_groups(values.dropna(subset="value"), by)
-    return grouped.groupBy("group_type", "group_value", "field").agg(
-        F.count("*").alias("n"), *_estimates("value", {**REPORT_QUANTILES, "p99": 0.99})
-    )
+    keys = ["group_type", "group_value", "field"]
+    return _estimates(with_groups(values, by), keys, {**REPORT_QUANTILES, "p99": 0.99})
 
 
 def with_estimated_price_groups(products: DataFrame) -> DataFrame:
     """The priced products with estimated quartiles, and the group and outlier flag they imply."""
     priced, price = with_finite_price(products), F.col("price")
-    measured = with_group_values(priced, priced.agg(*_estimates("price", QUARTILES)), keys=[])
-    return measured.withColumns(
+    quartiles = _estimates(priced.select(price.alias("value")), [], QUARTILES).drop("n")
+    return with_group_values(priced, quartiles, []).withColumns(
         {
             "price_group": price_group(price, list(QUARTILES)),
             "outlier": is_outlier(price, F.col("q1"), F.col("q3")),
@@ -67,7 +84,7 @@ def estimate_distinct(rows: DataFrame, by: Sequence[str], columns: Mapping[str,
     def estimate(name: str) -> Column:
         return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(name, True)), F.lit(0))
 
-    finest = rows.groupBy(*by).agg(
+    finest = _per_slice(rows, *by).agg(
         F.count("*").alias("row_count"),
         *[sketch(column).alias(name) for name, column in columns.items()],
     )
@@ -83,9 +100,16 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     None with less than half that share is reported. The frequent-items sketch is off by at most
     3.5/capacity of the total, and its capacity is chosen to keep that below a quarter share.
     """
-    most_reported, capacity = math.ceil(2 / share), math.ceil(16 / share)
+    most_reported, capacity = F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share))
     values = rows.unpivot([], list(columns), "column_name", "value").dropna(subset="value")
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(most_reported), F.lit(capacity))
-    sketched = values.groupBy("column_name").agg(top.alias("top"), F.count("*").alias("total"))
-    listed = sketched.select("column_name", F.inline("top").alias("value", "estimate"), "total")
+    slices = _per_slice(values, "column_name").agg(
+        F.call_function("approx_top_k_accumulate", "value", capacity).alias("sketch"),
+        F.count("*").alias("total"),
+    )
+    merged = slices.groupBy("column_name").agg(
+        F.call_function("approx_top_k_combine", "sketch", capacity).alias("sketch"),
+        F.sum("total").alias("total"),
+    )
+    top = F.call_function("approx_top_k_estimate", "sketch", most_reported)
+    listed = merged.select("column_name", F.inline(top).alias("value", "estimate"), "total")
     return listed.where(F.col("estimate") >= 0.75 * share * F.col("total"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import finite
+from shelfmill.limits import max_group_values
 from shelfmill.operators.joins import by_group_size, join_lookup
 from shelfmill.operators.quantiles import count_values, describe_counts
 from shelfmill.schemas import DOUBLE, INT, LONG, TEXT, struct_of
@@ -36,6 +37,7 @@ def price_tiers(products: DataFrame, tiers: int = 4, max_iterations: int = 20) -
     found = by_group_size(
         counts,
         ["category"],
+        max_group_values(products.sparkSession),
         lambda small: _iterate_in_tasks(small, starts, max_iterations),
         lambda large: _iterate_across_tasks(checkpoint(large), starts, max_iterations),
     )

@@ -87,7 +87,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("shelfmill.operators.joins.HOT_KEYS", 2)
     settings = {
         limits.BROADCAST_BYTES: "0",
-        limits.GROUP_ROWS: "5",
+        limits.KEY_ROWS: "5",
+        limits.GROUP_VALUES: "5",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with configured(spark, settings):
