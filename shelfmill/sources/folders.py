@@ -1,9 +1,13 @@
 """Small control files on whatever file system a path names: local, HDFS or an object store."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# A local rename overwrites its target, so the threads of one application take turns.
+_PUBLISHING = threading.Lock()
+
 
 class Folder:
     """A folder reached through the Hadoop file system that Spark itself uses for the path."""
@@ -18,18 +22,18 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
-        return self._files.exists(self._path_type(self._root, name))
+        return self._files.exists(self._path(name))
 
     def names_in(self, name: str) -> list[str]:
         """The names inside a subfolder; none if it doesn't exist."""
         if not self.has(name):
             return []
-        entries = self._files.listStatus(self._path_type(self._root, name))
+        entries = self._files.listStatus(self._path(name))
         return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._files.open(self._path_type(self._root, name))
+        stream = self._files.open(self._path(name))
         try:
             return self._io.toString(stream, "UTF-8")
         finally:
@@ -37,12 +41,17 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft = self._path_type(self._root, f"{name}.{uuid.uuid4().hex}.draft")
+        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path_type(self._root, name)):
+        with _PUBLISHING:
+            is_published = not self.has(name) and self._files.rename(draft, self._path(name))
+        if not is_published:
             failure = FileExistsError if self.has(name) else OSError
             raise failure(f"Cannot create {self.uri}/{name}")
+
+    def _path(self, name: str):
+        return self._path_type(self._root, name)

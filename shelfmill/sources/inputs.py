@@ -32,12 +32,13 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """An input table as a stream of its files, oldest first."""
+    """An input table as a stream of its files, oldest first. No file is too old to be read."""
     # The file source refuses the plain path of a single file, but takes a pattern that finds it.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     return (
         spark.readStream.schema(INPUT_TABLES[name])
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
         .parquet(input_path(literal_dir, f"{{{name}}}"))
     )
 

@@ -1,5 +1,6 @@
 """Streams end with the same tables whatever the batches, the order of arrival and the stops."""
 
+import os
 import random
 from pathlib import Path
 
@@ -24,7 +25,8 @@ from tests.support import assert_matches_sql, assert_same_rows, records, rows_of
 def deliver_roughly(spark, messy_dir, tmp_path, monkeypatch):
     """Streams a table as three files of rows in random order, with a crash in two of the batches.
 
-    One crash comes just before the tables' commit and one just after it.
+    One crash comes just before the tables' commit and one just after it. Each file is months
+    older than the one before.
     """
     commit = Change.commit
 
@@ -42,6 +44,7 @@ def deliver_roughly(spark, messy_dir, tmp_path, monkeypatch):
         inbox.mkdir()
         for number, crash in enumerate((None, crash_after, crash_before)):
             pq.write_table(table.take(order[number::3]), inbox / f"{number}.parquet")
+            os.utime(inbox / f"{number}.parquet", (0, 10**9 - number * 10**7))
             if crash:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(Change, "commit", crash)
