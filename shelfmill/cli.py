@@ -124,6 +124,15 @@ def purge(spark: SparkSession, args: Arguments) -> None:
     print(*warehouse.unlisted_folders(), sep="\n")
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the raw and clean tables as one folder each, and list the folders this frees."""
+    warehouse = runs.open_warehouse(spark, args.out)
+    with warehouse.change() as change:
+        change.compact(RAW)
+        change.compact(CLEAN)
+    print(*warehouse.unlisted_folders(), sep="\n")
+
+
 def _chosen_table(spark: SparkSession, args: Arguments) -> DataFrame:
     return runs.open_warehouse(spark, args.out).read(RAW if args.raw else CLEAN)
 
@@ -145,6 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("scrape", scrape, data=True)
     command("all", run_all, data=True)
+    command("compact", compact)
 
     added = command("process", process)
     added.add_argument("--files", help="files of JSON arrays; by default, what scrape saved")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.operators.joins import Lookup
-from shelfmill.sources.workspace import checkpoint
+from shelfmill.sources.workspace import checkpoint, loop_checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _rank(column: str, seed: int) -> Column:
-    """The first pass ranks by id, which at once merges each star into their lowest id."""
+    """The first pass ranks by id, which at once merges each star into its lowest id."""
     shuffled = F.xxhash64(F.lit(seed), column) if seed else F.lit(0)
     return F.struct(shuffled.alias("hash"), F.col(column).alias("id"))
 
@@ -56,4 +56,4 @@ def _follow(rows: DataFrame, leaders: Lookup) -> DataFrame:
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where(F.col("node") != F.col("neighbour")).distinct())
+    return loop_checkpoint(edges.where(F.col("node") != F.col("neighbour")).distinct())

@@ -8,7 +8,7 @@ from shelfmill.functions.times import utc_day, utc_hour
 from shelfmill.operators.extraction import fetched_pages, load_rules, scan_pages, with_shop
 from shelfmill.operators.grouping import first_per_key
 from shelfmill.operators.joins import join_lookup
-from shelfmill.sources.workspace import checkpoint
+from shelfmill.sources.workspace import checkpoint, loop_checkpoint
 
 # The HTTP statuses after which another attempt may succeed.
 RETRY_STATUSES = (408, 429, 500, 502, 503, 504, 522, 524)
@@ -177,7 +177,7 @@ def _trails(pages: DataFrame, visited: Column, stop: Column, next_id: Column) ->
         .when(F.size(unique) < F.size(visited), "loop")
         .otherwise(stop)
     )
-    return checkpoint(
+    return loop_checkpoint(
         pages.select(
             "page_id",
             "category",

@@ -25,9 +25,6 @@ from shelfmill.sources.exports import read_files, write_files
 from shelfmill.sources.folders import Folder
 from shelfmill.sources.inputs import literal_rows
 
-# A table is rewritten as one folder when upserts have added this many.
-MAX_UPSERT_PARTS = 32
-
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table first. Nothing of this change is visible."""
@@ -60,6 +57,7 @@ class Warehouse:
 
     def change(self) -> Change:
         """Start from the last commit. As a context manager, commits unless the block fails."""
+        # Commits are numbered without gaps, so doubling and halving steps find the last one.
         version, step = self._known_version, 1
         while step:
             if self.folder.has(_commit_file(version + step)):
@@ -168,15 +166,21 @@ class Change:
         Only the given rows are written, and readers pick the newest row of each key. One change
         must not write the same key twice. Returns the given rows as stored.
         """
-        if len(self.paths(table)) >= MAX_UPSERT_PARTS:
-            self.replace(table, self.read(table))
         self.keys[table.name] = list(key)
         return self._write(table, rows, remove)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a parquet table as one folder, with every column that any of its rows has."""
+        if len(self.paths(table)) > 1:
+            files = self.warehouse.spark.read.parquet(*self.paths(table), mergeSchema=True)
+            whole = Table(table.name, files.drop("_version", "_removed").schema)
+            self.replace(whole, self.read(whole))
+
     def _state(self) -> dict[str, dict]:
         return {"parts": self.parts, "keys": self.keys, "marks": self.marks}
 
     def _applied_to(self, latest: Change) -> Change:
+        """A later commit with this change's differences carried over."""
         for kind, before in self._before.items():
             own, theirs = self._state()[kind], latest._state()[kind]
             changed = {name for name in own | before if own.get(name) != before.get(name)}

@@ -32,3 +32,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def loop_checkpoint(rows: DataFrame) -> DataFrame:
+    """:func:`checkpoint` for the rows that a loop joins with themselves again and again.
+
+    A checkpoint inherits its plan's size estimate, which every such join squares, until planning
+    spends minutes on the arithmetic. A written table starts again from its true size.
+    """
+    path = new_folder(rows.sparkSession, "loop")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmill.sources.warehouse import Change, Table, Warehouse
 
+# The rows of an aggregate are superseded again and again, so its table is rewritten this often.
+BATCHES_PER_COMPACTION = 100
+
 
 def into_warehouse(
     stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[Change, DataFrame], object]
@@ -42,6 +45,8 @@ def keep_current(
 
     def upsert(change: Change, changed: DataFrame) -> None:
         change.upsert(table, changed, key)
+        if len(change.paths(table)) > BATCHES_PER_COMPACTION:
+            change.compact(table)
 
     return into_warehouse(aggregate, warehouse, table.name, upsert).outputMode("update")
 

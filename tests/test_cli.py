@@ -62,6 +62,7 @@ def test_loads_and_streams_share_the_tables(spark, tiny_dir, tmp_path):
     assert command(tmp_path, "load", "--refresh-prices", "--data", tiny_dir) == 0
     for name in ("records", "files", QUALITY_COUNTERS.name):
         assert command(tmp_path, "stream", name, "--data", tiny_dir) == 0
+    assert command(tmp_path, "compact") == 0
     warehouse = open_warehouse(spark, str(tmp_path))
     for rows in (warehouse.read(RAW), warehouse.read(CLEAN)):
         assert rows.count() == len(set(rows_of(rows, "url"))) == len(set(rows_of(rows, "id"))) > 0

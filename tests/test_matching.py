@@ -30,6 +30,12 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, either_way):
     assert len(found) == len(members) and grouped(found) == set(members.values())
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr("id", "id + 1 AS other")
+    sizes = connected_components(chain).groupBy("component").count()
+    assert rows_of(sizes, "count") == [(100_001,)]
+
+
 def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "id long, other long")).isEmpty()
 

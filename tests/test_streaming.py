@@ -55,16 +55,17 @@ def deliver_roughly(spark, messy_dir, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("monitor", "sql"),
+    ("monitor", "sql", "compact_after"),
     [
-        (monitors.DAILY_TRENDS, streams_sql.STREAM_DAILY_TRENDS),
-        (monitors.QUALITY_COUNTERS, streams_sql.STREAM_QUALITY_COUNTERS),
-        (monitors.LATEST_PRICES, streams_sql.STREAM_LATEST_PRICES),
-        (monitors.BLOCKED_PAGES, streams_sql.STREAM_BLOCKED_PAGES),
+        (monitors.DAILY_TRENDS, streams_sql.STREAM_DAILY_TRENDS, 9),
+        (monitors.QUALITY_COUNTERS, streams_sql.STREAM_QUALITY_COUNTERS, 1),
+        (monitors.LATEST_PRICES, streams_sql.STREAM_LATEST_PRICES, 9),
+        (monitors.BLOCKED_PAGES, streams_sql.STREAM_BLOCKED_PAGES, 2),
     ],
     ids=list(monitors.MONITORS),
 )
-def test_monitors(deliver_roughly, warehouse, messy_dir, monitor, sql):
+def test_monitors(deliver_roughly, warehouse, messy_dir, monkeypatch, monitor, sql, compact_after):
+    monkeypatch.setattr("shelfmill.streaming.sink.BATCHES_PER_COMPACTION", compact_after)
     deliver_roughly(monitor.input_table, lambda stream: monitor.writer(stream, warehouse))
     assert_matches_sql(monitor.read(warehouse), sql, messy_dir)
 

@@ -93,17 +93,20 @@ def test_adopted_files_are_never_touched(warehouse, rows, tmp_path):
     assert sorted((tmp_path / "given").iterdir()) == files
 
 
-def test_upserts_keep_the_newest_row_of_each_key_and_get_compacted(warehouse, rows, monkeypatch):
-    monkeypatch.setattr("shelfmill.sources.warehouse.MAX_UPSERT_PARTS", 3)
+def test_upserts_keep_the_newest_row_of_each_key_also_after_compaction(warehouse, rows):
+    noted = STOCK.plus(note=TEXT)
     with warehouse.change() as change:
         change.append(STOCK, rows(("a", 1), ("b", 1), ("c", 1)))
     for changed in ([("a", 2), (None, 2)], [("b", 0)], [(None, None)], [("c", 0)]):
         with warehouse.change() as change:
             change.upsert(STOCK, rows(*changed), ["key"], remove=F.col("n") == 0)
-    assert len(change.paths(STOCK)) <= 3
     with warehouse.change() as change:
-        change.append(STOCK, rows(("c", 5)))
-    assert rows_of(warehouse.read(STOCK)) == [(None, None), ("a", 2), ("c", 5)]
+        change.append(noted, rows(("c", 5)).withColumn("note", F.lit("back")))
+    expected = [(None, None, None), ("a", 2, None), ("c", 5, "back")]
+    assert rows_of(warehouse.read(noted)) == expected
+    with warehouse.change() as change:
+        change.compact(STOCK)
+    assert len(change.paths(STOCK)) == 1 and rows_of(change.read_history(noted)) == expected
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):
