@@ -48,7 +48,7 @@ def key_hash(*keys: str) -> Column:
     Spark's sort looks at the first eight bytes of a key before it compares whole rows, and those
     are the same for all urls. The keys themselves still decide what is equal.
     """
-    return F.xxhash64(*keys).alias(KEY_HASH)
+    return F.xxhash64(F.struct(*keys)).alias(KEY_HASH)
 
 
 def pick_per_key(
@@ -82,8 +82,6 @@ def lowest_per_group(
     return cut(rows, *keys)
 
 
-def has_group_above(rows: DataFrame, keys: Sequence[str], size: int) -> bool:
-    """Whether any group has more than ``size`` rows."""
-    if rows.offset(size).isEmpty():
-        return False
-    return not rows.groupBy(*keys).count().where(F.col("count") > size).isEmpty()
+def has_more_than(rows: DataFrame, n: int) -> bool:
+    """Whether there are more than ``n`` rows. Unlike a count, this stops once it knows."""
+    return not rows.offset(n).isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmill.limits import max_broadcast_bytes, max_key_rows
-from shelfmill.operators.grouping import KEY_HASH, key_hash, pick_per_key
+from shelfmill.operators.grouping import KEY_HASH, has_more_than, key_hash, pick_per_key
 from shelfmill.sources.workspace import checkpoint
 
 # A key that isn't among this many most frequent ones holds less than 1/HOT_KEYS of the rows.
@@ -75,6 +75,8 @@ def by_group_size(
     The two must compute the same. This lets the usual groups take a cheap way that gathers each
     in one place, while a hot group takes a dearer way that spreads it.
     """
+    if not has_more_than(rows, limit):
+        return small(rows)
     sizes = rows.groupBy(key_hash(*keys)).count()
     hot = Lookup(sizes.where(F.col("count") > limit), [KEY_HASH])
     if hot.is_empty:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.limits import max_group_values
-from shelfmill.operators.grouping import has_group_above
+from shelfmill.operators.joins import by_group_size
 from shelfmill.sources.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -53,12 +53,16 @@ def describe_counts(
     aggregates over ``value`` and ``weight``; rows of weight 0 must not change them.
     """
     value, weight = F.col("value"), F.col("weight")
-    if has_group_above(counts, keys, max_group_values(counts.sparkSession)):
-        stand_ins = _stand_ins(counts, keys, quantiles.values()).withColumn("weight", F.lit(0))
-        unranked = counts.select(*keys, value, weight, F.lit(0).alias("ranks"))
-        ranked = unranked.unionByName(stand_ins)
-    else:
-        ranked = counts.withColumn("ranks", weight)
+
+    def ranked_directly(part: DataFrame) -> DataFrame:
+        return part.withColumn("ranks", weight)
+
+    def ranked_by_stand_ins(part: DataFrame) -> DataFrame:
+        stand_ins = _stand_ins(part, keys, quantiles.values()).withColumn("weight", F.lit(0))
+        return part.withColumn("ranks", F.lit(0)).unionByName(stand_ins)
+
+    counts, limit = counts.select(*keys, value, weight), max_group_values(counts.sparkSession)
+    ranked = by_group_size(counts, keys, limit, ranked_directly, ranked_by_stand_ins)
 
     n, mean = weight_where(value.isNotNull()), weighted_mean()
     # The sum of w(v - mean)^2, written with covariances. They are computed about the values' own

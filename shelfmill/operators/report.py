@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import finite
 from shelfmill.operators.comparison import compare_counts, with_known_groups
-from shelfmill.operators.grouping import has_group_above, union_all, zero_rows
+from shelfmill.operators.grouping import union_all, zero_rows
+from shelfmill.operators.joins import by_group_size
 from shelfmill.operators.quality import null_counts
 from shelfmill.operators.quantiles import describe_counts, weighted_mean
 from shelfmill.operators.statistics import (
@@ -33,7 +34,7 @@ STATISTICS_SECTIONS = ("summary", "nulls", "uniques", "by_source", "by_category"
 FIGURE_KEYS = ("section", "category", "source", "field", "stat")
 
 # A document is built by one task, so a larger report is cut into pages of about this size.
-FIGURES_PER_PAGE = 500_000
+FIGURES_PER_PAGE = 100_000
 
 # The names under which the report prints the statistics of a field.
 _PRINTED_STATISTICS = {
@@ -92,17 +93,23 @@ class Report:
     def documents(self) -> DataFrame:
         """One row per scope and ``page``, with a nested column per section.
 
-        Usually page 0 is the only one. If there are more figures than one task may hold, page 0
+        Usually page 0 is the only one. If a scope has more figures than one task may hold, page 0
         keeps the overall sections, and the figures of groups are spread over further pages.
         """
-        page = F.lit(0)
-        if has_group_above(self.figures, self.keys, FIGURES_PER_PAGE):
-            pages = math.ceil(self.figures.count() / FIGURES_PER_PAGE)
+
+        def on_one_page(figures: DataFrame) -> DataFrame:
+            return figures.withColumn("page", F.lit(0))
+
+        def on_many_pages(figures: DataFrame) -> DataFrame:
+            pages = F.lit(math.ceil(figures.count() / FIGURES_PER_PAGE))
             is_overall = F.col("section").isin("summary", "nulls", "uniques")
-            page = F.when(is_overall, 0).otherwise(F.pmod(F.hash(*GROUP_FIELDS), F.lit(pages)) + 1)
-        entries = F.array_sort(F.collect_list(F.struct(*FIGURE_KEYS, "value"))).alias("entries")
-        paged = self.figures.groupBy(*self.keys, page.alias("page")).agg(entries)
-        return checkpoint(paged.select(*self.keys, "page", *_sections(self.fields)))
+            page = F.when(is_overall, 0).otherwise(F.pmod(F.hash(*GROUP_FIELDS), pages) + 1)
+            return figures.withColumn("page", page)
+
+        paged = by_group_size(self.figures, self.keys, FIGURES_PER_PAGE, on_one_page, on_many_pages)
+        entries = F.sort_array(F.collect_list(F.struct(*FIGURE_KEYS, "value"))).alias("entries")
+        listed = paged.groupBy(*self.keys, "page").agg(entries)
+        return checkpoint(listed.select(*self.keys, "page", *_sections(self.fields)))
 
     def _with_scopes(self, rows: DataFrame) -> DataFrame:
         rows = rows.dropna(subset=self._by)

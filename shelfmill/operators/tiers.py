@@ -5,9 +5,10 @@ task is iterated there; larger ones are iterated together, with one aggregation
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmill.functions.numbers import finite
 from shelfmill.limits import max_group_values
@@ -45,9 +46,12 @@ def price_tiers(products: DataFrame, tiers: int = 4, max_iterations: int = 20) -
 
 
 def _iterate_in_tasks(counts: DataFrame, starts: list[float], max_iterations: int) -> DataFrame:
-    def cluster(category: pd.DataFrame) -> pd.DataFrame:
-        category = category.sort_values("value")
-        logs, weights = np.log(category["value"].to_numpy()), category["weight"].to_numpy()
+    schema = to_arrow_schema(_TIERS)
+
+    def cluster(key: tuple[pa.Scalar], category: pa.Table) -> pa.Table:
+        category = category.sort_by("value")
+        prices, weights = category["value"].to_numpy(), category["weight"].to_numpy()
+        logs = np.log(prices)
         ends = weights.cumsum()
         ranks = np.array(starts) * (ends[-1] - 1)
         below, above = logs[ends.searchsorted([np.floor(ranks), np.ceil(ranks)], side="right")]
@@ -61,12 +65,20 @@ def _iterate_in_tasks(counts: DataFrame, starts: list[float], max_iterations: in
             sizes = np.bincount(assigned, weights, len(centres))
             sums = np.bincount(assigned, weights * logs, len(centres))
             centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-        members = category.assign(tier=assigned + 1, centre=centres[assigned])
-        return members.groupby(["category", "tier", "centre"], as_index=False).agg(
-            products=("weight", "sum"), min_price=("value", "min"), max_price=("value", "max")
-        )
+        found = [
+            {
+                "category": key[0].as_py(),
+                "tier": tier + 1,
+                "products": weights[assigned == tier].sum(),
+                "min_price": prices[assigned == tier].min(),
+                "max_price": prices[assigned == tier].max(),
+                "centre": centres[tier],
+            }
+            for tier in np.unique(assigned)
+        ]
+        return pa.Table.from_pylist(found, schema)
 
-    return counts.groupBy("category").applyInPandas(cluster, _TIERS)
+    return counts.groupBy("category").applyInArrow(cluster, _TIERS)
 
 
 def _iterate_across_tasks(counts: DataFrame, starts: list[float], max_iterations: int) -> DataFrame:
