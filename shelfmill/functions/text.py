@@ -34,3 +34,10 @@ def title_key(title: Column) -> Column:
 def title_words(title: Column) -> Column:
     """The distinct lower-cased runs of letters and digits in a title."""
     return F.array_distinct(F.array_remove(F.split(F.lower(title), r"\P{LD}+"), ""))
+
+
+def plain_url(url: Column) -> Column:
+    """A url in lower case, without padding, fragment and the parameters that track visitors."""
+    address = F.substring_index(F.lower(trim_space(url)), "#", 1)
+    untracked = F.regexp_replace(address, "(?<=[?&])(?:from|ref|utm_[a-z]+)=[^&]*&?", "")
+    return F.rtrim(untracked, F.lit("?&"))

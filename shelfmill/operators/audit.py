@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import PRICE_TOLERANCE, finite, to_number
+from shelfmill.functions.text import plain_url
 from shelfmill.operators.cleaning import (
     complete_rows,
     is_complete,
@@ -83,6 +84,19 @@ def repeated_urls(records: DataFrame) -> DataFrame:
     return per_url.where(F.col("records") > 1)
 
 
+def url_variants(records: DataFrame) -> DataFrame:
+    """The addresses that come in several spellings, each of which is stored as its own listing."""
+    spellings = records.dropna(subset="url").groupBy("url").agg(
+        F.count_distinct("record_id").alias("records"), F.min("record_id").alias("first_record_id")
+    )
+    addresses = spellings.groupBy(plain_url(F.col("url")).alias("address")).agg(
+        F.count("*").alias("spellings"),
+        F.sum("records").alias("records"),
+        F.min_by("url", "first_record_id").alias("first_url"),
+    )
+    return addresses.where(F.col("spellings") > 1)
+
+
 def reconcile(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row per url of either table, with the row that cleaning would pick and a ``status``.
 

@@ -1,8 +1,8 @@
-"""The tables behind the charts: histogram, density curve, box plots and strip plots."""
+"""How values are distributed: histogram, density curve, box and strip plots, and drift."""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import finite
@@ -12,10 +12,10 @@ from shelfmill.operators.comparison import (
     in_shared_categories,
     with_known_groups,
 )
-from shelfmill.operators.features import is_outlier
-from shelfmill.operators.grouping import lowest_per_group
+from shelfmill.operators.features import is_outlier, with_finite_price
+from shelfmill.operators.grouping import lowest_per_group, union_labelled
 from shelfmill.operators.joins import join_lookup
-from shelfmill.operators.quantiles import QUARTILES, describe_counts, weight_where
+from shelfmill.operators.quantiles import QUARTILES, count_values, describe_counts, weight_where
 from shelfmill.operators.statistics import field_counts, numeric_fields
 from shelfmill.schemas import DOUBLE, GROUP_FIELDS, INT, LONG, struct_of
 from shelfmill.sources.inputs import literal_rows
@@ -134,3 +134,30 @@ def strip_sample(
     groups = in_largest_categories(shared, categories).withColumnRenamed("count", "group_size")
     candidates = join_lookup(products, groups, GROUP_FIELDS)
     return lowest_per_group(candidates, GROUP_FIELDS, [F.xxhash64("id"), "id"], size)
+
+
+def price_drift(stored: DataFrame, arriving: DataFrame, bands: int = 8) -> DataFrame:
+    """Per category of both, how far the arriving prices have moved from the stored ones.
+
+    ``drift`` is the population stability index over equal-sized bands of the stored prices. By
+    convention it is negligible below 0.1 and large above 0.25, given a few hundred prices a side.
+    """
+    value = F.col("value")
+    counts = {
+        side: count_values(with_finite_price(rows), ["category"], F.col("price")).dropna()
+        for side, rows in (("stored", stored), ("arriving", arriving))
+    }
+    edges = {f"edge_{band}": band / bands for band in range(1, bands)}
+    limits = describe_counts(counts["stored"], ["category"], edges).select("category", *edges)
+    band = sum((value > F.col(edge)).cast("int") for edge in edges)
+    banded = (
+        join_lookup(union_labelled("side", counts), limits, ["category"])
+        .groupBy("category", band)
+        .agg(*[weight_where(F.col("side") == side).alias(side) for side in counts])
+    )
+    # Half a product is added to every band, so that an empty one doesn't make the index infinite.
+    category = Window.partitionBy("category")
+    old, new = [(F.col(side) + 0.5) / F.sum(F.col(side) + 0.5).over(category) for side in counts]
+    terms = banded.withColumn("drift", (new - old) * F.log(new / old))
+    totals = [F.sum(name).alias(name) for name in (*counts, "drift")]
+    return terms.groupBy("category").agg(*totals).where(F.col("arriving") > 0)

@@ -1,13 +1,16 @@
 """What repeated sightings of a listing say about its price and its time on offer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import PRICE_TOLERANCE
 from shelfmill.functions.times import utc_day, utc_week
 from shelfmill.operators.cleaning import with_lower_keys, with_numbers
 from shelfmill.operators.grouping import key_hash, last_per_key
+from shelfmill.operators.joins import join_lookup
 from shelfmill.operators.ordering import with_previous
+from shelfmill.operators.quantiles import count_values, describe_counts
+from shelfmill.sources.workspace import checkpoint
 
 # The order in which sightings happened, whatever the order in which they were delivered.
 TIME_ORDER = ("scraped_at", "record_id")
@@ -52,6 +55,28 @@ def latest_prices(records: DataFrame) -> DataFrame:
     )
 
 
+def price_glitches(records: DataFrame, factor: float = 4, min_sightings: int = 3) -> DataFrame:
+    """The sightings priced more than ``factor`` times above or below their listing's median.
+
+    Such a price is usually a misread page rather than an offer. Only prices above 0 count.
+    """
+    price, usual = F.col("price"), F.col("usual_price")
+
+    def is_far(value: Column) -> Column:
+        return (value > usual * factor) | (value < usual / factor)
+
+    priced = priced_sightings(records).where(price > 0)
+    sightings = checkpoint(priced.select("record_id", "url", "scraped_at", "price").distinct())
+    counts = count_values(sightings, ["url"], price)
+    suspects = (
+        describe_counts(counts, ["url"], {"usual_price": 0.5})
+        .where(F.col("n") >= min_sightings)
+        .where(is_far(F.col("min_value")) | is_far(F.col("max_value")))
+        .select("url", usual, F.col("n").alias("sightings"))
+    )
+    return join_lookup(sightings, suspects, ["url"]).where(is_far(price))
+
+
 def price_cuts(records: DataFrame, days: int = 30) -> DataFrame:
     """Each fall in a listing's daily price, and whether it is a ``new_low``.
 

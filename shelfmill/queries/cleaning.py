@@ -34,6 +34,11 @@ def repeated_url_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.repeated_urls(read_input(spark, data_dir, "scraped_records"))
 
 
+def url_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What comparing urls exactly lets through: one listing under several spellings."""
+    return audit.url_variants(read_input(spark, data_dir, "scraped_records"))
+
+
 def reconcile_raw_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every url, whether the clean table agrees with the raw table."""
     return audit.reconcile(*read_inputs(spark, data_dir, "products_raw", "products"))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the cleaning and audit queries."""
 
-from shelfmill.queries.shared_sql import NORMALIZED, PRODUCTS, RAW, RECORDS, number
+from shelfmill.queries.shared_sql import NORMALIZED, PRODUCTS, RAW, RECORDS, number, trimmed
 
 CLEAN_RECORDS = f"""
 SELECT DISTINCT ON (url) * EXCLUDE (run_date, price_text) REPLACE ({NORMALIZED})
@@ -47,6 +47,18 @@ SELECT url, count(*) AS records, min(record_id) AS first_record_id,
 FROM (SELECT DISTINCT * FROM {RECORDS}) WHERE url IS NOT NULL
 GROUP BY url HAVING count(*) > 1"""
 
+URL_VARIANT_REPORT = f"""
+SELECT rtrim(parts.path || '?' || array_to_string(kept, '&'), '?&') AS address,
+       count(DISTINCT url) AS spellings, count(DISTINCT record_id) AS records,
+       arg_min(url, record_id) AS first_url
+FROM (SELECT record_id, url,
+             regexp_extract(lower({trimmed('url')}), '^([^?#]*)[?]?([^#]*)', ['path', 'query'])
+                 AS parts,
+             list_filter(split(parts['query'], '&'),
+                         lambda p: NOT regexp_matches(p, '^(from|ref|utm_[a-z]+)=')) || [''] AS kept
+      FROM scraped_records WHERE url IS NOT NULL)
+GROUP BY address HAVING spellings > 1"""
+
 RECONCILE_RAW_AND_CLEAN = f"""
 WITH counted AS (SELECT url, count(*) AS n FROM products_raw WHERE url IS NOT NULL GROUP BY url),
      usable AS (SELECT DISTINCT ON (url) url, id, price FROM {RAW}

@@ -21,6 +21,11 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_changes(read_input(spark, data_dir, "scraped_records"))
 
 
+def price_glitch_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sightings whose price is so far from the listing's usual one that it is likely wrong."""
+    return history.price_glitches(read_input(spark, data_dir, "scraped_records"))
+
+
 def price_cut_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cut in a listing's daily price, and whether it beats the 30 days before."""
     return history.price_cuts(read_input(spark, data_dir, "scraped_records"))

@@ -35,6 +35,12 @@ FROM (SELECT record_id, url, lag(scraped_at) OVER in_time AS previous_at, scrape
       FROM {SIGHTINGS} WINDOW in_time AS (PARTITION BY url ORDER BY scraped_at, record_id))
 WHERE abs(new_price - old_price) > 0.0001"""
 
+PRICE_GLITCH_EVENTS = f"""
+SELECT record_id, url, scraped_at, price, median(price) OVER (PARTITION BY url) AS usual_price,
+       count(*) OVER (PARTITION BY url) AS sightings
+FROM {SIGHTINGS} WHERE price > 0
+QUALIFY sightings >= 3 AND price NOT BETWEEN usual_price / 4 AND usual_price * 4"""
+
 PRICE_CUT_EVENTS = f"""
 WITH daily AS (SELECT url, {utc('scraped_at')}::DATE AS day,
                       last(price ORDER BY scraped_at, record_id) AS price

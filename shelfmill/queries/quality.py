@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators import quality
+from shelfmill.operators.cleaning import clean
+from shelfmill.operators.distributions import price_drift
 from shelfmill.operators.grouping import union_labelled
 from shelfmill.operators.statistics import describe
+from shelfmill.schemas import REQUIRED_FIELDS
 from shelfmill.sources.inputs import read_input, read_inputs
 
 
@@ -58,3 +61,10 @@ def business_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled, distinct and commonest values of each text column of the raw table."""
     return quality.text_profile(read_input(spark, data_dir, "products_raw"))
+
+
+def price_drift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, whether delivered prices are still distributed like the stored ones."""
+    products, records = read_inputs(spark, data_dir, "products", "scraped_records")
+    needed = records.select("record_id", "category", *REQUIRED_FIELDS)
+    return price_drift(products, clean(needed, ["record_id"]))

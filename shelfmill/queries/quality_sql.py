@@ -5,6 +5,7 @@ from shelfmill.queries.shared_sql import (
     BOTH_TABLES,
     DESCRIBED,
     NULLS_PER_COLUMN,
+    PRODUCTS,
     RAW,
     RECORDS,
     field_values,
@@ -63,3 +64,18 @@ FROM (SELECT column_name, text, count(text) AS times
             FROM products_raw)
       GROUP BY column_name, text)
 GROUP BY column_name"""
+
+PRICE_DRIFT_BY_CATEGORY = f"""
+WITH prices AS (SELECT true AS is_stored, category, price FROM {PRODUCTS}
+                UNION ALL SELECT false, category, price FROM ({CLEAN_RECORDS})),
+     limits AS (SELECT category, quantile_cont(price, {[n / 8 for n in range(1, 8)]}) AS edges
+                FROM {PRODUCTS} WHERE price IS NOT NULL GROUP BY category),
+     bands AS (SELECT category, count(*) FILTER (is_stored) AS a,
+                      count(*) FILTER (NOT is_stored) AS b
+               FROM prices JOIN limits USING (category) WHERE price IS NOT NULL
+               GROUP BY category, len(list_filter(edges, lambda e: e < price)))
+SELECT category, sum(a)::BIGINT AS stored, sum(b)::BIGINT AS arriving,
+       sum((q - p) * ln(q / p)) AS drift
+FROM (SELECT *, (a + 0.5) / sum(a + 0.5) OVER (PARTITION BY category) AS p,
+             (b + 0.5) / sum(b + 0.5) OVER (PARTITION BY category) AS q FROM bands)
+GROUP BY category HAVING arriving > 0"""

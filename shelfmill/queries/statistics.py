@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators import comparison
+from shelfmill.operators.rankings import top_rated
 from shelfmill.operators.statistics import flat_summary, group_statistics, summarize
 from shelfmill.operators.trends import group_trends
 from shelfmill.sources.inputs import read_input
@@ -51,3 +52,9 @@ def cheapest_source_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_price_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's price level against its rivals, on the titles that they both list."""
     return comparison.price_positions(read_input(spark, data_dir, "products"))
+
+
+def top_rated_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated products of each category, allowing for how many reviews they have."""
+    products = read_input(spark, data_dir, "products")
+    return top_rated(products.drop("url", "img_url", "scraped_at"))

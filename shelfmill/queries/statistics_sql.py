@@ -71,3 +71,11 @@ FROM (SELECT own.source, own.price / geomean(rival.price) AS ratio,
       WHERE own.source <> rival.source AND title_key <> ''
       GROUP BY title_key, own.source, own.price)
 GROUP BY source"""
+
+TOP_RATED_BY_CATEGORY = """
+SELECT *, (row_number() OVER (PARTITION BY category ORDER BY score DESC, id))::INT AS rank
+FROM (SELECT * EXCLUDE (url, img_url, scraped_at),
+             (review_count * rating + 25 * avg(rating) OVER (PARTITION BY category))
+                 / (review_count + 25) AS score
+      FROM products WHERE category IS NOT NULL AND rating > 0 AND rating <= 5 AND review_count > 0)
+QUALIFY rank <= 10"""

@@ -6,7 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfmill.operators.distributions import box_plots, density_curve, histogram, strip_sample
+from shelfmill.operators.distributions import (
+    box_plots,
+    density_curve,
+    histogram,
+    price_drift,
+    strip_sample,
+)
 from shelfmill.queries import charts
 from tests.support import INF, NAN, assert_same_rows, dicts_of, products, rows_of, table_rows
 
@@ -91,3 +97,13 @@ def test_the_strip_sample_does_not_depend_on_storage_order(spark):
     rows = products(spark, *[{"category": "c", "source": "ab"[n % 2]} for n in range(200)])
     shuffled = rows.orderBy("title").repartition(5)
     assert rows_of(strip_sample(rows, size=9)) == rows_of(strip_sample(shuffled, size=9))
+
+
+def test_drift_is_zero_for_the_same_prices_and_large_for_doubled_ones(spark):
+    def catalogue(**factors):
+        rows = [{"category": c, "price": n * factors[c]} for c in factors for n in range(100, 300)]
+        return products(spark, *rows)
+
+    found = price_drift(catalogue(a=1.0, b=1.0, gone=1.0), catalogue(a=1.0, b=2.0, new=1.0))
+    (a, steady), (b, moved) = rows_of(found, "category", "drift")
+    assert (a, b, steady) == ("a", "b", 0.0) and moved > 1

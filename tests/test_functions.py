@@ -88,6 +88,11 @@ def test_titles_compare_without_case_and_spacing(check):
     check(text.title_words, {"Rosé LAMP (x20), lamp": ["rosé", "lamp", "x20"], " - ": []})
 
 
+def test_a_plain_url_keeps_the_parameters_that_name_the_listing(check):
+    urls = {"HTTP://x/P?from=/s?k=a#top ": "http://x/p", "x?ref=1&id=7&utm_source=y": "x?id=7"}
+    check(text.plain_url, urls | {"x?href=1": "x?href=1", None: None})
+
+
 def test_times_are_utc_in_any_session(check):
     check(times.utc_day, {at(9, 23): date(2025, 3, 9)}, "timestamp")
     check(times.utc_day, {at(1, 1).replace(year=1969): date(1969, 3, 1)}, "timestamp")

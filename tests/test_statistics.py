@@ -3,6 +3,7 @@
 import pytest
 
 from shelfmill.operators import comparison, history, statistics, trends
+from shelfmill.operators.rankings import top_rated
 from shelfmill.operators.statistics import Missing
 from tests.support import at, dicts_of, products, records, rows_of
 
@@ -103,6 +104,12 @@ def test_a_trend_without_its_columns_is_empty_with_a_warning(catalogue, caplog,
     assert f"lacks {absent}" in caplog.text
 
 
+def test_many_good_reviews_beat_one_perfect_one(spark):
+    rated = [(5.0, 1), (4.8, 1000), (3.0, 10), (10.0, 9), (-1.0, -1), (5.0, 0)]
+    rows = [{"category": "c", "rating": rating, "review_count": n} for rating, n in rated]
+    assert rows_of(top_rated(products(spark, *rows), n=2), "rank", "id") == [(1, 2), (2, 1)]
+
+
 def sightings(spark, *days_and_prices):
     seen = [{"scraped_at": at(day), "price": price} for day, price in days_and_prices]
     return records(spark, *[{"url": "u", "source": "a", "category": "c", **row} for row in seen])
@@ -127,3 +134,8 @@ def test_a_late_record_takes_its_place_among_the_price_changes(spark):
 def test_undoing_a_rise_is_no_new_low(spark):
     cuts = history.price_cuts(sightings(spark, (1, "10"), (2, "20"), (3, "10"), (4, "9")))
     assert rows_of(cuts, "new_price", "new_low") == [(9.0, True), (10.0, False)]
+
+
+def test_a_misread_price_stands_out_from_its_listing(spark):
+    glitches = history.price_glitches(sightings(spark, (1, "10"), (2, "1099"), (3, "11"), (4, "3")))
+    assert rows_of(glitches, "price", "usual_price") == [(1099.0, 10.5)]
