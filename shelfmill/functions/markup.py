@@ -6,7 +6,7 @@ over its tags, without building a tree.
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect
 from collections import defaultdict
 from functools import lru_cache
 from html import unescape
@@ -61,10 +61,10 @@ class Page(NamedTuple):
     matches: dict[str, list[int]]
     ends: dict[int, int]
 
-    def find(self, selector: str, parent: int) -> list[int]:
-        """The matching descendants of an element, or with -1 of the page, in document order."""
-        found, end = self.matches.get(selector, []), self.ends.get(parent, len(self.tags))
-        return found[bisect_right(found, parent) : bisect_right(found, end)]
+    def find(self, selector: str, parents: list[int]) -> list[list[int]]:
+        """For each parent element, or -1 for the page, its matching descendants in order."""
+        found, ends, last = self.matches.get(selector, []), self.ends, len(self.tags)
+        return [found[bisect(found, at) : bisect(found, ends.get(at, last))] for at in parents]
 
     def read(self, element: int, rule: Rule) -> str | None:
         """The value that a rule takes from an element."""
@@ -72,27 +72,28 @@ class Page(NamedTuple):
             pieces = self.texts[element : self.ends.get(element)]
             value = "".join([unescape(piece).strip(UNICODE_SPACE) for piece in pieces if piece])
         else:
-            *_, attributes = self.tags[element]
-            value = attributes.get(rule.attr_name.lower())
+            value = self.tags[element][-1].get(rule.attr_name.lower())
         if value and rule.value_regex is not None:
             found = re.search(rule.value_regex, value)
             return found and found[1]
         return value
 
-    def settle(self, rules: list[Rule], parent: int, winners: list[int]) -> dict[str, str | None]:
-        """The value of each field inside an element. The winning rules are added to ``winners``."""
-        values = {}
+    def settle(self, rules: list[Rule], parents: list[int], winners: list[int]) -> list[dict]:
+        """For each parent, its value of each field. The rules that win are added to ``winners``."""
+        settled, nowhere = [{} for _ in parents], len(self.tags)
         for rule in rules:
-            if rule.field_name in values:
-                continue
-            for scope in self.find(rule.within, parent)[:1] if rule.within else (parent,):
-                for element in self.find(rule.selector, scope):
+            scopes, name = parents, rule.field_name
+            if rule.within:
+                scopes = [min(found, default=nowhere) for found in self.find(rule.within, parents)]
+            for values, elements in zip(settled, self.find(rule.selector, scopes)):
+                for element in elements:
+                    if name in values:
+                        break
                     value = self.read(element, rule)
                     if value or rule.first_only:
-                        values[rule.field_name] = value
+                        values[name] = value
                         winners.append(rule.rule_no)
-                        break
-        return values
+        return settled
 
 
 class PageReader:
@@ -120,12 +121,13 @@ class PageReader:
         live = [rule for rule in self._rules if rule.selector in page.matches]
         value_rules = [rule for rule in live if rule.field_name not in ("card", "next")]
         winners, cards = [], []
-        for rule in [rule for rule in live if rule.field_name == "card"][:1]:
-            winners.append(rule.rule_no)
-            for card_no, card in enumerate(page.matches[rule.selector], 1):
-                cards.append({**page.settle(value_rules, card, winners), "card_no": card_no})
-        link = page.settle([rule for rule in live if rule.field_name == "next"], -1, winners)
-        return {"cards": cards, "next": link.get("next"), "rules": winners}
+        card_rule = next((rule for rule in live if rule.field_name == "card"), None)
+        if card_rule is not None:
+            winners.append(card_rule.rule_no)
+            cards = page.settle(value_rules, page.matches[card_rule.selector], winners)
+        (links,) = page.settle([rule for rule in live if rule.field_name == "next"], [-1], winners)
+        numbered = [{**card, "card_no": number} for number, card in enumerate(cards, 1)]
+        return {"cards": numbered, "next": links.get("next"), "rules": winners}
 
     def _add_selector(self, selector: str) -> None:
         steps = list(_STEP.finditer(selector))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,14 +122,13 @@ def answer_requests(
     tables = {True: clean, False: raw}
     valid: dict[bool, list[tuple[int, Column]]] = {True: [], False: []}
     statuses = []
-    for request in configuration_rows(requests):
+    asked = requests.select("request_no", "use_clean", "field_name", "op", "operand")
+    for number, use_clean, *typed in configuration_rows(asked):
         try:
-            test = _request_condition(tables[request.use_clean], request)
+            valid[use_clean].append((number, condition(tables[use_clean], *typed)))
+            statuses.append((number, "ok"))
         except InvalidFilter as refusal:
-            statuses.append((request.request_no, refusal.status))
-        else:
-            statuses.append((request.request_no, "ok"))
-            valid[request.use_clean].append((request.request_no, test))
+            statuses.append((number, refusal.status))
 
     parts = [
         _count_matches(tables[use_clean], tests[start : start + _REQUESTS_PER_SCAN], shown)
@@ -150,10 +149,6 @@ def answer_requests(
     return answers.withColumn("first_ids", F.when(is_ok, F.col("first_ids")))
 
 
-def _request_condition(rows: DataFrame, request: Row) -> Column:
-    return condition(rows, request.field_name, request.op, request.operand)
-
-
 def _count_matches(rows: DataFrame, tests: list[tuple[int, Column]], shown: int) -> DataFrame:
     """Per request, one row with its ``matches`` and up to ``shown`` rows with an ``id`` each."""
     passed = F.array(*[F.when(test, F.lit(number).cast("long")) for number, test in tests])

@@ -24,6 +24,7 @@ def text_in(folder: Path) -> str:
 
 @pytest.fixture
 def awkward(spark):
+    """Made-up products whose texts are random runs of the characters that break file formats."""
     chance = random.Random(9)
     alphabet = [*"a \t\r\n\"',;\\#\0\xa0é🔥", "\r\n", "\N{LINE SEPARATOR}", "\N{BYTE ORDER MARK}"]
     texts = ["", None, " ", '""', "\\N", "null", "NaN", "x" * 70_000]

@@ -42,6 +42,12 @@ def test_later_elements_and_then_later_rules_are_fallbacks():
     assert values(html, *rules) == ["7", "y"]
 
 
+def test_each_card_is_credited_to_the_rule_that_won_it():
+    rules = [Rule("card", "li", rule_no=1), Rule("v", "b", rule_no=2), Rule("v", "i", rule_no=3)]
+    found = PageReader(rules)("<li><i>x</i></li><li><i>x</i><b>y</b><b>z</b></li><li></li>")
+    assert sorted(found["rules"]) == [1, 2, 3]
+
+
 def test_first_only_accepts_an_empty_value():
     rules = Rule("v", "b", first_only=True), Rule("v", "i")
     assert values("<li><b> </b><b>x</b><i>y</i></li><li><i>y</i></li>", *rules) == ["", "y"]
@@ -75,14 +81,14 @@ PIECES = st.sampled_from(
     + ["</div>", "</p>", "</B>", "<img class=x k='b'>", "<br>", "<!-- <p> -->"]
     + ["<script><p class=x></script>", "word", " 12 ", "&nbsp;&lt;", "\n"]
 )
-PAGES = st.lists(PIECES, min_size=5, max_size=40).map("".join)
+PAGES = st.lists(PIECES, min_size=40, max_size=90).map("".join)
 STEPS = st.sampled_from(["div", "p", "b", ".x", "div.x.y", "p.y", "[k='a b']", "[k*='b']"])
 SELECTORS = st.lists(STEPS, min_size=1, max_size=3).map(" ".join)
 READINGS = st.tuples(SELECTORS, st.sampled_from([None, "k"]), st.sampled_from([None, "([0-9]+)"]))
 
 
-@settings(max_examples=1500, deadline=None, database=None, derandomize=True)
-@given(PAGES, STEPS, st.lists(READINGS, max_size=3))
+@settings(max_examples=600, deadline=None, database=None, derandomize=True)
+@given(PAGES, STEPS, st.lists(READINGS, min_size=2, max_size=5))
 def test_the_reader_agrees_with_a_tree_search(html, card_selector, readings):
     rules = [Rule("card", card_selector)]
     rules += [Rule("v", *reading, rule_no=n) for n, reading in enumerate(readings, 1)]
@@ -90,4 +96,4 @@ def test_the_reader_agrees_with_a_tree_search(html, card_selector, readings):
     expected = [by_rules(card, as_rows, "v") for card in parse(html).select(card_selector)]
     found = PageReader(rules)(html)
     assert [card.get("v") for card in found["cards"]] == [value for _, value in expected]
-    assert found["rules"][1:] == [winner for winner, _ in expected if winner]
+    assert sorted(found["rules"][1:]) == sorted(winner for winner, _ in expected if winner)
