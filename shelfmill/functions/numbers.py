@@ -10,13 +10,9 @@ cast that fails costs an exception.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_SPACE = " \t\n\x0b\f\r"
-
-# A plain decimal with optional sign, exponent and padding. Spark's own cast is more generous: it
-# also takes "25d", "3f" and "NaN". The pattern means the same to Python and to Java.
-DECIMAL = (
-    rf"[{ASCII_SPACE}]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[{ASCII_SPACE}]*"
-)
+# A plain decimal with optional sign, exponent and ASCII padding. Spark's own cast is more
+# generous: it also takes "25d", "3f" and "Infinity".
+DECIMAL = r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*"
 
 # Stored as rating and review count by shops that show neither.
 NOT_SHOWN = -1
@@ -27,12 +23,15 @@ PRICE_TOLERANCE = 1e-4
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder keeps a finite number and is NaN otherwise. Unlike a test followed by the
+    # value, it evaluates the argument once, which matters when that is a chain of parsing steps.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def to_number(text: Column) -> Column:
     """A finite ASCII decimal as a double; any other text gives null."""
-    return F.when(text.rlike(rf"\A{DECIMAL}\z"), finite(text.try_cast("double")))
+    decimal_or_nan = F.regexp_replace(text, rf"(?s)\A(?!{DECIMAL}\z).*", "NaN")
+    return finite(decimal_or_nan.try_cast("double"))
 
 
 def truncate(number: Column) -> Column:

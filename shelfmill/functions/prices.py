@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import to_number
-from shelfmill.functions.text import UNICODE_SPACE, trim_space, without_commas
+from shelfmill.functions.text import trim_space, trim_to_null, without_commas
 
 # How a text that is a price begins: a currency sign, at most one space, a digit.
-CURRENCY_START = f"^[$€£][{UNICODE_SPACE}]?[0-9]"
+CURRENCY_START = r"^[$€£]\s?[0-9]"
 
 
 def money_price(text: Column) -> Column:
@@ -22,7 +22,12 @@ def first_number_price(text: Column) -> Column:
 
 def first_token_price(text: Column) -> Column:
     """The first word of the text without commas and dollar signs: the low end of a range."""
-    return to_number(F.regexp_extract(F.translate(text, ",$", ""), f"[^{UNICODE_SPACE}]+", 0))
+    return to_number(F.regexp_extract(F.translate(text, ",$", ""), r"(?U)\S+", 0))
+
+
+def _split_text(whole: Column, fraction: Column) -> Column:
+    cents = F.ltrim(F.coalesce(trim_to_null(fraction), F.lit("00")), F.lit("."))
+    return F.concat(without_commas(trim_to_null(whole)), F.lit("."), cents)
 
 
 def split_price(whole: Column, fraction: Column) -> Column:
@@ -30,9 +35,12 @@ def split_price(whole: Column, fraction: Column) -> Column:
 
     A missing fraction counts as 00; without a whole part there is no price.
     """
-    cents = F.regexp_replace(F.coalesce(trim_space(fraction), F.lit("")), r"^\.+", "")
-    text = F.concat(without_commas(trim_space(whole)), F.lit("."), cents)
-    return to_number(F.regexp_extract(text, r"\A[0-9]+\.[0-9]*\z", 0))
+    return to_number(F.regexp_extract(_split_text(whole, fraction), r"\A[0-9]+\.[0-9]+\z", 0))
+
+
+def lenient_split_price(whole: Column, fraction: Column) -> Column:
+    """Like :func:`split_price`, but any two pieces will do that form a number."""
+    return to_number(without_commas(_split_text(whole, fraction)))
 
 
 def joined_pieces(whole: Column, fraction: Column) -> Column:
@@ -43,4 +51,4 @@ def joined_pieces(whole: Column, fraction: Column) -> Column:
 def currency_candidate(candidates: Column) -> Column:
     """The first of several price-like texts that starts like a price, trimmed."""
     trimmed = F.transform(candidates, trim_space)
-    return F.get(F.filter(trimmed, lambda text: text.rlike(CURRENCY_START)), 0)
+    return F.get(F.filter(trimmed, lambda text: text.rlike(f"(?U){CURRENCY_START}")), 0)

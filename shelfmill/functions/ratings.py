@@ -4,12 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import to_integer, to_number
-from shelfmill.functions.text import UNICODE_SPACE, trim_space, without_commas
+from shelfmill.functions.text import trim_space, without_commas
 
 
 def text_rating(text: Column) -> Column:
     """The number that a text such as "4.5 of 5 stars" starts with."""
-    return to_number(F.regexp_extract(text, f"^[{UNICODE_SPACE}]*([0-9.]+)", 1))
+    return to_number(F.regexp_extract(text, r"(?U)^\s*([0-9.]+)", 1))
 
 
 def class_rating(classes: Column) -> Column:

@@ -3,21 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space.
-UNICODE_SPACE = (
-    "\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# From the first to the last character that isn't Unicode white space.
+_CONTENT = r"(?sU)\S(?:.*\S)?"
 
 
 def trim_space(text: Column) -> Column:
     """The text without outer Unicode white space, the no-break space included."""
-    return F.btrim(text, F.lit(UNICODE_SPACE))
+    return F.regexp_extract(text, _CONTENT, 0)
 
 
 def trim_to_null(text: Column) -> Column:
     """The trimmed text, or null if nothing is left of it."""
-    return F.nullif(trim_space(text), F.lit(""))
+    return F.regexp_substr(text, F.lit(_CONTENT))
 
 
 def without_commas(text: Column) -> Column:

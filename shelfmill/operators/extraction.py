@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shelfmill.functions import markup
 from shelfmill.functions.markup import PageReader, Rule
 from shelfmill.functions.numbers import to_number
-from shelfmill.functions.prices import currency_candidate, money_price
+from shelfmill.functions.prices import currency_candidate, lenient_split_price, money_price
 from shelfmill.functions.ratings import lenient_reviews
 from shelfmill.functions.text import trim_to_null
 from shelfmill.operators import layouts
@@ -138,19 +138,19 @@ def extract_layout(pages: DataFrame, shops: DataFrame, layout: str) -> DataFrame
 def normalize_cards(card_texts: DataFrame, shops: DataFrame) -> DataFrame:
     """One record per listing among saved card texts. Texts that are blank count as missing."""
     layout = F.col("layout")
-    pieces = F.transform("price_pieces", trim_to_null)
-    candidate = F.coalesce(currency_candidate(F.col("price_candidates")), F.array_join(pieces, "."))
+    pieces = F.array_join(F.transform("price_pieces", trim_to_null), ".")
+    candidate = F.coalesce(currency_candidate(F.col("price_candidates")), pieces)
     rating = F.when(layout == "D", F.col("rating_class")).otherwise(F.col("rating_text"))
     cards = with_shop(card_texts, shops).withColumns(
         {
             "title": trim_to_null(F.col("title_text")),
             "url": trim_to_null(F.col("href")),
             "price": F.when(layout == "A", candidate).otherwise(F.col("price_text")),
-            "whole": F.get(pieces, 0),
-            "fraction": F.get(pieces, 1),
+            "whole": F.get("price_pieces", 0),
+            "fraction": F.get("price_pieces", 1),
             "rating": rating,
             "reviews": trim_to_null(F.col("review_text")),
         }
     )
-    listings = layouts.as_listings(layouts.read_as_printed(cards))
+    listings = layouts.as_listings(layouts.read_as_printed(cards, lenient_split_price))
     return listings.select("card_id", "source", "title", "price", "rating", "review_count", "url")

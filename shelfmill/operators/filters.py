@@ -56,7 +56,7 @@ def condition(rows: DataFrame, column: str, op: str, operand: str) -> Column:
 
 
 def _parse_number(operand: str) -> float:
-    if not re.fullmatch(DECIMAL, operand) or not math.isfinite(float(operand)):
+    if not re.fullmatch(DECIMAL, operand, re.ASCII) or not math.isfinite(float(operand)):
         raise InvalidFilter("bad_value", f"{operand!r} is not a number")
     return float(operand)
 

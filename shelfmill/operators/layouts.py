@@ -150,14 +150,16 @@ def price_text(prefix: str = "") -> Column:
     return F.coalesce(f"{prefix}price", pieces)
 
 
-def read_as_printed(cards: DataFrame) -> DataFrame:
+def read_as_printed(
+    cards: DataFrame, read_pieces: Callable[[Column, Column], Column] = split_price
+) -> DataFrame:
     """Parse the texts price, whole, fraction, rating and reviews as each layout prints them."""
     layout, rating, reviews = F.col("layout"), F.col("rating"), F.col("reviews")
     return cards.withColumns(
         {
             "price": F.when(layout == "B", money_price(F.col("price")))
             .when(layout == "C", first_number_price(F.col("price")))
-            .when(layout == "D", split_price(F.col("whole"), F.col("fraction")))
+            .when(layout == "D", read_pieces(F.col("whole"), F.col("fraction")))
             .otherwise(money_price(price_text())),
             "rating": F.when(layout == "D", class_rating(rating)).otherwise(text_rating(rating)),
             "review_count": F.when(layout == "D", bracket_reviews(reviews)).otherwise(

@@ -48,7 +48,7 @@ SELECT card_id, source, nullif({trimmed('title_text')}, '') AS title,
        CASE layout WHEN 'A' THEN {_money("coalesce(candidate, array_to_string(pieces, '.'))")}
                    WHEN 'B' THEN {_money('price_text')}
                    WHEN 'C' THEN {_FIRST_NUMBER}
-                   WHEN 'D' THEN {number('split')} END AS price,
+                   WHEN 'D' THEN {number("replace(split, ',', '')")} END AS price,
        CASE layout WHEN 'A' THEN {_TEXT_RATING} WHEN 'D' THEN {_CLASS_RATING} ELSE -1 END AS rating,
        CASE layout WHEN 'A' THEN if({trimmed('review_text')} <> '', {_LENIENT_REVIEWS}, NULL)
                    WHEN 'D' THEN {_BRACKET_REVIEWS} ELSE -1 END AS review_count,

@@ -1,12 +1,14 @@
 """Column expressions on single values, the odd ones above all."""
 
 import random
+import sys
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmill.functions import blocking, display, numbers, prices, ratings, text, times
+from shelfmill.functions.markup import UNICODE_SPACE
 from tests.support import INF, NAN, at, rows_of
 
 
@@ -37,7 +39,8 @@ def test_counts_are_cut_toward_zero_and_keep_all_64_bits(check):
 
 
 def test_finite_drops_nan_and_infinities(check):
-    check(numbers.finite, {NAN: None, INF: None, -INF: None, None: None, -2.0: -2.0}, "double")
+    kept = {number: number for number in (-2.0, 0.0, 5e-324, -sys.float_info.max)}
+    check(numbers.finite, kept | dict.fromkeys([NAN, INF, -INF, None]), "double")
 
 
 @pytest.mark.parametrize(
@@ -57,6 +60,9 @@ def test_split_prices(check):
     priced = {("1,234", "56"): 1234.56, (" 12 ", "\xa0.99"): 12.99, ("9", None): 9, ("9", ""): 9}
     unpriced = [("", ""), (None, None), (None, "99"), ("abc", "99"), ("9.", "99"), ("9", "9x")]
     check(prices.split_price, priced | dict.fromkeys(unpriced), "string string")
+    odd = {("-5", "50"): -5.5, ("5", "."): 5}
+    check(prices.split_price, dict.fromkeys(odd), "string string")
+    check(prices.lenient_split_price, priced | dict.fromkeys(unpriced) | odd, "string string")
 
 
 def test_the_first_candidate_that_starts_like_a_price_is_chosen(check):
@@ -78,8 +84,8 @@ def test_review_counts(check):
 
 def test_unicode_white_space_is_what_gets_trimmed(check):
     spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-    assert set(text.UNICODE_SPACE) == set(spaces) - set("\x1c\x1d\x1e\x1f")
-    padded = f"{text.UNICODE_SPACE}à b{text.UNICODE_SPACE}"
+    assert set(UNICODE_SPACE) == set(spaces) - set("\x1c\x1d\x1e\x1f")
+    padded = f"{UNICODE_SPACE}à b{UNICODE_SPACE}"
     check(text.trim_to_null, {padded: "à b", "\xa0": None, "\x1fa": "\x1fa"})
 
 
@@ -105,6 +111,7 @@ def test_amounts_are_rounded_from_the_exact_binary_value(check):
     chance = random.Random(1)
     values = [chance.randrange(-(10**9), 10**9) / 200 for _ in range(500)]
     values += [0.005, 0.015, 0.125, 0.375, 2.675, 1.005, -0.001, 0.0005, 999999.995]
+    values += [chance.uniform(-1, 1) * 2**power for power in range(36, 64) for _ in range(60)]
     expected = {value: f"{value:,.2f}" for value in values}
     check(display.amount_text, expected | dict.fromkeys([NAN, INF, None], ""), "double")
     check(display.count_text, {-1: "-1", 2**63 - 1: f"{2**63 - 1:,}", None: ""}, "long")
