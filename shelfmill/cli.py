@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators import comparison, distributions, quality, statistics, trends
 from shelfmill.operators.browsing import preview
-from shelfmill.operators.filters import OPERATORS, InvalidFilter, where
+from shelfmill.operators.filters import OPERATORS, where
 from shelfmill.plans import analysis, exploring, loading, resuming, runs
 from shelfmill.plans.dashboard import write_dashboard
 from shelfmill.plans.tables import CLEAN, RAW
@@ -16,6 +16,7 @@ from shelfmill.session import build_session
 from shelfmill.sources.exports import EXPORT_TYPES, read_product_json
 from shelfmill.sources.inputs import read_input, read_inputs, stream_input
 from shelfmill.sources.record_files import read_record_folder
+from shelfmill.sources.warehouse import ConcurrentChange
 from shelfmill.streaming import ingest
 from shelfmill.streaming.monitors import MONITORS
 from shelfmill.streaming.sink import drain
@@ -202,7 +203,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (InvalidFilter, runs.NothingToAnalyze) as refusal:
+    except (ValueError, ConcurrentChange, runs.NothingToAnalyze) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

@@ -5,6 +5,7 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfmill.functions.numbers import NOT_SHOWN, finite
 from shelfmill.operators.grouping import union_all, zero_rows
@@ -42,12 +43,15 @@ class Missing(Enum):
 
 
 def numeric_fields(rows: DataFrame, fields: Sequence[str] | None = None) -> list[str]:
-    """The chosen fields, which must exist; by default those of the usual three that do."""
+    """The chosen fields, which must be numeric; by default those of the usual three that exist."""
     if fields is None:
         return [name for name in NUMERIC_FIELDS if name in rows.columns]
     unknown = [name for name in fields if name not in rows.columns]
     if unknown:
         raise ValueError(f"Unknown field: {', '.join(unknown)}")
+    others = [name for name in fields if not isinstance(rows.schema[name].dataType, NumericType)]
+    if others:
+        raise ValueError(f"Not a numeric field: {', '.join(others)}")
     return list(fields)
 
 

@@ -29,6 +29,11 @@ def test_every_view_prints_rows(out, capsys, view):
     assert rows_and_header == (2 if view == "quality" else 3)
 
 
+def test_a_histogram_of_text_is_refused_with_a_message(out, caplog):
+    assert command(out, "show", "histogram", "--field", "title") == 1
+    assert "Not a numeric field: title" in caplog.text
+
+
 def test_filter_export_and_analyze(out, tmp_path, capsys):
     assert command(out, "filter", "price", ">", "10", "--raw") == 0
     assert "row_no" in capsys.readouterr().out
