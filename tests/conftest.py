@@ -9,10 +9,10 @@ import pytest
 
 from shelfmill import limits
 from shelfmill.schemas import INPUT_TABLES
-from shelfmill.session import build_session
+from shelfmill.session import build_session, configured
 from shelfmill.sources.inputs import input_path
 from shelfmill.sources.warehouse import Warehouse
-from tests.support import INF, NAN, configured
+from tests.support import INF, NAN
 
 # The columns of each data table that are never null.
 NEVER_NULL = {

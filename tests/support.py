@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime, timezone
 
 import duckdb
@@ -57,22 +57,6 @@ def shops(spark: SparkSession, max_pages: int = 5) -> DataFrame:
     return literal_rows(spark, SHOP, rows)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -6,7 +6,8 @@ from shelfmill.operators import filters
 from shelfmill.operators.browsing import preview
 from shelfmill.queries import exploring
 from shelfmill.schemas import FILTER_REQUEST
-from tests.support import INF, NAN, configured, plan_of, products, rows_of
+from shelfmill.session import configured
+from tests.support import INF, NAN, plan_of, products, rows_of
 
 
 @pytest.fixture
