@@ -2,16 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmill.limits import max_broadcast_bytes, max_key_rows
 from shelfmill.operators.grouping import KEY_HASH, has_more_than, key_hash, pick_per_key
-from shelfmill.sources.workspace import checkpoint
+from shelfmill.sources.workspace import checkpoint, measured_checkpoint
 
 # A key that isn't among this many most frequent ones holds less than 1/HOT_KEYS of the rows.
 HOT_KEYS = 10_000
+HOT_ENTRY_BYTES = 64 * 2**20
 
 Operator = Callable[[DataFrame], DataFrame]
 
@@ -24,9 +25,9 @@ class Lookup:
     """
 
     def __init__(self, entries: DataFrame, keys: Sequence[str]):
-        self.entries = checkpoint(entries)
+        self.entries, found = measured_checkpoint(entries, size=F.sum(_row_bytes(entries)))
         self.keys = keys
-        size = _bytes_of(self.entries)
+        size = found["size"] or 0
         self.is_empty = size == 0
         self.is_small = size <= max_broadcast_bytes(entries.sparkSession)
 
@@ -37,15 +38,27 @@ class Lookup:
             return _join(rows, F.broadcast(self.entries), keys, how)
 
         all_entries = self.entries.hint("merge")
-        sizes = rows.groupBy(*keys).count().where(F.col("count") > max_key_rows(rows.sparkSession))
-        hottest = sizes.orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot_keys = F.broadcast(checkpoint(hottest.select(*keys)))
-        if hot_keys.isEmpty():
+        hot_keys = self._hot_keys(rows)
+        if hot_keys is None:
             return _join(rows, all_entries, keys, how)
         hot_entries = F.broadcast(_join(self.entries, hot_keys, keys, "left_semi"))
         hot, rest = [_join(rows, hot_keys, keys, side) for side in ("left_semi", "left_anti")]
         return _join(hot, hot_entries, keys, how).unionByName(_join(rest, all_entries, keys, how))
 
+    def _hot_keys(self, rows: DataFrame) -> DataFrame | None:
+        """The most frequent keys of the rows, as many as can be broadcast with their entries."""
+        keys, by_heat = self.keys, F.desc("_rows")
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        hot = sizes.where(F.col("_rows") > max_key_rows(rows.sparkSession))
+        hottest, found = measured_checkpoint(hot.orderBy(by_heat).limit(HOT_KEYS), n=F.count("*"))
+        if not found["n"]:
+            return None
+        own = _join(self.entries, F.broadcast(hottest), keys, "left_semi")
+        weighed = _join(hottest, own.select(*keys, _row_bytes(own).alias("_bytes")), keys, "left")
+        so_far = F.zeroifnull(F.sum("_bytes").over(Window.orderBy(by_heat, *keys)))
+        fitting = weighed.withColumn("_bytes", so_far).where(F.col("_bytes") <= HOT_ENTRY_BYTES)
+        return F.broadcast(checkpoint(fitting.select(*keys)))
+
 
 def join_lookup(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -113,12 +126,12 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
     return left.join(right.withColumnsRenamed(right_keys), same_key, how).drop(*right_keys.values())
 
 
-def _bytes_of(rows: DataFrame) -> int:
-    """The size of the rows in memory: a header and a word per column, plus variable content."""
+def _row_bytes(rows: DataFrame) -> Column:
+    """The size of a row in memory: a header and a word per column, plus variable content."""
     size = F.lit(8 * (len(rows.columns) + 2)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif not isinstance(field.dataType, T.AtomicType):
             size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return size

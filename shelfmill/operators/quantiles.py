@@ -9,6 +9,7 @@ A group that still has too many distinct values for one task is not gathered any
 values at the wanted ranks are found by narrowing the number line, and stand in for the rest.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -44,13 +45,18 @@ def weighted_mean() -> Column:
 
 
 def describe_counts(
-    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], *more: Column
+    counts: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    *more: Column,
+    largest_group: float = math.inf,
 ) -> DataFrame:
     """One row per group: n, total, mean, std, min_value, max_value and the named quantiles.
 
     Quantile p is interpolated linearly at rank p(n-1), and std is the sample deviation. Nulls are
     skipped; without values n and total are 0 and the rest is null. ``more`` are further
-    aggregates over ``value`` and ``weight``; rows of weight 0 must not change them.
+    aggregates over ``value`` and ``weight``; rows of weight 0 must not change them. A known bound
+    on the rows of the ``largest_group`` can spare the search for groups that are too large.
     """
     value, weight = F.col("value"), F.col("weight")
 
@@ -62,7 +68,10 @@ def describe_counts(
         return part.withColumn("ranks", F.lit(0)).unionByName(stand_ins)
 
     counts, limit = counts.select(*keys, value, weight), max_group_values(counts.sparkSession)
-    ranked = by_group_size(counts, keys, limit, ranked_directly, ranked_by_stand_ins)
+    if largest_group <= limit:
+        ranked = ranked_directly(counts)
+    else:
+        ranked = by_group_size(counts, keys, limit, ranked_directly, ranked_by_stand_ins)
 
     n, mean = weight_where(value.isNotNull()), weighted_mean()
     # The sum of w(v - mean)^2, written with covariances. They are computed about the values' own

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,6 +36,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """The rows, and a function that gives aggregates of them once they have been written.
+
+    The aggregates cost no pass of their own. Without any rows, they may all be None.
+    """
+    observation = Observation()
+    observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
+
+    def results() -> dict[str, Any]:
+        # The optimizer drops a branch that it knows to be empty, and its observation with it.
+        was_run = observation._jo.getRow().size() > 0
+        return dict(observation.get) if was_run else dict.fromkeys(measures)
+
+    return observed, results
+
+
+def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A :func:`checkpoint` of the rows, and the aggregates that :func:`measuring` takes of them."""
+    observed, results = measuring(rows, **measures)
+    return checkpoint(observed), results()
+
+
 def loop_checkpoint(rows: DataFrame) -> DataFrame:
     """:func:`checkpoint` for the rows that a loop joins with themselves again and again.
 

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfmill.schemas import INPUT_TABLES, LISTING_PAGE, PRODUCT, SCRAPED_RECORD, SHOP
+from shelfmill.schemas import LISTING_PAGE, PRODUCT, SCRAPED_RECORD, SHOP
 from shelfmill.sources.inputs import input_path, literal_rows
 
 NAN, INF = math.nan, math.inf
@@ -106,8 +107,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            connection.read_parquet(input_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
