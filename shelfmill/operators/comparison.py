@@ -1,5 +1,6 @@
 """Comparing shops with each other, in the categories and on the titles that they share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from shelfmill.functions.numbers import finite
 from shelfmill.functions.text import title_key
 from shelfmill.operators.quantiles import describe_counts
-from shelfmill.operators.statistics import field_counts, statistic_of
+from shelfmill.operators.statistics import field_counts, numeric_fields, statistic_of
 from shelfmill.schemas import GROUP_FIELDS, NUMERIC_FIELDS
 from shelfmill.sources.workspace import checkpoint
 
+# A field that is 1 for a row with a title and null otherwise, counted along with the real ones.
+TITLED = "titled"
+
 _COMPARED = {"avg": "mean", "median": "median", "min": "min_value", "max": "max_value"}
 
 
@@ -60,22 +64,31 @@ def compare_sources(
 ) -> DataFrame:
     """Mean, median, minimum and maximum of each field per shop, in the shared categories.
 
-    The marker -1 counts as a value, so a shop that shows no ratings averages -1.
+    The marker -1 counts as a value, so a shop that shows no ratings averages -1. ``count`` is the
+    number of rows that have a title.
     """
-    counts = field_counts(with_known_groups(products), GROUP_FIELDS, fields)
+    counts = comparison_counts(with_known_groups(products), GROUP_FIELDS, fields)
     return compare_counts(counts, fields, min_sources)
 
 
+def comparison_counts(
+    products: DataFrame, keys: Sequence[str], fields: Sequence[str] | None = None
+) -> DataFrame:
+    """Field counts that include :data:`TITLED`. Without a title column, every row counts."""
+    has_title = F.col("title").isNotNull() if "title" in products.columns else F.lit(True)
+    fields = [*numeric_fields(products, fields), TITLED]
+    return field_counts(products.withColumn(TITLED, F.when(has_title, 1)), keys, fields)
+
+
 def compare_counts(
-    counts: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS, min_sources: int = 2
+    counts: DataFrame,
+    fields: Sequence[str] = NUMERIC_FIELDS,
+    min_sources: int = 2,
+    largest_group: float = math.inf,
 ) -> DataFrame:
-    """:func:`compare_sources` for field counts by category and source that are already there."""
-    per_field = describe_counts(
-        with_known_groups(counts),
-        [*GROUP_FIELDS, "field"],
-        {"median": 0.5},
-        F.sum("weight").alias("products"),
-    )
+    """:func:`compare_sources` for :func:`comparison_counts` that are already there."""
+    keys, known = [*GROUP_FIELDS, "field"], with_known_groups(counts)
+    per_field = describe_counts(known, keys, {"median": 0.5}, largest_group=largest_group)
     columns = [
         statistic_of(field, statistic).alias(f"{label}_{field}")
         for field in fields
@@ -83,7 +96,7 @@ def compare_counts(
     ]
     # Partitioning by category alone serves both the widening and the count of shops.
     by_group = per_field.repartition("category").groupBy(*GROUP_FIELDS)
-    groups = by_group.agg(*columns, F.max("products").alias("count"))
+    groups = by_group.agg(*columns, statistic_of(TITLED, "n").alias("count"))
     return in_shared_categories(groups, min_sources)
 
 

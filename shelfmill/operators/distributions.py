@@ -29,19 +29,23 @@ _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 10
 
 
-def _finite_values(rows: DataFrame, field: str) -> DataFrame:
+def _finite_values(rows: DataFrame, field: str, *beside: Column) -> DataFrame:
     (name,) = numeric_fields(rows, [field])
-    values = rows.select(finite(F.col(name).cast("double")).alias("value"))
+    values = rows.select(finite(F.col(name).cast("double")).alias("value"), *beside)
     return values.where(F.col("value").isNotNull())
 
 
-def histogram(rows: DataFrame, field: str = "price", bins: int = 40) -> DataFrame:
+def histogram(
+    rows: DataFrame, field: str = "price", bins: int = 40, weight: str | None = None
+) -> DataFrame:
     """Counts in equal-width bins from the lowest to the highest value, empty bins included.
 
     A bin includes its lower edge, and the last one its upper edge too. If all values are equal,
-    the range is widened by 0.5 each way. Without values there are no rows.
+    the range is widened by 0.5 each way. Without values there are no rows. A ``weight`` column
+    says how often each row counts.
     """
-    spark, values = rows.sparkSession, _finite_values(rows, field)
+    times = F.col(weight) if weight else F.lit(1)
+    spark, values = rows.sparkSession, _finite_values(rows, field, times.alias("n"))
     low, high = values.agg(F.min("value"), F.max("value")).first()
     if low is None:
         return literal_rows(spark, _HISTOGRAM)
@@ -58,7 +62,7 @@ def histogram(rows: DataFrame, field: str = "price", bins: int = 40) -> DataFram
         return F.when(below, bin_between(first, middle)).otherwise(bin_between(middle, end))
 
     number = F.col("bin")
-    hits = values.select(bin_between(0, bins).alias("bin"), F.lit(1).alias("n"))
+    hits = values.select(bin_between(0, bins).alias("bin"), "n")
     every_bin = spark.range(bins, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
     counted = hits.union(every_bin).groupBy(number).agg(F.sum("n").alias("n"))
     return counted.select(

@@ -136,3 +136,14 @@ def business_totals(rows: DataFrame) -> DataFrame:
         F.coalesce(reviews, F.lit(0)).try_cast("long").alias("total_reviews"),
         F.count_if(has_reviews).alias("products_with_reviews"),
     )
+
+
+def totals_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`business_totals` for field counts that are already there."""
+    value = F.col("value")
+    reviews = F.when(value > 0, value).cast("decimal(19,0)") * F.col("weight")
+    return counts.where(F.col("field") == "review_count").agg(
+        weight_where(F.lit(True)).alias("total_products"),
+        F.zeroifnull(F.sum(reviews)).try_cast("long").alias("total_reviews"),
+        weight_where(value > 0).alias("products_with_reviews"),
+    )

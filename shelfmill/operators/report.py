@@ -1,41 +1,35 @@
 """The full report on a catalogue, for every shop and for all of them, from two scans.
 
 A report has the sections summary, nulls, uniques, by_source, by_category, price_trend and
-review_trend. It exists as one row per figure, and as nested documents for export.
+review_trend. It exists as one row per figure, which :mod:`.report_json` turns into documents.
 """
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import finite
-from shelfmill.operators.comparison import compare_counts, with_known_groups
+from shelfmill.operators.comparison import TITLED, compare_counts, comparison_counts
 from shelfmill.operators.grouping import union_all, zero_rows
-from shelfmill.operators.joins import by_group_size
 from shelfmill.operators.quality import null_counts
-from shelfmill.operators.quantiles import describe_counts, weighted_mean
+from shelfmill.operators.quantiles import describe_counts
 from shelfmill.operators.statistics import (
     ALL,
     OVERALL,
     REPORT_QUANTILES,
     Missing,
-    field_counts,
     numeric_fields,
     with_groups,
 )
-from shelfmill.operators.trends import TRENDS
+from shelfmill.operators.trends import trends_of_counts
 from shelfmill.schemas import GROUP_FIELDS, PRODUCT
 from shelfmill.sources.workspace import checkpoint
 
 STATISTICS_SECTIONS = ("summary", "nulls", "uniques", "by_source", "by_category")
 FIGURE_KEYS = ("section", "category", "source", "field", "stat")
 
-# A document is built by one task, so a larger report is cut into pages of about this size.
-FIGURES_PER_PAGE = 100_000
-
 # The names under which the report prints the statistics of a field.
 _PRINTED_STATISTICS = {
     "count": "n",
@@ -67,19 +61,30 @@ class Report:
         self.fields = numeric_fields(products)
         if not self.fields:
             raise ValueError("A report needs at least one of price, rating and review_count")
-        self.counts = field_counts(products, [*by, *GROUP_FIELDS], self.fields)
+        self._all_counts = comparison_counts(products, [*by, *GROUP_FIELDS], self.fields)
+        self._count_rows = self._all_counts.count()
+        self.counts = self._all_counts.where(F.col("field") != TITLED)
 
     def comparison(self) -> DataFrame:
         """The comparison of shops over all products."""
-        return compare_counts(self.counts, self.fields)
+        return compare_counts(self._all_counts, self.fields, largest_group=self._count_rows)
 
-    @cached_property
+    @property
     def statistics(self) -> DataFrame:
         """One row per scope, group and field, without markers; ``products`` is the group's size."""
-        counts = with_groups(self._with_scopes(Missing.NEGATIVE.apply(self.counts)))
-        keys = [*self.keys, "group_type", "group_value", "field"]
+        return self.all_statistics.where(~F.col("is_namesake")).drop("is_namesake")
+
+    @cached_property
+    def all_statistics(self) -> DataFrame:
+        """:attr:`statistics`, and marked ``is_namesake`` in scope all, a shop named all's own."""
+        scoped = self._with_scopes(Missing.NEGATIVE.apply(self.counts))
+        roles = F.array_distinct(F.array(F.lit(False), F.col("source").eqNullSafe(ALL)))
+        counts = with_groups(scoped.withColumn("is_namesake", F.explode(roles)))
+        keys = [*self.keys, "is_namesake", "group_type", "group_value", "field"]
         size = F.sum("weight").alias("products")
-        return checkpoint(describe_counts(counts, keys, REPORT_QUANTILES, size))
+        return checkpoint(
+            describe_counts(counts, keys, REPORT_QUANTILES, size, largest_group=self._count_rows)
+        )
 
     @cached_property
     def figures(self) -> DataFrame:
@@ -89,28 +94,6 @@ class Report:
         figures = union_all(*parts).select(*self.keys, *FIGURE_KEYS, value)
         return checkpoint(figures.fillna("", list(GROUP_FIELDS)))
 
-    @cached_property
-    def documents(self) -> DataFrame:
-        """One row per scope and ``page``, with a nested column per section.
-
-        Usually page 0 is the only one. If a scope has more figures than one task may hold, page 0
-        keeps the overall sections, and the figures of groups are spread over further pages.
-        """
-
-        def on_one_page(figures: DataFrame) -> DataFrame:
-            return figures.withColumn("page", F.lit(0))
-
-        def on_many_pages(figures: DataFrame) -> DataFrame:
-            pages = F.lit(math.ceil(figures.count() / FIGURES_PER_PAGE))
-            is_overall = F.col("section").isin("summary", "nulls", "uniques")
-            page = F.when(is_overall, 0).otherwise(F.pmod(F.hash(*GROUP_FIELDS), pages) + 1)
-            return figures.withColumn("page", page)
-
-        paged = by_group_size(self.figures, self.keys, FIGURES_PER_PAGE, on_one_page, on_many_pages)
-        entries = F.sort_array(F.collect_list(F.struct(*FIGURE_KEYS, "value"))).alias("entries")
-        listed = paged.groupBy(*self.keys, "page").agg(entries)
-        return checkpoint(listed.select(*self.keys, "page", *_sections(self.fields)))
-
     def _with_scopes(self, rows: DataFrame) -> DataFrame:
         rows = rows.dropna(subset=self._by)
         if not self._per_source:
@@ -156,47 +139,5 @@ class Report:
         return counted.unpivot(self.keys, list(GROUP_FIELDS), "field", "value").withColumns(labels)
 
     def _trends(self) -> DataFrame:
-        trends = [F.when(F.col("field") == field, trend) for trend, field in TRENDS.items()]
-        means = (
-            with_known_groups(self.counts)
-            .groupBy(*self._by, *GROUP_FIELDS, "field")
-            .agg(weighted_mean().alias("value"))
-            .withColumns({"section": F.coalesce(*trends), "stat": F.lit("mean")})
-        )
-        return self._with_scopes(means.where(F.col("section").isNotNull()))
-
-
-def _sections(fields: Sequence[str]) -> list[Column]:
-    """The nested form of each section, from a column ``entries`` that lists a page's figures."""
-
-    def of(section: str) -> Column:
-        return F.filter("entries", lambda entry: entry["section"] == section)
-
-    def counts(section: str) -> Column:
-        return F.map_from_arrays(of(section)["field"], of(section)["value"].cast("array<long>"))
-
-    def statistics(section: str, *key_parts: str) -> Column:
-        def key(entry: Column) -> Column:
-            return F.concat_ws("_", *[entry[part] for part in key_parts])
-
-        def of_field(field: str) -> Column:
-            entries = F.filter(of(section), lambda entry: entry["field"] == field)
-            return F.map_from_arrays(F.transform(entries, key), entries["value"]).alias(field)
-
-        return F.struct(*[of_field(field) for field in fields])
-
-    def points(trend: str) -> Column:
-        def point(entry: Column) -> Column:
-            groups = [entry[name].alias(name) for name in GROUP_FIELDS]
-            return F.struct(*groups, entry["value"].alias(TRENDS[trend]))
-
-        return F.transform(of(trend), point).alias(trend)
-
-    return [
-        statistics("summary", "stat").alias("summary"),
-        counts("nulls").alias("nulls"),
-        counts("uniques").alias("uniques"),
-        statistics("by_source", "stat", "source").alias("by_source"),
-        statistics("by_category", "stat", "category").alias("by_category"),
-        F.struct(*[points(trend) for trend in TRENDS]).alias("trends"),
-    ]
+        means = trends_of_counts(self.counts, self._by).withColumnRenamed("trend_type", "section")
+        return self._with_scopes(means.withColumn("stat", F.lit("mean")))

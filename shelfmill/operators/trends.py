@@ -12,6 +12,7 @@ from shelfmill.operators.cleaning import normalize
 from shelfmill.operators.comparison import with_known_groups
 from shelfmill.operators.grouping import first_per_key, key_hash, last_per_key
 from shelfmill.operators.history import priced_sightings
+from shelfmill.operators.quantiles import weighted_mean
 from shelfmill.schemas import DOUBLE, GROUP_FIELDS, TEXT, struct_of
 from shelfmill.sources.inputs import literal_rows
 
@@ -41,6 +42,14 @@ def group_trends(products: DataFrame) -> DataFrame:
     return wide.unpivot(GROUP_FIELDS, None, "trend_type", "value").select(*_TREND_SCHEMA.names)
 
 
+def trends_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`group_trends`, and each trend's ``field``, for field counts that are already there."""
+    names = [F.when(F.col("field") == field, trend) for trend, field in TRENDS.items()]
+    named = with_known_groups(counts).withColumn("trend_type", F.coalesce(*names))
+    groups = named.dropna(subset="trend_type").groupBy(*by, "trend_type", *GROUP_FIELDS, "field")
+    return groups.agg(weighted_mean().alias("value"))
+
+
 def trend_by_shop(products: DataFrame, sources: Sequence[str], field: str = "price") -> DataFrame:
     """The mean of a field with one row per category and one column per given shop."""
     chosen = with_known_groups(products).where(F.col("source").isin(*sources))

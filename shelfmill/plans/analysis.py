@@ -1,16 +1,23 @@
-"""Storing the report of a run, exporting it, and purging old runs."""
+"""Storing the report of a run, exporting it, comparing runs, and purging old ones."""
 
 import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.operators.features import with_price_features
 from shelfmill.operators.grouping import union_all
-from shelfmill.operators.joins import Lookup
-from shelfmill.operators.report import STATISTICS_SECTIONS, Report
+from shelfmill.operators.joins import Lookup, join_lookup
+from shelfmill.operators.report import Report
+from shelfmill.operators.report_json import (
+    TREND_OUTLINE,
+    Outline,
+    json_documents,
+    json_pieces,
+    statistics_outline,
+)
 from shelfmill.operators.statistics import ALL, OVERALL, STATISTICS
 from shelfmill.operators.trends import TRENDS
 from shelfmill.plans.running import Run, side_by_side
@@ -33,8 +40,8 @@ class Analysis:
     comparison: DataFrame
 
 
-def _as_json(value: Column) -> Column:
-    return F.to_json(value, {"ignoreNullFields": "false"})
+def _full_outline(report: Report) -> Outline:
+    return {**statistics_outline(report.fields), "trends": TREND_OUTLINE}
 
 
 def store_report(change: Change, report: Report, run_id: Column, analysis_time: Column) -> None:
@@ -43,22 +50,22 @@ def store_report(change: Change, report: Report, run_id: Column, analysis_time:
     For one run, ``run_id`` and ``analysis_time`` are literals. A report made ``by`` some columns
     is stored as several runs by deriving them from those columns.
     """
-    per_field = F.array_sort(F.collect_list(F.struct("field", *STATISTICS)))
-    groups = report.statistics.groupBy(*report.keys, "group_type", "group_value").agg(
-        per_field.alias("statistics"), F.max("products").alias("products")
-    )
-    is_overall = F.col("group_type") == OVERALL
-    first_pages = report.documents.where(F.col("page") == 0).withColumn(
-        "summary_json", _as_json(F.struct(*STATISTICS_SECTIONS, "trends"))
-    )
-    trend_texts = {trend: _as_json(F.col("trends")[trend]) for trend in TRENDS}
-    trends = report.documents.withColumns(trend_texts).unpivot(
-        [*report.keys, "page"], list(TRENDS), "trend_type", "trend_json"
+    is_overall, is_namesake = F.col("group_type") == OVERALL, F.col("is_namesake")
+
+    def per_field(is_wanted: Column) -> Column:
+        return F.array_sort(F.collect_list(F.when(is_wanted, F.struct("field", *STATISTICS))))
+
+    groups = report.all_statistics.groupBy(*report.keys, "group_type", "group_value").agg(
+        per_field(~is_namesake).alias("statistics"),
+        per_field(is_namesake).alias("namesake_statistics"),
+        F.max("products").alias("products"),
     )
+    summaries = json_documents(report.figures, report.keys, summary_json=_full_outline(report))
+    trends = json_documents(report.figures, report.keys, **TREND_OUTLINE)
     contents = [
-        (SUMMARIES, first_pages.join(groups.where(is_overall), report.keys)),
+        (SUMMARIES, summaries.join(groups.where(is_overall), report.keys)),
         (GROUP_STATS, groups.where(~is_overall)),
-        (TREND_ROWS, trends),
+        (TREND_ROWS, trends.unpivot(report.keys, list(TRENDS), "trend_type", "trend_json")),
     ]
     identity = {"run_id": run_id, "analysis_time": analysis_time}
     steps = [partial(change.append, table, rows.withColumns(identity)) for table, rows in contents]
@@ -72,6 +79,46 @@ def stored_statistics(change: Change) -> DataFrame:
     return groups.select(*_SUMMARY_KEY, "group_type", "group_value", F.inline("statistics"))
 
 
+def compare_runs(change: Change) -> DataFrame:
+    """How each shop's categories changed from one stored run to the next, field by field.
+
+    ``status`` says whether the pair of shop and category is new, kept or gone. Where it has no
+    values, n is 0. Only the analysis tables are read, so the products may be long gone.
+    """
+    # These windows have no partitions because they span one row per run.
+    in_time = Window.orderBy("time", "run_id")
+    earlier, later = F.lag("run_id").over(in_time), F.lead("run_id").over(in_time)
+    runs = _run_times(change).select("run_id", earlier.alias("earlier"), later.alias("later"))
+    own = F.when(F.col("scope") == ALL, F.col("namesake_statistics")).otherwise(F.col("statistics"))
+    categories = change.read(GROUP_STATS).where(F.col("group_type") == "category")
+    figures = join_lookup(categories.select("*", F.inline(own)), runs, ["run_id"])
+
+    def role(run_id: str, old_run_id: str, is_old: bool) -> Column:
+        ids = F.col(run_id).alias("run_id"), F.col(old_run_id).alias("old_run_id")
+        return F.struct(*ids, F.lit(is_old).alias("is_old"))
+
+    def side(is_own: Column, prefix: str) -> list[Column]:
+        n, mean, median = [F.max(F.when(is_own, F.col(name))) for name in ("n", "mean", "median")]
+        named = {"n": F.zeroifnull(n), "mean": mean, "median": median}
+        return [value.alias(prefix + name) for name, value in named.items()]
+
+    roles = F.inline(F.array(role("run_id", "earlier", False), role("later", "run_id", True)))
+    pair = F.col("scope").alias("source"), F.col("group_value").alias("category")
+    is_old, old_median = F.col("is_old"), F.col("old_median")
+    status = F.when(F.every(is_old), "gone").when(F.some(is_old), "kept").otherwise("new")
+    return (
+        figures.select(roles, *pair, "field", "n", "mean", "median")
+        .dropna(subset=["run_id", "old_run_id"])
+        .groupBy("run_id", "old_run_id", "source", "category", "field")
+        .agg(status.alias("status"), *side(~is_old, ""), *side(is_old, "old_"))
+        .withColumn("median_ratio", F.when(old_median > 0, F.col("median") / old_median))
+    )
+
+
+def _run_times(change: Change) -> DataFrame:
+    return change.read(SUMMARIES).groupBy("run_id").agg(F.max("analysis_time").alias("time"))
+
+
 def _export_both_ways(rows: DataFrame, path: str) -> DataFrame:
     """Write PATH.csv and PATH.json, and return the rows as the CSV reads back."""
     writes = [partial(write_files, rows, f"{path}.{kind}", kind) for kind in EXPORT_TYPES]
@@ -79,10 +126,9 @@ def _export_both_ways(rows: DataFrame, path: str) -> DataFrame:
     return read_files(rows.sparkSession, rows.schema, "csv", f"{path}.csv")
 
 
-def _write_document(report: Report, path: str, *sections: str | Column) -> None:
-    """Write the report on all products as one JSON document, or one per line if it has pages."""
-    pages = report.documents.where(F.col("scope") == ALL).repartition("page")
-    write_files(pages.sortWithinPartitions("page").select(*sections), path, "json")
+def _write_document(figures: DataFrame, path: str, outline: Outline) -> None:
+    """Write the report on all products as one JSON document, on one line of one file."""
+    json_pieces(figures.where(F.col("scope") == ALL), outline).write.text(path, lineSep=" ")
 
 
 def analyze_and_store(change: Change, products: DataFrame, out_dir: str) -> Analysis:
@@ -93,16 +139,22 @@ def analyze_and_store(change: Change, products: DataFrame, out_dir: str) -> Anal
     """
     spark, run = products.sparkSession, Run()
 
+    def publish(report: Report) -> None:
+        path = f"{out_dir}/reports/{run.stamped('full_report')}.json"
+        side_by_side(
+            spark,
+            partial(_write_document, report.figures, path, _full_outline(report)),
+            partial(store_report, change, report, F.lit(run.run_id), F.lit(run.started_at)),
+        )
+
     def analyze_products() -> Analysis:
         report = Report(products)
         comparison_path = f"{out_dir}/reports/{run.stamped('comparative_analysis')}"
         comparison, _ = side_by_side(
             spark,
             lambda: _export_both_ways(checkpoint(report.comparison()), comparison_path),
-            lambda: store_report(change, report, F.lit(run.run_id), F.lit(run.started_at)),
+            lambda: publish(report),
         )
-        report_path = f"{out_dir}/reports/{run.stamped('full_report')}.json"
-        _write_document(report, report_path, *STATISTICS_SECTIONS, "trends")
         return Analysis(run, report, comparison)
 
     products_path = f"{out_dir}/processed/{run.stamped('products_clean')}"
@@ -121,11 +173,12 @@ def analyze(products: DataFrame, out_dir: str, report: Report | None = None) ->
 
     def write_report() -> Report:
         written = report or Report(products, per_source=False)
-        statistics = F.struct(*STATISTICS_SECTIONS).alias("statistics")
-        _write_document(written, f"{folder}/full_report.json", statistics, "trends")
-        overall = written.documents.where((F.col("scope") == ALL) & (F.col("page") == 0))
-        headline = overall.select(_as_json(F.struct("summary", "nulls", "uniques"))).first()
-        log.info("Statistics: %s", headline[0])
+        sections = statistics_outline(written.fields)
+        outline = {"statistics": sections, "trends": TREND_OUTLINE}
+        _write_document(written.figures, f"{folder}/full_report.json", outline)
+        headline = {name: sections[name] for name in ("summary", "nulls", "uniques")}
+        overall = written.figures.where((F.col("scope") == ALL) & F.col("section").isin(*headline))
+        log.info("Statistics: %s", json_documents(overall, [], text=headline).first().text)
         return written
 
     def write_features() -> None:
@@ -136,7 +189,7 @@ def analyze(products: DataFrame, out_dir: str, report: Report | None = None) ->
 
 def purge_runs(change: Change, keep: int) -> None:
     """Drop all but the ``keep`` latest runs from the three analysis tables."""
-    runs = change.read(SUMMARIES).groupBy("run_id").agg(F.max("analysis_time").alias("time"))
+    runs = _run_times(change)
     latest = Lookup(runs.orderBy(F.desc("time"), F.desc("run_id")).limit(keep), ["run_id"])
     rewrites = [
         partial(change.replace, table, latest.join(change.read(table), "left_semi"))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions.display import shortened
 from shelfmill.operators.browsing import preview
-from shelfmill.operators.comparison import compare_counts
+from shelfmill.operators.comparison import TITLED, compare_counts, comparison_counts
 from shelfmill.operators.distributions import box_plots_of_counts, histogram
 from shelfmill.operators.grouping import union_labelled
-from shelfmill.operators.quality import business_totals, distinct_groups, null_counts
-from shelfmill.operators.statistics import field_counts, summarize_counts
-from shelfmill.operators.trends import TRENDS, group_trends
+from shelfmill.operators.quality import distinct_groups, null_counts, totals_of_counts
+from shelfmill.operators.statistics import summarize_counts
+from shelfmill.operators.trends import TRENDS, trends_of_counts
 from shelfmill.plans.running import Run, side_by_side
 from shelfmill.schemas import GROUP_FIELDS, NUMERIC_FIELDS
 from shelfmill.sources.exports import read_files, write_files
@@ -57,15 +57,17 @@ class Dashboard:
 def write_dashboard(products: DataFrame, out_dir: str, file_type: str = "parquet") -> Dashboard:
     """Save each section for a clean or raw table, in a new timestamped folder in ``out_dir``."""
     spark, folder = products.sparkSession, f"{out_dir}/{Run().stamped('dashboard')}"
-    counts = field_counts(products, GROUP_FIELDS)
+    all_counts = comparison_counts(products, GROUP_FIELDS)
+    counts = all_counts.where(F.col("field") != TITLED)
+    prices = counts.where(F.col("field") == "price")
     sections = {
-        "totals": lambda: business_totals(products),
+        "totals": lambda: totals_of_counts(counts),
         "summary": lambda: summarize_counts(counts),
         "missing": lambda: null_counts(products).select("column_name", "nulls"),
         "uniques": lambda: distinct_groups(counts),
-        "trend": lambda: group_trends(products),
-        "comparison": lambda: compare_counts(counts),
-        "histogram": lambda: histogram(products),
+        "trend": lambda: trends_of_counts(counts).drop("field"),
+        "comparison": lambda: compare_counts(all_counts),
+        "histogram": lambda: histogram(prices, "value", weight="weight"),
         "box_plots": lambda: box_plots_of_counts(counts),
         "sample": lambda: _sample(products),
     }

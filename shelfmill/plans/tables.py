@@ -66,14 +66,11 @@ SUMMARIES = Table(
         summary_json=TEXT,
     ),
 )
+# A shop named all has no scope, so the groups of scope all hold its share as namesake_statistics.
 GROUP_STATS = Table(
-    "analysis_group_stats",
-    struct_of(
-        run_id=TEXT, scope=TEXT, group_type=TEXT, group_value=TEXT, statistics=_FIELD_STATISTICS
-    ),
-)
+    "analysis_group_stats", struct_of(run_id=TEXT, scope=TEXT, group_type=TEXT, group_value=TEXT)
+).plus(statistics=_FIELD_STATISTICS, namesake_statistics=_FIELD_STATISTICS)
 TREND_ROWS = Table(
-    "analysis_trends",
-    struct_of(run_id=TEXT, scope=TEXT, trend_type=TEXT, page=INT, trend_json=TEXT),
+    "analysis_trends", struct_of(run_id=TEXT, scope=TEXT, trend_type=TEXT, trend_json=TEXT)
 )
 ANALYSIS_TABLES = (SUMMARIES, GROUP_STATS, TREND_ROWS)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmill.operators.report import STATISTICS_SECTIONS, Report
+from shelfmill.operators.report_json import TREND_OUTLINE, json_documents, statistics_outline
 from shelfmill.plans import analysis, runs
 from shelfmill.plans.dashboard import write_dashboard
 from shelfmill.plans.tables import CLEAN, GROUP_STATS, SCRAPED, SUMMARIES, TREND_ROWS
@@ -147,23 +148,48 @@ def test_analyze_writes_the_report_and_the_features(spark, catalogue, tmp_path,
 
 
 def test_a_report_on_no_products_or_few_columns_is_still_a_report(spark, catalogue):
-    (nothing,) = dicts_of(Report(products(spark)).documents.select("scope", "nulls", "trends"))
-    assert nothing["scope"] == "all" and dict(nothing["nulls"]) == dict.fromkeys(PRODUCT.names, 0)
+    def document(report):
+        outline = statistics_outline(report.fields) | {"trends": TREND_OUTLINE}
+        [(scope, text)] = json_documents(report.figures, report.keys, text=outline).collect()
+        return {"scope": scope, **json.loads(text)}
+
+    nothing = document(Report(products(spark)))
+    assert nothing["scope"] == "all" and nothing["nulls"] == dict.fromkeys(PRODUCT.names, 0)
     assert nothing["trends"] == {"price_trend": [], "review_trend": []}
     prices_only = Report(catalogue.select("source", "category", "price"), per_source=False)
-    assert prices_only.documents.first().summary.asDict().keys() == {"price"}
-
+    assert document(prices_only)["summary"].keys() == {"price"}
 
-def test_a_report_too_large_for_one_document_is_paged_without_loss(catalogue, monkeypatch):
-    def group_figures(documents):
-        return rows_of(documents.select(F.explode("by_source.price")))
 
-    whole = Report(catalogue, per_source=False).documents
-    monkeypatch.setattr("shelfmill.operators.report.FIGURES_PER_PAGE", 10)
-    paged = Report(catalogue, per_source=False).documents
-    assert whole.count() == 1 and paged.count() > 2
-    assert group_figures(paged) == group_figures(whole)
-    assert paged.where("page = 0").first().summary == whole.first().summary
+def test_a_report_on_thousands_of_categories_is_whole(spark, warehouse, tmp_path):
+    names = ["", 'a "b"\n{c}\\', *[f"category {n}" for n in range(4998)]]
+    wide = products(spark, *[{"category": c, "source": s} for c in names for s in ("a", "b")])
+    with warehouse.change() as change:
+        analysis.analyze_and_store(change, wide, str(tmp_path))
+    [file] = tmp_path.glob("reports/full_report_*.json/part-*")
+    report = json.loads(file.read_text())
+    summaries = dict(rows_of(change.read(SUMMARIES), "scope", "summary_json"))
+    assert json.loads(summaries["all"]) == report
+    for scope, summary in zip(summaries, map(json.loads, summaries.values())):
+        assert all(summary["by_category"]["price"][f"mean_{name}"] == 10 for name in names)
+        assert len(summary["trends"]["price_trend"]) == (10_000 if scope == "all" else 5000)
+    assert rows_of(analysis.run_inventory(change), "trend_rows") == [(2,)] * 3
+
+
+def test_runs_are_compared_in_the_order_of_their_times(spark, warehouse):
+    offers = [(1, "a", "cups", 4.0), (1, "a", "desks", 0.0), (2, "a", "cups", 5.0)]
+    offers += [(2, "a", "cups", 7.0), (2, "all", "cups", NAN), (3, None, "cups", 1.0)]
+    rows = [{"scraped_at": at(d), "source": s, "category": c, "price": p} for d, s, c, p in offers]
+    dated = products(spark, *rows).withColumn("time", F.col("scraped_at"))
+    run_id = (9 - F.day("time")).cast("string")
+    with warehouse.change() as change:
+        analysis.store_report(change, Report(dated, by=["time"]), run_id, F.col("time"))
+    assert rows_of(analysis.compare_runs(change).where("field = 'price'").drop("field")) == [
+        ("6", "7", "a", "cups", "gone", 0, None, None, 2, 6, 6, None),
+        ("6", "7", "all", "cups", "gone", 0, None, None, 0, None, None, None),
+        ("7", "8", "a", "cups", "kept", 2, 6, 6, 1, 4, 4, 1.5),
+        ("7", "8", "a", "desks", "gone", 0, None, None, 1, 0, 0, None),
+        ("7", "8", "all", "cups", "new", 0, None, None, 0, None, None, None),
+    ]
 
 
 def test_purging_keeps_the_latest_runs_whole_and_can_be_repeated(warehouse, catalogue):
