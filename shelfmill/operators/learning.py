@@ -1,85 +1,113 @@
 """Models learned from the clean catalogue, to fill gaps in new listings and to doubt them.
 
-Both are trained by aggregation rather than by many passes, have a bounded size, and are applied
-without a shuffle.
+A model is a table with a row per word. It is trained by aggregation and applied by a join, so it
+may have any number of words and categories, and never passes through one machine.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import finite
 from shelfmill.functions.text import title_words
+from shelfmill.operators.joins import Lookup, join_lookup
 from shelfmill.schemas import GROUP_FIELDS
+from shelfmill.sources.workspace import checkpoint, measured_checkpoint
 
 # Category values that say nothing about a product.
 UNKNOWN_CATEGORIES = ("", "unknown")
 # A price this many times above or below the expected one is suspicious.
 SUSPICIOUS_FACTOR = 4
 
-# The category model holds one number per category and word; more categories leave fewer words.
-_MAX_CATEGORY_MODEL_SIZE = 2**22
-_MIN_CATEGORY_WORDS = 256
-# Every listing has this term, so a vocabulary exists even if no title has a word.
-_COMMON_TERM = "<listing>"
+# Every word is credited with this many uses that are spread over the categories by their size.
+_SMOOTHING = 0.3
+# A word's price factor is held back as if by this many listings in which it made no difference.
+_WORD_PENALTY = 1.0
+_GROUP_PENALTY = 0.01
 
 
-def _title_terms() -> Column:
-    return F.array_append(title_words(F.col("title")), _COMMON_TERM)
+def _titled(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("title").isNotNull())
 
 
 def _price_terms() -> Column:
-    groups = [F.concat_ws("=", F.lit(name), F.trim(F.lower(name))) for name in GROUP_FIELDS]
-    return F.concat(_title_terms(), F.array(*groups))
+    """Title words, category and shop; only the last two contain an equals sign."""
+    groups = [F.concat_ws("", F.lit(f"{name}="), F.trim(F.lower(name))) for name in GROUP_FIELDS]
+    return F.concat(title_words(F.col("title")), F.array(*groups))
 
 
-def _vectorizer(terms: int) -> CountVectorizer:
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=terms, binary=True)
+def _wording(*columns: str) -> Column:
+    """The same for all rows that a model can't tell apart, so that it looks at only one."""
+    lowered = [F.coalesce(F.lower(name), F.lit("")) for name in columns]
+    return F.xxhash64(*lowered).alias("_wording")
 
 
-def _titled(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("title").isNotNull())
+def _distinct_terms(rows: DataFrame, terms: Column, *columns: str) -> DataFrame:
+    """One row per wording and ``term`` of it."""
+    wordings = rows.select(_wording(*columns), *[F.lower(name).alias(name) for name in columns])
+    return wordings.fillna("").distinct().select("_wording", F.explode(terms).alias("term"))
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Naive Bayes over the words of a title. ``stages`` is None if there was nothing to learn."""
+    """Naive Bayes over the words of a title. ``words`` is None if there was nothing to learn.
 
-    stages: PipelineModel | None
+    A word has a weight for each category in which it is significantly frequent, and always for
+    its likeliest. All other categories share one rate, which keeps the model sparse.
+    """
+
+    words: Lookup | None
+    commonest: str | None = None
+    commonest_share: float = 0.0
 
     @classmethod
     def fit(cls, products: DataFrame) -> CategoryModel:
         """Learn from all products that have a title and a known category."""
         labelled = _titled(products).where(~F.col("category").isin(*UNKNOWN_CATEGORIES))
-        examples = labelled.select("category", _title_terms().alias("terms"))
-        categories = examples.select("category").distinct().count()
-        if categories == 0:
+        sizes, found = measured_checkpoint(
+            labelled.groupBy("category").count(),
+            categories=F.count("*"),
+            examples=F.sum("count"),
+            largest=F.max("count"),
+            commonest=F.max(F.struct("count", "category"))["category"],
+        )
+        if not found["categories"]:
             return cls(None)
-        words = _MAX_CATEGORY_MODEL_SIZE // categories
-        if words < _MIN_CATEGORY_WORDS:
-            raise ValueError(f"{categories} categories are too many for one model")
-
-        indexer = StringIndexer(inputCol="category", outputCol="label").fit(examples)
-        naming = IndexToString(inputCol="prediction", outputCol="name", labels=indexer.labels)
-        stages = [_vectorizer(words), NaiveBayes(smoothing=0.1), naming]
-        return cls(Pipeline(stages=stages).fit(indexer.transform(examples)))
+        priors = sizes.select("category", (F.col("count") / found["examples"]).alias("prior"))
+        uses = labelled.select("category", F.explode(title_words(F.col("title"))).alias("term"))
+        pairs = join_lookup(uses.groupBy("term", "category").count(), priors, ["category"])
+
+        count, prior, total = F.col("count"), F.col("prior"), F.col("total")
+        same_word = Window.partitionBy("term")
+        surprise = count * F.log(count / (total * prior))
+        is_likeliest = F.row_number().over(same_word.orderBy(surprise.desc(), "category")) == 1
+        enough = F.when(is_likeliest, 0).otherwise(math.log(found["categories"]) / 2)
+        telling = (
+            pairs.withColumn("total", F.sum(count).over(same_word))
+            .withColumn("is_telling", surprise > enough)
+            .where("is_telling")
+        )
+        other_share = F.greatest(1 - F.sum(prior).over(same_word), F.lit(1 / found["examples"]))
+        elsewhere = (total - F.sum(count).over(same_word)) / other_share
+        odds = (count / prior + _SMOOTHING) / (elsewhere + _SMOOTHING)
+        weighted = telling.withColumn("weight", F.log(odds))
+        votes = F.collect_list(F.struct("category", "prior", "weight")).alias("votes")
+        words = Lookup(weighted.groupBy("term").agg(votes), ["term"])
+        return cls(words, found["commonest"], found["largest"] / found["examples"])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows that have a title, with ``predicted_category`` and its ``confidence``."""
         scored = _titled(rows)
-        category, confidence = F.lit(None).cast("string"), F.lit(0.0)
-        if self.stages is not None:
-            scored = self.stages.transform(scored.withColumn("terms", _title_terms()))
-            category = F.col("name")
-            confidence = F.array_max(vector_to_array(F.col("probability")))
+        category, confidence = F.lit(self.commonest).cast("string"), F.lit(self.commonest_share)
+        if self.words is not None:
+            worded = scored.select("*", _wording("title"))
+            scored = join_lookup(worded, self._verdicts(scored), ["_wording"], "left")
+            category = F.coalesce("_category", category)
+            confidence = F.coalesce("_confidence", confidence)
         return scored.select(
             *rows.columns, category.alias("predicted_category"), confidence.alias("confidence")
         )
@@ -90,47 +118,118 @@ class CategoryModel:
         scored = self.predict(rows.where(~filed.isin(*UNKNOWN_CATEGORIES)))
         return scored.where((filed != suggested) & (F.col("confidence") >= min_confidence))
 
+    def _verdicts(self, rows: DataFrame) -> DataFrame:
+        """The best category of each wording whose words lift one above the commonest."""
+        terms = _distinct_terms(rows, title_words(F.col("title")), "title")
+        votes = self.words.join(terms).select("_wording", F.inline("votes"))
+        # Rounding keeps the order of summation from deciding a tie.
+        score = F.round(F.log("prior") + F.sum("weight"), 9).alias("score")
+        scores = votes.groupBy("_wording", "category", "prior").agg(score)
+        best = F.col("best")
+        ranked = scores.withColumn("best", F.max("score").over(Window.partitionBy("_wording")))
+        unnamed = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-best)
+        return (
+            ranked.where(best >= math.log(self.commonest_share) - 1e-9)
+            .groupBy("_wording", best)
+            .agg(
+                F.min(F.when(F.col("score") == best, F.col("category"))).alias("_category"),
+                (1 / (F.sum(F.exp(F.col("score") - best)) + unnamed)).alias("_confidence"),
+            )
+            .drop("best")
+        )
+
 
 @dataclass(frozen=True)
 class PriceModel:
     """A regression of the log price on title words, category and shop: each is a price factor."""
 
-    stages: PipelineModel | None
+    effects: Lookup | None
+    level: float | None = None
     lowest: float | None = None
     highest: float | None = None
 
     @classmethod
-    def fit(cls, products: DataFrame, terms: int = 1024) -> PriceModel:
+    def fit(cls, products: DataFrame, min_gain: float = 0.03) -> PriceModel:
         """Learn from all products that have a title and a finite price above 0.
 
-        The commonest ``terms`` get a factor. The solver's matrix has a row and a column for each,
-        and takes at most 4096.
+        Training ends when a pass removes less than ``min_gain`` of the remaining squared error.
         """
         priced = _titled(products).where(finite(F.col("price")) > 0)
-        examples, lowest, highest = priced.agg(F.count("*"), F.min("price"), F.max("price")).first()
-        if examples == 0:
-            return cls(None)
-        # The penalty weighs as much as one example: it tames rare words and leaves common ones.
-        regression = LinearRegression(
-            solver="normal", regParam=1 / examples, elasticNetParam=0.05, standardization=False
+        examples, found = measured_checkpoint(
+            priced.select("price", _price_terms().alias("terms")),
+            level=F.avg(F.log("price")),
+            error=F.var_pop(F.log("price")) * F.count("*"),
+            lowest=F.min("price"),
+            highest=F.max("price"),
         )
-        training = priced.select(F.log("price").alias("label"), _price_terms().alias("terms"))
-        stages = Pipeline(stages=[_vectorizer(terms), regression]).fit(training)
-        return cls(stages, lowest, highest)
+        if found["level"] is None:
+            return cls(None)
+        target = (F.log("price") - found["level"]).alias("target")
+        effects = _ridge(examples.select(target, "terms"), found.pop("error"), min_gain)
+        return cls(Lookup(effects, ["term"]), **found)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows that have a title, with ``expected_price`` and whether theirs is ``suspicious``.
 
         The expected price never leaves the range of the prices learned from.
         """
-        price = F.col("price")
+        price, seen = F.col("price"), ("title", *GROUP_FIELDS)
         scored = _titled(rows).withColumn("price", finite(price))
         estimate = F.lit(None).cast("double")
-        if self.stages is not None:
-            scored = self.stages.transform(scored.withColumn("terms", _price_terms()))
-            capped = F.least(F.exp("prediction"), F.lit(self.highest))
+        if self.effects is not None:
+            terms = _distinct_terms(scored, _price_terms(), *seen)
+            known = self.effects.join(terms.withColumn("term", F.xxhash64("term")))
+            sums = known.groupBy("_wording").agg(F.sum("effect").alias("_effect"))
+            scored = join_lookup(scored.select("*", _wording(*seen)), sums, ["_wording"], "left")
+            capped = F.least(F.exp(self.level + F.zeroifnull("_effect")), F.lit(self.highest))
             estimate = F.greatest(capped, F.lit(self.lowest))
         expected = F.col("expected_price")
         is_far = (price > expected * SUSPICIOUS_FACTOR) | (price < expected / SUSPICIOUS_FACTOR)
         estimated = scored.select(*rows.columns, estimate.alias("expected_price"))
         return estimated.withColumn("suspicious", F.coalesce(is_far, F.lit(False)))
+
+
+def _ridge(examples: DataFrame, error: float, min_gain: float) -> DataFrame:
+    """An ``effect`` per hashed ``term``, such that an example's effects add up to its ``target``.
+
+    This is ridge regression by conjugate gradients, preconditioned by each term's frequency. Its
+    vectors are columns of one table, and a pass joins the search direction to the examples.
+    """
+    numbered = examples.withColumn("example", F.monotonically_increasing_id())
+    uses = numbered.select("example", "target", F.explode("terms").alias("text"))
+    uses = uses.withColumn("term", F.xxhash64("text"))
+    penalty = F.max(F.when(F.col("text").contains("="), _GROUP_PENALTY).otherwise(_WORD_PENALTY))
+    slope, curvature, direction, push = map(F.col, ("slope", "curvature", "direction", "push"))
+    terms = uses.groupBy("term").agg(
+        penalty.alias("penalty"),
+        (F.count("*") + penalty).alias("curvature"),
+        F.sum("target").alias("slope"),
+        F.lit(0.0).alias("effect"),
+    )
+    terms = checkpoint(terms.withColumn("direction", slope / curvature))
+    postings = checkpoint(uses.select("example", "term"))
+
+    while True:
+        moved = join_lookup(postings, terms.select("term", "direction"), ["term"])
+        shifts = moved.withColumn("shift", F.sum(direction).over(Window.partitionBy("example")))
+        pushed = terms.join(shifts.groupBy("term").agg(F.sum("shift").alias("push")), "term")
+        terms, sums = measured_checkpoint(
+            pushed.withColumn("push", push + F.col("penalty") * direction),
+            slopes=F.sum(slope * slope / curvature),
+            mixed=F.sum(slope * push / curvature),
+            pushes=F.sum(push * push / curvature),
+            stiffness=F.sum(direction * push),
+        )
+        if not sums["stiffness"]:
+            return terms.select("term", "effect")
+        step = sums["slopes"] / sums["stiffness"]
+        momentum = 1 + step * (step * sums["pushes"] - 2 * sums["mixed"]) / sums["slopes"]
+        updates = {
+            "effect": F.col("effect") + step * direction,
+            "slope": slope - step * push,
+            "direction": (slope - step * push) / curvature + momentum * direction,
+        }
+        terms, gain = terms.withColumns(updates).drop("push"), step * sums["slopes"]
+        if gain <= max(min_gain * error, 1e-12):
+            return terms.select("term", "effect")
+        error -= gain

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmill.operators.learning import UNKNOWN_CATEGORIES, CategoryModel, PriceModel
 from shelfmill.queries import matching
@@ -43,6 +44,32 @@ def test_price_error_against_the_category_median(spark, request, folder, ceiling
     assert held_out.suspicious.equals(~ratio.between(0.25, 4))
 
 
+@pytest.mark.parametrize("categories", [2000, 20_000])
+def test_a_wide_catalogue_is_learned_whole(spark, categories):
+    def draw(label, *of):
+        return F.pmod(F.xxhash64(F.lit(label), *of), F.lit(1000)) / 1000
+
+    kind, brand = F.col("id") % categories, F.floor(draw("brand", "id") * 300)
+    log_price = 6 * draw("kind", kind) + 0.4 * draw("level", brand) + 0.05 * draw("noise", "id")
+    listings = spark.range(5 * categories).select(
+        "id",
+        F.format_string("New brand%d thing%d", brand, kind).alias("title"),
+        F.format_string("kind %d", kind).alias("category"),
+        F.lit("a").alias("source"),
+        F.exp(log_price).alias("price"),
+    )
+    is_new = F.col("id") < categories
+    known, new = listings.where(~is_new), listings.where(is_new)
+    right = CategoryModel.fit(known).predict(new).where("predicted_category = category")
+    assert right.count() >= 0.99 * categories
+
+    medians = known.groupBy("category").agg(F.median("price").alias("median"))
+    priced = PriceModel.fit(known).predict(new).join(medians, "category")
+    errors = [F.avg(F.abs(F.log("price") - F.log(name))) for name in ("expected_price", "median")]
+    error, baseline, suspicious = priced.agg(*errors, F.count_if("suspicious")).first()
+    assert error <= 0.5 * baseline and suspicious == 0
+
+
 def test_misfiled_listings_are_a_small_share_of_the_sample(spark, sample_dir):
     misfiled = matching.misfiled_listings(spark, sample_dir).count()
     assert 0 < misfiled < 0.1 * len(table_rows(sample_dir, "products_raw"))
