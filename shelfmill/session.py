@@ -16,11 +16,6 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Spark deletes a checkpoint once nothing uses it, so long jobs don't fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state grows with the number of listings, so it is kept on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole run generates more classes than the default cache of 100 holds.

@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,18 @@ class Folder:
         entries = self._files.listStatus(self._path(name))
         return [entry.getPath().getName() for entry in entries]
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def empty_files(self) -> Iterator[str]:
+        """The encoded URIs of the files without content at or below this path."""
+        files = self._files.listFiles(self._root, True)
+        while files.hasNext():
+            file = files.next()
+            if not file.getLen():
+                yield file.getPath().toUri().toString()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))

@@ -16,11 +16,11 @@ from collections.abc import Sequence
 from copy import deepcopy
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from shelfmill.schemas import BOOLEAN, LONG, struct_of
+from shelfmill.schemas import LONG, struct_of
 from shelfmill.sources.exports import read_files, write_files
 from shelfmill.sources.folders import Folder
 from shelfmill.sources.inputs import literal_rows
@@ -43,6 +43,11 @@ class Table:
         return replace(self, schema=StructType([*self.schema, *struct_of(**columns)]))
 
 
+def withdrawals(table: Table) -> Table:
+    """The companion of a table, to which appending an id takes the row with that id out of it."""
+    return Table(f"{table.name}_withdrawn", struct_of(id=LONG))
+
+
 class Warehouse:
     """The tables stored in one folder."""
 
@@ -119,19 +124,27 @@ class Change:
 
     def read(self, table: Table) -> DataFrame:
         """A table with the writes made so far."""
-        key = self.keys.get(table.name)
-        if key is None:
-            return self.read_history(table)
-        rows = self.read_history(_stamped(table)).fillna({"_version": 0, "_removed": False})
-        if len(self.parts[table.name]) > 1:
+        rows, key = self.read_history(table), self.keys.get(table.name)
+        if key and len(self.paths(table)) > 1:
+            rows = self.read_history(_stamped(table)).fillna({"_version": 0})
             newest = [F.max_by(name, "_version").alias(name) for name in rows.drop(*key).columns]
             rows = rows.groupBy(*key).agg(*newest)
-        return rows.where(~F.col("_removed")).select(*table.schema.names)
+        if self.paths(withdrawals(table)):
+            rows = rows.join(self.read_history(withdrawals(table)), "id", "left_anti")
+        return rows.select(*table.schema.names)
 
     def read_history(self, table: Table) -> DataFrame:
-        """All rows in the table's files, also those that upserts superseded. Needs no shuffle."""
+        """All rows in the table's files, also superseded and withdrawn ones. Needs no shuffle."""
         return self._read_paths(table, self.paths(table))
 
+    def with_all_columns(self, table: Table) -> Table:
+        """A parquet table with every column that any of its rows has."""
+        if not self.paths(table):
+            return table
+        files = self.warehouse.spark.read.parquet(*self.paths(table), mergeSchema=True)
+        others = files.drop("_version", *table.schema.names).schema
+        return table.plus(**{column.name: column.dataType for column in others})
+
     def paths(self, table: Table) -> list[str]:
         """The folders that hold the table's files."""
         self._used_tables.add(table.name)
@@ -142,6 +155,7 @@ class Change:
         for table in tables:
             self._used_tables.add(table.name)
             self.parts[table.name] = []
+            self.parts.get(withdrawals(table).name, []).clear()
             self.keys.pop(table.name, None)
 
     def adopt(self, table: Table, path: str) -> None:
@@ -158,23 +172,25 @@ class Change:
         self.clear(table)
         return self.append(table, rows)
 
-    def upsert(
-        self, table: Table, rows: DataFrame, key: Sequence[str], remove: Column | bool = False
-    ) -> DataFrame:
-        """Store one row per key in place of the earlier one; where ``remove`` holds, drop the key.
+    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Store one row per key in place of the earlier one.
 
         Only the given rows are written, and readers pick the newest row of each key. One change
         must not write the same key twice. Returns the given rows as stored.
         """
         self.keys[table.name] = list(key)
-        return self._write(table, rows, remove)
+        return self._write(table, rows)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a parquet table as one folder, with every column that any of its rows has."""
-        if len(self.paths(table)) > 1:
-            files = self.warehouse.spark.read.parquet(*self.paths(table), mergeSchema=True)
-            whole = Table(table.name, files.drop("_version", "_removed").schema)
-            self.replace(whole, self.read(whole))
+    def compact(self, table: Table, keep: int = 0) -> None:
+        """Rewrite a parquet table as one folder; one without upserts may ``keep`` its first few."""
+        paths = self.paths(table)
+        if len(paths) > keep + 1:
+            whole = self.with_all_columns(table)
+            if keep:
+                del self.parts[table.name][keep:]
+                self.append(whole, self._read_paths(whole, paths[keep:]))
+            else:
+                self.replace(whole, self.read(whole))
 
     def _state(self) -> dict[str, dict]:
         return {"parts": self.parts, "keys": self.keys, "marks": self.marks}
@@ -191,11 +207,11 @@ class Change:
                     theirs[name] = own[name]
         return latest
 
-    def _write(self, table: Table, rows: DataFrame, remove: Column | bool = False) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
         schema = table.schema
         if table.name in self.keys:
             schema = _stamped(table).schema
-            rows = rows.withColumns({"_version": F.lit(self.version), "_removed": F.lit(remove)})
+            rows = rows.withColumn("_version", F.lit(self.version))
         part = f"{table.name}/{self.version:08d}-{uuid.uuid4().hex}"
         columns = [F.col(column.name).cast(column.dataType) for column in schema]
         write_files(rows.select(*columns), self._uri(part), table.file_type)
@@ -218,4 +234,4 @@ def _commit_file(version: int) -> str:
 
 
 def _stamped(table: Table) -> Table:
-    return table.plus(_version=LONG, _removed=BOOLEAN)
+    return table.plus(_version=LONG)

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmill.operators.cleaning import is_complete, normalize, with_numbers
+from shelfmill.operators.cleaning import is_complete, normalize
 from shelfmill.operators.extraction import CARD_ORDER, extract_products
-from shelfmill.operators.grouping import KEY_HASH, first_per_key, key_hash
-from shelfmill.operators.joins import Lookup, first_with_stored
-from shelfmill.plans.loading import DELIVERY_ORDER, land_files, with_new_ids
-from shelfmill.plans.tables import CLEAN, RAW
-from shelfmill.schemas import BOOLEAN, INT, LONG
-from shelfmill.sources.warehouse import Change, Table, Warehouse
-from shelfmill.sources.workspace import checkpoint
-from shelfmill.streaming.sink import into_warehouse
+from shelfmill.plans.loading import DELIVERY_ORDER, land_files
+from shelfmill.plans.tables import CLEAN, FILE_LEDGER, LANDED, QUARANTINE, RAW
+from shelfmill.schemas import INT, LONG
+from shelfmill.sources.warehouse import Change, Table, Warehouse, withdrawals
+from shelfmill.streaming.sink import into_warehouse, merge_recent_folders
+from shelfmill.streaming.url_index import URL_INDEX, UrlIndex
 
 # The raw and clean tables with the columns that say where a streamed row came from.
 RAW_FROM_RECORDS = RAW.plus(record_id=LONG)
@@ -27,10 +25,8 @@ def ingest_records(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     """Keep each url's first record in the raw table and, if it is complete, in the clean table."""
 
     def store(change: Change, batch: DataFrame) -> None:
-        raw = _keep_firsts(change, RAW_FROM_RECORDS, batch.drop("run_date"), DELIVERY_ORDER)
-        # An incomplete record that displaces a complete one takes its url out of the clean table.
-        affected = normalize(raw.where(is_complete() | F.col("displaces")))
-        change.upsert(CLEAN_FROM_RECORDS, affected, ["url"], remove=~is_complete())
+        rows = batch.drop("run_date")
+        _keep_firsts(change, rows, DELIVERY_ORDER, RAW_FROM_RECORDS, CLEAN_FROM_RECORDS)
 
     return into_warehouse(records, warehouse, "records", store)
 
@@ -42,33 +38,38 @@ def ingest_pages(
 
     def store(change: Change, batch: DataFrame) -> None:
         cards = extract_products(batch, shops, selector_rules)
-        _keep_firsts(change, RAW_FROM_PAGES, cards, CARD_ORDER)
+        _keep_firsts(change, cards, CARD_ORDER, RAW_FROM_PAGES)
 
     return into_warehouse(pages, warehouse, "pages", store)
 
 
 def ingest_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Land the records of arriving files, quarantine refused ones and keep the ledger."""
-    return into_warehouse(files, warehouse, "files", land_files)
+
+    def store(change: Change, batch: DataFrame) -> None:
+        land_files(change, batch)
+        merge_recent_folders(change, LANDED, QUARANTINE, FILE_LEDGER)
+
+    return into_warehouse(files, warehouse, "files", store)
 
 
-def _keep_firsts(change: Change, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Store each url's first row, unless the table has one that comes no later by ``order``.
+def _keep_firsts(
+    change: Change, rows: DataFrame, order: Sequence[str], raw: Table, clean: Table | None = None
+) -> None:
+    """Append each url's first row, unless the table has one that comes no later by ``order``.
 
-    So the table doesn't depend on the order of arrival. The table itself is the memory of which
-    urls were seen: nothing expires, and rows that other jobs stored count too, as earliest.
-    Returns the stored rows; ``displaces`` marks those that took the place of another.
+    A stored row that comes later is withdrawn, by its id, from both tables. So the tables don't
+    depend on the order of arrival, and no other row is touched. Nothing expires, and rows that
+    other jobs stored without those columns count as earliest.
     """
-    history = change.read_history(table)
-    if change.paths(table):
-        # A batch is tiny next to the table, so its urls filter the scan before anything shuffles.
-        rows = checkpoint(first_per_key(rows, ["url"], order))
-        arriving = Lookup(rows.select(key_hash("url")), [KEY_HASH])
-        if arriving.is_small:
-            history = arriving.join(history.select("*", key_hash("url")), "left_semi")
-
-    position, held = F.struct(*order), F.col("held")
-    firsts = first_with_stored(rows, history, "url", order, F.min(position).alias("held"))
-    winners = with_numbers(firsts.where(held.isNull() | (position < held)))
-    numbered = with_new_ids(change, winners.withColumn("displaces", held.isNotNull()))
-    return change.upsert(table.plus(displaces=BOOLEAN), numbered, ["url"])
+    index = UrlIndex(change)
+    admitted, displaces = index.admit(rows, order)
+    change.append(raw, admitted)
+    if clean is not None:
+        change.append(clean, normalize(admitted.where(is_complete() & ~F.col("only_clean"))))
+    if displaces:
+        displaced = admitted.select(F.col("displaced_id").alias("id")).dropna()
+        for table in (RAW, CLEAN):
+            change.append(withdrawals(table), displaced)
+    merge_recent_folders(change, RAW, CLEAN, URL_INDEX)
+    index.mark_as_current()

@@ -1,8 +1,8 @@
 """Running figures that are kept current in stored tables.
 
 Each monitor is a batch operator applied to a stream. None sets a watermark, because input counts
-however late it comes. State per url or per record_id grows with the input, so it needs the
-RocksDB state store, which :func:`shelfmill.session.build_session` selects.
+however late it comes. State per url or per record_id grows with the input, so it is kept on disk,
+in RocksDB, whatever the session's own settings are.
 """
 
 from collections.abc import Callable

@@ -3,12 +3,36 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfmill.sources.warehouse import Change, Table, Warehouse
+from shelfmill.session import configured
+from shelfmill.sources.folders import Folder
+from shelfmill.sources.warehouse import Change, Table, Warehouse, withdrawals
 
 # The rows of an aggregate are superseded again and again, so its table is rewritten this often.
 BATCHES_PER_COMPACTION = 100
+# The most folders that a stream leaves in a table to which it appends.
+MAX_FOLDERS = 24
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class _Writer(DataStreamWriter):
+    """A writer whose stream keeps its state off the heap, and leaves the session as it was."""
+
+    def __init__(self, stream: DataFrame):
+        super().__init__(stream)
+        self._session = stream.sparkSession
+
+    def start(self, *arguments, **options) -> StreamingQuery:
+        """Start the stream, which takes its own copy of the settings."""
+        with configured(self._session, _STATE_ON_DISK):
+            return super().start(*arguments, **options)
 
 
 def into_warehouse(
@@ -34,7 +58,7 @@ def into_warehouse(
     progress = f"_streams/{name}"
     if mark in warehouse.change().marks and not warehouse.folder.has(progress):
         raise RuntimeError(f"{progress} is gone, so new batches would be taken for old ones")
-    writer = stream.writeStream.foreachBatch(commit_batch)
+    writer = _Writer(stream).foreachBatch(commit_batch)
     return writer.option("checkpointLocation", f"{warehouse.folder.uri}/{progress}")
 
 
@@ -51,6 +75,20 @@ def keep_current(
     return into_warehouse(aggregate, warehouse, table.name, upsert).outputMode("update")
 
 
+def merge_recent_folders(change: Change, *tables: Table) -> None:
+    """Keep appended tables within :data:`MAX_FOLDERS`, by merging their newest folders.
+
+    The merge reaches back to the first folder that is no larger than all after it together. So a
+    row is rewritten only when its folder about doubles, which happens logarithmically often.
+    """
+    for table in (*tables, *map(withdrawals, tables)):
+        paths = change.paths(table)
+        if len(paths) > MAX_FOLDERS:
+            sizes = [Folder(change.warehouse.spark, path).size() for path in paths]
+            outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
+            change.compact(table, keep=min([*outgrown, MAX_FOLDERS - 1]))
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process all input that has arrived since the last time, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

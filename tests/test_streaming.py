@@ -12,13 +12,21 @@ from shelfmill.operators.cleaning import normalize
 from shelfmill.plans import loading
 from shelfmill.plans.tables import CLEAN, FILE_LEDGER, LANDED, QUARANTINE, RAW
 from shelfmill.queries import loading_sql, streams, streams_sql
+from shelfmill.queries.scratch import warehouse_with
 from shelfmill.schemas import RECORD_FIELDS
 from shelfmill.sources.inputs import input_path, read_inputs, stream_input
 from shelfmill.sources.warehouse import Change
 from shelfmill.streaming import ingest, monitors
 from shelfmill.streaming.sink import drain
 from tests import naive_pages as naive
-from tests.support import assert_matches_sql, assert_same_rows, records, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    products,
+    records,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -80,7 +88,20 @@ def test_monitors_can_share_a_warehouse_while_they_run(spark, warehouse, tiny_di
     assert not any(monitor.read(warehouse).isEmpty() for monitor in monitors.MONITORS.values())
 
 
-def test_records(deliver_roughly, warehouse, messy_dir):
+@pytest.mark.parametrize("monitor", [monitors.DAILY_TRENDS, monitors.LATEST_PRICES])
+def test_state_is_kept_in_rocksdb_although_the_session_does_not_ask(
+    spark, warehouse, tiny_dir, monitor
+):
+    writer = monitor.writer(stream_input(spark, tiny_dir, monitor.input_table), warehouse)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+@pytest.mark.parametrize("max_folders", [2, 24])
+def test_records(deliver_roughly, warehouse, messy_dir, monkeypatch, max_folders):
+    monkeypatch.setattr("shelfmill.streaming.sink.MAX_FOLDERS", max_folders)
     deliver_roughly("scraped_records", lambda stream: ingest.ingest_records(stream, warehouse))
     columns = ("record_id", *RECORD_FIELDS, "scraped_at")
     clean = warehouse.read(ingest.CLEAN_FROM_RECORDS).select(*columns)
@@ -126,6 +147,44 @@ def test_rows_that_a_batch_job_stored_are_left_alone(spark, warehouse, tmp_path)
     assert rows_of(warehouse.read(RAW), "url", "title") == [("u", "stored"), ("v", "item")]
 
 
+def deliver(spark, folder, warehouse, *rows):
+    arriving = records(spark, *rows)
+    arriving.write.parquet(input_path(str(folder), "scraped_records"), mode="append")
+    drain(ingest.ingest_records(stream_input(spark, str(folder), "scraped_records"), warehouse))
+
+
+def test_a_batch_adds_its_rows_and_reads_no_others(spark, sample_dir, tmp_path, monkeypatch):
+    warehouse = warehouse_with(spark, sample_dir, RAW, CLEAN)
+    before = rows_of(warehouse.read(RAW), "id")
+    deliver(spark, tmp_path, warehouse, {"record_id": 9, "url": "new"})
+    assert rows_of(warehouse.read(RAW), "id")[:-1] == before
+
+    read, read_history = [], Change.read_history
+
+    def noted(change, table):
+        read.append(table.name)
+        return read_history(change, table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Change, "read_history", noted)
+        deliver(spark, tmp_path, warehouse, {"record_id": 1, "url": "new", "title": "earlier"})
+    assert read == ["url_index"]
+    assert rows_of(warehouse.read(RAW), "id")[:-1] == before
+    assert rows_of(warehouse.read(CLEAN).where("url = 'new'"), "title") == [("earlier",)]
+    plan = plan_of(warehouse.read(RAW).where("price > 1200"))
+    assert "GreaterThan(price,1200" in plan and "Aggregate" not in plan
+
+
+def test_a_stream_notices_what_another_job_stored_between_its_batches(spark, warehouse, tmp_path):
+    deliver(spark, tmp_path, warehouse, {"url": "first"})
+    with warehouse.change() as change:
+        change.append(CLEAN, products(spark, {"id": 2**50, "url": "restored"}))
+    deliver(spark, tmp_path, warehouse, {"url": "first"}, {"url": "restored"})
+    assert rows_of(warehouse.read(RAW).where(f"id > {2**50}"), "url") == [("restored",)]
+    stored = rows_of(warehouse.read(CLEAN), "url", "title")
+    assert stored == [("first", "item"), ("restored", "item 1")]
+
+
 def test_a_stream_that_lost_its_progress_refuses_to_start(spark, warehouse, tiny_dir):
     with warehouse.change() as change:
         change.marks["stream:files"] = 4

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfmill.schemas import LONG, TEXT, struct_of
 from shelfmill.sources import workspace
-from shelfmill.sources.warehouse import ConcurrentChange, Table, Warehouse
+from shelfmill.sources.warehouse import ConcurrentChange, Table, Warehouse, withdrawals
+from shelfmill.streaming.sink import merge_recent_folders
 from tests.support import rows_of
 
 STOCK = Table("stock", struct_of(key=TEXT, n=LONG))
@@ -99,16 +100,40 @@ def test_upserts_keep_the_newest_row_of_each_key_also_after_compaction(warehouse
         change.append(STOCK, rows(("a", 1), ("b", 1), ("c", 1)))
     for changed in ([("a", 2), (None, 2)], [("b", 0)], [(None, None)], [("c", 0)]):
         with warehouse.change() as change:
-            change.upsert(STOCK, rows(*changed), ["key"], remove=F.col("n") == 0)
+            change.upsert(STOCK, rows(*changed), ["key"])
     with warehouse.change() as change:
         change.append(noted, rows(("c", 5)).withColumn("note", F.lit("back")))
-    expected = [(None, None, None), ("a", 2, None), ("c", 5, "back")]
+    expected = [(None, None, None), ("a", 2, None), ("b", 0, None), ("c", 5, "back")]
     assert rows_of(warehouse.read(noted)) == expected
     with warehouse.change() as change:
         change.compact(STOCK)
     assert len(change.paths(STOCK)) == 1 and rows_of(change.read_history(noted)) == expected
 
 
+def test_withdrawn_rows_stay_out_while_folders_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("shelfmill.streaming.sink.MAX_FOLDERS", 3)
+    table, change = Table("numbers", struct_of(id=LONG)), warehouse.change()
+    change.append(table, spark.range(-20_000, 0))
+    large = change.paths(table)[0]
+    for number in range(6):
+        change.append(table, spark.range(2 * number, 2 * number + 2))
+        change.append(withdrawals(table), spark.range(2 * number, 2 * number + 1))
+        merge_recent_folders(change, table)
+        assert max(len(change.paths(each)) for each in (table, withdrawals(table))) <= 3
+    assert change.paths(table)[0] == large
+    odd = [(number,) for number in range(1, 12, 2)]
+    assert rows_of(change.read(table).where("id >= 0")) == odd
+    change.compact(table)
+    assert rows_of(change.read_history(table).where("id >= 0")) == odd
+    assert change.paths(withdrawals(table)) == []
+
+
+@pytest.mark.parametrize(("condition", "total"), [("id > 0", 3), ("id > 9", None), ("false", None)])
+def test_a_checkpoint_is_measured_as_it_is_written(spark, condition, total):
+    rows = spark.range(3).where(condition).distinct()
+    assert workspace.measured_checkpoint(rows, total=F.sum("id"))[1] == {"total": total}
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     configured = Path(spark.conf.get(workspace.CHECKPOINT_SETTING))
     before = set(configured.glob("*/rdd-*"))
