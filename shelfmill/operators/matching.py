@@ -1,9 +1,11 @@
 """Recognising the listings of one product across shops.
 
-No step forms all pairs of a group. Members are linked to one anchor of their group, and
+No step forms all pairs of a group. Members are linked to one anchor or neighbour, and
 connected components then join up the groups that overlap.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,16 @@ from shelfmill.functions.numbers import finite
 from shelfmill.functions.text import title_key, title_words
 from shelfmill.operators.components import connected_components
 from shelfmill.operators.grouping import first_per_key
-from shelfmill.operators.joins import join_lookup
+from shelfmill.operators.joins import Lookup, join_lookup
+from shelfmill.operators.ordering import with_previous
 from shelfmill.sources.workspace import checkpoint
 
-# A word with both letters and digits, as model codes are.
-_MODEL_CODE = r"\p{L}.*[0-9]|[0-9].*\p{L}"
+# A model code has a letter before a digit, like K200. A measure starts with a digit, like 40W.
+_MODEL_CODE = r"^\p{L}.*[0-9]"
+_MEASURE = "^[0-9]"
+# Matches are looked for among titles that agree in some telling words, numbered from the most
+# telling. There are several choices, because rare sales talk may take up some of the first places.
+_BLOCKS = [(0,), *combinations(range(4), 2), (0, 4), (0, 5)]
 
 
 def product_groups(products: DataFrame, placeholder_above: int = 100) -> DataFrame:
@@ -44,9 +51,11 @@ def reworded_matches(products: DataFrame, min_overlap: float = 0.8) -> DataFrame
     """Group listings whose titles say the same in other words; images are not looked at.
 
     A title is taken as a set of words, weighted by their rarity in the catalogue. Two titles
-    match if their most telling word is the same (the rarest model code, or else the rarest word)
-    and one repeats at least ``min_overlap`` of the other's weight. So word order, case and added
-    sales talk don't matter, while another model code does.
+    match if they share ``min_overlap`` of the plainer one's weight and half of the other's, not
+    counting the other's words that occur nowhere else. They must share three words, or two with a
+    model code; share a model code if either has one; and not each have a code, or a measure, that
+    the other lacks. So word order, case and added sales talk don't matter, while another model,
+    size or brand does.
 
     Returns the listings of the groups that span several shops, with their group's figures.
     """
@@ -57,7 +66,7 @@ def reworded_matches(products: DataFrame, min_overlap: float = 0.8) -> DataFrame
         .withColumn("wording", F.xxhash64("words"))
     ).where(F.size("words") > 0)
     wordings = first_per_key(listings.select("wording", "words", "id"), ["wording"], ["id"])
-    profiles = checkpoint(_weighted_words(checkpoint(wordings.drop("id"))))
+    profiles = Lookup(_weighted_words(checkpoint(wordings.drop("id"))), ["id"])
     components = connected_components(_similar_wordings(profiles, min_overlap))
 
     labelled = join_lookup(listings, components.toDF("wording", "component"), ["wording"], "left")
@@ -67,48 +76,90 @@ def reworded_matches(products: DataFrame, min_overlap: float = 0.8) -> DataFrame
 
 
 def _weighted_words(wordings: DataFrame) -> DataFrame:
-    """Per wording ``id``: its hashed ``terms`` with their rarity, their ``weight``, a ``pivot``."""
+    """Per wording ``id``, a ``profile`` with the terms that recur, the most telling first."""
     word = F.col("word")
     uses = wordings.select("wording", F.explode("words").alias("word")).select(
         F.col("wording").alias("id"), F.xxhash64(word).alias("term"), word
     )
     vocabulary = uses.groupBy("term", word).agg(
-        F.log1p(wordings.count() / F.count("*")).alias("rarity"),
+        (F.count("*") > 1).alias("recurs"),
         word.rlike(_MODEL_CODE).alias("is_code"),
+        word.rlike(_MEASURE).alias("is_measure"),
+        F.log1p(wordings.count() / F.count("*")).alias("rarity"),
     )
-    terms = F.sort_array(F.collect_list(F.struct("is_code", "rarity", "term"))).alias("terms")
+    traits = F.struct("recurs", "is_code", "rarity", "term", "is_measure")
     weighted = join_lookup(uses.drop("word"), vocabulary.drop("word"), ["term"])
-    most_telling = F.element_at("terms", -1)["term"]
-    figures = {"weight": _weight_of(F.col("terms")), "pivot": most_telling}
-    return weighted.groupBy("id").agg(terms).withColumns(figures)
+    listed = weighted.groupBy("id").agg(F.sort_array(F.collect_list(traits), False).alias("all"))
+
+    def having(trait: str) -> Column:
+        return F.filter("all", lambda term: term[trait])
+
+    profile = F.struct(
+        having("recurs")["term"].alias("terms"),
+        having("recurs")["rarity"].alias("rarities"),
+        having("is_code")["term"].alias("codes"),
+        having("is_measure")["term"].alias("measures"),
+        _total(F.col("all.rarity")).alias("weight"),
+    )
+    return listed.select("id", profile.alias("profile"))
 
 
-def _weight_of(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term["rarity"])
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _similar_wordings(profiles: DataFrame, min_overlap: float) -> DataFrame:
-    """Links between matching wordings, from at most one comparison per word of a title.
+def _similar_wordings(profiles: Lookup, min_overlap: float) -> DataFrame:
+    """Links between matching wordings, from at most two comparisons per block of a title.
 
-    Wordings with the same pivot and one more word in common form a block. Each is compared with
-    the block's plainest wording, the one most likely to be contained in the others.
+    Each member of a block is compared with the block's plainest wording, the one most likely to
+    be contained in the others, and with its neighbour in the order of their telling words.
     """
-    members = profiles.select("id", "weight", "pivot", F.explode("terms.term").alias("term"))
-    members = members.select("id", "weight", F.xxhash64("pivot", "term").alias("block"))
+    terms = F.col("profile.terms")
+    blocks = [
+        F.when(F.size(terms) > max(places), F.xxhash64(*[terms[n] for n in places]))
+        for places in _BLOCKS
+    ]
     # One integer that orders by weight and breaks ties by id keeps the aggregation hash-based.
-    plainness = F.shiftleft((F.col("weight") * 1000).cast("long"), 32) + F.pmod("id", F.lit(2**32))
+    weight = (F.col("profile.weight") * 1000).cast("long")
+    plainness = (F.shiftleft(weight, 32) + F.pmod("id", F.lit(2**32))).alias("plainness")
+    members = profiles.entries.select(
+        "id", plainness, F.get(terms, 0).alias("lead"), F.explode(F.array(*blocks)).alias("block")
+    ).dropna(subset="block")
     anchors = (
         members.groupBy("block")
-        .agg(F.count("*").alias("size"), F.min_by("id", plainness).alias("other"))
+        .agg(F.count("*").alias("size"), F.min_by("id", "plainness").alias("anchor"))
         .where(F.col("size") > 1)
     )
-    pairs = join_lookup(members, anchors, ["block"]).where(F.col("id") != F.col("other"))
-    with_own_terms = checkpoint(pairs.select("id", "other").distinct().join(profiles, "id"))
-    anchor = F.struct("terms", "weight").alias("anchor")
-    by_anchor = profiles.select(F.col("id").alias("other"), anchor)
-    shared = _weight_of(F.array_intersect("terms", "anchor.terms"))
-    compared = join_lookup(with_own_terms, by_anchor, ["other"])
-    return compared.where(shared >= min_overlap * F.col("anchor.weight")).select("id", "other")
+    anchored = checkpoint(join_lookup(members, anchors, ["block"]))
+    in_line = with_previous(anchored, ["block"], ["lead", "plainness", "id"], [])
+    partners = in_line.select("id", F.explode(F.array("anchor", "previous.id")).alias("other"))
+    pairs = partners.where(F.col("id") != F.col("other")).select(
+        F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")
+    )
+    half = profiles.join(checkpoint(pairs.distinct())).toDF("other", "id", "partner")
+    compared = profiles.join(half if profiles.is_small else checkpoint(half))
+    is_match = _matches(F.col("profile"), F.col("partner"), min_overlap)
+    return compared.where(is_match).select("id", "other")
+
+
+def _matches(first: Column, second: Column, min_overlap: float) -> Column:
+    def contradict(kind: str) -> Column:
+        own, other = first[kind], second[kind]
+        return (F.size(F.array_except(own, other)) > 0) & (F.size(F.array_except(other, own)) > 0)
+
+    def if_shared(term: Column, rarity: Column) -> Column:
+        return F.when(F.array_contains(second["terms"], term), rarity).otherwise(0.0)
+
+    shared = _total(F.zip_with(first["terms"], first["rarities"], if_shared))
+    words = F.size(F.array_intersect(first["terms"], second["terms"]))
+    has_code = F.size(first["codes"]) + F.size(second["codes"]) > 0
+    shares_code = F.arrays_overlap(first["codes"], second["codes"])
+    wordier = F.when(first["weight"] > second["weight"], first).otherwise(second)
+    needed = F.greatest(
+        min_overlap * F.least(first["weight"], second["weight"]), _total(wordier["rarities"]) / 2
+    )
+    is_specific = F.when(has_code, shares_code & (words >= 2)).otherwise(words >= 3)
+    return is_specific & ~contradict("codes") & ~contradict("measures") & (shared >= needed)
 
 
 def _with_group_figures(listings: DataFrame) -> DataFrame:

@@ -76,6 +76,25 @@ def test_rewording_matches_but_another_model_or_brand_does_not(spark, either_way
     assert matches == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
 
 
+def test_sales_talk_is_ignored_and_a_bare_code_or_name_joins_nothing(spark):
+    titles = [
+        "Orvel Tamber K200 Desk Lamp",
+        "Orvel Tamber K200 Desk Lamp 24h delivery",
+        "Nordic oak dining table",
+        "Nordic oak dining table bargain",
+        "X9",
+        "Quillo X9 Fan",
+        "Brant X9 Drill",
+        "Orvel Tamber Desk Lamp",
+        "Velo Stick P7 USB Drive Steel 64GB",
+        "Velo Stick P7 USB Drive Steel 128GB",
+    ]
+    for chosen in (titles[:7], titles):
+        listed = products(spark, *[{"source": title, "title": title} for title in chosen])
+        matches = rows_of(reworded_matches(listed), "id", "group_id")
+        assert matches == [(1, 1), (2, 1), (3, 3), (4, 3)]
+
+
 def test_title_matches_agree_with_the_images_that_they_never_saw(spark, sample_dir):
     listings = {row["id"]: row for row in table_rows(sample_dir, "products")}
     found = dict(rows_of(match_reworded_listings(spark, sample_dir), "id", "group_id"))
