@@ -25,3 +25,19 @@ def utc_week(instant: Column) -> Column:
 def utc_midnight(day: Column) -> Column:
     """The instant at which a date starts in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * _DAY)
+
+
+def to_instant(text: Column) -> Column:
+    """Milliseconds since 1970, or ISO 8601 text that is UTC unless it has an offset.
+
+    Any other text is an error.
+    """
+    with_time = F.regexp_replace(text, r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})\z", "$1T00:00")
+    with_seconds = F.regexp_replace(with_time, r"([T ][0-9]{2}:[0-9]{2})(?!:)", "$1:00")
+    with_offset = F.regexp_replace(with_seconds, r"([T ][0-9:.]+)\z", "$1Z")
+    return (
+        F.when(text.isNull(), None)
+        .when(text.rlike(r"\A-?[0-9]+\z"), F.timestamp_millis(text.cast("long")))
+        .when(F.try_to_timestamp(with_offset).isNotNull(), F.try_to_timestamp(with_offset))
+        .otherwise(F.raise_error(F.concat(F.lit("Not a time: "), text)))
+    )

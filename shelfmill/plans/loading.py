@@ -36,7 +36,7 @@ from shelfmill.sources.record_files import (
     refused_files,
 )
 from shelfmill.sources.warehouse import Change, Table
-from shelfmill.sources.workspace import checkpoint
+from shelfmill.sources.workspace import checkpoint, measuring
 
 log = logging.getLogger(__name__)
 
@@ -123,15 +123,27 @@ def clean_new_rows(change: Change, raw_rows: DataFrame) -> Appended:
 def process_raw(change: Change) -> Processed:
     """Clean the whole raw table and append the products whose url the clean table lacks."""
     raw = with_numbers(change.read(RAW))
-    unseen = first_unseen(raw.where(is_complete()), change.read(CLEAN), "url", ["id"])
-    sizes = raw.agg(F.count("*"), F.count_distinct(F.when(is_complete(), F.col("url"))))
-    appended, (read, cleaned) = side_by_side(
-        raw.sparkSession, lambda: append_counted(change, CLEAN, normalize(unseen)), sizes.first
+    stored = F.lit(True).alias("is_stored")
+    firsts = first_with_stored(raw.where(is_complete()), change.read(CLEAN), "url", ["id"], stored)
+    firsts, measures = measuring(firsts, cleaned=F.count("*"))
+    unseen = normalize(firsts.where(F.col("is_stored").isNull()))
+    appended, read = side_by_side(
+        raw.sparkSession, lambda: append_counted(change, CLEAN, unseen), raw.count
     )
+    cleaned = measures()["cleaned"] or 0
     log.info("Read %d raw rows, of which cleaning kept %d", read, cleaned)
     return Processed(appended.rows, appended.count, read, cleaned)
 
 
+def import_clean(change: Change, products: DataFrame) -> Appended:
+    """Restore exported products: append, unchanged, the lowest id of each url that isn't stored.
+
+    Rows without a url are left out. Ids are kept, so the table must not use them for other urls.
+    """
+    unseen = first_unseen(products.dropna(subset="url"), change.read(CLEAN), "url", ["id"])
+    return append_counted(change, CLEAN, unseen)
+
+
 def store_clean(change: Change, records: DataFrame) -> DataFrame:
     """Clean delivered records straight into the clean table, without failing on bad prices.
 
@@ -165,16 +177,19 @@ def refresh_prices(change: Change, records: DataFrame) -> DataFrame:
 
     Returns the merged table with each row's ``action``. A new url is inserted. A stored one is
     updated in price and time if the sighting is later or its own time is unknown, else kept.
+    Either way it keeps the columns that say where it came from.
     """
     sightings = priced_sightings(records.where(F.col("title").isNotNull()))
     latest = normalize(pick_per_key(sightings, ["url"], TIME_ORDER, F.max_by))
-    news = latest.select(KEY_HASH, "url", F.struct(*RECORD_FIELDS, "scraped_at").alias("seen"))
-    both = change.read(CLEAN).select("*", key_hash("url")).join(news, [KEY_HASH, "url"], "full")
+    inserted = (*RECORD_FIELDS, *DELIVERY_ORDER)
+    news = latest.select(KEY_HASH, "url", F.struct(*inserted, "scraped_at").alias("seen"))
+    table = change.with_all_columns(with_origin(CLEAN, records, DELIVERY_ORDER).plus(action=TEXT))
+    both = change.read(table).select("*", key_hash("url")).join(news, [KEY_HASH, "url"], "full")
 
     seen, stored_at = F.col("seen"), F.col("scraped_at")
     is_new = F.col("stored_id").isNull()
     is_newer = seen.isNotNull() & (stored_at.isNull() | (seen["scraped_at"] > stored_at))
-    takes_seen = dict.fromkeys(RECORD_FIELDS, is_new) | {"price": is_newer, "scraped_at": is_newer}
+    takes_seen = dict.fromkeys(inserted, is_new) | {"price": is_newer, "scraped_at": is_newer}
     merged = with_new_ids(change, both.withColumnRenamed("id", "stored_id")).withColumns(
         {
             **{c: F.when(takes, seen[c]).otherwise(F.col(c)) for c, takes in takes_seen.items()},
@@ -182,7 +197,7 @@ def refresh_prices(change: Change, records: DataFrame) -> DataFrame:
             "action": F.when(is_new, "inserted").when(is_newer, "updated").otherwise("kept"),
         }
     )
-    return change.replace(CLEAN.plus(action=TEXT), merged)
+    return change.replace(table, merged)
 
 
 def backfill(change: Change, records: DataFrame) -> DataFrame:
@@ -218,7 +233,12 @@ def land_files(change: Change, files: DataFrame) -> DataFrame:
 
     Returns the records as stored. Files that the ledger already lists are skipped.
     """
-    unseen = files.join(change.read(FILE_LEDGER), ["file_id", "file_name"], "left_anti")
+    ledger = change.read(FILE_LEDGER)
+    if change.paths(FILE_LEDGER):
+        # Ids rise as files arrive, so this range lets the scan skip nearly all of the ledger.
+        span = files.agg(F.min("file_id"), F.max("file_id")).first()
+        ledger = ledger.where(F.col("file_id").between(*span))
+    unseen = files.join(ledger, ["file_id", "file_name"], "left_anti")
     parsed = checkpoint(parse_files(unseen))
     records, _, _ = side_by_side(
         files.sparkSession,

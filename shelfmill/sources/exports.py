@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmill.functions.numbers import finite
-from shelfmill.schemas import PRODUCT
+from shelfmill.functions.times import to_instant
+from shelfmill.schemas import PRODUCT, TEXT, struct_of
+from shelfmill.sources.workspace import measuring
 
 log = logging.getLogger(__name__)
 
@@ -59,16 +61,27 @@ def read_files(spark: SparkSession, schema: StructType, file_type: str, *paths:
     return spark.read.options(**_READ_OPTIONS[file_type]).load(list(paths), file_type, schema)
 
 
-def read_product_json(spark: SparkSession, path: str, as_array: bool = False) -> DataFrame:
-    """Exported products: JSON Lines, or with ``as_array`` files that each hold one JSON array."""
-    return spark.read.options(**_READ_OPTIONS["json"]).json(path, PRODUCT, multiLine=as_array)
+def read_product_json(spark: SparkSession, path: str) -> DataFrame:
+    """Exported products, from JSON Lines or from files that each hold one JSON array.
+
+    The first file shows which of the two it is. A time may be ISO 8601 text, which without an
+    offset is UTC, or the milliseconds since 1970.
+    """
+    # Reading up to the first brace spares loading a file that is one long line.
+    start = spark.read.text(path, lineSep="{").first()
+    is_array = start is not None and "[" in start.value
+    kinds = {column.name: column.dataType for column in PRODUCT}
+    schema = struct_of(**kinds | {"scraped_at": TEXT})
+    products = spark.read.options(**_READ_OPTIONS["json"]).json(path, schema, multiLine=is_array)
+    return products.withColumn("scraped_at", to_instant(F.col("scraped_at")))
 
 
 def export(rows: DataFrame, path: str, file_type: str = "csv") -> int:
     """Export the rows as ``csv`` or ``json`` and return their number."""
     if file_type not in EXPORT_TYPES:
         raise ValueError(f"Cannot export as {file_type!r}; choose from {', '.join(EXPORT_TYPES)}")
-    write_files(rows, path, file_type)
-    exported = rows.count()
+    counted, measures = measuring(rows, rows_written=F.count("*"))
+    write_files(counted, path, file_type)
+    exported = measures()["rows_written"] or 0
     log.info("%s now holds %d rows", path, exported)
     return exported

@@ -13,6 +13,7 @@ from shelfmill.operators.joins import Lookup
 from shelfmill.operators.ordering import with_ids
 from shelfmill.schemas import LONG, RECORD_FIELDS, RECORD_FILE, REQUIRED_FIELDS, TEXT, struct_of
 from shelfmill.sources.folders import Folder
+from shelfmill.sources.inputs import literal_rows
 
 # The declared keys of a record. Variants keep the JSON type, so 5 and "5" can be told apart.
 _RECORD = struct_of(**dict.fromkeys(RECORD_FIELDS, T.VariantType()))
@@ -27,7 +28,8 @@ _STRICT_JSON = {
 def read_record_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files at or below a path as a record_files table, numbered by age and then name."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    root = Folder(spark, path).uri
+    folder = Folder(spark, path)
+    root = folder.uri
 
     def relative(uri: Column) -> Column:
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
@@ -40,9 +42,10 @@ def read_record_folder(spark: SparkSession, path: str) -> DataFrame:
         F.col("modificationTime").alias("written_at"),
         F.col("content").cast("string").alias("body"),
     )
-    # The scan skips empty files. They are in its listing, and have to be refused like others.
-    uris = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    listed = union_all(uris.select(relative(F.col("uri")).alias("file_name")), contents)
+    # The scan skips empty files. Unless they are hidden, they have to be refused like others.
+    uris = literal_rows(spark, struct_of(uri=TEXT), [(uri,) for uri in folder.empty_files()])
+    skipped = uris.select(relative(F.col("uri")).alias("file_name"))
+    listed = union_all(skipped.where(~F.col("file_name").rlike("(^|/)[._]")), contents)
     dated = listed.groupBy("file_name").agg(F.max("written_at").alias("written_at"))
     numbered = Lookup(with_ids(dated, ["written_at", "file_name"], name="file_id"), ["file_name"])
     empty = numbered.entries.where(F.col("written_at").isNull()).withColumn("body", F.lit(""))

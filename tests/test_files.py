@@ -76,7 +76,7 @@ def test_the_preview_does_not_limit_the_export(awkward, tmp_path):
 
 def test_products_can_come_as_one_json_array(spark, tmp_path):
     (tmp_path / "p.json").write_text(json.dumps([{"id": 1, "price": 2}, {"id": 2}], indent=2))
-    read = read_product_json(spark, str(tmp_path / "p.json"), as_array=True)
+    read = read_product_json(spark, str(tmp_path / "p.json"))
     assert rows_of(read, "id", "price") == [(1, 2.0), (2, None)]
 
 
@@ -134,3 +134,32 @@ def test_a_folder_of_files_is_numbered_by_age(spark, tmp_path):
     assert [name for _, name, body in files if body] == ["b+1 %.json", "day 1/a.json"]
     one = record_files.read_record_folder(spark, str(folder / "day 1/a.json"))
     assert rows_of(one, "file_name") == [("a.json",)]
+
+
+@pytest.mark.parametrize("as_array", [False, True])
+def test_exported_times_may_be_milliseconds_or_iso_text(spark, tmp_path, as_array):
+    times = [1740960000000, "2025-03-03", "2025-03-03T00:00", "2025-03-03T00:00:00.000"]
+    times += ["2025-03-03T00:00:00Z", "2025-03-03T01:00+01:00", "2025-03-02 19:00:00-05:00", None]
+    rows = [{"id": 2**62 + n, "scraped_at": time} for n, time in enumerate(times)]
+    text = json.dumps(rows, indent=2) if as_array else "\n".join(map(json.dumps, rows))
+    (tmp_path / "p.json").write_text(text)
+    read = rows_of(read_product_json(spark, str(tmp_path)), "id", "scraped_at")
+    assert read == [(row["id"], row["scraped_at"] and at(3)) for row in rows]
+
+
+def test_a_time_that_is_none_stops_an_import(spark, tmp_path):
+    (tmp_path / "p.json").write_text('[{"scraped_at": "soon"}]')
+    with pytest.raises(Exception, match="Not a time: soon"):
+        read_product_json(spark, str(tmp_path)).collect()
+
+
+def test_an_export_counts_its_rows_in_the_pass_that_writes_them(spark, tmp_path):
+    passes = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.range(5, numPartitions=1).mapInArrow(tally, "id long")
+    assert (export(rows, str(tmp_path / "rows")), passes.value) == (5, 1)
+    assert export(rows.where("false"), str(tmp_path / "none")) == 0

@@ -9,7 +9,7 @@ from shelfmill.plans import loading, resuming
 from shelfmill.plans.tables import CLEAN, FILE_LEDGER, LANDED, LOAD_LOG, QUARANTINE, RAW, REJECTED
 from shelfmill.queries.loading import store_raw_records
 from shelfmill.queries.loading_sql import NEW_RAW_RECORDS
-from shelfmill.schemas import DATE, RECORD_FILE
+from shelfmill.schemas import DATE, LONG, RECORD_FILE
 from shelfmill.sources.inputs import read_input
 from shelfmill.sources.warehouse import Warehouse
 from tests.support import NAN, assert_matches_sql, at, products, records, rows_of, table_rows
@@ -88,6 +88,21 @@ def test_refreshing_keeps_ids_and_titles_and_can_be_repeated(spark, warehouse):
     assert rows_of(warehouse.read(CLEAN)) == after_first
 
 
+def test_refreshing_keeps_where_each_row_came_from(spark, warehouse):
+    stored = run(warehouse, loading.store_raw, records(spark, {"record_id": 7, "url": "old"}))
+    run(warehouse, loading.clean_new_rows, stored.rows)
+    seen = records(spark, {"url": "old", "scraped_at": at(9)}, {"url": "new"})
+    run(warehouse, loading.refresh_prices, seen)
+    origins = warehouse.read(CLEAN.plus(record_id=LONG))
+    assert rows_of(origins, "url", "record_id") == [("new", 2), ("old", 7)]
+
+
+def test_an_import_keeps_the_lowest_id_of_each_url_unchanged_and_only_once(spark, warehouse):
+    exported = products(spark, {"id": 9, "url": "u"}, {"url": "u", "source": "A "}, {"url": None})
+    assert [run(warehouse, loading.import_clean, exported).count for _ in range(2)] == [1, 0]
+    assert rows_of(warehouse.read(CLEAN), "id", "source", "review_count") == [(2, "A ", None)]
+
+
 def test_a_backfill_equals_loading_in_turn(spark, warehouse, tiny_dir, tmp_path):
     delivered = read_input(spark, tiny_dir, "scraped_records")
     in_turn = Warehouse(spark, str(tmp_path / "in turn"))
