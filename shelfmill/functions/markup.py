@@ -5,11 +5,11 @@ them into prices, ratings and links is done by column expressions. A page is rea
 over its tags, without building a tree.
 """
 
+import html
 import re
 from bisect import bisect
 from collections import defaultdict
 from functools import lru_cache
-from html import unescape
 from typing import NamedTuple
 
 # The characters with the Unicode property White_Space.
@@ -38,6 +38,14 @@ _TEST = r"""\.([\w-]+)|\[([\w:-]+)(\*?)=(?:'([^']*)'|"([^"]*)")\]"""
 _STEP = re.compile(rf"(?=\S)([a-zA-Z][\w-]*)?((?:{_TEST})*)(?:\s+|\Z)")
 
 
+def unescape(text: str) -> str:
+    """The text with its entities decoded, however many digits a numeric one has."""
+    if "&#" in text:
+        # Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+        text = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)
+    return html.unescape(text)
+
+
 class Rule(NamedTuple):
     """Where a layout keeps a field. Of the rules for one field, the first that yields wins.
 
@@ -119,9 +127,9 @@ class PageReader:
         self._candidate_steps = lru_cache(maxsize=8192)(self._candidate_steps)
         self._completed = lru_cache(maxsize=8192)(self._completed)
 
-    def __call__(self, html: str) -> dict:
+    def __call__(self, markup: str) -> dict:
         """The page's ``cards`` with their values, its ``next`` link and the ``rules`` that won."""
-        page = self._scan(html)
+        page = self._scan(markup)
         live = [rule for rule in self._rules if rule.selector in page.matches]
         value_rules = [rule for rule in live if rule.field_name not in ("card", "next")]
         winners, cards = [], []
@@ -176,8 +184,8 @@ class PageReader:
         closes_itself = tag.endswith("/>") and not (pairs and pairs[-1][3].endswith("/"))
         return _EMPTY if closes_itself or name in _VOID else _START, name, passed, attributes
 
-    def _scan(self, html: str) -> Page:
-        pieces = _MARKUP.split(html)
+    def _scan(self, markup: str) -> Page:
+        pieces = _MARKUP.split(markup)
         tags, matches, ends = list(map(self._describe, pieces[1::2])), defaultdict(list), {}
         expected, open_elements, open_counts = self._first_steps, [], defaultdict(int)
         for position, (kind, name, passed, _) in enumerate(tags):

@@ -1,6 +1,5 @@
 """From fetched category pages, or the saved texts of their cards, to product records."""
 
-import logging
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
@@ -21,8 +20,6 @@ from shelfmill.operators import layouts
 from shelfmill.schemas import INT, LONG, RECORD_FIELDS, TEXT, struct_of
 from shelfmill.sources.inputs import broadcast_configuration, configuration_rows
 
-log = logging.getLogger(__name__)
-
 # The page reader travels with each job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
@@ -59,7 +56,7 @@ def scan_pages(pages: DataFrame, rules: RulesByLayout, fields: Sequence[str] = (
 
     That is ``cards``, each with its card_no and the texts of ``fields``; the ``next`` link; and
     ``rules``, the rule_no of every rule that won, once per win. Pages are read where they are
-    stored, and a page that can't be read counts as one without content.
+    stored. Any bytes can be read as a page, so damage costs only the values that it touches.
     """
     for layout_rules in rules.values():
         PageReader(layout_rules)  # Refuses bad selectors and patterns before any task starts.
@@ -74,11 +71,7 @@ def scan_pages(pages: DataFrame, rules: RulesByLayout, fields: Sequence[str] = (
         def read(layout: str, content: bytes | None) -> dict:
             if content is None or layout not in readers:
                 return nothing
-            try:
-                return readers[layout](content.decode(errors="replace"))
-            except ValueError:
-                log.exception("Skipping an unreadable page of layout %s", layout)
-                return nothing
+            return readers[layout](content.decode(errors="replace"))
 
         for batch in batches:
             results = map(read, batch["layout"].to_pylist(), batch["html"].to_pylist())
@@ -138,7 +131,8 @@ def extract_layout(pages: DataFrame, shops: DataFrame, layout: str) -> DataFrame
 def normalize_cards(card_texts: DataFrame, shops: DataFrame) -> DataFrame:
     """One record per listing among saved card texts. Texts that are blank count as missing."""
     layout = F.col("layout")
-    pieces = F.array_join(F.transform("price_pieces", trim_to_null), ".")
+    whole = trim_to_null(F.get("price_pieces", 0))
+    pieces = F.when(whole.isNotNull(), F.array_join(F.transform("price_pieces", trim_to_null), "."))
     candidate = F.coalesce(currency_candidate(F.col("price_candidates")), pieces)
     rating = F.when(layout == "D", F.col("rating_class")).otherwise(F.col("rating_text"))
     cards = with_shop(card_texts, shops).withColumns(
@@ -146,7 +140,7 @@ def normalize_cards(card_texts: DataFrame, shops: DataFrame) -> DataFrame:
             "title": trim_to_null(F.col("title_text")),
             "url": trim_to_null(F.col("href")),
             "price": F.when(layout == "A", candidate).otherwise(F.col("price_text")),
-            "whole": F.get("price_pieces", 0),
+            "whole": whole,
             "fraction": F.get("price_pieces", 1),
             "rating": rating,
             "reviews": trim_to_null(F.col("review_text")),

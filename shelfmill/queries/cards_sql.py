@@ -21,6 +21,7 @@ _LENIENT_REVIEWS = f"""
 _CARDS = f"""(
     SELECT *,
            list_transform(price_pieces, lambda p: nullif({trimmed('p')}, '')) AS pieces,
+           if(pieces[1] IS NULL, NULL, array_to_string(pieces, '.')) AS joined,
            replace(pieces[1], ',', '') || '.' || ltrim(coalesce(pieces[2], '00'), '.') AS split,
            list_filter(list_transform(price_candidates, lambda c: {trimmed('c')}),
                        lambda c: regexp_matches(c, '^[$€£][{SPACE}]?[0-9]'))[1] AS candidate
@@ -45,7 +46,7 @@ FROM card_texts WHERE coalesce(rating_text, rating_class, review_text) IS NOT NU
 
 NORMALIZE_CARD_TEXTS = f"""
 SELECT card_id, source, nullif({trimmed('title_text')}, '') AS title,
-       CASE layout WHEN 'A' THEN {_money("coalesce(candidate, array_to_string(pieces, '.'))")}
+       CASE layout WHEN 'A' THEN {_money('coalesce(candidate, joined)')}
                    WHEN 'B' THEN {_money('price_text')}
                    WHEN 'C' THEN {_FIRST_NUMBER}
                    WHEN 'D' THEN {number("replace(split, ',', '')")} END AS price,

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from shelfmill.operators.extraction import extract_layout, extract_products
+from shelfmill.operators.extraction import extract_layout, extract_products, normalize_cards
 from shelfmill.queries import pages as page_queries
-from shelfmill.schemas import SELECTOR_RULE, SHOP
+from shelfmill.schemas import CARD_TEXT, SELECTOR_RULE, SHOP
 from tests import naive_pages as naive
-from tests.support import assert_same_rows, pages, plan_of, rows_of, shops
+from tests.support import assert_same_rows, frame, pages, plan_of, rows_of, shops
 
 VALUES = ("card_no", "title", "price", "rating", "review_count", "url", "img_url")
 
@@ -73,11 +73,11 @@ def test_a_new_layout_needs_only_configuration_and_bad_pages_stop_nothing(spark)
     rules = [(1, "E", "card", "p", None, None), (2, "E", "price", "b", None, "([0-9.]+)")]
     good = {"source": "e", "html": "<p><b>only 3.50 today</b></p>"}
     # Deliberately corrupted: a character entity with more digits than Python will convert.
-    unreadable = {"source": "e", "html": f"<p><b>&#{'9' * 5000};</b></p>"}
+    damaged = {"source": "e", "html": f"<p><b>&#{'9' * 5000};</b></p><p><b>&#0000000055;</b></p>"}
     others = [good | {"status": 500}, good | {"html": None}, good | {"source": "E"}]
-    fetched = pages(spark, unreadable, *others, good | {"source": None}, good)
+    fetched = pages(spark, damaged, *others, good | {"source": None}, good)
     records = extract_products(fetched, shop, spark.createDataFrame(rules, SELECTOR_RULE))
-    assert rows_of(records, "page_id", "price") == [(6, 3.5)]
+    assert rows_of(records, "page_id", "price") == [(1, None), (1, 7.0), (6, 3.5)]
 
 
 def test_pages_are_read_once_and_not_shuffled_by_shop(spark):
@@ -111,7 +111,7 @@ def naive_a(page):
         return next((text for text in texts if re.match(r"[$€£]\s?[0-9]", text)), joined)
 
     def rating_in(scope):
-        stars = [f"i.a-icon-star{size} span.a-icon-alt" for size in ("-mini", "")]
+        stars = ["i.a-icon-star-mini span.a-icon-alt", "i.a-icon-star span.a-icon-alt"]
         found = scope.first(*stars, ".a-icon-alt"), scope.first("span.a-size-small.a-color-base")
         return next(filter(None, [re.match("[0-9.]*", text_of(e) or "")[0] for e in found]), None)
 
@@ -143,8 +143,9 @@ def naive_b(page):
 
 def naive_c(page):
     for card in page["tree"].select("li.product_wrapper"):
-        link, box = card.first(".h2 a"), ".price_wrapper .price"
-        printed = text_of(card.first(f"{box} span[itemprop='price']", box)) or ""
+        link = card.first(".h2 a")
+        box = card.first(".price_wrapper .price span[itemprop='price']", ".price_wrapper .price")
+        printed = text_of(box) or ""
         price = naive.money(next(iter(re.findall("[0-9,.]+", printed)), None))
         url = with_base(page, attribute_of(link, "href"))
         image = attribute_of(card.first(".image2 img"), "src")
@@ -159,11 +160,10 @@ def naive_d(page):
 
     designs = ["div.item-cell", ".item-container", "[data-testid='product-item']", ".product-item"]
     titles = ["a.item-title", ".item-title", "h3 a", ".product-title"]
+    wholes = ["li.price-current strong", ".price-current strong", ".price .price-main"]
+    fractions = ["li.price-current sup", ".price-current sup", ".price .price-decimal"]
     for card in next(filter(None, map(page["tree"].select, designs)), []):
-        whole, fraction = [
-            first(card, [f"li.price-current {tag}", f".price-current {tag}", f".price {name}"])
-            for tag, name in [("strong", ".price-main"), ("sup", ".price-decimal")]
-        ]
+        whole, fraction = first(card, wholes), first(card, fractions)
         printed = f"{whole.replace(',', '')}.{fraction.lstrip('.') or '00'}"
         stars = re.search("rating-([0-9]+)", first(card, ["a.item-rating"], "class"))
         count = re.search(r"\([0-9,]+\)", first(card, ["span.item-rating-num"]))
@@ -199,3 +199,10 @@ def test_built_in_layouts_match_a_naive_reading(spark, data_dir, layout, query,
     ]
     assert expected
     assert_same_rows(rows_of(query(spark, data_dir)), expected)
+
+
+def test_cents_without_a_whole_are_no_price(spark):
+    pieces = [[None, "99"], [" ", "99"], ["4", None], ["4", "99"]]
+    cards = [{"card_id": n, "source": "a", "price_pieces": own} for n, own in enumerate(pieces)]
+    normalized = normalize_cards(frame(spark, CARD_TEXT, cards), shops(spark))
+    assert rows_of(normalized, "card_id", "price") == [(0, None), (1, None), (2, 4.0), (3, 4.99)]
