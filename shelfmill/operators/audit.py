@@ -1,6 +1,6 @@
 """Accounts of what cleaning and storing do to the records: what is dropped, hidden or behind."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import PRICE_TOLERANCE, finite, to_number
@@ -14,6 +14,7 @@ from shelfmill.operators.cleaning import (
 )
 from shelfmill.operators.grouping import first_per_key, union_all
 from shelfmill.schemas import NUMERIC_FIELDS, REQUIRED_FIELDS
+from shelfmill.sources.workspace import checkpoint
 
 
 def unparsable_values(records: DataFrame) -> DataFrame:
@@ -71,17 +72,60 @@ def cleaning_losses(records: DataFrame) -> DataFrame:
 def repeated_urls(records: DataFrame) -> DataFrame:
     """One row per url with several records: how often it came and how its records disagree."""
     rows = with_numbers(with_lower_keys(records.where(F.col("url").isNotNull())))
-    per_url = rows.groupBy("url").agg(
-        F.count_distinct("record_id").alias("records"),
-        F.min("record_id").alias("first_record_id"),
-        F.count_distinct("run_date").alias("runs"),
+    per_run = rows.groupBy("url", "run_date").agg(
+        F.count_distinct("record_id").alias("records"), F.min("record_id").alias("first")
+    )
+    deliveries = per_run.groupBy("url").agg(
+        F.sum("records").alias("records"),
+        F.min("first").alias("first_record_id"),
+        F.count("*").alias("runs"),
+    )
+    # Counting several columns' distinct values copies each row, so records become variants first.
+    variants = rows.groupBy("url", "title", "category", "price").count()
+    disagreements = variants.groupBy("url").agg(
+        F.sum("count").alias("rows"),
         F.count_distinct("title").alias("titles"),
         F.count_distinct("category").alias("categories"),
         F.count_distinct("price").alias("prices"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
-    return per_url.where(F.col("records") > 1)
+    repeated = disagreements.where(F.col("rows") > 1).drop("rows")
+    return deliveries.where(F.col("records") > 1).join(repeated, "url")
+
+
+def coverage(records: DataFrame, shop_categories: DataFrame) -> DataFrame:
+    """What each collection run delivered for each configured shop and category, and for others.
+
+    ``listings`` counts the urls that came with a title and a price. ``status`` is unconfigured,
+    missing (no records), unusable (no listings) or ok, and ``last_good_run`` is the pair's latest
+    run with listings so far. Shops and categories are compared in lower case.
+    """
+    pair, run = ["source", "category"], F.col("run_date")
+    is_usable = F.col("title").isNotNull() & to_number(F.col("price")).isNotNull()
+    link = F.when(is_usable, F.col("url")).alias("url")
+    distinct = with_lower_keys(records).select("record_id", run, *pair, link).distinct()
+    delivered = checkpoint(
+        distinct.groupBy(run, *pair).agg(
+            F.count("*").alias("records"), F.count_distinct("url").alias("listings")
+        )
+    )
+    # A run is a calendar day, so the list of all runs stays short.
+    runs = F.lit([day for (day,) in delivered.select(run).distinct().collect()])
+    expected = with_lower_keys(shop_categories).select(
+        F.explode(runs.cast("array<date>")).alias("run_date"), *pair, F.lit(1).alias("entries")
+    )
+    totals = [F.sum(name).alias(name) for name in ("records", "listings", "entries")]
+    has_listings = F.col("listings") > 0
+    status = (
+        F.when(F.col("entries") == 0, "unconfigured")
+        .when(F.col("records") == 0, "missing")
+        .when(has_listings, "ok")
+        .otherwise("unusable")
+    )
+    last_good = F.max(F.when(has_listings, run)).over(Window.partitionBy(*pair).orderBy(run))
+    both = union_all(delivered, expected).fillna(0).groupBy(run, *pair).agg(*totals)
+    return both.withColumns({"status": status, "last_good_run": last_good}).drop("entries")
 
 
 def url_variants(records: DataFrame) -> DataFrame:

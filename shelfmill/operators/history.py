@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmill.functions.numbers import PRICE_TOLERANCE
 from shelfmill.functions.times import utc_day, utc_week
 from shelfmill.operators.cleaning import with_lower_keys, with_numbers
-from shelfmill.operators.grouping import key_hash, last_per_key
+from shelfmill.operators.grouping import key_hash, last_per_key, union_all
 from shelfmill.operators.joins import join_lookup
 from shelfmill.operators.ordering import with_previous
 from shelfmill.operators.quantiles import count_values, describe_counts
@@ -24,7 +24,7 @@ def priced_sightings(records: DataFrame) -> DataFrame:
 
 def price_changes(records: DataFrame) -> DataFrame:
     """One row per sighting whose price differs from that of the listing's sighting before."""
-    sightings = priced_sightings(records).select("url", *TIME_ORDER, "price")
+    sightings = checkpoint(priced_sightings(records).select("url", *TIME_ORDER, "price"))
     pairs = with_previous(sightings, ["url"], TIME_ORDER, ["price"])
     old, new = F.col("previous.price"), F.col("price")
     return pairs.where(F.abs(new - old) > PRICE_TOLERANCE).select(
@@ -101,7 +101,8 @@ def price_cuts(records: DataFrame, days: int = 30) -> DataFrame:
 def range_changes(records: DataFrame) -> DataFrame:
     """Per shop and UTC week, the listings seen: first-time, continued, or back after a gap.
 
-    ``gone`` counts those of the week before that weren't seen again, in weeks with any listing.
+    ``gone`` counts those of the week before that weren't seen again. A week in which a shop lost
+    its whole range has a row without listings, unless it lies after the last week of the data.
     """
     week, gap = F.col("week_start"), F.col("gap")
     by_week = Window.partitionBy(key_hash("url"), "url", "source").orderBy(week)
@@ -118,6 +119,12 @@ def range_changes(records: DataFrame) -> DataFrame:
             F.count_if(gap > 7).alias("returned"),
         )
     )
-    week_before = Window.partitionBy("source").orderBy(F.unix_date(week)).rangeBetween(-7, -7)
-    listed_before = F.coalesce(F.sum("listings").over(week_before), F.lit(0))
-    return weeks.withColumn("gone", listed_before - F.col("continued"))
+    weeks = checkpoint(weeks)
+    # There is one row per shop and week here, so finding the last week needs no partitioning.
+    dated = weeks.withColumn("is_last", week == F.max(week).over(Window.partitionBy()))
+    carried = dated.where(~F.col("is_last")).select(
+        "source", F.date_add(week, 7).alias("week_start"), F.col("listings").alias("before")
+    )
+    counters = [F.sum(name).alias(name) for name in weeks.drop("source", "week_start").columns]
+    gone = (F.sum("before") - F.sum("continued")).alias("gone")
+    return union_all(weeks, carried).fillna(0).groupBy("source", week).agg(*counters, gone)

@@ -64,4 +64,5 @@ SELECT source, week_start, count(*) FILTER (seen) AS listings,
        count(*) FILTER (seen AND seen_before) AS continued,
        count(*) FILTER (NOT seen_before AND week_start > list_min(weeks)) AS returned,
        count(*) FILTER (NOT seen) AS gone
-FROM states GROUP BY source, week_start HAVING bool_or(seen)"""
+FROM states WHERE week_start <= (SELECT max(week_start) FROM states WHERE seen)
+GROUP BY source, week_start"""

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators import quality
+from shelfmill.operators.audit import coverage
 from shelfmill.operators.cleaning import clean
 from shelfmill.operators.distributions import price_drift
 from shelfmill.operators.grouping import union_labelled
@@ -43,6 +44,11 @@ def quality_by_run_and_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_per_delivery(read_input(spark, data_dir, "scraped_records"))
 
 
+def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, which shops and categories delivered nothing usable, and since when."""
+    return coverage(*read_inputs(spark, data_dir, "scraped_records", "shop_categories"))
+
+
 def null_and_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of both tables with their missing values, and distinct categories and shops."""
     return on_both_tables(spark, data_dir, quality.column_profile)

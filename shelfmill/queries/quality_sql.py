@@ -79,3 +79,19 @@ SELECT category, sum(a)::BIGINT AS stored, sum(b)::BIGINT AS arriving,
 FROM (SELECT *, (a + 0.5) / sum(a + 0.5) OVER (PARTITION BY category) AS p,
              (b + 0.5) / sum(b + 0.5) OVER (PARTITION BY category) AS q FROM bands)
 GROUP BY category HAVING arriving > 0"""
+
+COLLECTION_COVERAGE = f"""
+WITH delivered AS (
+        SELECT run_date, lower(source) AS s, lower(category) AS c,
+               count(DISTINCT record_id) AS n,
+               count(DISTINCT url) FILTER (title IS NOT NULL AND price IS NOT NULL) AS usable
+        FROM {RECORDS} GROUP BY ALL),
+     expected AS (
+        SELECT DISTINCT run_date, lower(source) AS s, lower(category) AS c, true AS configured
+        FROM shop_categories, (SELECT DISTINCT run_date FROM scraped_records))
+SELECT run_date, s AS source, c AS category, coalesce(n, 0) AS records,
+       coalesce(usable, 0) AS listings,
+       CASE WHEN configured IS NULL THEN 'unconfigured' WHEN n IS NULL THEN 'missing'
+            WHEN usable = 0 THEN 'unusable' ELSE 'ok' END AS status,
+       max(run_date) FILTER (usable > 0) OVER (PARTITION BY s, c ORDER BY run_date) AS last_good_run
+FROM delivered FULL JOIN expected USING (run_date, s, c)"""
