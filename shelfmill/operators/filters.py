@@ -3,18 +3,20 @@
 import math
 import operator
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
+from itertools import batched
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmill.functions.numbers import DECIMAL, PRICE_TOLERANCE
 from shelfmill.operators.grouping import lowest_per_group, union_all
 from shelfmill.schemas import LONG, TEXT, struct_of
-from shelfmill.sources.inputs import configuration_rows, literal_rows
+from shelfmill.sources.inputs import literal_rows
 from shelfmill.sources.workspace import checkpoint
 
 _ORDERINGS = {">": operator.gt, "<": operator.lt, ">=": operator.ge, "<=": operator.le}
@@ -23,6 +25,8 @@ OPERATORS = ("==", "!=", *_ORDERINGS, *_SEARCHES)
 
 # Requests answered together; more would make the generated code too large to compile well.
 _REQUESTS_PER_SCAN = 64
+# Requests turned into one plan; any number of them is worked through in batches of this size.
+_REQUESTS_PER_PLAN = 1024
 
 
 class InvalidFilter(ValueError):
@@ -45,6 +49,8 @@ def condition(rows: DataFrame, column: str, op: str, operand: str) -> Column:
     if op not in OPERATORS:
         raise InvalidFilter("unknown_operator", f"{op!r} is none of {', '.join(OPERATORS)}")
     kind = rows.schema[column].dataType
+    if isinstance(kind, T.IntegralType) and op not in _SEARCHES:
+        return _integer_condition(F.col(column), op, operand)
     if isinstance(kind, T.NumericType) and op not in _SEARCHES:
         return _number_condition(F.col(column), op, _parse_number(operand))
     if isinstance(kind, T.StringType) and op in _SEARCHES:
@@ -76,6 +82,23 @@ def _number_condition(number: Column, op: str, operand: float) -> Column:
     return _is_finite(number) & _ORDERINGS[op](number, operand)
 
 
+def _integer_condition(number: Column, op: str, operand: str) -> Column:
+    """The same condition as a range of integers, since doubles can't tell large ids apart."""
+    exact = Decimal(operand.strip()) if _parse_number(operand) else Decimal(0)
+    least, most = -(2**63), 2**63 - 1
+    if op in (">", ">="):
+        least = max(least, math.floor(exact) + 1 if op == ">" else math.ceil(exact))
+    elif op in ("<", "<="):
+        most = min(most, math.ceil(exact) - 1 if op == "<" else math.floor(exact))
+    else:
+        nearest = round(exact)
+        distance = float(abs(nearest - exact))
+        is_near = distance < PRICE_TOLERANCE if op == "==" else distance <= PRICE_TOLERANCE
+        least, most = max(least, nearest), min(most, nearest if is_near else nearest - 1)
+    within = number.between(least, most) if least <= most else number.between(1, 0)
+    return ~within if op == "!=" else within
+
+
 def _checked_pattern(rows: DataFrame, pattern: str) -> str:
     """The pattern, set to ignore Unicode case, once the engine that will run it has accepted it."""
     flagged = f"(?iud){pattern}"
@@ -119,11 +142,19 @@ def answer_requests(
 
     Requests share their scans of a table, so many cost little more than one.
     """
+    asked = requests.select("request_no", "use_clean", "field_name", "op", "operand")
+    batches = batched(asked.toLocalIterator(), _REQUESTS_PER_PLAN)
+    answers = _answer_batch(next(batches, ()), clean, raw, shown)
+    return union_all(answers, *[checkpoint(_answer_batch(b, clean, raw, shown)) for b in batches])
+
+
+def _answer_batch(
+    requests: Sequence[Row], clean: DataFrame, raw: DataFrame, shown: int
+) -> DataFrame:
     tables = {True: clean, False: raw}
     valid: dict[bool, list[tuple[int, Column]]] = {True: [], False: []}
     statuses = []
-    asked = requests.select("request_no", "use_clean", "field_name", "op", "operand")
-    for number, use_clean, *typed in configuration_rows(asked):
+    for number, use_clean, *typed in requests:
         try:
             valid[use_clean].append((number, condition(tables[use_clean], *typed)))
             statuses.append((number, "ok"))
@@ -137,7 +168,7 @@ def answer_requests(
     ]
     # Every valid request starts from no matches, so that one without any still gets its answer.
     is_ok = F.col("status") == "ok"
-    judged = literal_rows(requests.sparkSession, struct_of(request_no=LONG, status=TEXT), statuses)
+    judged = literal_rows(clean.sparkSession, struct_of(request_no=LONG, status=TEXT), statuses)
     no_matches = judged.withColumns(
         {"matches": F.when(is_ok, 0).cast("long"), "id": F.lit(None).cast("long")}
     )
@@ -153,7 +184,6 @@ def _count_matches(rows: DataFrame, tests: list[tuple[int, Column]], shown: int)
     """Per request, one row with its ``matches`` and up to ``shown`` rows with an ``id`` each."""
     passed = F.array(*[F.when(test, F.lit(number).cast("long")) for number, test in tests])
     # Searching the texts is the dear part, so it is done once for both the counts and the ids.
-    tested = checkpoint(rows.select("id", passed.alias("passed")))
-    hits = tested.select(F.explode("passed").alias("request_no"), "id").dropna(subset="request_no")
+    hits = checkpoint(rows.select(F.explode(passed).alias("request_no"), "id").dropna())
     totals = hits.groupBy("request_no").agg(F.count("*").alias("matches"))
     return union_all(totals, lowest_per_group(hits, ["request_no"], ["id"], shown))

@@ -71,7 +71,29 @@ def test_empty_and_unknown_equality_filters_are_ignored(rows):
     assert ids(filters.where_equal(rows, {"price": 0})) == []
 
 
-def test_more_requests_than_one_scan_takes(spark, rows):
+@pytest.mark.parametrize(
+    ("op", "operand", "offsets"),
+    [
+        ("==", f"{2**55 + 1}", [1]),
+        ("==", f"{2**55 + 1}.00001", [1]),
+        ("==", f"{2**55}.5", []),
+        ("!=", f"{2**55 + 1}", [0, 2]),
+        ("!=", "1e300", [0, 1, 2]),
+        (">", f"{2**55 + 1}", [2]),
+        (">=", f"{2**55}.5", [1, 2]),
+        ("<", f" {2**55 + 1} ", [0]),
+        ("<=", "-1e300", []),
+        (">", "1e-999999999", [0, 1, 2]),
+    ],
+)
+def test_large_integers_are_compared_exactly(spark, op, operand, offsets):
+    large = products(spark, *[{"id": 2**55 + offset} for offset in range(3)], {"id": None})
+    assert ids(filters.where(large, ("id", op, operand))) == [2**55 + n for n in offsets]
+
+
+@pytest.mark.parametrize("per_plan", [40, 1024])
+def test_more_requests_than_one_scan_takes(spark, rows, monkeypatch, per_plan):
+    monkeypatch.setattr(filters, "_REQUESTS_PER_PLAN", per_plan)
     requests = [(n, n % 9 > 0, "id", ">", str(n % 9)) for n in range(90)]
     requests.append((90, True, "title", "contains", "["))
     asked = spark.createDataFrame(requests, FILTER_REQUEST)
