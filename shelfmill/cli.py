@@ -3,15 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators import comparison, distributions, quality, statistics, trends
 from shelfmill.operators.browsing import preview
-from shelfmill.operators.filters import OPERATORS, where
+from shelfmill.operators.filters import OPERATORS, in_price_range, where
 from shelfmill.plans import analysis, exploring, loading, resuming, runs
 from shelfmill.plans.dashboard import write_dashboard
 from shelfmill.plans.tables import CLEAN, RAW
+from shelfmill.schemas import GROUP_FIELDS, NUMERIC_FIELDS
 from shelfmill.session import build_session
 from shelfmill.sources.exports import EXPORT_TYPES, read_product_json
 from shelfmill.sources.inputs import read_input, read_inputs, stream_input
@@ -25,18 +27,28 @@ log = logging.getLogger("shelfmill")
 
 Arguments = argparse.Namespace
 
+
+def _grouped(rows: DataFrame, by: str, args: Arguments) -> DataFrame:
+    return statistics.flat_summary(rows, [by], args.fields).orderBy("group_value")
+
+
+def _comparison(rows: DataFrame, args: Arguments) -> DataFrame:
+    compared = comparison.compare_sources(rows, args.fields, args.min_sources)
+    return comparison.leading_rows(compared, args.categories)
+
+
 VIEWS: dict[str, Callable[[DataFrame, Arguments], DataFrame]] = {
     "head": lambda rows, args: preview(rows, args.rows),
     "tail": lambda rows, args: preview(rows, args.rows, tail=True),
     "columns": lambda rows, args: quality.column_profile(rows).orderBy("position"),
     "quality": lambda rows, args: quality.quality_after_cleaning(rows),
-    "describe": lambda rows, args: statistics.describe(rows),
-    "summary": lambda rows, args: statistics.summarize(rows),
-    "by-category": lambda rows, args: statistics.flat_summary(rows, ["category"]),
-    "by-source": lambda rows, args: statistics.flat_summary(rows, ["source"]),
-    "trends": lambda rows, args: trends.group_trends(rows),
+    "describe": lambda rows, args: statistics.describe(rows).orderBy("field"),
+    "summary": lambda rows, args: statistics.summarize(rows).orderBy("field"),
+    "by-category": lambda rows, args: _grouped(rows, "category", args),
+    "by-source": lambda rows, args: _grouped(rows, "source", args),
+    "trends": lambda rows, args: trends.group_trends(rows).orderBy("trend_type", *GROUP_FIELDS),
     "histogram": lambda rows, args: distributions.histogram(rows, args.field).orderBy("bin"),
-    "comparison": lambda rows, args: comparison.leading_rows(comparison.compare_sources(rows)),
+    "comparison": _comparison,
 }
 
 
@@ -55,7 +67,19 @@ def process(spark: SparkSession, args: Arguments) -> None:
 
 def analyze(spark: SparkSession, args: Arguments) -> None:
     """Write the full report and the price features of products in a JSON export."""
-    analysis.analyze(read_product_json(spark, args.products, args.array), args.out)
+    analysis.analyze(read_product_json(spark, args.products), args.out)
+
+
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Add the products of a JSON export to the clean table, unless it has their urls."""
+    with runs.open_warehouse(spark, args.out).change() as change:
+        loading.import_clean(change, read_product_json(spark, args.products))
+
+
+def changes(spark: SparkSession, args: Arguments) -> None:
+    """Print how each shop's categories changed between stored analysis runs."""
+    compared = analysis.compare_runs(runs.open_warehouse(spark, args.out).change())
+    compared.orderBy("source", "category", "field", "run_id").show(args.rows, truncate=60)
 
 
 def run_all(spark: SparkSession, args: Arguments) -> None:
@@ -99,12 +123,14 @@ def show(spark: SparkSession, args: Arguments) -> None:
 
 
 def filter_rows(spark: SparkSession, args: Arguments) -> None:
-    """Show the products that meet a condition, and optionally export them."""
-    rows, typed = _chosen_table(spark, args), (args.column, args.op, args.value)
-    if args.export is None:
-        preview(where(rows, typed), exploring.PREVIEW_ROWS).show(truncate=60)
-    else:
-        exploring.filter_and_export(rows, *typed, args.export, args.type)
+    """Show the products that meet conditions or a price range, and optionally export them."""
+    if len(args.conditions) % 3:
+        raise ValueError("A condition is a column, an operator and a value")
+    in_range = in_price_range(_chosen_table(spark, args), args.min_price, args.max_price)
+    hits = where(in_range, *batched(args.conditions, 3))
+    preview(hits, args.rows).show(args.rows, truncate=60)
+    if args.export is not None:
+        exploring.export_matching(hits, args.export, args.type)
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -160,9 +186,10 @@ def build_parser() -> argparse.ArgumentParser:
     added = command("process", process)
     added.add_argument("--files", help="files of JSON arrays; by default, what scrape saved")
 
-    added = command("analyze", analyze)
-    added.add_argument("products", help="clean products as JSON Lines")
-    added.add_argument("--array", action="store_true", help="each file is one JSON array instead")
+    for added in (command("analyze", analyze), command("import", restore)):
+        added.add_argument("products", help="clean products as JSON Lines or as JSON arrays")
+
+    command("changes", changes).add_argument("--rows", type=int, default=40)
 
     added = command("load", load, data=True)
     added.add_argument("--refresh-prices", action="store_true", help="also update stored prices")
@@ -175,11 +202,16 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("view", choices=VIEWS)
     added.add_argument("--rows", type=int, default=40)
     added.add_argument("--field", default="price", help="the column of the histogram")
+    added.add_argument("--fields", nargs="+", default=NUMERIC_FIELDS, help="the columns to compare")
+    added.add_argument("--min-sources", type=int, default=2, help="shops that a category needs")
+    added.add_argument("--categories", type=int, default=7, help="largest categories to compare")
 
     added = command("filter", filter_rows, table=True)
-    added.add_argument("column")
-    added.add_argument("op", help=", ".join(OPERATORS))
-    added.add_argument("value")
+    operators = f"OP is one of {', '.join(OPERATORS)}"
+    added.add_argument("conditions", nargs="*", metavar="COLUMN OP VALUE", help=operators)
+    added.add_argument("--min-price", type=float)
+    added.add_argument("--max-price", type=float)
+    added.add_argument("--rows", type=int, default=exploring.PREVIEW_ROWS, help="hits to show")
     added.add_argument("--export", help="a new path for all hits")
     added.add_argument("--type", choices=EXPORT_TYPES, default="csv")
 

@@ -1,6 +1,7 @@
 """The commands, run one after another on one output folder as a user would."""
 
 import json
+from itertools import pairwise
 
 import pytest
 
@@ -44,6 +45,36 @@ def test_filter_export_and_analyze(out, tmp_path, capsys):
     assert len(list(tmp_path.glob("analysis_*/*/_SUCCESS"))) == 2
 
 
+def printed(capsys, out, *arguments) -> list[dict]:
+    assert command(out, *arguments) == 0
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    cuts = [position for position, sign in enumerate(lines[0]) if sign == "|"]
+    header, *rows = [[line[a + 1 : b].strip() for a, b in pairwise(cuts)] for line in lines]
+    return [dict(zip(header, row)) for row in rows]
+
+
+def test_options_of_the_comparison_the_groups_and_the_filter(spark, tmp_path, capsys):
+    offers = [("pans", "a"), ("pans", "b"), ("pans", "c"), *[("cups", shop) for shop in "aabb"]]
+    rows = [
+        {"id": n, "url": f"u{n}", "title": "x", "price": n, "category": category, "source": shop}
+        for n, (category, shop) in enumerate(offers)
+    ]
+    (tmp_path / "old.json").write_text(json.dumps(rows))
+    assert command(tmp_path, "import", tmp_path / "old.json") == 0
+
+    def column(name, *arguments):
+        return [row.get(name) for row in printed(capsys, tmp_path, *arguments)]
+
+    assert column("category", "show", "comparison", "--min-sources", 3) == ["pans"] * 3
+    assert column("category", "show", "comparison", "--categories", 1) == ["cups"] * 2
+    assert column("avg_rating", "show", "comparison", "--fields", "price") == [None] * 5
+    assert column("group_value", "show", "by-source") == ["a", "b", "c"]
+    assert column("id", "filter", "--min-price", 2, "--max-price", 4) == ["2", "3", "4"]
+    assert column("id", "filter", "source", "==", "b", "id", ">", 1, "--rows", 1) == ["5"]
+    assert command(tmp_path, "filter", "price", ">") == 1
+    assert column("status", "changes") == []
+
+
 def test_dashboard(out):
     assert command(out, "dashboard", "--type", "json") == 0
     assert len(list(out.glob("reports/dashboard_*/*/_SUCCESS"))) == 9
