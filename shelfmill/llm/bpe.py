@@ -54,8 +54,8 @@ class Vocabulary:
         """The bytes of each list of ids; null for a null list, or one with a null or unknown id."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= self.size)))
-        joined = pc.binary_join(list_array(ids.value_lengths().fill_null(0).to_numpy(), tokens), b"")
-        return pc.if_else(ids.is_valid(), joined, None)
+        lists = list_array(ids.value_lengths().fill_null(0).to_numpy(), tokens)
+        return pc.if_else(ids.is_valid(), pc.binary_join(lists, b""), None)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         packed = []

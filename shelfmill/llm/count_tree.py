@@ -1,4 +1,4 @@
-"""An R-tree over the count vectors of sets, which finds the sets that may be similar to a given one.
+"""An R-tree over the count vectors of sets, which finds the sets that are similar to a given one.
 
 Tokens are hashed into groups, and a set's point holds its number of tokens in each group. Two sets
 share at most the sum of their points' coordinate-wise minima. The same sum against the upper
@@ -22,14 +22,15 @@ class _Node(NamedTuple):
 
 
 class CountTree:
-    """The points of ``sets`` (arrays of token hashes), with those numbered in ``indexed`` in a tree."""
+    """The points of ``sets`` of token hashes, with those numbered in ``indexed`` in a tree."""
 
     def __init__(self, sets: Sequence[np.ndarray], indexed: np.ndarray, threshold: Fraction):
         self._sets, self._threshold = sets, threshold
         self._sizes = np.array([len(tokens) for tokens in sets])
         # With two tokens per group, the bound for unrelated sets is about 60% of their size.
         groups = int(self._sizes.mean()) // 2 + 16
-        self._points = np.array([np.bincount(own % groups, minlength=groups) for own in sets], np.int32)
+        counts = [np.bincount(tokens % groups, minlength=groups) for tokens in sets]
+        self._points = np.array(counts, np.int32)
         self._root = self._load(indexed)
 
     def similar(self, probe: int, is_wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[int]:
@@ -56,7 +57,8 @@ class CountTree:
         return self._suffices(len(shared), self._sizes[first] + self._sizes[second])
 
     def _suffices(self, overlap: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray:
-        return self._threshold.denominator * overlap >= self._threshold.numerator * (both_sizes - overlap)
+        union = both_sizes - overlap
+        return overlap * self._threshold.denominator >= union * self._threshold.numerator
 
     def _load(self, members: np.ndarray) -> _Node:
         """Bulk-load from the top: sort along the widest coordinate, and cut into equal slabs."""
@@ -67,4 +69,5 @@ class CountTree:
         slabs = np.array_split(members[order], min(_FANOUT, -(-len(members) // _FANOUT)))
         children = [self._load(slab) for slab in slabs]
         corners = np.array([child.corners.max(axis=0) for child in children])
-        return _Node(members, corners, np.array([child.smallest.min() for child in children]), children)
+        smallest = np.array([child.smallest.min() for child in children])
+        return _Node(members, corners, smallest, children)

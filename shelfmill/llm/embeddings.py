@@ -45,13 +45,18 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("The threshold and the recall must be above 0 and at most 1")
     embedding = F.col("embedding")
-    is_usable = F.forall(embedding, lambda x: F.abs(x) < math.inf) & F.exists(embedding, lambda x: x != 0)
+    is_finite = F.forall(embedding, lambda component: F.abs(component) < math.inf)
+    is_usable = is_finite & F.exists(embedding, lambda component: component != 0)
     digest = F.struct(*[F.xxhash64(F.lit(half), embedding).alias(half) for half in ("low", "high")])
     rows = vectors.select("vec_id", embedding, F.when(is_usable, digest).alias("digest"))
     nodes = staged(
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest")
-        .agg(F.first(embedding).alias("embedding"), F.count("*").alias("weight"), F.min("vec_id").alias("first"))
+        .agg(
+            F.first(embedding).alias("embedding"),
+            F.count("*").alias("weight"),
+            F.min("vec_id").alias("first"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     forest = _fit(nodes, threshold, recall, leaf_size, sample_size, seed)
@@ -59,7 +64,8 @@ def near_duplicate_vectors(
     found = staged(_compared(routed, threshold, 2 * leaf_size))
 
     component_id = F.coalesce("component_id", "vec_id")
-    return join_lookup(rows.drop("embedding"), _summed_up(routed, found), ["digest"], "left").select(
+    summary = _summed_up(routed, found)
+    return join_lookup(rows.drop("embedding"), summary, ["digest"], "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
@@ -74,9 +80,10 @@ def _fit(
     lot = F.pmod(F.xxhash64(F.lit(seed), "digest"), F.lit(max(count, 1)))
     # The filter keeps each task's share of the top rows small, however many tasks there are.
     drawn = nodes.where(lot < 2 * sample_size + 32).orderBy(lot, "digest").limit(sample_size)
-    sample = _units(drawn.select("embedding").toArrow()[0].combine_chunks(), width) if count else [[1.0]]
+    embeddings = drawn.select("embedding").toArrow()[0].combine_chunks()
+    sample = _units(embeddings, width) if count else np.ones((1, 1))
     depth = math.ceil(math.log2(max(count / leaf_size, 1)))
-    return fit_forest(np.asarray(sample), depth, threshold, recall, seed)
+    return fit_forest(sample, depth, threshold, recall, seed)
 
 
 def _routed(nodes: DataFrame, forest: Forest) -> DataFrame:
@@ -110,7 +117,8 @@ def _compared(routed: DataFrame, threshold: float, capacity: int) -> DataFrame:
         return pa.table({"node": node, "links": links, "root": root}).filter(links > 0)
 
     cell = F.explode("leaves").alias("cell")
-    members = routed.select(cell, F.col("clique").alias("kin"), "node", "weight", "leaves", "embedding")
+    kin = F.col("clique").alias("kin")
+    members = routed.select(cell, kin, "node", "weight", "leaves", "embedding")
     tiles = tiled(members, F.lit(1), capacity).groupBy(*TILE)
     return tiles.applyInArrow(compare, "node long, links long, root long")
 
@@ -118,11 +126,13 @@ def _compared(routed: DataFrame, threshold: float, capacity: int) -> DataFrame:
 def _summed_up(routed: DataFrame, found: DataFrame) -> DataFrame:
     """Per digest, ``n_links`` and ``component_id``. A clique enters the graph as one more node."""
     in_clique = routed.where(F.col("clique").isNotNull())
-    links = found.select("node", "root").union(in_clique.select("node", "clique")).toDF("id", "other")
+    links = found.selectExpr("node AS id", "root AS other")
+    links = links.union(in_clique.select("node", "clique"))
     cliques = in_clique.groupBy("clique").agg(F.sum("weight").alias("clique_weight"))
     nodes = routed.select("digest", "node", "weight", "first", "clique", F.col("node").alias("kin"))
     nodes = join_lookup(with_kin(nodes, links), cliques, ["clique"], "left")
-    nodes = join_lookup(nodes, nodes.groupBy("kin").agg(F.min("first").alias("component_id")), ["kin"])
+    components = nodes.groupBy("kin").agg(F.min("first").alias("component_id"))
+    nodes = join_lookup(nodes, components, ["kin"])
     counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = F.zeroifnull("links") + F.coalesce("clique_weight", "weight") - 1
     return counted.select("digest", n_links.alias("n_links"), "component_id").where("n_links > 0")
@@ -146,7 +156,8 @@ def _links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     first, second = first[is_own], second[is_own]
 
     leaves = tile["leaves"].combine_chunks()
-    rows, leaf = np.repeat(np.arange(len(tile)), leaves.value_lengths()), leaves.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(tile)), leaves.value_lengths())
+    leaf = leaves.flatten().to_numpy()
     is_linked = np.bincount(np.concatenate([first, second]), minlength=len(tile)) > 0
     matters = (leaf < tile["cell"][0].as_py()) & is_linked[rows]
     earlier, columns = np.unique(leaf[matters], return_inverse=True)

@@ -32,7 +32,8 @@ def fingerprint(text: Column, k: int = 5, window: int = 8) -> Column:
     hashes = rolling_hashes(F.transform(words, lambda word: F.xxhash64(word)), k)
 
     def of_k_words(ending: Column) -> Column:
-        return F.slice(ending, F.greatest(F.least(F.size(ending), F.lit(k)), F.lit(1)), F.size(ending))
+        first = F.greatest(F.least(F.size(ending), F.lit(k)), F.lit(1))
+        return F.slice(ending, first, F.size(ending))
 
     return bind(bind(hashes, of_k_words), lambda grams: winnow(grams, window))
 

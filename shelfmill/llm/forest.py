@@ -33,7 +33,7 @@ class Forest:
     clique_cosine: float
 
     def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row and a leaf it falls into, sorted by row. Leaves are numbered forest-wide."""
+        """Pairs of a row and a leaf that it falls into, in any tree; sorted by row."""
         projected = units @ self.directions.T
         found = [self.descend(projected, tree) for tree in range(len(self.cuts))]
         rows, leaves = map(np.concatenate, zip(*found))
@@ -51,8 +51,9 @@ class Forest:
     def descend(
         self, projected: np.ndarray, tree: int, fit: bool = False
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row and its leaves in one tree. Rows within the margin of a cut go both ways."""
-        rows, nodes, cuts = np.arange(len(projected)), np.ones(len(projected), np.int64), self.cuts[tree]
+        """Pairs of a row and a leaf of one tree. Rows within the margin of a cut go both ways."""
+        rows, nodes = np.arange(len(projected)), np.ones(len(projected), np.int64)
+        cuts = self.cuts[tree]
         for _ in range(self.depth):
             label = (nodes * _MAX_TREES + tree).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             direction = ((label ^ label >> 32) * np.uint64(0xD6E8FEB86659FD93) >> 32) % _POOL

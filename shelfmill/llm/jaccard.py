@@ -56,8 +56,9 @@ def near_duplicate_groups(
     A null or blank text has no shingles and links with nothing. Repeated rows link with each
     other. A null id is passed over in the search for the smallest, and other columns are ignored.
     """
-    groups = _groups(docs, threshold, words, block_shingles).select("digest", "size", "leader.first")
-    return join_lookup(docs.select("doc_id", _digest()), groups, ["digest"], "left").select(
+    groups = _groups(docs, threshold, words, block_shingles)
+    firsts = groups.select("digest", "size", "leader.first")
+    return join_lookup(docs.select("doc_id", _digest()), firsts, ["digest"], "left").select(
         "doc_id",
         F.zeroifnull("size").alias("n_shingles"),
         F.coalesce("first", "doc_id").alias("component_id"),
@@ -67,7 +68,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.75, words: int = 5, block_shingles: int = 250_000
 ) -> DataFrame:
-    """One row, unchanged, of each of the :func:`near_duplicate_groups`: one with the smallest id."""
+    """One row, unchanged, of each of the :func:`near_duplicate_groups`; it has the smallest id."""
     groups = _groups(docs, threshold, words, block_shingles).where("rows > 1")
     rows = wrapped(docs, _digest())
     marked = join_lookup(rows, groups.select("digest", "leader"), ["digest"], "left")
@@ -103,7 +104,11 @@ def _groups(docs: DataFrame, threshold: float, words: int, block_shingles: int)
     join = _Join(Fraction(threshold).limit_denominator(10**6), words, block_shingles)
     texts = staged(
         docs.groupBy(_digest())
-        .agg(F.first("text").alias("text"), F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        .agg(
+            F.first("text").alias("text"),
+            F.min("doc_id").alias("first"),
+            F.count("*").alias("copies"),
+        )
         .withColumns({"node": F.monotonically_increasing_id(), "size": join.size()})
     ).where("size > 0")
 
@@ -131,16 +136,18 @@ class _Join:
         return count_shingles("text")
 
     def without_loners(self, texts: DataFrame) -> DataFrame:
-        """A text needs partners for most shingles, and part of the hash range shows if it lacks them.
+        """Most of a text's shingles need partners, and part of the hash range shows if they don't.
 
         Counts within that part are exact, so no text with a partner is lost.
         """
         postings = self._postings(texts, min(1.4 * float(1 - self.threshold) + 0.01, 1))
-        owners = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.max("node").alias("node"))
+        owner = F.max("node").alias("node")
+        owners = postings.groupBy("shingle").agg(F.count("*").alias("n"), owner)
         alone = owners.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
         sizes = texts.select("node", "size").join(alone, "node", "left")
         hopeful = sizes.where(_reaches(F.col("size") - F.zeroifnull("alone"), self.threshold))
-        return join_lookup(texts.select("node", "size", "text"), staged(hopeful.select("node")), ["node"])
+        nodes = staged(hopeful.select("node"))
+        return join_lookup(texts.select("node", "size", "text"), nodes, ["node"])
 
     def connect(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """Give one ``kin`` to all nodes that links between ``texts`` connect."""
@@ -156,7 +163,7 @@ class _Join:
         within = (
             divided.join(members, "left")
             .withColumn("block", F.explode(block))
-            .withColumns({"low_block": F.col("block"), "high_block": F.col("block"), "kin": F.col("node")})
+            .selectExpr("*", "block AS low_block", "block AS high_block", "node AS kin")
         )
         nodes = with_kin(nodes, self._links(within, texts))
         if divided.is_empty:
@@ -165,7 +172,7 @@ class _Join:
         return with_kin(nodes, self._links(tiled(staged(unsettled), load, self.capacity), texts))
 
     def _postings(self, texts: DataFrame, share: float = 1) -> DataFrame:
-        """A row per node and shingle, for the shingles in the lowest ``share`` of the hash range."""
+        """A row per node and shingle, for those in the lowest ``share`` of the hash range."""
         highest = int(share * 2**64) - 2**63 - 1
 
         def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +220,8 @@ class _Join:
             is_one_block, merged = tile["low_block"][0] == tile["high_block"][0], kin.copy()
 
             def is_apart(probe: int, others: np.ndarray) -> np.ndarray:
-                return (merged[others] != merged[probe]) & (is_one_block | (block[others] != block[probe]))
+                meet_here = is_one_block | (block[others] != block[probe])
+                return meet_here & (merged[others] != merged[probe])
 
             for probe in range(len(tile)):
                 for other in tree.similar(probe, partial(is_apart, probe)):

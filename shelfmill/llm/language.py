@@ -63,7 +63,7 @@ class _Words:
     def features(self, buckets: int) -> list[np.ndarray]:
         """The buckets of each letter, of each letter with its two neighbours, and of each word."""
         word = self.sum_per_word(self._trigram ^ (self._trigram >> 13))
-        return [(hashes % buckets).astype(np.intp) for hashes in (self._letter, self._trigram, word)]
+        return [(own % buckets).astype(np.intp) for own in (self._letter, self._trigram, word)]
 
     def sum_per_word(self, per_letter: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_letter, self._firsts)
@@ -108,7 +108,10 @@ class LanguageModel:
     def _word_scores(self, words: _Words) -> np.ndarray:
         letter, trigram, word = words.features(self.log_likelihoods.shape[1])
         scores = np.stack(
-            [words.sum_per_word(own[letter] + own[trigram]) + own[word] for own in self.log_likelihoods]
+            [
+                words.sum_per_word(own[letter] + own[trigram]) + own[word]
+                for own in self.log_likelihoods
+            ]
         )
         ruled_out = np.where(self.candidates.T, 0, -np.inf).astype(np.float32)[:, words.scripts]
         # Each letter is in several features, so naive Bayes counts its evidence about three times.

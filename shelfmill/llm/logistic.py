@@ -62,7 +62,8 @@ def fit_logistic(
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
         margin = scaled.times(weights) + dense @ weights[len(free) :] + point[-1]
-        loss = (np.logaddexp(0, margin) - target * margin) @ is_known + penalty * weights @ weights / 2
+        loss = (np.logaddexp(0, margin) - target * margin) @ is_known
+        loss += penalty * weights @ weights / 2
         error = (_sigmoid(margin) - target) * is_known
         slope = np.concatenate([transposed.times(error), error @ dense]) + penalty * weights
         return loss, np.append(slope, error.sum())

@@ -47,9 +47,8 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per input row: doc_id, size, source_size, target, taken (repeats counted) and source."""
         taken = self.spans.groupBy(*_PLACEMENT).agg(F.sum("words").alias("taken"))
-        return self.placed.join(taken, list(_PLACEMENT), "left").select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        used = self.placed.join(taken, list(_PLACEMENT), "left").fillna({"taken": 0})
+        return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
         """The mix itself: per ``shard`` and ``slot``, the ``source`` and an array of ``words``."""
@@ -77,7 +76,8 @@ class Mix:
         copies = self.spans.groupBy(*KEY, *_PLACEMENT, "epoch").agg(spans, is_whole)
 
         def taken(words: Column) -> Column:
-            return F.array_join(F.flatten(F.transform("spans", lambda span: _part(words, span))), "")
+            parts = F.transform("spans", lambda span: _part(words, span))
+            return F.array_join(F.flatten(parts), "")
 
         excerpt = bind(F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0), taken)
         text = F.when(F.col("is_whole"), F.col("row.text")).otherwise(excerpt)
@@ -133,9 +133,11 @@ def permuted(index: Column, n: Column, key: Column) -> Column:
 
     def swap_or_not(place: Column, turn: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, turn), n) - place, n)
-        return F.when(F.xxhash64(key, turn, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        heads = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
+        return F.when(heads, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    rounds = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    return F.aggregate(rounds, index.cast("long"), swap_or_not)
 
 
 def _targets(sized: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
@@ -216,6 +218,7 @@ def _slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     size, draw, turn = F.col("source_size"), F.col("draw"), F.col("turn")
     per_epoch, full_blocks = _div_up(size, block_words), _div(size, block_words)
     key = F.xxhash64(F.lit(seed), "source_no", "epoch")
+    block = F.when(turn < full_blocks, permuted(turn, full_blocks, key)).otherwise(turn)
     still_owed = F.floor("target") - F.col("epoch") * size - turn * block_words
     shuffled = [F.xxhash64(F.lit(seed), "source_no", draw), "source_no", draw]
     return (
@@ -227,7 +230,7 @@ def _slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
             (F.row_number().over(Window.partitionBy("shard").orderBy(*shuffled)) - 1).alias("slot"),
             "source_no",
             "epoch",
-            F.when(turn < full_blocks, permuted(turn, full_blocks, key)).otherwise(turn).alias("block"),
+            block.alias("block"),
             F.least(still_owed, F.lit(block_words)).alias("length"),
         )
     )

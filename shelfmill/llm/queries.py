@@ -40,14 +40,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
-    """The chain that the folder's labels allow: first whether a text is junk, then if it is toxic."""
+    """The chain that the folder's labels allow: whether a text is junk, then if it is toxic."""
     labels = spark.read.parquet(input_path(data_dir, "labels"))
     categories = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
     return fit_chain(read_documents(spark, data_dir), categories, ["junk", "toxic"])
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, with sources weighted 3, 1, 2 in turn, in two epochs at most."""
+    """150% of the corpus, with sources weighted 3, 1, 2 in turn, in two epochs at most."""
     return mix_sources(docs, cycling_weights([3, 1, 2]), share=1.5, max_epochs=2)
 
 
@@ -59,7 +59,7 @@ def byte_pair_codec(spark: SparkSession) -> BytePairCodec:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and spans. A third is ``held_out`` of training, to measure on."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     predicted = identify_languages(docs, fit_languages(docs.where(~F.col("held_out"))))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "spans")
 
@@ -99,7 +99,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vector, its links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
+    """Per vector, its links at a cosine of 0.9 or more, its group, and if it is the one kept."""
     return near_duplicate_vectors(spark.read.parquet(input_path(data_dir, "embeddings")))
 
 

@@ -1,4 +1,6 @@
-"""DuckDB SQL for the corpus queries that SQL can state. It compares all pairs, so keep tables small."""
+"""DuckDB SQL for the similarity joins. It compares all pairs, so it suits small tables only."""
+
+from string import ascii_lowercase, ascii_uppercase
 
 _REACHED = """
     reached(id, root) AS (
@@ -14,7 +16,7 @@ SHINGLE_GROUPS = rf"""
 WITH RECURSIVE
     split AS (
         SELECT doc_id AS id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents
     ),
@@ -24,7 +26,9 @@ WITH RECURSIVE
         ) AS shingle
         FROM split WHERE len(words) > 0
     ),
-    items AS (SELECT id, count(shingle) AS size FROM split LEFT JOIN shingles USING (id) GROUP BY id),
+    items AS (
+        SELECT id, count(shingle) AS size FROM split LEFT JOIN shingles USING (id) GROUP BY id
+    ),
     shared AS (
         SELECT a.id, b.id AS other, count(*) AS n
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL

@@ -70,7 +70,9 @@ def merge_pairs(pieces: Sequence[bytes], ranks: Mapping[bytes, int], size: int)
     byte_ids = [ranks[bytes([byte])] for byte in range(256)]
     ids: list[int | None] = [byte_ids[byte] for byte in data]
     following, previous = list(range(1, len(data) + 1)), list(range(-1, len(data)))
-    pair_ranks = [None if starts_piece[end] else rank_of(data[end - 1 : end + 1]) for end in following]
+    pair_ranks = [
+        None if starts_piece[right] else rank_of(data[right - 1 : right + 1]) for right in following
+    ]
 
     queue = RankQueue(size)
     push = queue.push

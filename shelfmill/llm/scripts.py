@@ -57,8 +57,9 @@ def code_points() -> CodePoints:
     script = np.where(is_letter, OTHER_SCRIPT, NO_SCRIPT).astype(np.uint8)
     for number, blocks in enumerate(SCRIPT_RANGES.values(), 1):
         for first, last in blocks:
-            points = range(first, last + 1)
-            script[[point for point in points if unicodedata.category(chr(point))[0] in "LM"]] = number
+            for point in range(first, last + 1):
+                if unicodedata.category(chr(point))[0] in "LM":
+                    script[point] = number
     folded = np.where(script == NO_SCRIPT, 0, every).astype(np.uint32)
     for point in np.flatnonzero(np.char.isupper(every.view("U1")) & is_letter):
         folded[point] = ord(chr(point).lower()[0])

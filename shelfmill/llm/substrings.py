@@ -124,15 +124,18 @@ def _outside(length: int) -> Column:
         runs = F.filter(indices(F.lit(0), F.size(edges), 2), lambda n: edges[n] < edges[n + 1])
         return F.transform(runs, lambda n: _span(edges[n], edges[n + 1] + (length - 1)))
 
-    return bind(F.concat(F.array(F.lit(0)), F.coalesce("edges", F.array()), F.array(windows)), spans)
+    inverted = F.concat(F.array(F.lit(0)), F.coalesce("edges", F.array()), F.array(windows))
+    return bind(inverted, spans)
 
 
 def _merged(spans: Column) -> Column:
     """Sorted spans, with those that touch or overlap made one."""
-    firsts = F.filter(spans, lambda span, n: (n == 0) | (span["start"] > F.get(spans, n - 1)["end"]))
-    lasts = F.filter(
-        spans, lambda span, n: (n == F.size(spans) - 1) | (span["end"] < F.get(spans, n + 1)["start"])
-    )
+
+    def are_apart(n: Column) -> Column:
+        return F.coalesce(F.get(spans, n)["end"] < F.get(spans, n + 1)["start"], F.lit(True))
+
+    firsts = F.filter(spans, lambda _, n: are_apart(n - 1))
+    lasts = F.filter(spans, lambda _, n: are_apart(n))
     return F.zip_with(firsts, lasts, lambda first, last: _span(first["start"], last["end"]))
 
 
@@ -169,7 +172,8 @@ def _segments(
             }
             if with_text:
                 bounds = zip((offsets[rows] + starts).tolist(), (windows + length - 1).tolist())
-                columns["text"] = pa.array([data[a : a + n].tobytes() for a, n in bounds], pa.binary())
+                texts = [data[first : first + size].tobytes() for first, size in bounds]
+                columns["text"] = pa.array(texts, pa.binary())
             yield pa.record_batch(columns)
 
 

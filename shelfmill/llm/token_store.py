@@ -79,7 +79,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._cache = PieceCache()
-        self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4"
+        highest = max(end_id, *self._tokenizer.get_vocab().values())
+        self.id_type = "<u2" if highest < 2**16 else "<u4"
         whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_space = whole == b"".join(words)
 
@@ -89,8 +90,8 @@ class TextEncoder:
         if not self._drops_space:
             return [ids + end for ids in self._encode(as_list(texts.fill_null("")))]
         words = split_words(texts)
-        spellings = pa.array(self._cache.ids_of(as_list(words.spellings), self._encode), pa.binary())
-        joined = pc.binary_join(list_array(words.counts, spellings.take(words.indices)), b"")
+        packed = pa.array(self._cache.ids_of(as_list(words.spellings), self._encode), pa.binary())
+        joined = pc.binary_join(list_array(words.counts, packed.take(words.indices)), b"")
         return [ids + end for ids in as_list(joined)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -124,7 +125,9 @@ class _Files:
         if first is None:
             return
         shared = zstandard.ZstdCompressionDict(self.dictionary)
-        compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
+        compressor = zstandard.ZstdCompressor(
+            level, shared, write_checksum=True, write_dict_id=False
+        )
         shard = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin"
         written = 0
         with _create(self.uri, f"shards/{shard}") as file:
@@ -192,12 +195,13 @@ def write_token_store(
         from_arrow_schema(_INDEX),
     ).write.parquet(f"{folder.uri}/index")
 
+    shard_tokens = _index(spark, folder).groupBy("shard").sum("n_tokens").collect()
     manifest = {
         "id_type": encoder.id_type,
         "end_id": encoder.end_id,
         "tokenizer_sha256": encoder.sha256,
         "dictionary_sha256": files.header.hex(),
-        "shard_tokens": dict(sorted(_index(spark, folder).groupBy("shard").sum("n_tokens").collect())),
+        "shard_tokens": dict(sorted(shard_tokens)),
     }
     folder.publish_text(_MANIFEST, json.dumps(manifest, indent=1))
 

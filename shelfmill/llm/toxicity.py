@@ -175,4 +175,5 @@ def _sample(
     columns, values, targets = [
         pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values", "targets")
     ]
-    return SparseRows(rows, columns, values, len(table)), targets.reshape(-1, len(categories))[order]
+    labelled = targets.reshape(-1, len(categories))[order]
+    return SparseRows(rows, columns, values, len(table)), labelled

@@ -4,13 +4,12 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmill.sources.inputs import input_path, literal_rows
-from tests.support import assert_same_rows, plan_of, rows_of
+from shelfmill.sources.inputs import literal_rows
+from tests.support import plan_of
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " \t\r\n", "x", "12 345", "naïve café", "漢字かな 😀", "a\x00b\x1c\x85c\xa0d"]
@@ -66,12 +65,3 @@ def smallest_reachable(ids: Sequence[int], pairs: Iterable[tuple[int, int]]) ->
 def assert_native(result: DataFrame) -> None:
     """The plan runs no Python, and pairs no rows without a key."""
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(result))
-
-
-def assert_matches_corpus_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.read_parquet(input_path(data_dir, name)).create_view(name)
-        expected = connection.sql(sql)
-        assert result.columns == expected.columns
-        assert_same_rows(rows_of(result), expected.fetchall())

@@ -39,7 +39,8 @@ def test_the_corpus_is_encoded_as_the_library_does(spark, sample_dir, library):
     expected = []
     for row in table_rows(sample_dir, "documents"):
         ids = library.encode_ordinary(row["text"])
-        expected.append((row["doc_id"], len(ids), sha256(" ".join(map(str, ids))), sha256(row["text"])))
+        digests = sha256(" ".join(map(str, ids))), sha256(row["text"])
+        expected.append((row["doc_id"], len(ids), *digests))
     result = byte_pair_round_trip(spark, sample_dir)
     assert plan_of(result).count(") ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
     assert rows_of(result) == sorted(expected)
@@ -56,7 +57,8 @@ def test_any_text_is_encoded_as_the_library_does(vocabulary, library, texts):
 def test_very_long_pre_tokens(vocabulary, library):
     letters = "".join(random.Random(1).choices("etaoinshr", k=60_000))
     texts = [letters, "a" * 50_001, "=" * 30_000, " " * 20_000 + "x", "<|endoftext|>"]
-    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+    expected = list(map(library.encode_ordinary, texts))
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
 
 
 @settings(deadline=None)
@@ -67,8 +69,8 @@ def test_merges_may_create_pairs_of_lower_rank(tokens, pieces):
 
     def naive(piece):
         parts = [bytes([byte]) for byte in piece]
-        while pairs := [(ranks[a + b], n) for n, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
-            n = min(pairs)[1]
+        while known := [n for n in range(len(parts) - 1) if parts[n] + parts[n + 1] in ranks]:
+            n = min(known, key=lambda n: ranks[parts[n] + parts[n + 1]])
             parts[n : n + 2] = [parts[n] + parts[n + 1]]
         return [ranks[part] for part in parts]
 
@@ -96,11 +98,13 @@ def test_columns_round_trip(spark, vocabulary):
     codec, texts = BytePairCodec(spark, vocabulary), [*ODD_TEXTS, "twice", "twice"]
     encoded = codec.with_ids(with_clashes(corpus(spark, texts, [None] * len(texts))))
     decoded = encoded.repartition(2).select("text", codec.decode(F.col("ids"))).collect()
-    assert len(decoded) == len(texts) and all((text or "").encode() == data for text, data in decoded)
+    assert len(decoded) == len(texts)
+    assert all((text or "").encode() == data for text, data in decoded)
     assert codec.with_ids(corpus(spark, [])).collect() == []
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
-    rows = table(spark, "n int, ids array<int>", enumerate([None, [None], [-1], [64, 10**6], [64], []]))
+    lists = [None, [None], [-1], [64, 10**6], [64], []]
+    rows = table(spark, "n int, ids array<int>", enumerate(lists))
     decoded = rows_of(rows.select("n", BytePairCodec(spark, vocabulary).decode(F.col("ids"))))
     assert [data for _, data in decoded] == [None, None, None, None, b"a", b""]

@@ -7,8 +7,8 @@ from shelfmill.llm.embeddings import near_duplicate_vectors
 from shelfmill.llm.forest import fit_forest, unit_rows
 from shelfmill.llm.queries import embedding_groups
 from shelfmill.llm.queries_sql import EMBEDDING_GROUPS
-from tests.llm.support import assert_matches_corpus_sql, smallest_reachable, table, with_clashes
-from tests.support import INF, NAN, rows_of
+from tests.llm.support import smallest_reachable, table, with_clashes
+from tests.support import INF, NAN, assert_matches_sql, rows_of
 
 COLUMNS = "vec_id long, embedding array<double>"
 
@@ -20,12 +20,13 @@ def at_cosine(units, cosine, chance):
 
 
 def found_and_true(spark, units, **options):
-    rows = rows_of(near_duplicate_vectors(table(spark, COLUMNS, enumerate(units.tolist())), **options))
+    vectors = table(spark, COLUMNS, enumerate(units.tolist()))
+    rows = rows_of(near_duplicate_vectors(vectors, **options))
     return rows, (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
 
 
 def test_the_table_matches_sql(spark, sample_dir):
-    assert_matches_corpus_sql(embedding_groups(spark, sample_dir), EMBEDDING_GROUPS, sample_dir)
+    assert_matches_sql(embedding_groups(spark, sample_dir), EMBEDDING_GROUPS, sample_dir)
 
 
 @pytest.mark.parametrize("lean", [0, 1])
@@ -50,7 +51,7 @@ def test_hot_groups_and_chains_are_counted_exactly(spark, either_way):
     every = np.vstack([units, tight, loose, fringe, *chain, units[[3] * 100], fringe[:5]])
     rows, linked = found_and_true(spark, every, leaf_size=32, recall=1)
     groups = smallest_reachable(range(len(every)), zip(*np.nonzero(linked)))
-    assert [(n, group, kept) for n, _, group, kept in rows] == [(n, g, n == g) for n, g in groups.items()]
+    assert [row[2:] for row in rows] == [(group, n == group) for n, group in groups.items()]
     missed = linked.sum(axis=1) - [row[1] for row in rows]
     assert missed.min() == 0 and missed.sum() <= 0.001 * linked.sum()
 
@@ -66,7 +67,7 @@ def test_a_hot_group_becomes_a_clique_and_does_not_spill_everywhere():
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 1.0]] * 2
-    usable = [(20, [1e200, 0.0]), (21, [1e-200]), (22, [0.0, 1.0]), (22, [0.0, 1.0]), (None, [2.0, 0.1])]
+    usable = [(20, [1e200, 0.0]), (21, [1e-200]), *[(22, [0.0, 1.0])] * 2, (None, [2.0, 0.1])]
     vectors = with_clashes(table(spark, COLUMNS, [*enumerate(odd), *usable, (23, [-1.0, 0.0])]))
     assert rows_of(near_duplicate_vectors(vectors)) == [
         (None, 2, 20, False),

@@ -26,7 +26,8 @@ def test_rolled_hashes_equal_those_computed_afresh(spark, k):
     def rotated(value, bits):
         return (value % 2**64 << bits | value % 2**64 >> 64 - bits) % 2**64
 
-    rolled = table(spark, "items array<long>", lists).select("items", rolling_hashes(F.col("items"), k))
+    rows = table(spark, "items array<long>", lists)
+    rolled = rows.select("items", rolling_hashes(F.col("items"), k))
     for items, hashes in rolled.collect():
         assert [value % 2**64 for value in hashes] == [
             reduce(xor, [rotated(items[end - age], age) for age in range(min(k, end + 1))])
@@ -38,10 +39,11 @@ def test_rolled_hashes_equal_those_computed_afresh(spark, k):
 def test_each_window_gives_its_rightmost_minimum(spark, window):
     chance = random.Random(window)
     lists = [([chance.randint(-2, 2) << 40 for _ in range(n)],) for n in (0, 1, 3, 4, 9, 200)]
-    chosen = table(spark, "hashes array<long>", lists).select("hashes", winnow(F.col("hashes"), window))
+    rows = table(spark, "hashes array<long>", lists)
+    chosen = rows.select("hashes", winnow(F.col("hashes"), window))
     for hashes, entries in chosen.collect():
         places = range(len(hashes))
-        windows = [places[start : start + window] for start in range(max(len(hashes) - window + 1, 1))]
+        windows = [places[n : n + window] for n in range(max(len(hashes) - window + 1, 1))]
         best = {min(own, key=lambda n: (hashes[n], -n)) for own in windows if own}
         assert list(map(tuple, entries)) == [(n, hashes[n]) for n in sorted(best)]
 
@@ -49,16 +51,17 @@ def test_each_window_gives_its_rightmost_minimum(spark, window):
 def test_every_shared_passage_of_twelve_words_is_found_and_located(spark):
     source = prose(0, 300)
     passages = [" ".join(source.split()[start : start + 12]) for start in range(289)]
-    hosts = [f"{prose(n + 1, 30)} {passage} {prose(n + 999, 20)}" for n, passage in enumerate(passages)]
+    hosts = [f"{prose(n, 30)} {own} {prose(n + 999, 20)}" for n, own in enumerate(passages, 1)]
     original, *others = fingerprints(spark, [source, *hosts])
     position_of = {value: position for position, value in original}
     for start, entries in enumerate(others):
-        shifts = {position_of[value] - position for position, value in entries if value in position_of}
+        shifts = {position_of[value] - own for own, value in entries if value in position_of}
         assert shifts == {start - 30}
 
 
 def test_odd_and_long_texts(spark):
-    *odd, long, loud, quiet = fingerprints(spark, [*ODD_TEXTS, prose(1, 90_000), "A  B\nC", "a b c"])
+    texts = [*ODD_TEXTS, prose(1, 90_000), "A  B\nC", "a b c"]
+    *odd, long, loud, quiet = fingerprints(spark, texts)
     assert list(map(len, odd)) == [0, 0, 0, 1, 1, 1, 1, 1]
     assert len(long) == pytest.approx(90_000 * 2 / 9, rel=0.03) and long[-1][0] >= 90_000 - 12
     assert loud == quiet
@@ -66,7 +69,8 @@ def test_odd_and_long_texts(spark):
 
 def test_likeness(spark):
     first, second, third = [prose(seed, 400) for seed in range(3)]
-    pairs = [(first, first), (None, ""), (first, None), (first, second), (first + second, first + third)]
+    pairs = [(first, first), (None, ""), (first, None), (first, second)]
+    pairs.append((first + second, first + third))
     rows = table(spark, "n int, a string, b string", [(n, *pair) for n, pair in enumerate(pairs)])
     found = rows_of(rows.select("n", likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))))
     assert [value for _, value in found] == [1, 1, 0, 0, pytest.approx(1 / 3, abs=0.05)]

@@ -15,7 +15,6 @@ from shelfmill.llm.queries import shingle_groups
 from shelfmill.llm.queries_sql import SHINGLE_GROUPS
 from tests.llm.support import (
     ODD_TEXTS,
-    assert_matches_corpus_sql,
     corpus,
     edited,
     prose,
@@ -23,12 +22,14 @@ from tests.llm.support import (
     table,
     with_clashes,
 )
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 def brute_force(texts, percent=75, n=5):
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(own[i : i + n]) for i in range(max(len(own) - n + 1, bool(own)))} for own in split]
+    sets = [
+        {tuple(own[i : i + n]) for i in range(max(len(own) - n + 1, bool(own)))} for own in split
+    ]
     pairs = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
@@ -39,7 +40,7 @@ def brute_force(texts, percent=75, n=5):
 
 
 def test_the_corpus_matches_sql(spark, sample_dir):
-    assert_matches_corpus_sql(shingle_groups(spark, sample_dir), SHINGLE_GROUPS, sample_dir)
+    assert_matches_sql(shingle_groups(spark, sample_dir), SHINGLE_GROUPS, sample_dir)
 
 
 def test_thresholds_chains_and_odd_texts(spark, either_way):
@@ -48,7 +49,7 @@ def test_thresholds_chains_and_odd_texts(spark, either_way):
     below = [" ".join(prose(4, 104).split()[:n]) for n in (104, 78)]
     chain = [" ".join(words[start : start + 100]) for start in range(0, 200, 10)]
     cased = ["Two  Words", "two\twords\n", "É", "é", "a a a a a a a", "a a a a a", "a a a a"]
-    texts = [*at_threshold, *below, *chain, *cased, *ODD_TEXTS, *ODD_TEXTS, long, edited(long, 1, 999)]
+    texts = [*at_threshold, *below, *chain, *cased, *ODD_TEXTS * 2, long, edited(long, 1, 999)]
     found = rows_of(near_duplicate_groups(corpus(spark, texts)))
     assert found == brute_force(texts)
     assert [row[2] for row in found[:24]] == [0, 0, 2, 3] + [4] * 20
@@ -70,7 +71,7 @@ def test_large_cells_lose_no_link(spark, percent, words):
 
 def test_one_row_of_each_group_stays(spark):
     first, second = prose(1, 100), prose(2, 100)
-    rows = [(7, first), (7, first), (9, edited(first, 1, 1)), (None, first), (7, second), (8, second)]
+    rows = [*[(7, first)] * 2, (9, edited(first, 1, 1)), (None, first), (7, second), (8, second)]
     rows += [(None, "no id"), (None, "no id"), (1, None), (2, None), (3, ""), (4, "alone")]
     ids, texts = zip(*rows)
     docs = with_clashes(corpus(spark, texts, ids))
@@ -88,7 +89,7 @@ def test_the_tree_finds_all_similar_sets_and_verifies_few_others(monkeypatch):
     bases = [chance.integers(-(2**63), 2**63, chance.integers(40, 80)) for _ in range(400)]
     sets = [np.sort(base[chance.random(len(base)) < 0.87]) for base in bases * 3]
     verified, verify = [], CountTree._is_similar
-    monkeypatch.setattr(CountTree, "_is_similar", lambda *given: verified.append(1) or verify(*given))
+    monkeypatch.setattr(CountTree, "_is_similar", lambda *pair: verified.append(1) or verify(*pair))
     tree = CountTree(sets, np.arange(len(sets)), Fraction(3, 4))
     for probe in range(0, len(sets), 10):
         own = set(sets[probe])
@@ -100,8 +101,9 @@ def test_the_tree_finds_all_similar_sets_and_verifies_few_others(monkeypatch):
 
 def test_tiles_bring_each_needed_pair_together_once(spark):
     kins = [1] * 60 + [2] * 5 + [None] * 10
-    members = table(spark, "cell long, node long, kin long", [(0, *each) for each in enumerate(kins)])
-    tiles = tiled(members, F.lit(1), 10).groupBy(*TILE).agg(F.collect_list(F.struct("node", "block")))
+    members = table(spark, "node long, kin long", enumerate(kins)).withColumn("cell", F.lit(0))
+    listed = F.collect_list(F.struct("node", "block"))
+    tiles = tiled(members, F.lit(1), 10).groupBy(*TILE).agg(listed)
     met = [
         (a.node, b.node)
         for _, low, high, own in tiles.collect()

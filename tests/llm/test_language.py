@@ -33,8 +33,8 @@ def predictions(spark, model, texts):
 
 def test_held_out_documents_are_identified(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(sample_dir, "documents")}
-    found = rows_of(document_languages(spark, sample_dir), "doc_id", "held_out", "lang_pred", "score")
-    assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n in sorted(truth)]
+    found = rows_of(document_languages(spark, sample_dir).drop("spans"))
+    assert [row[:2] for row in found] == sorted((n, zlib.crc32(b"%d" % n) % 3 == 1) for n in truth)
     assert all(0 <= row[3] <= 1 for row in found)
     assert np.mean([truth[n] == lang for n, held_out, lang, _ in found if held_out]) >= 0.98
 

@@ -37,7 +37,7 @@ def test_the_corpus_matches_brute_force(spark, sample_dir, either_way):
 
 
 def test_chunks_make_up_the_text_and_have_several_lines(spark):
-    texts = ["\n".join(lines(n, n)) for n in range(2, 12)] + ["\n\n\na\r\nb\n", "\n".join(lines(0, 40_000))]
+    texts = ["\n\n\na\r\nb\n", *["\n".join(lines(n, n)) for n in (*range(2, 12), 40_000)]]
     for _, text, chunks in chunked(corpus(spark, texts)):
         assert "\n".join(chunks) == text and all("\n" in chunk for chunk in chunks)
     assert 2.9 < 40_000 / len(chunks) < 3.1
@@ -55,7 +55,7 @@ def test_a_shifted_passage_is_removed_and_the_rest_is_untouched(spark):
 
 
 def test_odd_texts_single_lines_and_repeats_within_a_document(spark):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *["one line", "one line\n\n"] * 2, "\n".join(lines(1, 7) * 3000)]
+    texts = [*ODD_TEXTS, "one line", "one line\n\n"] * 2 + ["\n".join(lines(1, 7) * 3000)]
     docs = corpus(spark, texts)
     found = rows_of(remove_repeated_chunks(docs), "doc_id", "text", "removed_lines")
     assert found == list(brute_force(docs))
@@ -64,7 +64,8 @@ def test_odd_texts_single_lines_and_repeats_within_a_document(spark):
 
 def test_equal_hashes_are_not_enough(spark):
     columns = "place long, variant int, position int, chunk string, hash long"
-    chunks = table(spark, columns, [(1, 0, 0, "a\nb", 7), (2, 0, 0, "c\nd", 7), (3, 0, 4, "c\nd", 7)])
+    rows = [(1, 0, 0, "a\nb", 7), (2, 0, 0, "c\nd", 7), (3, 0, 4, "c\nd", 7)]
+    chunks = table(spark, columns, rows)
     assert rows_of(_repeats(chunks)) == [(3, 0, [4], 2)]
 
 

@@ -53,7 +53,8 @@ def test_the_corpus_meets_its_targets_however_it_is_partitioned(spark, sample_di
     result = mix_usage(spark, sample_dir)
     assert_native(result)
     usage = dicts_of(result)
-    assert_meets_targets(usage, [(row["text"], row["source"]) for row in table_rows(sample_dir, "documents")])
+    documents = table_rows(sample_dir, "documents")
+    assert_meets_targets(usage, [(row["text"], row["source"]) for row in documents])
     assert dicts_of(training_mix(read_documents(spark, sample_dir).repartition(7)).usage()) == usage
 
 
@@ -65,7 +66,8 @@ def test_odd_rows(spark):
     usage, copies = dicts_of(mix.usage()), mix.documents()
     assert_meets_targets(usage, [row[1:] for row in rows])
     assert copies.dtypes == docs.dtypes
-    assert sum(len(words_of(row.text)) for row in copies.collect()) == sum(row["taken"] for row in usage)
+    words = sum(len(words_of(row.text)) for row in copies.collect())
+    assert words == sum(row["taken"] for row in usage)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, "a")]])
@@ -77,7 +79,8 @@ def test_nothing_to_mix(spark, rows):
 
 def test_blocks_documents_and_usage_hold_the_same_words(spark):
     docs = numbered(spark, [("abc"[n % 3], 7 * n % 50) for n in range(90)])
-    mix = mix_sources(docs, named_weights({"a": 3, "b": 1}), share=0.7, block_words=16, shard_blocks=10)
+    weights = named_weights({"a": 3, "b": 1})
+    mix = mix_sources(docs, weights, share=0.7, block_words=16, shard_blocks=10)
     blocks, copies, usage = mix.blocks().collect(), mix.documents().collect(), dicts_of(mix.usage())
     in_blocks = Counter(word for block in blocks for word in block.words)
     assert in_blocks == Counter(word for row in copies for word in words_of(row.text))
@@ -95,7 +98,8 @@ def test_counts_per_shard_are_multinomial(spark):
     docs = numbered(spark, [("ab"[n % 2], 1000) for n in range(40)])
     mix = mix_sources(docs, named_weights({"a": 3, "b": 1}), block_words=1, shard_blocks=100)
     early = mix.spans.where("shard < 380").groupBy("shard")
-    slots, of_a = np.array(rows_of(early.agg(F.count("*"), F.count_if(F.col("source_no") == 0))))[:, 1:].T
+    counts = rows_of(early.agg(F.count("*"), F.count_if(F.col("source_no") == 0)))
+    _, slots, of_a = np.array(counts).T
     assert set(slots) == {100} and of_a.mean() == pytest.approx(75, abs=1)
     assert of_a.var() == pytest.approx(100 * 0.75 * 0.25, rel=0.25)
 

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shelfmill.llm.queries import byte_pair_codec, read_documents
 from shelfmill.llm.staging import staged
-from tests.llm.support import COLUMNS, ODD_TEXTS, corpus, edited, prose, table, with_clashes, words_of
+from tests.llm.support import (
+    COLUMNS,
+    ODD_TEXTS,
+    corpus,
+    edited,
+    prose,
+    table,
+    with_clashes,
+    words_of,
+)
 from tests.support import rows_of, table_rows
 
 
@@ -22,16 +31,19 @@ def results(spark, docs, data_dir):
 
 def test_each_stage_takes_effect(spark, sample_dir):
     # Made up for the test: a text, a near copy of it, two lines twice, and an insult.
-    texts = [prose(1, 200), edited(prose(1, 200), 1, 2), "one\ntwo", "one\ntwo", "stupid idiot moron"]
+    text = prose(1, 200)
+    texts = [text, edited(text, 1, 2), "one\ntwo", "one\ntwo", "stupid idiot moron"]
     added = corpus(spark, texts, range(-5, 0))
     docs = read_documents(spark, sample_dir).unionByName(added)
     *stages, encoded = results(spark, docs, sample_dir)
-    polite, shortened, distinct, mixed = [rows_of(rows, "doc_id", "text", "n_chars") for rows in stages]
+    columns = "doc_id", "text", "n_chars"
+    polite, shortened, distinct, mixed = [rows_of(rows, *columns) for rows in stages]
 
     def added_ids(rows):
         return [row[0] for row in rows if row[0] < 0]
 
-    assert list(map(added_ids, [polite, shortened, distinct])) == [[-5, -4, -3, -2], [-5, -4, -3], [-5, -3]]
+    assert added_ids(polite) == [-5, -4, -3, -2]
+    assert (added_ids(shortened), added_ids(distinct)) == ([-5, -4, -3], [-5, -3])
     clean = {row["doc_id"] for row in table_rows(sample_dir, "labels") if row["toxic"] == 0}
     assert len(clean & {row[0] for row in polite}) >= 0.99 * len(clean)
     assert all(len(text) == n_chars for _, text, n_chars in shortened + mixed)
@@ -45,7 +57,8 @@ def test_each_stage_takes_effect(spark, sample_dir):
 
 def test_odd_rows_pass_through(spark, tiny_dir):
     rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
-    docs = with_clashes(table(spark, COLUMNS, [*rows, *rows, (None, prose(1, 50_000), "en", "a", 1)]))
+    long = (None, prose(1, 50_000), "en", "a", 1)
+    docs = with_clashes(table(spark, COLUMNS, [*rows, *rows, long]))
     _, shortened, distinct, _, encoded = results(spark, docs, tiny_dir)
     assert (shortened.count(), distinct.count()) == (17, 12)
     assert {row.doc_id for row in encoded.collect()} == {None, 3, 4, 5, 6, 7}

@@ -37,7 +37,8 @@ def outcomes(docs, **options):
 
 
 def test_the_corpus_matches_brute_force(spark, sample_dir):
-    ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")))
+    documents = table_rows(sample_dir, "documents")
+    ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in documents))
     sizes = [len(text.encode()) for text in texts]
     assert rows_of(repeated_substrings(spark, sample_dir)) == [
         (n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
@@ -72,7 +73,8 @@ def test_edges_overlaps_and_long_texts(spark, either_way):
 def test_repetitive_texts_and_hot_anchors(spark, length, max_segments):
     chance = random.Random(length)
     phrases = [prose(seed, length // 12 + 1) for seed in range(3)]
-    texts = ["".join(chance.choices([*phrases, "a", "b"], k=chance.randint(0, 30))) for _ in range(150)]
+    parts = [*phrases, "a", "b"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(150)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         found = outcomes(corpus(spark, texts), length=length, max_segments=max_segments)
     assert found == list(brute_force(texts, length))
@@ -88,7 +90,10 @@ def test_repeated_rows_null_ids_and_other_columns(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff" * 30]), max_size=20), st.integers(8, 100))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff" * 30]), max_size=20),
+    st.integers(8, 100),
+)
 def test_pointers_are_places_in_the_suffix_array(parts, depth):
     data = b"".join(parts)
     prefixes = [data[start : start + depth].ljust(depth, b"\0") for start in range(len(data) + 1)]

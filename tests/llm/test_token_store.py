@@ -53,7 +53,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, library, texts):
 def test_a_tokenizer_that_keeps_white_space_and_needs_wide_ids():
     path, text = tokenizer_file("byte_bpe_50k.json"), " Two  words\n"
     [data] = TextEncoder(path, end_id=70_000).serialize(pa.array([text]))
-    assert np.frombuffer(data, "<u4").tolist() == [*Tokenizer.from_file(path).encode(text).ids, 70_000]
+    expected = Tokenizer.from_file(path).encode(text).ids
+    assert np.frombuffer(data, "<u4").tolist() == [*expected, 70_000]
 
 
 def test_odd_rows(spark, tmp_path, encoder, library):
@@ -74,15 +75,17 @@ def test_corpora_with_nothing_to_train_on(spark, tmp_path, encoder, texts):
     assert len(read_token_store(spark, str(tmp_path)).collect()) == len(texts)
 
 
-def test_one_document_is_one_frame_under_the_shared_dictionary(spark, sample_dir, tmp_path, encoder):
-    write_token_store(read_documents(spark, sample_dir), str(tmp_path), encoder, sample_documents=400)
+def test_a_document_is_one_frame_under_the_shared_dictionary(spark, sample_dir, tmp_path, encoder):
+    docs = read_documents(spark, sample_dir)
+    write_token_store(docs, str(tmp_path), encoder, sample_documents=400)
     dictionary = zstandard.ZstdCompressionDict((tmp_path / "dictionary.zstd").read_bytes())
     short = pq.read_table(tmp_path / "index", filters=[("n_tokens", "<", 300)]).to_pylist()
     plain = []
     for entry in short:
         with open(tmp_path / "shards" / entry["shard"], "rb") as shard:
             shard.seek(entry["offset"])
-            plain.append(zstandard.ZstdDecompressor(dictionary).decompress(shard.read(entry["length"])))
+            frame = shard.read(entry["length"])
+        plain.append(zstandard.ZstdDecompressor(dictionary).decompress(frame))
     alone = sum(len(zstandard.compress(data)) for data in plain)
     assert dictionary.dict_id() and sum(entry["length"] for entry in short) < 0.9 * alone
 
@@ -96,7 +99,8 @@ def test_stray_shards_are_ignored_and_a_wrong_dictionary_is_refused(spark, tmp_p
     # Both files are made up for the test: what a lost task might leave, and a damaged dictionary.
     (tmp_path / "shards" / "00000000-lost.bin").write_bytes(b"half a shard")
     assert len(read_token_store(spark, str(tmp_path)).collect()) == 2
-    assert json.loads((tmp_path / "manifest.json").read_text())["tokenizer_sha256"] == encoder.sha256
+    manifest = json.loads((tmp_path / "manifest.json").read_text())
+    assert manifest["tokenizer_sha256"] == encoder.sha256
     (tmp_path / "dictionary.zstd").write_bytes(b"something else")
     with pytest.raises(ValueError, match="dictionary"):
         read_token_store(spark, str(tmp_path))

@@ -61,17 +61,20 @@ def test_later_models_learn_from_predictions_out_of_fold(training, monkeypatch):
 
 
 def test_held_out_documents_of_the_corpus(spark, sample_dir):
-    docs, labels = read_documents(spark, sample_dir), spark.read.parquet(input_path(sample_dir, "labels"))
+    docs = read_documents(spark, sample_dir)
+    labels = spark.read.parquet(input_path(sample_dir, "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
     scored = with_toxicity(docs, fit_chain(docs, labels.where(~is_held_out), ["toxic"]))
-    score, truth = np.array(rows_of(scored.join(labels.where(is_held_out), "doc_id"), "toxicity.toxic", "toxic")).T
+    judged = scored.join(labels.where(is_held_out), "doc_id")
+    score, truth = np.array(rows_of(judged, "toxicity.toxic", "toxic")).T
     assert ((score >= 0.5) == truth).mean() >= 0.93 and (score[truth == 0] < 0.5).mean() >= 0.98
 
 
 def test_the_query_scores_every_document(spark, sample_dir):
     flagged = dict(rows_of(toxicity_scores(spark, sample_dir), "doc_id", "is_toxic"))
     assert len(flagged) == len(table_rows(sample_dir, "documents"))
-    assert np.mean([flagged[row["doc_id"]] == row["toxic"] for row in table_rows(sample_dir, "labels")]) > 0.96
+    labels = table_rows(sample_dir, "labels")
+    assert np.mean([flagged[row["doc_id"]] == row["toxic"] for row in labels]) > 0.96
 
 
 def test_odd_rows_stay_and_whole_texts_count(spark, chain):
@@ -90,7 +93,8 @@ def test_odd_labels_and_empty_tables(spark):
     labels = with_clashes(table(spark, LABELS, rows))
     [found] = fit_chain(docs, labels, CATEGORIES).probabilities(pa.array(["b"]))
     assert (found >= 0.5).tolist() == [False, False, True]
-    for untrained in (fit_chain(docs.limit(0), labels, ["toxic"]), fit_chain(docs, labels.limit(0), ["toxic"])):
+    for inputs in ((docs.limit(0), labels), (docs, labels.limit(0))):
+        untrained = fit_chain(*inputs, ["toxic"])
         assert drop_toxic(docs, untrained, ["toxic"]).count() == 5
         assert with_toxicity(docs.limit(0), untrained).collect() == []
 
