@@ -28,7 +28,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Texts without words stay."""
+    """Keep one row, with the smallest id, of each group of near copies. Wordless texts stay."""
     return drop_near_duplicates(docs)
 
 
