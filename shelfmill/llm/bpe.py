@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.llm.batches import SLICE_BYTES, as_list, list_array, offsets_of, slices, text_slices
 from shelfmill.llm.rank_queue import merge_pairs
+from shelfmill.llm.shipping import broadcast_model
 from shelfmill.llm.vocabularies import PieceCache
 
 # The usual pre-tokens of byte-level BPE: contractions, words, numbers, other signs, white space.
@@ -71,7 +72,7 @@ class BytePairCodec:
     """A :class:`Vocabulary` on every executor, applied to columns."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
-        self.vocabulary = spark.sparkContext.broadcast(vocabulary)
+        self.vocabulary = broadcast_model(spark, vocabulary)
 
     def with_ids(self, docs: DataFrame) -> DataFrame:
         """Add the ``ids`` of ``text`` to every row, in place of any column of that name."""

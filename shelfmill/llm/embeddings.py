@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfmill.llm.batches import list_array, slices
 from shelfmill.llm.forest import NO_CLIQUE, Forest, fit_forest, unit_rows
 from shelfmill.llm.linking import TILE, tiled, with_kin
+from shelfmill.llm.shipping import broadcast_model
 from shelfmill.llm.staging import staged
 from shelfmill.operators.joins import join_lookup
 
@@ -88,7 +89,7 @@ def _fit(
 
 def _routed(nodes: DataFrame, forest: Forest) -> DataFrame:
     """Add each node's ``leaves`` and its ``clique``, a negative number or null."""
-    shared = nodes.sparkSession.sparkContext.broadcast(forest)
+    shared = broadcast_model(nodes.sparkSession, forest)
 
     @F.arrow_udf("leaves array<long>, clique long")
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

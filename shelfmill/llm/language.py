@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfmill.llm.batches import as_list, list_array, offsets_of, ranges, run_starts, text_slices
 from shelfmill.llm.documents import unwrapped, wrapped
 from shelfmill.llm.scripts import SCRIPTS, code_points
+from shelfmill.llm.shipping import broadcast_model, ship_library
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 8192
@@ -151,6 +152,7 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = 5000) -> La
     Of a language with more than ``documents_per_language`` rows, about that many are chosen by a
     hash of their text. Without any rows, the model calls every text ``und``.
     """
+    ship_library(labelled.sparkSession)
     rows = labelled.select("text", "lang").dropna()
     sizes = dict(sorted(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
     if len(sizes) > MAX_LANGUAGES:
@@ -188,7 +190,7 @@ def identify_languages(
     A text that is null or has no letter gets ``und``, 0 and no spans. In a script that no learned
     language uses, all of them are candidates.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
     slice_bytes = 2**24 // max(len(model.languages), 8)
 
     @F.arrow_udf(_RESULT)

@@ -49,6 +49,7 @@ from shelfmill.llm.batches import (
     text_slices,
 )
 from shelfmill.llm.documents import KEY, key_columns
+from shelfmill.llm.shipping import broadcast_model, ship_library
 from shelfmill.llm.vocabularies import PieceCache
 from shelfmill.operators.joins import join_lookup
 from shelfmill.sources.folders import Folder
@@ -187,7 +188,7 @@ def write_token_store(
         file.write(dictionary)
 
     files = _Files(folder.uri, dictionary, encoder.id_type)
-    shared_encoder = spark.sparkContext.broadcast(encoder)
+    shared_encoder = broadcast_model(spark, encoder)
     rows = docs.select(F.col("doc_id").cast("long"), "text", *key_columns())
     in_order = rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
     in_order.mapInArrow(
@@ -211,6 +212,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     A filter on ``doc_id`` reaches the index, and only the frames that pass it are read.
     """
+    ship_library(spark)
     folder = Folder(spark, path)
     manifest = json.loads(folder.read_text(_MANIFEST))
     with _open(folder.uri, _DICTIONARY) as file:
