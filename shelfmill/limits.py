@@ -8,8 +8,8 @@ GROUP_VALUES = "spark.shelfmill.maxGroupValues"
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a lookup table is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+    """The measured size up to which a lookup table is broadcast; by default, Spark's own limit."""
+    return int(spark.conf.get(BROADCAST_BYTES, None) or spark._jconf.autoBroadcastJoinThreshold())
 
 
 def max_key_rows(spark: SparkSession) -> int:

@@ -21,12 +21,14 @@ class Lookup:
     """A table with at most one row per key, computed once and measured, to join many rows to.
 
     If it is small it is broadcast. Otherwise only its entries for the most frequent keys are, so
-    the rows of those keys stay where they are and the remaining rows shuffle evenly.
+    the rows of those keys stay where they are and the remaining rows shuffle evenly. Finding them
+    takes a pass over the rows, unless the entries have ``counted`` them already, in that column.
     """
 
-    def __init__(self, entries: DataFrame, keys: Sequence[str]):
+    def __init__(self, entries: DataFrame, keys: Sequence[str], counted: str | None = None):
         self.entries, found = measured_checkpoint(entries, size=F.sum(_row_bytes(entries)))
         self.keys = keys
+        self._counted = counted
         size = found["size"] or 0
         self.is_empty = size == 0
         self.is_small = size <= max_broadcast_bytes(entries.sparkSession)
@@ -48,7 +50,10 @@ class Lookup:
     def _hot_keys(self, rows: DataFrame) -> DataFrame | None:
         """The most frequent keys of the rows, as many as can be broadcast with their entries."""
         keys, by_heat = self.keys, F.desc("_rows")
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        if self._counted:
+            sizes = self.entries.select(*keys, F.col(self._counted).alias("_rows"))
+        else:
+            sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         hot = sizes.where(F.col("_rows") > max_key_rows(rows.sparkSession))
         hottest, found = measured_checkpoint(hot.orderBy(by_heat).limit(HOT_KEYS), n=F.count("*"))
         if not found["n"]:

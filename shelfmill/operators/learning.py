@@ -210,7 +210,8 @@ def _ridge(examples: DataFrame, error: float, min_gain: float) -> DataFrame:
     postings = checkpoint(uses.select("example", "term"))
 
     while True:
-        moved = join_lookup(postings, terms.select("term", "direction"), ["term"])
+        directions = Lookup(terms.select("term", "direction", "curvature"), ["term"], "curvature")
+        moved = directions.join(postings)
         shifts = moved.withColumn("shift", F.sum(direction).over(Window.partitionBy("example")))
         pushed = terms.join(shifts.groupBy("term").agg(F.sum("shift").alias("push")), "term")
         terms, sums = measured_checkpoint(

@@ -130,7 +130,7 @@ def _similar_wordings(profiles: Lookup, min_overlap: float) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min_by("id", "plainness").alias("anchor"))
         .where(F.col("size") > 1)
     )
-    anchored = checkpoint(join_lookup(members, anchors, ["block"]))
+    anchored = checkpoint(Lookup(anchors, ["block"], counted="size").join(members))
     in_line = with_previous(anchored, ["block"], ["lead", "plainness", "id"], [])
     partners = in_line.select("id", F.explode(F.array("anchor", "previous.id")).alias("other"))
     pairs = partners.where(F.col("id") != F.col("other")).select(
