@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfmill.llm.documents import KEY, key_columns, unwrapped, wrapped
 from shelfmill.llm.rolling import bind, indices, rolling_hashes
 from shelfmill.llm.staging import staged
-from shelfmill.operators.joins import join_lookup
+from shelfmill.operators.joins import Lookup
 
 _TWO_FILLED_LINES = r"\S[^\S\n]*\n\s*\S"
 
@@ -67,7 +67,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         .where(F.col("chunk").rlike(_TWO_FILLED_LINES))
         .withColumn("hash", F.xxhash64("chunk"))
     )
-    marked = join_lookup(wrapped(docs, *key_columns()), _repeats(chunks), KEY, "left")
+    marked = wrapped(docs, *key_columns()).join(staged(_repeats(chunks)), list(KEY), "left")
 
     def remaining(own: Column) -> Column:
         kept = F.array_except(indices(F.lit(0), F.size(own)), F.col("repeats"))
@@ -86,9 +86,9 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
 
 def _repeats(chunks: DataFrame) -> DataFrame:
     """Per document that has any, the positions of the chunks whose bytes occur earlier."""
-    frequent = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    frequent = Lookup(chunks.groupBy("hash").count().where("count > 1"), ["hash"], counted="count")
     lines = (F.regexp_count("chunk", F.lit("\n")) + 1).alias("lines")
-    suspects = staged(join_lookup(chunks, frequent, ["hash"], "left_semi").select("*", lines))
+    suspects = staged(frequent.join(chunks, "left_semi").select("*", lines))
 
     occurrence = [*KEY, "position", "lines"]
     firsts = suspects.groupBy("hash", "chunk").agg(F.min(F.struct(*occurrence)).alias("first"))
