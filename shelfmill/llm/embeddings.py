@@ -18,9 +18,12 @@ from shelfmill.llm.forest import NO_CLIQUE, Forest, fit_forest, unit_rows
 from shelfmill.llm.linking import TILE, tiled, with_kin
 from shelfmill.llm.shipping import broadcast_model
 from shelfmill.llm.staging import staged
+from shelfmill.operators.grouping import union_all
 from shelfmill.operators.joins import join_lookup
 
 _ROUTED_ROWS = 2048
+# Leaves are worked through in passes, so that the disk needed doesn't grow with the forest.
+_COPIES_PER_PASS = 4
 
 
 def near_duplicate_vectors(
@@ -62,7 +65,7 @@ def near_duplicate_vectors(
     )
     forest = _fit(nodes, threshold, recall, leaf_size, sample_size, seed)
     routed = staged(_routed(nodes, forest))
-    found = staged(_compared(routed, threshold, 2 * leaf_size))
+    found = _compared(routed, threshold, 2 * leaf_size)
 
     component_id = F.coalesce("component_id", "vec_id")
     summary = _summed_up(routed, found)
@@ -120,8 +123,13 @@ def _compared(routed: DataFrame, threshold: float, capacity: int) -> DataFrame:
     cell = F.explode("leaves").alias("cell")
     kin = F.col("clique").alias("kin")
     members = routed.select(cell, kin, "node", "weight", "leaves", "embedding")
-    tiles = tiled(members, F.lit(1), capacity).groupBy(*TILE)
-    return tiles.applyInArrow(compare, "node long, links long, root long")
+    tiles, parts = tiled(members, F.lit(1), capacity), []
+    copies = routed.agg(F.avg(F.size("leaves"))).first()[0] or 1
+    passes = math.ceil(copies / _COPIES_PER_PASS)
+    for turn in range(passes):
+        own = tiles.where(F.pmod(F.xxhash64("cell"), F.lit(passes)) == turn).groupBy(*TILE)
+        parts.append(staged(own.applyInArrow(compare, "node long, links long, root long")))
+    return union_all(*parts)
 
 
 def _summed_up(routed: DataFrame, found: DataFrame) -> DataFrame:
