@@ -24,7 +24,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -59,6 +59,7 @@ _NUMBERS = ("doc_id", "offset", "length", "start_in_shard", "n_tokens")
 _INDEX = pa.schema([("shard", pa.string()), *[(name, pa.int64()) for name in _NUMBERS]])
 # A dictionary helps most at the start of a frame, so that is the part it is trained on.
 _SAMPLE_CHARACTERS = 8192
+_WORDS_PER_CALL = 128
 _SPACING_PROBE = " Two  words,\tit's 12\r\n\N{COMBINING ACUTE ACCENT} ΟΔΟΣ\v漢字 \f(end) "
 
 
@@ -83,7 +84,9 @@ class TextEncoder:
         highest = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = "<u2" if highest < 2**16 else "<u4"
         whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_space = whole == b"".join(words)
+        self._drops_space = whole == b"".join(words) and self._tokenizer.token_to_id("\n") is None
+        if self._drops_space:
+            self._tokenizer.add_special_tokens(["\n"])
 
     def serialize(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text and the end id, as bytes. Null is an empty text."""
@@ -91,20 +94,30 @@ class TextEncoder:
         if not self._drops_space:
             return [ids + end for ids in self._encode(as_list(texts.fill_null("")))]
         words = split_words(texts)
-        packed = pa.array(self._cache.ids_of(as_list(words.spellings), self._encode), pa.binary())
-        joined = pc.binary_join(list_array(words.counts, packed.take(words.indices)), b"")
-        return [ids + end for ids in as_list(joined)]
+        packed = self._cache.ids_of(as_list(words.spellings), self._encode_words)
+        lists = list_array(words.counts, pa.array(packed, pa.binary()).take(words.indices))
+        return [ids + end for ids in as_list(pc.binary_join(lists, b""))]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        # Spark gives a task one core, whereas the library would take all of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        packed = []
-        for start in range(0, len(texts), 512):
-            group = texts[start : start + 512]
-            found = self._tokenizer.encode_batch_fast(group, add_special_tokens=False)
-            packed += [np.array(encoding.ids, self.id_type).tobytes() for encoding in found]
+        return [self._ids(text).astype(self.id_type).tobytes() for text in texts]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Many words go into one call, parted by a line feed that was made a token for this."""
+        packed, line_feed = [], self._tokenizer.token_to_id("\n")
+        for group in batched(words, _WORDS_PER_CALL):
+            ids = self._ids("\n".join(["", *group, ""]))
+            stored = ids.astype(self.id_type)
+            data, width = stored.tobytes(), stored.itemsize
+            breaks = (np.flatnonzero(ids == line_feed) * width).tolist()
+            packed += [data[before + width : after] for before, after in pairwise(breaks)]
         return packed
 
+    def _ids(self, text: str) -> np.ndarray:
+        # Spark gives a task one core, whereas the library would start threads for all of them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
 
 @dataclass(frozen=True)
 class _Files:
