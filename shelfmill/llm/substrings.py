@@ -26,7 +26,7 @@ from shelfmill.llm.rolling import bind, indices
 from shelfmill.llm.shipping import ship_library
 from shelfmill.llm.staging import staged
 from shelfmill.llm.suffixes import GRAM, anchored_segments, bucket_pointers
-from shelfmill.operators.joins import Lookup, by_group_size, join_lookup
+from shelfmill.operators.joins import by_group_size
 
 _OCCURRENCE = (*KEY, "start")
 _SEGMENT = "place long, variant int, start int, windows short, anchor long"
@@ -54,11 +54,11 @@ def remove_repeated_substrings(
     ship_library(docs.sparkSession)
     as_bytes = text_or_empty().cast("binary").alias("text")
     texts = docs.select(*key_columns(), F.lit(0).alias("start"), as_bytes)
-    settled = Lookup(staged(_united(_under_unique_anchors(texts, length))), KEY)
+    settled = staged(_united(_under_unique_anchors(texts, length)))
 
-    passages = settled.join(texts, "left").select(*KEY, "text", F.inline(_outside(length)))
+    spans = texts.join(settled, list(KEY), "left").select(*KEY, "text", F.inline(_outside(length)))
     text = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text")
-    segments = passages.select(*_OCCURRENCE, text).mapInArrow(
+    segments = staged(spans.select(*_OCCURRENCE, text)).mapInArrow(
         partial(_segments, length=length, with_text=True), f"{_SEGMENT}, text binary"
     )
     fresh = by_group_size(
@@ -69,9 +69,10 @@ def remove_repeated_substrings(
         partial(_sorted_by_shuffle, length=length),
     )
 
-    edges = staged(_united(settled.entries.unionByName(fresh)))
-    marked = join_lookup(wrapped(docs, *key_columns(), as_bytes), edges, KEY, "left")
-    spanned = marked.withColumn("removed", bind(_outside(length), _merged))
+    edges = staged(_united(settled.unionByName(fresh)))
+    marked = wrapped(docs, *key_columns()).join(edges, list(KEY), "left")
+    own_bytes = marked.withColumn("text", F.col("row.text")).withColumn("text", as_bytes)
+    spanned = own_bytes.withColumn("removed", bind(_outside(length), _merged))
     return unwrapped(spanned, {"removed": F.col("removed"), "kept": bind(F.col("removed"), _rest)})
 
 
