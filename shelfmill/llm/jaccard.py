@@ -42,6 +42,8 @@ from shelfmill.llm.staging import staged
 from shelfmill.operators.joins import Lookup, join_lookup
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Blocks that don't meet each other cost only a copy of the first node each, so they can be small.
+_FIRST_BLOCK_TEXTS = 64
 
 
 def near_duplicate_groups(
@@ -148,15 +150,15 @@ class _Join:
         alone = owners.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
         sizes = texts.select("node", "size").join(alone, "node", "left")
         hopeful = sizes.where(_reaches(F.col("size") - F.zeroifnull("alone"), self.threshold))
-        nodes = staged(hopeful.select("node"))
-        return join_lookup(texts.select("node", "size", "text"), nodes, ["node"])
+        return texts.select("node", "size", "text").join(staged(hopeful), "node", "left_semi")
 
     def connect(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """Give one ``kin`` to all nodes that links between ``texts`` connect."""
         members = staged(self._members(texts))
         # A text costs something however short it is, and a block takes several however long.
         load = F.least(F.col("size") + self.capacity // 2048, F.lit(self.capacity // 4 + 1))
-        blocks = members.groupBy("cell").agg(F.ceil(F.sum(load) / self.capacity).alias("blocks"))
+        needed = F.greatest(F.sum(load) / self.capacity, F.count("*") / _FIRST_BLOCK_TEXTS)
+        blocks = members.groupBy("cell").agg(F.ceil(needed).alias("blocks"))
         divided = Lookup(blocks.where("blocks > 1"), ["cell"])
 
         count = F.coalesce("blocks", F.lit(1))
@@ -199,7 +201,8 @@ class _Join:
         from_the_end = Window.partitionBy("node").orderBy(F.desc("n"), "shingle")
         remaining, of_smaller = F.col("remaining"), 2 * self.threshold / (1 + self.threshold)
         fronts = staged(
-            join_lookup(postings, shared, ["shingle"])
+            Lookup(shared, ["shingle"], counted="n")
+            .join(postings)
             .withColumn("remaining", F.row_number().over(from_the_end).cast("long"))
             .where(_reaches(remaining, self.threshold))
             .select("shingle", "node", "size", _reaches(remaining, of_smaller).alias("is_indexed"))
@@ -207,7 +210,9 @@ class _Join:
         first_node = F.min(F.when(F.col("is_indexed"), F.col("node"))).alias("cell")
         cells = fronts.groupBy("shingle").agg(first_node, F.count("*").alias("n"))
         return (
-            join_lookup(fronts, cells.where("n > 1 AND cell IS NOT NULL").drop("n"), ["shingle"])
+            Lookup(cells.where("n > 1"), ["shingle"], counted="n")
+            .join(fronts)
+            .dropna(subset="cell")
             .groupBy("cell", "node", "size")
             .agg(F.max("is_indexed").alias("is_indexed"))
         )

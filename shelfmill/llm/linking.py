@@ -21,13 +21,15 @@ def tiled(members: DataFrame, load: Column, capacity: int) -> DataFrame:
     per_kin = members.groupBy("cell", "kin").agg(F.sum(load).alias("load"))
     largest = F.max(F.when(F.col("kin").isNotNull(), F.struct("load", "kin")))
     inside = F.zeroifnull(largest["load"])
-    divided = per_kin.groupBy("cell").agg(
-        (F.sum("load") > capacity).alias("is_divided"),
+    outside = F.sum("load") - inside
+    # The largest kin's blocks needn't outweigh the others that they meet, and then tasks stay even.
+    inner_capacity = F.least(F.greatest(outside, F.lit(capacity / 16)), F.lit(capacity))
+    blocks = per_kin.groupBy("cell").agg(
         largest["kin"].alias("largest_kin"),
-        F.ceil(inside / capacity).alias("inner"),
-        F.ceil((F.sum("load") - inside) / capacity).alias("outer"),
+        F.ceil(inside / inner_capacity).alias("inner"),
+        F.ceil(outside / capacity).alias("outer"),
     )
-    rows = join_lookup(members, divided.where("is_divided"), ["cell"], "left")
+    rows = join_lookup(members, blocks.where("inner > 1 OR outer != 1"), ["cell"], "left")
 
     inner, outer = F.zeroifnull("inner"), F.coalesce("outer", F.lit(1))
     is_inner, lot = F.col("kin") == F.col("largest_kin"), F.xxhash64("node")
