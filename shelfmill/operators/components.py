@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.operators.joins import Lookup
-from shelfmill.sources.workspace import checkpoint, loop_checkpoint
+from shelfmill.sources.workspace import checkpoint, loop_checkpoint, scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,20 +25,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.struct(F.col("id").alias("node"), F.col("other").alias("neighbour")),
         F.struct(F.col("other").alias("node"), F.col("id").alias("neighbour")),
     )
-    edges = _proper_edges(links.select(F.inline(both_ways)))
-    members = edges.select(F.col("node").alias("id"), "node")
-    for seed in count():
-        if edges.isEmpty():
-            break
-        best = F.min(F.least(_rank("node", seed), _rank("neighbour", seed)))
-        leaders = Lookup(edges.groupBy("node").agg(best["id"].alias("leader")), ["node"])
-        if seed == 0:
-            members = leaders.entries.selectExpr("node AS id", "leader AS node")
-        else:
-            members = _follow(members, leaders)
-        # Edges are listed both ways, so after one end is renamed the two can swap places.
-        swapped = _follow(edges, leaders).selectExpr("neighbour AS node", "node AS neighbour")
-        edges = _proper_edges(_follow(swapped, leaders))
+    with scratch_folder(links.sparkSession) as scratch:
+        edges = _proper_edges(links.select(F.inline(both_ways)), scratch)
+        members = edges.select(F.col("node").alias("id"), "node").limit(0)
+        for seed in count():
+            if edges.isEmpty():
+                break
+            best = F.min(F.least(_rank("node", seed), _rank("neighbour", seed)))
+            leaders = Lookup(edges.groupBy("node").agg(best["id"].alias("leader")), ["node"])
+            if seed == 0:
+                members = leaders.entries.selectExpr("node AS id", "leader AS node")
+            else:
+                members = _follow(members, leaders)
+            # Edges are listed both ways, so after one end is renamed the two can swap places.
+            swapped = _follow(edges, leaders).selectExpr("neighbour AS node", "node AS neighbour")
+            edges = _proper_edges(_follow(swapped, leaders), scratch)
     return members.withColumnRenamed("node", "component")
 
 
@@ -55,5 +56,5 @@ def _follow(rows: DataFrame, leaders: Lookup) -> DataFrame:
     return moved if leaders.is_small else checkpoint(moved)
 
 
-def _proper_edges(edges: DataFrame) -> DataFrame:
-    return loop_checkpoint(edges.where(F.col("node") != F.col("neighbour")).distinct())
+def _proper_edges(edges: DataFrame, folder: str) -> DataFrame:
+    return loop_checkpoint(edges.where(F.col("node") != F.col("neighbour")).distinct(), folder)

@@ -8,7 +8,7 @@ from shelfmill.functions.times import utc_day, utc_hour
 from shelfmill.operators.extraction import fetched_pages, load_rules, scan_pages, with_shop
 from shelfmill.operators.grouping import first_per_key
 from shelfmill.operators.joins import join_lookup
-from shelfmill.sources.workspace import checkpoint, loop_checkpoint
+from shelfmill.sources.workspace import checkpoint, loop_checkpoint, scratch_folder
 
 # The HTTP statuses after which another attempt may succeed.
 RETRY_STATUSES = (408, 429, 500, 502, 503, 504, 522, 524)
@@ -127,21 +127,24 @@ def category_walks(
     links = _page_links(pages, shops, selector_rules)
     dead_end = F.when(F.col("next_url").isNull(), "last").when(F.col("next_id").isNull(), "missing")
     with_category = join_lookup(links, first_pages, ["source", "url"], "left")
-    trails = _trails(with_category, F.array("page_id"), dead_end, F.col("next_id"))
+    started = _trails(with_category, F.array("page_id"), dead_end, F.col("next_id"))
 
     is_walk = F.col("category").isNotNull()
-    while not trails.where(is_walk & F.col("stop").isNull()).isEmpty():
-        onward = F.struct("trail", "stop", "next_id").alias("onward")
-        by_first_page = trails.select(F.col("page_id").alias("next_id"), onward)
-        joined = join_lookup(trails, by_first_page, ["next_id"], "left")
-        trails = _trails(
-            joined,
-            F.coalesce(F.concat("trail", "onward.trail"), "trail"),
-            F.coalesce("stop", "onward.stop"),
-            F.col("onward.next_id"),
-        )
-
-    steps = trails.where(is_walk).select("*", F.posexplode("trail").alias("index", "reached"))
+    with scratch_folder(pages.sparkSession) as scratch:
+        trails = loop_checkpoint(started, scratch)
+        while not trails.where(is_walk & F.col("stop").isNull()).isEmpty():
+            onward = F.struct("trail", "stop", "next_id").alias("onward")
+            by_first_page = trails.select(F.col("page_id").alias("next_id"), onward)
+            doubled = _trails(
+                join_lookup(trails, by_first_page, ["next_id"], "left"),
+                F.coalesce(F.concat("trail", "onward.trail"), "trail"),
+                F.coalesce("stop", "onward.stop"),
+                F.col("onward.next_id"),
+            )
+            trails = loop_checkpoint(doubled, scratch)
+        walks = checkpoint(trails.where(is_walk))
+
+    steps = walks.select("*", F.posexplode("trail").alias("index", "reached"))
     page_no = F.col("index") + 1
     return steps.select(
         F.col("page_id").alias("start_page_id"),
@@ -177,13 +180,11 @@ def _trails(pages: DataFrame, visited: Column, stop: Column, next_id: Column) ->
         .when(F.size(unique) < F.size(visited), "loop")
         .otherwise(stop)
     )
-    return loop_checkpoint(
-        pages.select(
-            "page_id",
-            "category",
-            "max_pages",
-            F.slice(unique, 1, limit).alias("trail"),
-            stop.alias("stop"),
-            F.when(stop.isNull(), next_id).alias("next_id"),
-        )
+    return pages.select(
+        "page_id",
+        "category",
+        "max_pages",
+        F.slice(unique, 1, limit).alias("trail"),
+        stop.alias("stop"),
+        F.when(stop.isNull(), next_id).alias("next_id"),
     )

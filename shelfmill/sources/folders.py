@@ -3,6 +3,7 @@
 import threading
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,5 +71,15 @@ class Folder:
             failure = FileExistsError if self.has(name) else OSError
             raise failure(f"Cannot create {self.uri}/{name}")
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it when the block ends."""
+        path = self._path(f"scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(path)
+        try:
+            yield path.toString()
+        finally:
+            self._files.delete(path, True)
+
     def _path(self, name: str):
         return self._path_type(self._root, name)

@@ -3,10 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shelfmill.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,6 +33,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder inside the shared one, for tables that nothing reads after the block."""
+    return Folder(spark, shared_folder(spark)).scratch()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
@@ -58,12 +66,12 @@ def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     return checkpoint(observed), results()
 
 
-def loop_checkpoint(rows: DataFrame) -> DataFrame:
+def loop_checkpoint(rows: DataFrame, folder: str) -> DataFrame:
     """:func:`checkpoint` for the rows that a loop joins with themselves again and again.
 
     A checkpoint inherits its plan's size estimate, which every such join squares, until planning
-    spends minutes on the arithmetic. A written table starts again from its true size.
+    spends minutes on the arithmetic. A table in ``folder`` starts again from its true size.
     """
-    path = new_folder(rows.sparkSession, "loop")
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

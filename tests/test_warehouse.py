@@ -142,6 +142,14 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert str(configured) in workspace.new_folder(spark, "job")
 
 
+def test_a_scratch_folder_takes_only_its_own_files_with_it(spark):
+    kept = workspace.checkpoint(spark.range(3))
+    with pytest.raises(OSError, match="made-up"), workspace.scratch_folder(spark) as scratch:
+        workspace.loop_checkpoint(kept, scratch)
+        raise OSError("made-up crash")
+    assert not Path(scratch.removeprefix("file:")).exists() and kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
