@@ -19,7 +19,8 @@ from shelfmill.llm.linking import TILE, tiled, with_kin
 from shelfmill.llm.shipping import broadcast_model
 from shelfmill.llm.staging import staged
 from shelfmill.operators.grouping import union_all
-from shelfmill.operators.joins import join_lookup
+from shelfmill.operators.joins import Lookup, join_lookup
+from shelfmill.sources.workspace import scratch_folder
 
 _ROUTED_ROWS = 2048
 # Leaves are worked through in passes, so that the disk needed doesn't grow with the forest.
@@ -53,23 +54,20 @@ def near_duplicate_vectors(
     is_usable = is_finite & F.exists(embedding, lambda component: component != 0)
     digest = F.struct(*[F.xxhash64(F.lit(half), embedding).alias(half) for half in ("low", "high")])
     rows = vectors.select("vec_id", embedding, F.when(is_usable, digest).alias("digest"))
-    nodes = staged(
-        rows.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(
-            F.first(embedding).alias("embedding"),
-            F.count("*").alias("weight"),
-            F.min("vec_id").alias("first"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
+    distinct = rows.dropna(subset="digest").groupBy("digest").agg(
+        F.first(embedding).alias("embedding"),
+        F.count("*").alias("weight"),
+        F.min("vec_id").alias("first"),
     )
-    forest = _fit(nodes, threshold, recall, leaf_size, sample_size, seed)
-    routed = staged(_routed(nodes, forest))
-    found = _compared(routed, threshold, 2 * leaf_size)
+    with scratch_folder(vectors.sparkSession) as scratch:
+        nodes = staged(distinct.withColumn("node", F.monotonically_increasing_id()), scratch)
+        forest = _fit(nodes, threshold, recall, leaf_size, sample_size, seed)
+        routed = staged(_routed(nodes, forest), scratch)
+        found = _compared(routed, threshold, 2 * leaf_size, scratch)
+        summary = Lookup(_summed_up(routed, found), ["digest"])
 
     component_id = F.coalesce("component_id", "vec_id")
-    summary = _summed_up(routed, found)
-    return join_lookup(rows.drop("embedding"), summary, ["digest"], "left").select(
+    return summary.join(rows.drop("embedding"), "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
@@ -108,7 +106,7 @@ def _routed(nodes: DataFrame, forest: Forest) -> DataFrame:
     return nodes.withColumn("route", route("embedding")).select(*nodes.columns, "route.*")
 
 
-def _compared(routed: DataFrame, threshold: float, capacity: int) -> DataFrame:
+def _compared(routed: DataFrame, threshold: float, capacity: int, scratch: str) -> DataFrame:
     """Per tile and node with links there: their total weight, and a node of the same group."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -128,7 +126,7 @@ def _compared(routed: DataFrame, threshold: float, capacity: int) -> DataFrame:
     passes = math.ceil(copies / _COPIES_PER_PASS)
     for turn in range(passes):
         own = tiles.where(F.pmod(F.xxhash64("cell"), F.lit(passes)) == turn).groupBy(*TILE)
-        parts.append(staged(own.applyInArrow(compare, "node long, links long, root long")))
+        parts.append(staged(own.applyInArrow(compare, "node long, links long, root long"), scratch))
     return union_all(*parts)
 
 

@@ -40,6 +40,7 @@ from shelfmill.llm.rolling import indices
 from shelfmill.llm.shipping import ship_library
 from shelfmill.llm.staging import staged
 from shelfmill.operators.joins import Lookup, join_lookup
+from shelfmill.sources.workspace import scratch_folder
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Blocks that don't meet each other cost only a copy of the first node each, so they can be small.
@@ -105,19 +106,15 @@ def _groups(docs: DataFrame, threshold: float, words: int, block_shingles: int)
     if not 0 < threshold <= 1 or words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
     ship_library(docs.sparkSession)
-    join = _Join(Fraction(threshold).limit_denominator(10**6), words, block_shingles)
-    texts = staged(
-        docs.groupBy(_digest())
-        .agg(
-            F.first("text").alias("text"),
-            F.min("doc_id").alias("first"),
-            F.count("*").alias("copies"),
-        )
-        .withColumns({"node": F.monotonically_increasing_id(), "size": join.size()})
-    ).where("size > 0")
-
-    nodes = texts.drop("text").withColumn("kin", F.col("node"))
-    nodes = staged(join.connect(nodes, staged(join.without_loners(texts))))
+    distinct = docs.groupBy(_digest()).agg(
+        F.first("text").alias("text"), F.min("doc_id").alias("first"), F.count("*").alias("copies")
+    )
+    with scratch_folder(docs.sparkSession) as scratch:
+        join = _Join(Fraction(threshold).limit_denominator(10**6), words, block_shingles, scratch)
+        added = {"node": F.monotonically_increasing_id(), "size": join.size()}
+        texts = staged(distinct.withColumns(added), scratch).where("size > 0")
+        nodes = texts.drop("text").withColumn("kin", F.col("node"))
+        nodes = staged(join.connect(nodes, join.without_loners(texts)))
     leader = F.min(F.struct(F.isnull("first").alias("lacks_id"), "first", "digest")).alias("leader")
     leaders = nodes.groupBy("kin").agg(leader, F.sum("copies").alias("rows")).where("rows > 1")
     return join_lookup(nodes, leaders, ["kin"], "left")
@@ -130,6 +127,7 @@ class _Join:
     threshold: Fraction
     words: int
     capacity: int
+    scratch: str
 
     def size(self) -> Column:
         @F.arrow_udf("long")
@@ -150,11 +148,12 @@ class _Join:
         alone = owners.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
         sizes = texts.select("node", "size").join(alone, "node", "left")
         hopeful = sizes.where(_reaches(F.col("size") - F.zeroifnull("alone"), self.threshold))
-        return texts.select("node", "size", "text").join(staged(hopeful), "node", "left_semi")
+        kept = texts.join(staged(hopeful, self.scratch), "node", "left_semi")
+        return staged(kept.select("node", "size", "text"), self.scratch)
 
     def connect(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """Give one ``kin`` to all nodes that links between ``texts`` connect."""
-        members = staged(self._members(texts))
+        members = staged(self._members(texts), self.scratch)
         # A text costs something however short it is, and a block takes several however long.
         load = F.least(F.col("size") + self.capacity // 2048, F.lit(self.capacity // 4 + 1))
         needed = F.greatest(F.sum(load) / self.capacity, F.count("*") / _FIRST_BLOCK_TEXTS)
@@ -173,7 +172,8 @@ class _Join:
         if divided.is_empty:
             return nodes
         unsettled = divided.join(members, "left_semi").join(nodes.select("node", "kin"), "node")
-        return with_kin(nodes, self._links(tiled(staged(unsettled), load, self.capacity), texts))
+        across = tiled(staged(unsettled, self.scratch), load, self.capacity)
+        return with_kin(nodes, self._links(across, texts))
 
     def _postings(self, texts: DataFrame, share: float = 1) -> DataFrame:
         """A row per node and shingle, for those in the lowest ``share`` of the hash range."""
@@ -205,7 +205,8 @@ class _Join:
             .join(postings)
             .withColumn("remaining", F.row_number().over(from_the_end).cast("long"))
             .where(_reaches(remaining, self.threshold))
-            .select("shingle", "node", "size", _reaches(remaining, of_smaller).alias("is_indexed"))
+            .select("shingle", "node", "size", _reaches(remaining, of_smaller).alias("is_indexed")),
+            self.scratch,
         )
         first_node = F.min(F.when(F.col("is_indexed"), F.col("node"))).alias("cell")
         cells = fronts.groupBy("shingle").agg(first_node, F.count("*").alias("n"))

@@ -15,6 +15,7 @@ from shelfmill.llm.documents import KEY, key_columns, unwrapped, wrapped
 from shelfmill.llm.rolling import bind, indices, rolling_hashes
 from shelfmill.llm.staging import staged
 from shelfmill.operators.joins import Lookup
+from shelfmill.sources.workspace import scratch_folder
 
 _TWO_FILLED_LINES = r"\S[^\S\n]*\n\s*\S"
 
@@ -67,7 +68,9 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         .where(F.col("chunk").rlike(_TWO_FILLED_LINES))
         .withColumn("hash", F.xxhash64("chunk"))
     )
-    marked = wrapped(docs, *key_columns()).join(staged(_repeats(chunks)), list(KEY), "left")
+    with scratch_folder(docs.sparkSession) as scratch:
+        repeats = staged(_repeats(staged(_suspects(chunks), scratch)))
+    marked = wrapped(docs, *key_columns()).join(repeats, list(KEY), "left")
 
     def remaining(own: Column) -> Column:
         kept = F.array_except(indices(F.lit(0), F.size(own)), F.col("repeats"))
@@ -84,12 +87,15 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     )
 
 
-def _repeats(chunks: DataFrame) -> DataFrame:
-    """Per document that has any, the positions of the chunks whose bytes occur earlier."""
+def _suspects(chunks: DataFrame) -> DataFrame:
+    """The chunks whose hash occurs more than once, each with its number of ``lines``."""
     frequent = Lookup(chunks.groupBy("hash").count().where("count > 1"), ["hash"], counted="count")
-    lines = (F.regexp_count("chunk", F.lit("\n")) + 1).alias("lines")
-    suspects = staged(frequent.join(chunks, "left_semi").select("*", lines))
+    lines = F.regexp_count("chunk", F.lit("\n")) + 1
+    return frequent.join(chunks, "left_semi").withColumn("lines", lines)
+
 
+def _repeats(suspects: DataFrame) -> DataFrame:
+    """Per document that has any, the positions of the chunks whose bytes occur earlier."""
     occurrence = [*KEY, "position", "lines"]
     firsts = suspects.groupBy("hash", "chunk").agg(F.min(F.struct(*occurrence)).alias("first"))
     later = suspects.select(*occurrence).subtract(firsts.select("first.*"))

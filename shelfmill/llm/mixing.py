@@ -17,6 +17,7 @@ from shelfmill.llm.documents import KEY, SPACE, WORD, key_columns, text_or_empty
 from shelfmill.llm.rolling import bind, indices
 from shelfmill.llm.staging import staged
 from shelfmill.operators.joins import Lookup
+from shelfmill.sources.workspace import scratch_folder
 
 _DOCUMENT = (*KEY, "source_no")
 _PLACEMENT = ("source_no", "offset", "size")
@@ -113,12 +114,14 @@ def mix_sources(
     if share < 0 or min(max_epochs, block_words, shard_blocks) < 1:
         raise ValueError("The share can't be negative; epochs, blocks and shards can't be empty")
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    sized = staged(docs.select("doc_id", *key_columns(), "source", size.alias("size")))
-    sources = Lookup(_quotas(_targets(sized, weight, share, max_epochs), block_words), ["source"])
-    totals = sources.entries.agg(*[F.zeroifnull(F.sum(name)) for name in ("documents", "draws")])
-    documents, draws = totals.first()
+    with scratch_folder(docs.sparkSession) as scratch:
+        sized = staged(docs.select("doc_id", *key_columns(), "source", size.alias("size")), scratch)
+        targets = _targets(sized, weight, share, max_epochs)
+        sources = Lookup(_quotas(targets, block_words), ["source"], counted="documents")
+        totals = [F.zeroifnull(F.sum(name)) for name in ("documents", "draws")]
+        documents, draws = sources.entries.agg(*totals).first()
+        placed = staged(_packed(sources.join(sized), math.isqrt(documents) + 1, seed))
 
-    placed = staged(_packed(sources.join(sized), math.isqrt(documents) + 1, seed))
     counts = _shard_counts(sources.entries, draws, shard_blocks, seed)
     slots = _slots(counts, block_words, seed)
     return Mix(docs, sources, placed, _spans(placed, slots, block_words))

@@ -1,21 +1,24 @@
 """Intermediate tables in the shared folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from shelfmill.session import configured
-from shelfmill.sources.workspace import new_folder
+from shelfmill.sources.workspace import shared_folder
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once, as a compressed table that survives the loss of any executor.
 
     Spark gives up the shuffle files behind the table as soon as it is written, so a job of many
-    steps needs disk for its largest shuffle rather than for all of them.
+    steps needs disk for its largest shuffle rather than for all of them. A table that no result
+    reads should go into a scratch ``folder``.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = f"{folder or shared_folder(spark)}/stage-{uuid.uuid4().hex}"
     with configured(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

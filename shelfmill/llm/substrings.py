@@ -27,6 +27,7 @@ from shelfmill.llm.shipping import ship_library
 from shelfmill.llm.staging import staged
 from shelfmill.llm.suffixes import GRAM, anchored_segments, bucket_pointers
 from shelfmill.operators.joins import by_group_size
+from shelfmill.sources.workspace import scratch_folder
 
 _OCCURRENCE = (*KEY, "start")
 _SEGMENT = "place long, variant int, start int, windows short, anchor long"
@@ -54,28 +55,32 @@ def remove_repeated_substrings(
     ship_library(docs.sparkSession)
     as_bytes = text_or_empty().cast("binary").alias("text")
     texts = docs.select(*key_columns(), F.lit(0).alias("start"), as_bytes)
-    settled = staged(_united(_under_unique_anchors(texts, length)))
+    with scratch_folder(docs.sparkSession) as scratch:
+        settled = staged(_united(_under_unique_anchors(texts, length)), scratch)
+        segments = staged(_unsettled_passages(texts, settled, length), scratch).mapInArrow(
+            partial(_segments, length=length, with_text=True), f"{_SEGMENT}, text binary"
+        )
+        fresh = by_group_size(
+            staged(_earliest(segments), scratch),
+            ["anchor"],
+            max_segments,
+            partial(_sorted_in_tasks, length=length),
+            partial(_sorted_by_shuffle, length=length),
+        )
+        edges = staged(_united(settled.unionByName(fresh)))
 
-    spans = texts.join(settled, list(KEY), "left").select(*KEY, "text", F.inline(_outside(length)))
-    text = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text")
-    segments = staged(spans.select(*_OCCURRENCE, text)).mapInArrow(
-        partial(_segments, length=length, with_text=True), f"{_SEGMENT}, text binary"
-    )
-    fresh = by_group_size(
-        staged(_earliest(segments)),
-        ["anchor"],
-        max_segments,
-        partial(_sorted_in_tasks, length=length),
-        partial(_sorted_by_shuffle, length=length),
-    )
-
-    edges = staged(_united(settled.unionByName(fresh)))
     marked = wrapped(docs, *key_columns()).join(edges, list(KEY), "left")
     own_bytes = marked.withColumn("text", F.col("row.text")).withColumn("text", as_bytes)
     spanned = own_bytes.withColumn("removed", bind(_outside(length), _merged))
     return unwrapped(spanned, {"removed": F.col("removed"), "kept": bind(F.col("removed"), _rest)})
 
 
+def _unsettled_passages(texts: DataFrame, settled: DataFrame, length: int) -> DataFrame:
+    spans = texts.join(settled, list(KEY), "left").select(*KEY, "text", F.inline(_outside(length)))
+    text = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+    return spans.select(*_OCCURRENCE, text.alias("text"))
+
+
 def _under_unique_anchors(texts: DataFrame, length: int) -> DataFrame:
     segments = texts.mapInArrow(partial(_segments, length=length, with_text=False), _SEGMENT)
     only = [F.max(name).alias(name) for name in (*_OCCURRENCE, "windows")]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shelfmill.llm.lines import _repeats, line_chunks, remove_repeated_chunks
+from shelfmill.llm.lines import _repeats, _suspects, line_chunks, remove_repeated_chunks
 from shelfmill.llm.queries import read_documents, texts_without_repeated_lines
 from tests.llm.support import ODD_TEXTS, assert_native, corpus, prose, table, with_clashes
 from tests.support import rows_of
@@ -66,7 +66,7 @@ def test_equal_hashes_are_not_enough(spark):
     columns = "place long, variant int, position int, chunk string, hash long"
     rows = [(1, 0, 0, "a\nb", 7), (2, 0, 0, "c\nd", 7), (3, 0, 4, "c\nd", 7)]
     chunks = table(spark, columns, rows)
-    assert rows_of(_repeats(chunks)) == [(3, 0, [4], 2)]
+    assert rows_of(_repeats(_suspects(chunks))) == [(3, 0, [4], 2)]
 
 
 def test_repeated_rows_null_ids_and_other_columns(spark):
