@@ -13,6 +13,7 @@ from shelfmill.llm.lines import remove_repeated_chunks
 from shelfmill.llm.queries import byte_pair_codec, read_documents, toxicity_chain, training_mix
 from shelfmill.llm.staging import staged
 from shelfmill.llm.toxicity import drop_toxic
+from shelfmill.sources.workspace import scratch_folder
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +56,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = [stage for _, stage in STAGES]
+    with scratch_folder(spark) as scratch:
+        for stage in earlier:
+            docs = staged(stage(spark, docs, sf_dir), scratch)
+        return staged(last(spark, docs, sf_dir))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
