@@ -27,8 +27,8 @@ class CountTree:
     def __init__(self, sets: Sequence[np.ndarray], indexed: np.ndarray, threshold: Fraction):
         self._sets, self._threshold = sets, threshold
         self._sizes = np.array([len(tokens) for tokens in sets])
-        # With two tokens per group, the bound for unrelated sets is about 60% of their size.
-        groups = int(self._sizes.mean()) // 2 + 16
+        # With two groups per token, the bound for unrelated sets is about a third of their size.
+        groups = 2 * int(self._sizes.mean()) + 16
         counts = [np.bincount(tokens % groups, minlength=groups) for tokens in sets]
         self._points = np.array(counts, np.int32)
         self._root = self._load(indexed)

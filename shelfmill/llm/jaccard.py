@@ -43,8 +43,8 @@ from shelfmill.operators.joins import Lookup, join_lookup
 from shelfmill.sources.workspace import scratch_folder
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-# Blocks that don't meet each other cost only a copy of the first node each, so they can be small.
-_FIRST_BLOCK_TEXTS = 64
+# The work of a tile may grow with the square of its texts, however short they are.
+_BLOCK_TEXTS = 100
 
 
 def near_duplicate_groups(
@@ -154,10 +154,10 @@ class _Join:
     def connect(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """Give one ``kin`` to all nodes that links between ``texts`` connect."""
         members = staged(self._members(texts), self.scratch)
-        # A text costs something however short it is, and a block takes several however long.
-        load = F.least(F.col("size") + self.capacity // 2048, F.lit(self.capacity // 4 + 1))
-        needed = F.greatest(F.sum(load) / self.capacity, F.count("*") / _FIRST_BLOCK_TEXTS)
-        blocks = members.groupBy("cell").agg(F.ceil(needed).alias("blocks"))
+        # A block takes a limited number of texts however short, and several however long.
+        lightest, heaviest = [F.lit(self.capacity // n + 1) for n in (_BLOCK_TEXTS, 4)]
+        load = F.least(F.greatest("size", lightest), heaviest)
+        blocks = members.groupBy("cell").agg(F.ceil(F.sum(load) / self.capacity).alias("blocks"))
         divided = Lookup(blocks.where("blocks > 1"), ["cell"])
 
         count = F.coalesce("blocks", F.lit(1))
