@@ -22,6 +22,7 @@ from shelfmill.sources.workspace import scratch_folder
 _DOCUMENT = (*KEY, "source_no")
 _PLACEMENT = ("source_no", "offset", "size")
 _SHUFFLE_ROUNDS = 48
+_SLOTS_PER_TASK = 50_000
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:
@@ -123,7 +124,9 @@ def mix_sources(
         placed = staged(_packed(sources.join(sized), math.isqrt(documents) + 1, seed))
 
     counts = _shard_counts(sources.entries, draws, shard_blocks, seed)
-    slots = _slots(counts, block_words, seed)
+    # Spark sizes tasks by the few counts, not by the many slots that they stand for.
+    spread = counts.repartition(draws // _SLOTS_PER_TASK + 1, "shard")
+    slots = staged(_slots(spread, block_words, seed))
     return Mix(docs, sources, placed, _spans(placed, slots, block_words))
 
 
@@ -225,8 +228,7 @@ def _slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     still_owed = F.floor("target") - F.col("epoch") * size - turn * block_words
     shuffled = [F.xxhash64(F.lit(seed), "source_no", draw), "source_no", draw]
     return (
-        counts.repartition("shard")
-        .withColumn("draw", F.explode(indices(F.col("start"), F.col("stop"))))
+        counts.withColumn("draw", F.explode(indices(F.col("start"), F.col("stop"))))
         .withColumns({"epoch": _div(draw, per_epoch), "turn": draw % per_epoch})
         .select(
             "shard",
@@ -247,7 +249,7 @@ def _spans(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     start = F.greatest(offset, block_start)
     return (
         placed.withColumn("block", touched)
-        .join(slots, ["source_no", "block"])
+        .join(slots.hint("merge"), ["source_no", "block"])
         .select(
             *["shard", "slot", "epoch", "doc_id", *KEY, *_PLACEMENT],
             (start - offset).alias("first_word"),
