@@ -18,7 +18,7 @@ from shelfmill.functions.ratings import lenient_reviews
 from shelfmill.functions.text import trim_to_null
 from shelfmill.operators import layouts
 from shelfmill.schemas import INT, LONG, RECORD_FIELDS, TEXT, struct_of
-from shelfmill.sources.inputs import broadcast_configuration, configuration_rows
+from shelfmill.sources.inputs import broadcast_configuration, configuration_rows, spread_over_cores
 
 # The page reader travels with each job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -26,8 +26,6 @@ cloudpickle.register_pickle_by_value(markup)
 CARD_FIELDS = ("title", "url", "img_url", "price", "whole", "fraction", "rating", "reviews")
 CARD_ORDER = ("page_id", "card_no")
 
-_FEW_FILES = 32
-
 RulesByLayout = Mapping[str, list[Rule]]
 
 
@@ -80,10 +78,7 @@ def scan_pages(pages: DataFrame, rules: RulesByLayout, fields: Sequence[str] = (
             names = kept.schema.names + added.schema.names
             yield pa.RecordBatch.from_arrays(kept.columns + added.columns, names)
 
-    # Reading a page costs far more than moving it, so pages in few files are spread out first.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(pages.inputFiles()) <= min(cores, _FEW_FILES):
-        pages = pages.repartition(cores)
+    pages = spread_over_cores(pages)
     schema = T.StructType([*pages.drop("html").schema, *found])
     return pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(scan, schema)
 

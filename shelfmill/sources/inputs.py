@@ -13,6 +13,8 @@ from shelfmill.schemas import INPUT_TABLES
 
 MAX_CONFIGURATION_ROWS = 100_000
 
+_FEW_FILES = 32
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies."""
@@ -43,6 +45,12 @@ def stream_input(
     )
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Rows from only a few files, dealt out to all cores; for work far dearer than moving them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) <= min(cores, _FEW_FILES) else rows
+
+
 def configuration_rows(table: DataFrame) -> list[Row]:
     """The rows of a hand-written table that shapes a job, such as rules or filter requests."""
     rows = table.limit(MAX_CONFIGURATION_ROWS + 1).collect()
