@@ -26,7 +26,7 @@ from shelfmill.llm.substrings import remove_repeated_substrings
 from shelfmill.llm.token_store import TextEncoder, read_token_store, write_token_store
 from shelfmill.llm.toxicity import THRESHOLD, ClassifierChain, fit_chain, with_toxicity
 from shelfmill.llm.vocabularies import tokenizer_file
-from shelfmill.sources.inputs import input_path
+from shelfmill.sources.inputs import input_path, spread_over_cores
 from shelfmill.sources.workspace import new_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -60,7 +60,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and spans. A third is ``held_out`` of training, to measure on."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
-    predicted = identify_languages(docs, fit_languages(docs.where(~F.col("held_out"))))
+    model = fit_languages(docs.where(~F.col("held_out")))
+    predicted = identify_languages(spread_over_cores(docs), model)
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
@@ -83,7 +84,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
             yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     audited = audit(codec.encode(F.col("text"))).alias("audit")
-    return read_documents(spark, data_dir).select("doc_id", audited).select("doc_id", "audit.*")
+    docs = spread_over_cores(read_documents(spark, data_dir))
+    return docs.select("doc_id", audited).select("doc_id", "audit.*")
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,8 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it is toxic, and the probability of each category of the chain."""
-    return with_toxicity(read_documents(spark, data_dir), toxicity_chain(spark, data_dir)).select(
+    docs = spread_over_cores(read_documents(spark, data_dir))
+    return with_toxicity(docs, toxicity_chain(spark, data_dir)).select(
         "doc_id",
         (F.col("toxicity.toxic") >= THRESHOLD).alias("is_toxic"),
         F.col("toxicity.toxic").alias("toxic_score"),
