@@ -178,11 +178,19 @@ def _segments(
                 "windows": windows.astype(np.int16),
                 "anchor": anchors,
             }
+            segments = pa.record_batch(columns)
             if with_text:
                 bounds = zip((offsets[rows] + starts).tolist(), (windows + length - 1).tolist())
                 texts = [data[first : first + size].tobytes() for first, size in bounds]
-                columns["text"] = pa.array(texts, pa.binary())
-            yield pa.record_batch(columns)
+                segments = _first_in_row(segments, rows, pa.array(texts, pa.binary()))
+            yield segments
+
+
+def _first_in_row(segments: pa.RecordBatch, rows: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+    """Periodic text gives the same segment once per period, which could be once per byte."""
+    spellings = texts.dictionary_encode().indices.to_numpy()
+    _, firsts = np.unique(rows * len(texts) + spellings, return_index=True)
+    return segments.append_column("text", texts).take(firsts)
 
 
 def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ def test_edges_overlaps_and_long_texts(spark, either_way):
         f"<{passage[7:107]}>",
         passage[:100] + passage[200:300],
         "a" * 101,
-        "ab" * 400,
+        "ab" * 200_000,
         "é" * 60 + "è",
         "é" * 60 + "ê",
         prose(3, 10),
