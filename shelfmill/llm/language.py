@@ -150,7 +150,7 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = 5000) -> La
     """Learn from ``text`` and ``lang``; rows in which either is null are skipped.
 
     Of a language with more than ``documents_per_language`` rows, about that many are chosen by a
-    hash of their text. Without any rows, the model calls every text ``und``.
+    hash of their text. Copies count once. Without any rows, the model calls every text ``und``.
     """
     ship_library(labelled.sparkSession)
     rows = labelled.select("text", "lang").dropna()
@@ -163,7 +163,7 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = 5000) -> La
     label = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
     size = F.lit([sizes.get(language, 1) for language in languages])[label]
     sample = rows.where(F.pmod(F.xxhash64("text"), size) < documents_per_language)
-    counted = sample.select("text", label.alias("label")).mapInArrow(
+    counted = sample.distinct().select("text", label.alias("label")).mapInArrow(
         lambda batches: _count(batches, len(languages), buckets), "cell long, n long"
     )
     totals = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
