@@ -137,8 +137,9 @@ def test_a_checkpoint_is_measured_as_it_is_written(spark, condition, total):
 def test_checkpoints_go_to_the_configured_folder(spark):
     configured = Path(spark.conf.get(workspace.CHECKPOINT_SETTING))
     before = set(configured.glob("*/rdd-*"))
-    workspace.checkpoint(spark.range(3))
-    assert set(configured.glob("*/rdd-*")) > before
+    kept = workspace.checkpoint(spark.range(3))
+    # Spark may clean up earlier checkpoints at any moment, so only the new one is looked at.
+    assert len(set(configured.glob("*/rdd-*")) - before) == 1 and kept.count() == 3
     assert str(configured) in workspace.new_folder(spark, "job")
 
 
