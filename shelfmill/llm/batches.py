@@ -16,8 +16,7 @@ def slices[Batch: (pa.Array, pa.RecordBatch)](
     batch: Batch, sizes: np.ndarray, limit: int
 ) -> Iterator[Batch]:
     """Cut a batch into runs of whole rows whose sizes add up to about ``limit``."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
-    for start, stop in pairwise([*cuts, len(batch)]):
+    for start, stop in pairwise([*run_starts(offsets_of(sizes)[:-1] // limit), len(batch)]):
         yield batch.slice(start, stop - start)
 
 

@@ -96,7 +96,7 @@ def _routed(nodes: DataFrame, forest: Forest) -> DataFrame:
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trees = shared.value
         for batch in batches:
-            for part in slices(batch, np.ones(len(batch)), _ROUTED_ROWS):
+            for part in slices(batch, np.ones(len(batch), int), _ROUTED_ROWS):
                 units = _units(part, trees.directions.shape[1])
                 (rows, leaves), cliques = trees.leaves(units), trees.cliques(units)
                 clique = pa.array(-1 - cliques, mask=cliques == NO_CLIQUE)

@@ -37,7 +37,7 @@ from shelfmill.llm.count_tree import CountTree
 from shelfmill.llm.documents import text_or_empty, wrapped
 from shelfmill.llm.linking import TILE, tiled, with_kin
 from shelfmill.llm.rolling import indices
-from shelfmill.llm.shipping import ship_library
+from shelfmill.llm.shipping import prepare_tasks
 from shelfmill.llm.staging import staged
 from shelfmill.operators.joins import Lookup, join_lookup
 from shelfmill.sources.workspace import scratch_folder
@@ -105,7 +105,7 @@ def _groups(docs: DataFrame, threshold: float, words: int, block_shingles: int)
     """Per distinct text with shingles: its digest and size, and its group's leader and rows."""
     if not 0 < threshold <= 1 or words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     distinct = docs.groupBy(_digest()).agg(
         F.first("text").alias("text"), F.min("doc_id").alias("first"), F.count("*").alias("copies")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfmill.llm.batches import as_list, list_array, offsets_of, ranges, run_starts, text_slices
 from shelfmill.llm.documents import unwrapped, wrapped
 from shelfmill.llm.scripts import SCRIPTS, code_points
-from shelfmill.llm.shipping import broadcast_model, ship_library
+from shelfmill.llm.shipping import broadcast_model, prepare_tasks
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 8192
@@ -152,7 +152,7 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = 5000) -> La
     Of a language with more than ``documents_per_language`` rows, about that many are chosen by a
     hash of their text. Copies count once. Without any rows, the model calls every text ``und``.
     """
-    ship_library(labelled.sparkSession)
+    prepare_tasks(labelled.sparkSession)
     rows = labelled.select("text", "lang").dropna()
     sizes = dict(sorted(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
     if len(sizes) > MAX_LANGUAGES:

@@ -1,4 +1,4 @@
-"""Getting code and models to the executors, which needn't have this library installed."""
+"""Getting code, models and rows to Python tasks. Executors needn't have this library installed."""
 
 import io
 import zipfile
@@ -9,15 +9,28 @@ from weakref import WeakSet
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from shelfmill.llm.batches import SLICE_BYTES
 from shelfmill.sources.folders import Folder
 from shelfmill.sources.workspace import new_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "shelfmill-tasks.zip"
 _supplied: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make a session ready for the operators that run Python on its executors.
+
+    Unless the session has its own limit, its Arrow batches are cut to the size that tasks work on.
+    Each larger batch would be held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let tasks import the library, unless they can: once sent, or loaded from a submitted zip."""
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
@@ -34,5 +47,5 @@ def ship_library(spark: SparkSession) -> None:
 
 def broadcast_model[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
     """Send every executor a model whose size doesn't depend on the corpus, and its code."""
-    ship_library(spark)
+    prepare_tasks(spark)
     return spark.sparkContext.broadcast(model)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfmill.llm.batches import as_list, list_array, offsets_of, ranges, run_starts, text_slices
 from shelfmill.llm.documents import KEY, key_columns, text_or_empty, unwrapped, wrapped
 from shelfmill.llm.rolling import bind, indices
-from shelfmill.llm.shipping import ship_library
+from shelfmill.llm.shipping import prepare_tasks
 from shelfmill.llm.staging import staged
 from shelfmill.llm.suffixes import GRAM, anchored_segments, bucket_pointers
 from shelfmill.operators.joins import by_group_size
@@ -52,7 +52,7 @@ def remove_repeated_substrings(
     """
     if not GRAM <= length < 2**15:
         raise ValueError(f"The length must be from {GRAM} to {2**15 - 1} bytes")
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     as_bytes = text_or_empty().cast("binary").alias("text")
     texts = docs.select(*key_columns(), F.lit(0).alias("start"), as_bytes)
     with scratch_folder(docs.sparkSession) as scratch:

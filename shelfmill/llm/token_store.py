@@ -49,7 +49,7 @@ from shelfmill.llm.batches import (
     text_slices,
 )
 from shelfmill.llm.documents import KEY, key_columns
-from shelfmill.llm.shipping import broadcast_model, ship_library
+from shelfmill.llm.shipping import broadcast_model, prepare_tasks
 from shelfmill.llm.vocabularies import PieceCache
 from shelfmill.operators.joins import join_lookup
 from shelfmill.sources.folders import Folder
@@ -225,7 +225,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     A filter on ``doc_id`` reaches the index, and only the frames that pass it are read.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     folder = Folder(spark, path)
     manifest = json.loads(folder.read_text(_MANIFEST))
     with _open(folder.uri, _DICTIONARY) as file:
@@ -236,7 +236,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(files.read_frames, slices(batch, batch.field("length"), SLICE_BYTES))
+            lengths = batch.field("length").to_numpy()
+            yield from map(files.read_frames, slices(batch, lengths, SLICE_BYTES))
 
     tokens = manifest["shard_tokens"]
     starts = pa.table(

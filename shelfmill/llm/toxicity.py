@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from shelfmill.llm.batches import hashes_of, list_array, run_starts, split_words, text_slices
 from shelfmill.llm.documents import wrapped
 from shelfmill.llm.logistic import LinearModel, SparseRows, fit_logistic
-from shelfmill.llm.shipping import broadcast_model, ship_library
+from shelfmill.llm.shipping import broadcast_model, prepare_tasks
 from shelfmill.operators.grouping import last_per_key
 from shelfmill.sources.workspace import checkpoint
 
@@ -88,7 +88,7 @@ def fit_chain(
     """
     if not categories or folds < 2:
         raise ValueError("A chain needs a category and at least two folds")
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     features, targets = _sample(docs, labels, categories, max_rows, max_entries)
     # The fits see only the buckets in use, renumbered from 0.
     in_use = np.bincount(features.columns, minlength=_BUCKETS) > 0
