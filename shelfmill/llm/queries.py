@@ -23,7 +23,8 @@ from shelfmill.llm.language import fit_languages, identify_languages
 from shelfmill.llm.lines import remove_repeated_chunks
 from shelfmill.llm.mixing import Mix, cycling_weights, mix_sources
 from shelfmill.llm.substrings import remove_repeated_substrings
-from shelfmill.llm.token_store import TextEncoder, read_token_store, write_token_store
+from shelfmill.llm.text_encoder import TextEncoder
+from shelfmill.llm.token_store import read_token_store, write_token_store
 from shelfmill.llm.toxicity import THRESHOLD, ClassifierChain, fit_chain, with_toxicity
 from shelfmill.llm.vocabularies import tokenizer_file
 from shelfmill.sources.inputs import input_path

@@ -19,38 +19,27 @@ the index rows that name it. So retried, speculative and lost tasks can't damage
 import hashlib
 import io
 import json
-import os
 import posixpath
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain, groupby, pairwise
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from shelfmill.llm.batches import (
-    SLICE_BYTES,
-    as_list,
-    list_array,
-    offsets_of,
-    slices,
-    split_words,
-    text_slices,
-)
+from shelfmill.llm.batches import SLICE_BYTES, list_array, offsets_of, slices, text_slices
 from shelfmill.llm.documents import KEY, key_columns
 from shelfmill.llm.shipping import broadcast_model, prepare_tasks
-from shelfmill.llm.vocabularies import PieceCache
+from shelfmill.llm.text_encoder import TextEncoder
 from shelfmill.operators.joins import join_lookup
 from shelfmill.sources.folders import Folder
 
@@ -59,64 +48,6 @@ _NUMBERS = ("doc_id", "offset", "length", "start_in_shard", "n_tokens")
 _INDEX = pa.schema([("shard", pa.string()), *[(name, pa.int64()) for name in _NUMBERS]])
 # A dictionary helps most at the start of a frame, so that is the part it is trained on.
 _SAMPLE_CHARACTERS = 8192
-_WORDS_PER_CALL = 128
-_SPACING_PROBE = " Two  words,\tit's 12\r\n\N{COMBINING ACUTE ACCENT} ΟΔΟΣ\v漢字 \f(end) "
-
-
-class TextEncoder:
-    """A tokenizer file of the tokenizers library, and the id that ends every document.
-
-    Special tokens are not added, and nothing is padded or truncated. If the tokenizer drops white
-    space, each spelling of a word is encoded only once, which is several times faster.
-    """
-
-    def __init__(self, path: str, end_id: int):
-        if not 0 <= end_id < 2**31:
-            raise ValueError("The end id must be a non-negative 32-bit integer")
-        with open(path, "rb") as file:
-            content = file.read()
-        self.sha256 = hashlib.sha256(content).hexdigest()
-        self.end_id = end_id
-        self._tokenizer = Tokenizer.from_buffer(content)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._cache = PieceCache()
-        highest = max(end_id, *self._tokenizer.get_vocab().values())
-        self.id_type = "<u2" if highest < 2**16 else "<u4"
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_space = whole == b"".join(words) and self._tokenizer.token_to_id("\n") is None
-        if self._drops_space:
-            self._tokenizer.add_special_tokens(["\n"])
-
-    def serialize(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text and the end id, as bytes. Null is an empty text."""
-        end = np.array([self.end_id], self.id_type).tobytes()
-        if not self._drops_space:
-            return [ids + end for ids in self._encode(as_list(texts.fill_null("")))]
-        words = split_words(texts)
-        packed = self._cache.ids_of(as_list(words.spellings), self._encode_words)
-        lists = list_array(words.counts, pa.array(packed, pa.binary()).take(words.indices))
-        return [ids + end for ids in as_list(pc.binary_join(lists, b""))]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [self._ids(text).astype(self.id_type).tobytes() for text in texts]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Many words go into one call, parted by a line feed that was made a token for this."""
-        packed, line_feed = [], self._tokenizer.token_to_id("\n")
-        for group in batched(words, _WORDS_PER_CALL):
-            ids = self._ids("\n".join(["", *group, ""]))
-            stored = ids.astype(self.id_type)
-            data, width = stored.tobytes(), stored.itemsize
-            breaks = (np.flatnonzero(ids == line_feed) * width).tolist()
-            packed += [data[before + width : after] for before, after in pairwise(breaks)]
-        return packed
-
-    def _ids(self, text: str) -> np.ndarray:
-        # Spark gives a task one core, whereas the library would start threads for all of them.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfmill.llm.queries import TOKENIZER_FILE, read_documents, stored_tokens
-from shelfmill.llm.token_store import TextEncoder, read_token_store, write_token_store
+from shelfmill.llm.text_encoder import TextEncoder
+from shelfmill.llm.token_store import read_token_store, write_token_store
 from shelfmill.llm.vocabularies import tokenizer_file
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support import plan_of, rows_of, table_rows
@@ -50,6 +51,13 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, library, texts):
     assert found == [ids_of(library, text) for text in texts]
 
 
+def test_every_latin_character_before_and_after_signs(encoder, library):
+    forms = "{0} {0}. A{0}, .{0}! {0}'S? x{0}{0}.. <|endoftext|>{0}; <|ENDOFTEXT|>"
+    texts = [forms.format(chr(point)) for point in range(0x400)]
+    found = [np.frombuffer(data, "<u2").tolist() for data in encoder.serialize(pa.array(texts))]
+    assert encoder._works_by_piece and found == [ids_of(library, text) for text in texts]
+
+
 def test_a_tokenizer_that_keeps_white_space_and_needs_wide_ids():
     path, text = tokenizer_file("byte_bpe_50k.json"), " Two  words\n"
     [data] = TextEncoder(path, end_id=70_000).serialize(pa.array([text]))
