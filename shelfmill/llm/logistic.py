@@ -76,15 +76,24 @@ def fit_logistic(
 def _significance(
     sparse: SparseRows, width: int, is_known: np.ndarray, target: np.ndarray
 ) -> np.ndarray:
-    """Per feature, a lower confidence bound on the log ratio of its rates in the two classes."""
-    is_positive, is_negative = target > 0, is_known & (target == 0)
-    positive, negative = [
-        np.bincount(sparse.columns[own[sparse.rows]], minlength=width)
-        for own in (is_positive, is_negative)
-    ]
-    share = is_positive.sum() / is_known.sum()
-    ratio = np.log((positive / share + _PRIOR_ROWS) / (negative / (1 - share) + _PRIOR_ROWS))
-    return np.maximum(ratio - 2 / np.sqrt(positive + 0.5), 0)
+    """Per feature, a lower confidence bound on the log ratio of its shares of the two classes.
+
+    Shares are taken of the values, not of the rows: a word that fills a few positive rows then
+    stands out, even though long negative rows also hold it here and there. One row proves nothing.
+    """
+
+    def totals(is_own: np.ndarray) -> np.ndarray:
+        return np.bincount(sparse.columns, sparse.values * is_own[sparse.rows], width)
+
+    is_positive = target > 0
+    positive, negative = totals(is_positive), totals(is_known & ~is_positive)
+    if not positive.any():
+        return np.zeros(width)
+    prior = _PRIOR_ROWS / np.count_nonzero(is_known[sparse.rows])
+    shares = [own / (own.sum() or 1) + prior for own in (positive, negative)]
+    witnesses = np.bincount(sparse.columns[is_positive[sparse.rows]], minlength=width)
+    bound = np.log(shares[0] / shares[1]) - 2 / np.sqrt(witnesses + 0.5)
+    return np.maximum(bound, 0) * (witnesses > 1)
 
 
 def _minimize(

@@ -28,8 +28,14 @@ THRESHOLD = 0.5
 # A category's weights take 16 MB, whatever it was trained on.
 _BUCKET_BITS = 22
 _BUCKETS = 2**_BUCKET_BITS
-# The start of a word stands for all its inflections and compounds.
-_STEM_LETTERS = 5
+# The start of a word stands for all its inflections and compounds; training finds out how long.
+_STEM_LETTERS = (4, 5, 6, 7)
+# A rate counts these words on top of a text's own, so that one word of a few isn't overwhelming.
+_PRIOR_WORDS = 100
+# Up to about this rate a feature's value grows in proportion, and beyond it logarithmically.
+_DAMPING_RATE = 0.02
+# The features of a text take many times its own size.
+_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -49,27 +55,31 @@ class ClassifierChain:
 
 
 def word_features(texts: pa.Array) -> SparseRows:
-    """Per text, the hashed words and stems, by damped count and scaled to length 1.
-
-    Case and punctuation are ignored.
-    """
+    """Per text, the damped rates of its hashed words and stems, without case or punctuation."""
     chunks = split_words(texts)
     plain = pc.replace_substring_regex(pc.utf8_lower(chunks.spellings), r"[^\pL\pM\pN]+", " ")
     words = split_words(plain)
-    stems = pc.utf8_slice_codeunits(words.spellings, 0, _STEM_LETTERS)
-    hashes = np.column_stack([hashes_of(words.spellings), ~hashes_of(stems)])
-    buckets = (hashes % _BUCKETS).astype(np.int64)[words.indices].ravel()
-    found = list_array(2 * words.counts, buckets).take(chunks.indices)
+    in_chunks = list_array(words.counts, words.indices).take(chunks.indices)
+    word_rows = np.repeat(np.arange(len(texts)), chunks.counts).repeat(in_chunks.value_lengths())
+    found = _buckets(words.spellings).take(in_chunks.flatten())
 
-    rows = np.repeat(np.repeat(np.arange(len(texts)), chunks.counts), found.value_lengths())
-    cells = np.sort(rows << _BUCKET_BITS | found.flatten().to_numpy())
+    cells = word_rows.repeat(found.value_lengths()) << _BUCKET_BITS | found.flatten().to_numpy()
+    cells.sort()
     firsts = run_starts(cells)
     rows, columns = np.divmod(cells[firsts], _BUCKETS)
-    values = 1 + np.log(np.diff(firsts, append=len(cells)))
-    values /= np.sqrt(np.bincount(rows, values**2, len(texts)))[rows]
+    lengths = np.bincount(word_rows, minlength=len(texts)) + _PRIOR_WORDS
+    values = np.log1p(np.diff(firsts, append=len(cells)) / (lengths * _DAMPING_RATE)[rows])
     return SparseRows(rows, columns.astype(np.int32), values.astype(np.float32), len(texts))
 
 
+def _buckets(words: pa.Array) -> pa.ListArray:
+    """For each word, its own bucket and those of the stems that it is long enough for."""
+    stems = [~hashes_of(pc.utf8_slice_codeunits(words, 0, n)) for n in _STEM_LETTERS]
+    hashes = np.column_stack([hashes_of(words), *stems])
+    fits = pc.utf8_length(words).to_numpy()[:, None] >= np.array([0, *_STEM_LETTERS])
+    return list_array(fits.sum(axis=1), (hashes[fits] % _BUCKETS).astype(np.int32))
+
+
 def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -77,7 +87,7 @@ def fit_chain(
     max_rows: int = 12_000,
     max_entries: int = 8_000_000,
     folds: int = 3,
-    penalty: float = 0.01,
+    penalty: float = 0.25,
 ) -> ClassifierChain:
     """Fit a chain to ``labels``, which has ``doc_id`` and a 0/1 column for each category.
 
@@ -134,14 +144,14 @@ def _probabilities(docs: DataFrame, chain: ClassifierChain) -> Column:
 
     @F.arrow_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in names]))
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, _SLICE_BYTES):
             yield pa.StructArray.from_arrays(list(shared.value.probabilities(texts).T), names)
 
     return score("text")
 
 
 def _featurize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in text_slices(batches):
+    for texts in text_slices(batches, _SLICE_BYTES):
         found = word_features(texts)
         lengths = np.bincount(found.rows, minlength=found.height)
         lists = [list_array(lengths, found.columns), list_array(lengths, found.values)]

@@ -45,6 +45,29 @@ def test_each_category_is_learned(chain):
     assert (chain.models[2].dense > 0).all()
 
 
+def test_a_stem_is_learned_from_a_few_of_its_inflections(spark):
+    # Made up for the test: each insult is a new word, and harmless words share five of its letters.
+    def text(n, stem):
+        endings = prose(n + 5000, 4).split()
+        return " ".join([prose(n, 80), *[stem + ending for ending in endings]])
+
+    def examples(numbers):
+        return [text(n, "grubna" if n % 8 else "grubnik") for n in numbers]
+
+    labels = table(spark, "doc_id long, toxic int", [(n, int(n % 8 == 0)) for n in range(48)])
+    learned = fit_chain(corpus(spark, examples(range(48))), labels, ["toxic"])
+    unseen = range(100, 200)
+    found = learned.probabilities(pa.array(examples(unseen)))[:, 0] >= 0.5
+    assert found.tolist() == [n % 8 == 0 for n in unseen]
+
+
+@pytest.mark.parametrize("texts", [[None, "", "a b", "a"], ["a b", "a", None, ""], [None] * 4])
+def test_a_class_without_any_words(spark, texts):
+    labels = table(spark, "doc_id long, toxic int", [(0, 1), (1, 1), (2, 0), (3, 0)])
+    learned = fit_chain(corpus(spark, texts), labels, ["toxic"])
+    assert np.isfinite(learned.probabilities(pa.array(["a", "c", None]))).all()
+
+
 def test_later_models_learn_from_predictions_out_of_fold(training, monkeypatch):
     calls, fit = [], toxicity.fit_logistic
 
