@@ -1,8 +1,10 @@
 """Picking rows per key without ever bringing all rows of one key to one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,22 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return pick_per_key(rows, keys, order, F.max_by).drop(KEY_HASH)
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, where the rows of a key are copies of each other. Also works on a stream.
+
+    On a stream Spark shuffles every copy to the task that holds the key's state, so each Arrow
+    batch is first cut to one row per key where it is read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates([key])
+
+
 def key_hash(*keys: str) -> Column:
     """A hash to put before the keys wherever Spark sorts by them.
 

@@ -10,7 +10,7 @@ from shelfmill.functions.numbers import finite
 from shelfmill.functions.times import utc_day, utc_week
 from shelfmill.operators.cleaning import normalize
 from shelfmill.operators.comparison import with_known_groups
-from shelfmill.operators.grouping import first_per_key, key_hash, last_per_key
+from shelfmill.operators.grouping import first_per_key, key_hash, last_per_key, without_copies
 from shelfmill.operators.history import priced_sightings
 from shelfmill.operators.quantiles import weighted_mean
 from shelfmill.schemas import DOUBLE, GROUP_FIELDS, TEXT, struct_of
@@ -87,15 +87,12 @@ def daily_sightings(records: DataFrame) -> DataFrame:
     dated = with_known_groups(records).where(F.col("scraped_at").isNotNull())
     priced = normalize(dated).where(F.col("price").isNotNull())
     day = utc_day(F.col("scraped_at")).alias("day")
-    return (
-        priced.select("record_id", day, *GROUP_FIELDS, "price", "review_count")
-        .dropDuplicates(["record_id"])
-        .groupBy("day", *GROUP_FIELDS)
-        .agg(
-            F.count("*").alias("sightings"),
-            F.avg("price").alias("avg_price"),
-            F.avg("review_count").alias("avg_review_count"),
-        )
+    delivered = priced.select("record_id", day, *GROUP_FIELDS, "price", "review_count")
+    groups = without_copies(delivered, "record_id").groupBy("day", *GROUP_FIELDS)
+    return groups.agg(
+        F.count("*").alias("sightings"),
+        F.avg("price").alias("avg_price"),
+        F.avg("review_count").alias("avg_review_count"),
     )
 
 

@@ -99,6 +99,20 @@ def test_state_is_kept_in_rocksdb_although_the_session_does_not_ask(
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
 
 
+def test_the_copies_of_a_hot_record_are_dropped_before_the_shuffle(spark, warehouse, tmp_path):
+    seen = {"source": "a", "category": "lamps"}
+    copies = [{**seen, "record_id": 2**60, "price": "10"}] * 3000
+    arriving = records(spark, *copies, {**seen, "record_id": 2**60 + 1, "price": "20"})
+    arriving.coalesce(1).write.parquet(input_path(str(tmp_path), "scraped_records"))
+    stream = stream_input(spark, str(tmp_path), "scraped_records")
+    query = monitors.DAILY_TRENDS.writer(stream, warehouse).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert rows_of(monitors.DAILY_TRENDS.read(warehouse), "sightings", "avg_price") == [(2, 15.0)]
+    states = {state.operatorName: state for state in query.lastProgress.stateOperators}
+    assert states["dedupe"].numRowsUpdated == 2
+    assert states["dedupe"].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 @pytest.mark.parametrize("max_folders", [2, 24])
 def test_records(deliver_roughly, warehouse, messy_dir, monkeypatch, max_folders):
     monkeypatch.setattr("shelfmill.streaming.sink.MAX_FOLDERS", max_folders)
