@@ -1,7 +1,7 @@
 """Logistic regression on a bounded sample of sparse rows."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +9,8 @@ import numpy as np
 _MAX_STEPS = 100
 # Every feature is credited with this many rows in which it tells nothing.
 _PRIOR_ROWS = 4
+# NumPy widens indices and values to 64 bits as it works, so it gets this many entries at a time.
+_PART_ENTRIES = 2**19
 
 
 class SparseRows(NamedTuple):
@@ -21,7 +23,23 @@ class SparseRows(NamedTuple):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The matrix times a vector."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.height)
+        total = np.zeros(self.height)
+        for rows, columns, values in self._parts():
+            total += np.bincount(rows, values * weights[columns], self.height)
+        return total
+
+    def transposed(self, width: int) -> "SparseRows":
+        """The same entries, as a matrix of ``width`` rows."""
+        return SparseRows(self.columns, self.rows, self.values, width)
+
+    def pattern(self) -> "SparseRows":
+        """The matrix with 1 in place of every entry."""
+        return self._replace(values=np.broadcast_to(np.float32(1), len(self.values)))
+
+    def _parts(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for start in range(0, len(self.values), _PART_ENTRIES):
+            part = slice(start, start + _PART_ENTRIES)
+            yield self.rows[part], self.columns[part], self.values[part]
 
 
 class LinearModel(NamedTuple):
@@ -50,14 +68,14 @@ def fit_logistic(
         odds = (positives + 0.5) / (known - positives + 0.5) if known else 1e-6
         return LinearModel(np.zeros(width), np.zeros(dense.shape[1]), np.log(odds))
 
-    freedom = _significance(sparse, width, is_known, target) ** 3
+    freedom = _significance(sparse.transposed(width), is_known, target > 0) ** 3
     free = np.flatnonzero(freedom)
     used = (freedom > 0)[sparse.columns] & is_known[sparse.rows]
     columns = sparse.columns[used]
     renumbered = (np.cumsum(freedom > 0) - 1)[columns]
     values = sparse.values[used] * freedom[columns]
     scaled = SparseRows(sparse.rows[used].astype(np.intp), renumbered, values, sparse.height)
-    transposed = SparseRows(scaled.columns, scaled.rows, scaled.values, len(free))
+    transposed = scaled.transposed(len(free))
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
@@ -74,24 +92,17 @@ def fit_logistic(
 
 
 def _significance(
-    sparse: SparseRows, width: int, is_known: np.ndarray, target: np.ndarray
+    by_feature: SparseRows, is_known: np.ndarray, is_positive: np.ndarray
 ) -> np.ndarray:
     """Per feature, a lower confidence bound on the log ratio of its shares of the two classes.
 
     Shares are taken of the values, not of the rows: a word that fills a few positive rows then
     stands out, even though long negative rows also hold it here and there. One row proves nothing.
     """
-
-    def totals(is_own: np.ndarray) -> np.ndarray:
-        return np.bincount(sparse.columns, sparse.values * is_own[sparse.rows], width)
-
-    is_positive = target > 0
-    positive, negative = totals(is_positive), totals(is_known & ~is_positive)
-    if not positive.any():
-        return np.zeros(width)
-    prior = _PRIOR_ROWS / np.count_nonzero(is_known[sparse.rows])
+    positive, negative = map(by_feature.times, (is_positive, is_known & ~is_positive))
+    witnesses, known = map(by_feature.pattern().times, (is_positive, is_known))
+    prior = _PRIOR_ROWS / (known.sum() or 1)
     shares = [own / (own.sum() or 1) + prior for own in (positive, negative)]
-    witnesses = np.bincount(sparse.columns[is_positive[sparse.rows]], minlength=width)
     bound = np.log(shares[0] / shares[1]) - 2 / np.sqrt(witnesses + 0.5)
     return np.maximum(bound, 0) * (witnesses > 1)
 

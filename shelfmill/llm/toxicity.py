@@ -101,7 +101,8 @@ def fit_chain(
     prepare_tasks(docs.sparkSession)
     features, targets = _sample(docs, labels, categories, max_rows, max_entries)
     # The fits see only the buckets in use, renumbered from 0.
-    in_use = np.bincount(features.columns, minlength=_BUCKETS) > 0
+    in_use = np.zeros(_BUCKETS, bool)
+    in_use[features.columns] = True
     features = features._replace(columns=(np.cumsum(in_use, dtype=np.int32) - 1)[features.columns])
     fold = np.arange(features.height) % folds
 
@@ -183,9 +184,16 @@ def _sample(
     table = examples.select("turn", "targets", "features.*").toArrow()
 
     order = np.argsort(table["turn"].to_numpy())
-    rows = np.repeat(np.argsort(order).astype(np.int32), pc.list_value_length(table["columns"]))
-    columns, values, targets = [
-        pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values", "targets")
-    ]
-    labelled = targets.reshape(-1, len(categories))[order]
-    return SparseRows(rows, columns, values, len(table)), labelled
+    lengths = pc.list_value_length(table["columns"]).to_numpy()
+    columns = _flattened(table["columns"], np.int32)
+    values = _flattened(table["values"], np.float32)
+    targets = _flattened(table["targets"], np.float64).reshape(-1, len(categories))
+    del table
+    rows = np.repeat(np.argsort(order).astype(np.int32), lengths)
+    return SparseRows(rows, columns, values, len(order)), targets[order]
+
+
+def _flattened(lists: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """One copy of all elements, outside Arrow's pool, which is slow to give memory back."""
+    parts = [chunk.flatten().to_numpy(zero_copy_only=False) for chunk in lists.chunks]
+    return np.concatenate([np.empty(0, kind), *parts])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmill.llm import toxicity
+from shelfmill.llm.logistic import SparseRows
 from shelfmill.llm.queries import read_documents, toxicity_scores
 from shelfmill.llm.toxicity import drop_toxic, fit_chain, with_toxicity
 from shelfmill.sources.inputs import input_path
@@ -125,3 +126,11 @@ def test_odd_labels_and_empty_tables(spark):
 def test_the_sample_is_bounded_in_features(training):
     features, targets = toxicity._sample(*training, CATEGORIES, max_rows=500, max_entries=4000)
     assert 3800 < len(features.values) <= 4000 and len(targets) == features.height
+
+
+def test_sparse_products_in_parts_equal_dense_ones(monkeypatch):
+    monkeypatch.setattr("shelfmill.llm.logistic._PART_ENTRIES", 7)
+    dense = np.random.default_rng(0).integers(0, 3, (9, 5)).astype(np.float32)
+    sparse = SparseRows(*dense.nonzero(), dense[dense != 0], 9)
+    assert (sparse.times(np.arange(5)) == dense @ np.arange(5)).all()
+    assert (sparse.transposed(5).pattern().times(np.arange(9)) == np.arange(9) @ (dense != 0)).all()
