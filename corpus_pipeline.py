@@ -7,7 +7,7 @@ but the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmill.llm.documents import unwrapped, wrapped
+from shelfmill.llm.documents import WORD, unwrapped, wrapped
 from shelfmill.llm.jaccard import drop_near_duplicates
 from shelfmill.llm.lines import remove_repeated_chunks
 from shelfmill.llm.queries import byte_pair_codec, read_documents, toxicity_chain, training_mix
@@ -24,7 +24,7 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated chunks of lines. A text that loses them all goes; one that had none stays."""
     rows = remove_repeated_chunks(wrapped(docs, F.col("doc_id"), F.col("text")))
-    remaining = rows.where((F.col("removed_lines") == 0) | (F.col("text") != ""))
+    remaining = rows.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
     return _recounted(unwrapped(remaining, {"text": F.col("text")}))
 
 

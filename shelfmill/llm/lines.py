@@ -1,8 +1,14 @@
 """Removing runs of lines that repeat anywhere in a corpus, such as menus, footers and licences.
 
-Texts are cut into chunks of lines at places that their content chooses, so a repeated run is cut
-alike wherever it stands. Hashes only nominate chunks; their bytes decide. Everything is done with
-DataFrame operations, and a frequent chunk is cut to one row per task before any shuffle by chunk.
+Rolling hashes over line hashes choose where texts are cut into chunks, so a repeated run is cut
+alike wherever it stands. They give two kinds of boundary:
+
+1. No repeated chunk spans two lines whose rolling hash occurs only once. Cutting there frees each
+   repeated *passage* from its surroundings, however short it is.
+2. A passage is cut at the local minima of the hash, so passages that overlap in part share chunks.
+
+Hashes only choose the chunks; their bytes decide. Everything is done with DataFrame operations,
+and a frequent hash or chunk is cut to one row per task before any shuffle by it.
 """
 
 from functools import reduce
@@ -17,59 +23,71 @@ from shelfmill.llm.staging import staged
 from shelfmill.operators.joins import Lookup
 from shelfmill.sources.workspace import scratch_folder
 
-_TWO_FILLED_LINES = r"\S[^\S\n]*\n\s*\S"
+_BEFORE_FILLED_LINE = r"\n(?=[^\S\n]*\S)"
+_BLANK_FIRST_LINE = r"\A[^\S\n]*\n"
+_WHITE_SPACE = " \t\n\v\f\r"
+
+
+def split_lines(text: Column) -> Column:
+    """The lines of a text, each with the blank lines that follow it; null for null."""
+    return F.split(text, _BEFORE_FILLED_LINE)
 
 
-def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
-    """The text as an array of chunks that, joined by line feeds, give it back; null for null.
+def line_chunks(lines: Column, window: int = 2, radius: int = 1) -> Column:
+    """Cut an array of lines into ``(position, lines, chunk)``: first line, line count and text.
 
     A rolling hash covers each line and the ``window - 1`` before it. A chunk ends where that hash
     is below those of the ``radius`` lines on either side. So chunks average about
-    ``2 * radius + 1`` lines, and only a whole text can be a chunk of ``radius`` lines or fewer.
+    ``2 * radius + 1`` lines, and only a whole array can be a chunk of ``radius`` lines or fewer.
+    Where one line repeats, all hashes tie, and a chunk ends after every ``radius + 1`` lines.
     """
     if radius < 1:
         raise ValueError("The radius is at least one line")
+    shortest = radius + 1
 
     def starts_of(hashes: Column) -> Column:
-        def follows_minimum(start: Column) -> Column:
-            others = [hashes[start - 1 + step] for step in range(-radius, radius + 1) if step]
-            return reduce(and_, [hashes[start - 1] < other for other in others])
-
-        inner = F.filter(indices(F.lit(radius + 1), F.size(hashes) - radius), follows_minimum)
+        def is_boundary(start: Column) -> Column:
+            own = hashes[start - 1]
+            before = [hashes[start - 1 - step] for step in range(1, shortest)]
+            after = [hashes[start - 1 + step] for step in range(1, shortest)]
+            is_minimum = reduce(and_, [own < other for other in before + after])
+            ties_before = (start == shortest) | reduce(and_, [own == other for other in before])
+            ties_after = reduce(and_, [own == other for other in after])
+            return is_minimum | (ties_after & ties_before & (start % shortest == 0))
+
+        inner = F.filter(indices(F.lit(shortest), F.size(hashes) - radius), is_boundary)
         return F.concat(F.array(F.lit(0)), inner, F.array(F.size(hashes)))
 
-    def cut(lines: Column) -> Column:
+    def cut(own: Column) -> Column:
         def between(starts: Column) -> Column:
             def chunk(n: Column) -> Column:
-                return F.array_join(F.slice(lines, starts[n] + 1, starts[n + 1] - starts[n]), "\n")
+                size = starts[n + 1] - starts[n]
+                text = F.array_join(F.slice(own, starts[n] + 1, size), "\n").alias("chunk")
+                return F.struct(starts[n].alias("position"), size.alias("lines"), text)
 
             return F.transform(indices(F.lit(0), F.size(starts) - 1), chunk)
 
-        hashes = rolling_hashes(F.transform(lines, lambda line: F.xxhash64(line)), window)
-        return bind(bind(hashes, starts_of), between)
+        return bind(bind(_rolled(own, window), starts_of), between)
 
-    return F.when(text.isNotNull(), bind(F.split(text, "\n"), cut))
+    return bind(lines, cut)
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """Every row, with repeated :func:`line_chunks` taken out of ``text``.
+    """Every row, with the :func:`line_chunks` that also occur earlier taken out of ``text``.
 
-    The first occurrence stays: that in the smallest ``doc_id`` (null is the largest), and there
-    the earliest. A chunk with fewer than two non-blank lines always stays, so short phrases that
-    merely coincide are safe. ``removed_lines`` is added, in place of any column of that name.
+    Earlier is in a smaller ``doc_id`` (null is the largest), or further up in the same text. A
+    chunk has at least two non-blank lines, so short phrases that merely coincide are safe. White
+    space at its end isn't compared, and goes with it. ``removed_lines`` counts the non-blank lines
+    that went, and is added in place of any column of that name.
 
-    Null and empty texts stay as they are; a text that loses every chunk becomes empty. Rows equal
-    in id and text are one document, and all get its result.
+    Null and empty texts stay as they are; a copy of a text of several lines is left blank. Rows
+    equal in id and text are one document, and all get its result. No rows give no rows.
     """
-    pieces = F.posexplode(line_chunks(F.col("text"), window, radius)).alias("position", "chunk")
-    chunks = (
-        docs.select(*key_columns(), "text")
-        .select(*KEY, pieces)
-        .where(F.col("chunk").rlike(_TWO_FILLED_LINES))
-        .withColumn("hash", F.xxhash64("chunk"))
-    )
+    lines = docs.select(*key_columns(), "text").withColumn("lines", split_lines(F.col("text")))
     with scratch_folder(docs.sparkSession) as scratch:
-        repeats = staged(_repeats(staged(_suspects(chunks), scratch)))
+        passages = staged(_passages(lines, scratch), scratch)
+        chunks = staged(_chunks(lines.join(passages, list(KEY)), window, radius), scratch)
+        repeats = staged(_repeats(chunks))
     marked = wrapped(docs, *key_columns()).join(repeats, list(KEY), "left")
 
     def remaining(own: Column) -> Column:
@@ -77,28 +95,79 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         return F.array_join(F.transform(kept, lambda position: own[position]), "\n")
 
     text = F.col("row.text")
-    shortened = bind(line_chunks(text, window, radius), remaining)
+    shortened = bind(split_lines(text), remaining)
     return unwrapped(
         marked,
         {
             "text": F.when(F.col("repeats").isNull(), text).otherwise(shortened),
-            "removed_lines": F.coalesce("removed_lines", F.lit(0)),
+            "removed_lines": F.zeroifnull(F.array_size("repeats")).cast("long"),
         },
     )
 
 
-def _suspects(chunks: DataFrame) -> DataFrame:
-    """The chunks whose hash occurs more than once, each with its number of ``lines``."""
-    frequent = Lookup(chunks.groupBy("hash").count().where("count > 1"), ["hash"], counted="count")
-    lines = F.regexp_count("chunk", F.lit("\n")) + 1
-    return frequent.join(chunks, "left_semi").withColumn("lines", lines)
+def _rolled(lines: Column, window: int) -> Column:
+    hashes = F.transform(lines, lambda line: F.xxhash64(F.substring_index(line, "\n", 1)))
+    return rolling_hashes(hashes, window)
 
 
-def _repeats(suspects: DataFrame) -> DataFrame:
-    """Per document that has any, the positions of the chunks whose bytes occur earlier."""
-    occurrence = [*KEY, "position", "lines"]
-    firsts = suspects.groupBy("hash", "chunk").agg(F.min(F.struct(*occurrence)).alias("first"))
-    later = suspects.select(*occurrence).subtract(firsts.select("first.*"))
-    return later.groupBy(*KEY).agg(
-        F.collect_list("position").alias("repeats"), F.sum("lines").alias("removed_lines")
+def _passages(lines: DataFrame, scratch: str) -> DataFrame:
+    """Per document that has any, the runs of lines in which each pair occurs more than once.
+
+    A text that is copied later on is one such run, footer and all. So the runs whose pairs occur
+    in earlier documents are passages too.
+    """
+    first_filled = F.col("text").rlike(_BLANK_FIRST_LINE).cast("int").alias("first_filled")
+    hashed = lines.select(*KEY, first_filled, _rolled(F.col("lines"), 2).alias("hashes")).distinct()
+    pairs = (
+        staged(hashed, scratch)
+        .select(*KEY, "first_filled", F.posexplode("hashes").alias("line", "hash"))
+        .where(F.col("line") > F.col("first_filled"))
     )
+    counts = pairs.groupBy("hash").agg(F.count("*").alias("n"), F.min("place").alias("earliest"))
+    known = F.when(F.col("place") > F.col("earliest"), F.col("line"))
+    ends = [F.sort_array(F.collect_list(line)) for line in (F.col("line"), known)]
+    return (
+        Lookup(counts.where("n > 1"), ["hash"], counted="n")
+        .join(pairs)
+        .groupBy(*KEY)
+        .agg(F.array_union(*[bind(own, _runs) for own in ends]).alias("passages"))
+    )
+
+
+def _runs(ends: Column) -> Column:
+    """The ``(start, size)`` of the runs of overlapping pairs, given each pair's second line."""
+    firsts = F.filter(ends, lambda line, n: ~F.get(ends, n - 1).eqNullSafe(line - 1))
+    lasts = F.filter(ends, lambda line, n: ~F.get(ends, n + 1).eqNullSafe(line + 1))
+
+    def run(first: Column, last: Column) -> Column:
+        return F.struct((first - 1).alias("start"), (last - first + 2).alias("size"))
+
+    return F.zip_with(firsts, lasts, run)
+
+
+def _chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
+    """A row for each chunk of the documents' ``passages``."""
+
+    def cut(lines: Column) -> Column:
+        def with_lines(run: Column) -> Column:
+            return run.withField("passage", F.slice(lines, run["start"] + 1, run["size"]))
+
+        return F.transform("passages", with_lines)
+
+    chunk = F.rtrim("chunk", F.lit(_WHITE_SPACE))
+    position = (F.col("start") + F.col("position")).alias("position")
+    return (
+        docs.select(*KEY, F.inline(bind(F.col("lines"), cut)))
+        .select(*KEY, "start", F.inline(line_chunks(F.col("passage"), window, radius)))
+        .select(*KEY, position, "lines", chunk.alias("chunk"))
+        .withColumn("hash", F.xxhash64("chunk"))
+    )
+
+
+def _repeats(chunks: DataFrame) -> DataFrame:
+    """Per document that has any, the lines of the chunks whose bytes occur earlier."""
+    occurrence = [*KEY, "position", "lines"]
+    firsts = chunks.groupBy("hash", "chunk").agg(F.min(F.struct(*occurrence)).alias("first"))
+    later = chunks.select(*occurrence).subtract(firsts.select("first.*"))
+    covered = F.collect_list(indices(F.col("position"), F.col("position") + F.col("lines")))
+    return later.groupBy(*KEY).agg(F.array_distinct(F.flatten(covered)).alias("repeats"))

@@ -1,10 +1,13 @@
 """Line deduplication against one pass with a set, and the properties of its chunks."""
 
+from collections import Counter, defaultdict
+from itertools import accumulate, groupby, pairwise
+
 from pyspark.sql import functions as F
 
-from shelfmill.llm.lines import _repeats, _suspects, line_chunks, remove_repeated_chunks
+from shelfmill.llm.lines import _repeats, line_chunks, remove_repeated_chunks, split_lines
 from shelfmill.llm.queries import read_documents, texts_without_repeated_lines
-from tests.llm.support import ODD_TEXTS, assert_native, corpus, prose, table, with_clashes
+from tests.llm.support import ODD_TEXTS, assert_native, corpus, prose, table, with_clashes, words_of
 from tests.support import rows_of
 
 
@@ -13,20 +16,58 @@ def lines(seed, count):
 
 
 def chunked(docs):
-    return rows_of(docs.select("doc_id", "text", line_chunks(F.col("text"))))
+    chunks = line_chunks(split_lines(F.col("text")))["chunk"]
+    return rows_of(docs.select("doc_id", "text", chunks))
+
+
+def lines_of(text):
+    """Each line, with the blank ones that follow it."""
+    found = []
+    for line in (text or "").split("\n"):
+        if found and not words_of(line):
+            found[-1] += "\n" + line
+        else:
+            found.append(line)
+    return found
+
+
+def pairs_of(text):
+    """Each two neighbouring non-blank lines, by the number of the first."""
+    own = [line.split("\n")[0] for line in lines_of(text)]
+    return {n: pair for n, pair in enumerate(pairwise(own)) if words_of(pair[0])}
+
+
+def passages_of(text, chosen):
+    own = lines_of(text)
+    for is_chosen, run in groupby(pairs_of(text).items(), lambda item: item[1] in chosen):
+        numbers = [n for n, _ in run]
+        if is_chosen:
+            yield numbers[0], "\n".join(own[numbers[0] : numbers[-1] + 2])
 
 
 def brute_force(docs):
-    seen = set()
-    for doc_id, text, chunks in chunked(docs):
-        kept, removed = [], 0
-        for chunk in chunks or []:
-            if chunk in seen and sum(bool(line.strip()) for line in chunk.split("\n")) > 1:
-                removed += chunk.count("\n") + 1
-            else:
-                kept.append(chunk)
-            seen.add(chunk)
-        yield doc_id, text and "\n".join(kept), removed
+    rows = rows_of(docs, "doc_id", "text")
+    counts = Counter(pair for _, text in rows for pair in pairs_of(text).values())
+    repeated, known, passages = {pair for pair, n in counts.items() if n > 1}, set(), []
+    for doc_id, text in rows:
+        for chosen in (repeated, known):
+            passages += [(doc_id, *passage) for passage in passages_of(text, chosen)]
+        known.update(pairs_of(text).values())
+
+    occurrences = set()
+    cut = chunked(corpus(docs.sparkSession, [text for _, _, text in passages]))
+    for (doc_id, start, _), (_, _, chunks) in zip(passages, cut, strict=True):
+        bounds = pairwise(accumulate([len(lines_of(chunk)) for chunk in chunks], initial=start))
+        occurrences.update((doc_id, *own, chunk.rstrip()) for own, chunk in zip(bounds, chunks))
+    seen, gone = set(), defaultdict(set)
+    for doc_id, start, stop, chunk in sorted(occurrences):
+        if chunk in seen:
+            gone[doc_id].update(range(start, stop))
+        seen.add(chunk)
+
+    for doc_id, text in rows:
+        kept = [line for n, line in enumerate(lines_of(text)) if n not in gone[doc_id]]
+        yield doc_id, text and "\n".join(kept), len(gone[doc_id])
 
 
 def test_the_corpus_matches_brute_force(spark, sample_dir, either_way):
@@ -50,8 +91,43 @@ def test_a_shifted_passage_is_removed_and_the_rest_is_untouched(spark):
     first, *others = rows_of(remove_repeated_chunks(corpus(spark, texts)), "doc_id", "text")
     assert first[1] == texts[0]
     for (_, text), rest in zip(others, own):
-        assert [line for line in text.split("\n") if line not in passage] == rest
-        assert not set(text.split("\n")) & set(passage[8:-8])
+        assert text.split("\n") == rest
+
+
+def test_overlapping_parts_of_a_passage_share_chunks(spark):
+    passage = lines(0, 60)
+    texts = ["\n".join(passage[shift : 60 - shift]) for shift in range(10)]
+    first, *others = rows_of(remove_repeated_chunks(corpus(spark, texts)), "doc_id", "text")
+    assert first[1] == texts[0]
+    for shift, text in others:
+        assert not set(text.split("\n")) & set(passage[shift + 8 : 52 - shift])
+
+
+def test_a_short_footer_goes_from_a_copied_text_and_the_copy_goes_whole(spark):
+    footer = "Home\n\nContact"
+    copied = f"\nc\nd\n\n{footer}\n \ne"
+    texts = [f"a\n{footer}", f"{footer}\n\nb", copied, copied, "f\nHome\ng"]
+    found = rows_of(remove_repeated_chunks(corpus(spark, texts)), "doc_id", "text", "removed_lines")
+    assert [text for _, text, _ in found] == [texts[0], "b", "\nc\nd\n\ne", "", texts[4]]
+    assert [removed for _, _, removed in found] == [0, 2, 2, 5, 0]
+
+
+def test_a_run_of_equal_lines_is_cut_although_its_hashes_tie(spark):
+    docs = corpus(spark, ["top\n" + "again\n" * 1000 + "end"])
+    assert rows_of(remove_repeated_chunks(docs), "text") == [("top\nagain\nagain\nend",)]
+
+
+def test_the_corpus_keeps_every_distinct_line_and_loses_most_repeats(spark, sample_dir):
+    def distinct_lines_and_repeats(docs):
+        texts = [text for text, in rows_of(docs, "text")]
+        pairs = Counter(pair for text in texts for pair in pairs_of(text).values())
+        distinct = {line for text in texts for line in (text or "").split("\n") if line.strip()}
+        return distinct, pairs.total() - len(pairs)
+
+    docs = read_documents(spark, sample_dir)
+    lines_before, repeats_before = distinct_lines_and_repeats(docs)
+    lines_after, repeats_after = distinct_lines_and_repeats(remove_repeated_chunks(docs))
+    assert lines_after == lines_before and repeats_after < 0.2 * repeats_before
 
 
 def test_odd_texts_single_lines_and_repeats_within_a_document(spark):
@@ -63,10 +139,10 @@ def test_odd_texts_single_lines_and_repeats_within_a_document(spark):
 
 
 def test_equal_hashes_are_not_enough(spark):
-    columns = "place long, variant int, position int, chunk string, hash long"
-    rows = [(1, 0, 0, "a\nb", 7), (2, 0, 0, "c\nd", 7), (3, 0, 4, "c\nd", 7)]
+    columns = "place long, variant int, position int, lines int, chunk string, hash long"
+    rows = [(1, 0, 0, 2, "a\nb", 7), (2, 0, 0, 2, "c\nd", 7), (3, 0, 4, 2, "c\nd", 7)]
     chunks = table(spark, columns, rows)
-    assert rows_of(_repeats(_suspects(chunks))) == [(3, 0, [4], 2)]
+    assert rows_of(_repeats(chunks)) == [(3, 0, [4, 5])]
 
 
 def test_repeated_rows_null_ids_and_other_columns(spark):
