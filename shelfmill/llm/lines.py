@@ -83,10 +83,10 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     Null and empty texts stay as they are; a copy of a text of several lines is left blank. Rows
     equal in id and text are one document, and all get its result. No rows give no rows.
     """
-    lines = docs.select(*key_columns(), "text").withColumn("lines", split_lines(F.col("text")))
+    texts = docs.select(*key_columns(), "text")
     with scratch_folder(docs.sparkSession) as scratch:
-        passages = staged(_passages(lines, scratch), scratch)
-        chunks = staged(_chunks(lines.join(passages, list(KEY)), window, radius), scratch)
+        passages = staged(_passages(texts, scratch), scratch)
+        chunks = staged(_chunks(texts.join(passages, list(KEY)), window, radius), scratch)
         repeats = staged(_repeats(chunks))
     marked = wrapped(docs, *key_columns()).join(repeats, list(KEY), "left")
 
@@ -110,16 +110,16 @@ def _rolled(lines: Column, window: int) -> Column:
     return rolling_hashes(hashes, window)
 
 
-def _passages(lines: DataFrame, scratch: str) -> DataFrame:
+def _passages(texts: DataFrame, scratch: str) -> DataFrame:
     """Per document that has any, the runs of lines in which each pair occurs more than once.
 
     A text that is copied later on is one such run, footer and all. So the runs whose pairs occur
     in earlier documents are passages too.
     """
     first_filled = F.col("text").rlike(_BLANK_FIRST_LINE).cast("int").alias("first_filled")
-    hashed = lines.select(*KEY, first_filled, _rolled(F.col("lines"), 2).alias("hashes")).distinct()
+    hashes = _rolled(split_lines(F.col("text")), 2).alias("hashes")
     pairs = (
-        staged(hashed, scratch)
+        staged(texts.select(*KEY, first_filled, hashes).distinct(), scratch)
         .select(*KEY, "first_filled", F.posexplode("hashes").alias("line", "hash"))
         .where(F.col("line") > F.col("first_filled"))
     )
@@ -157,7 +157,7 @@ def _chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
     chunk = F.rtrim("chunk", F.lit(_WHITE_SPACE))
     position = (F.col("start") + F.col("position")).alias("position")
     return (
-        docs.select(*KEY, F.inline(bind(F.col("lines"), cut)))
+        docs.select(*KEY, F.inline(bind(split_lines(F.col("text")), cut)))
         .select(*KEY, "start", F.inline(line_chunks(F.col("passage"), window, radius)))
         .select(*KEY, position, "lines", chunk.alias("chunk"))
         .withColumn("hash", F.xxhash64("chunk"))
@@ -166,8 +166,16 @@ def _chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
 
 def _repeats(chunks: DataFrame) -> DataFrame:
     """Per document that has any, the lines of the chunks whose bytes occur earlier."""
-    occurrence = [*KEY, "position", "lines"]
-    firsts = chunks.groupBy("hash", "chunk").agg(F.min(F.struct(*occurrence)).alias("first"))
-    later = chunks.select(*occurrence).subtract(firsts.select("first.*"))
-    covered = F.collect_list(indices(F.col("position"), F.col("position") + F.col("lines")))
-    return later.groupBy(*KEY).agg(F.array_distinct(F.flatten(covered)).alias("repeats"))
+    # A span is one number, because Spark subtracts arrays of numbers by hashing.
+    span = (F.shiftleft(F.col("position").cast("long"), 32) + F.col("lines")).alias("span")
+    firsts = chunks.groupBy("hash", "chunk").agg(F.min(F.struct(*KEY, span)).alias("first"))
+    kept = firsts.select("first.*").withColumnRenamed("span", "kept")
+    both = chunks.select(*KEY, span).unionByName(kept, allowMissingColumns=True)
+
+    def lines_in(own: Column) -> Column:
+        position = F.shiftright(own, 32).cast("int")
+        return indices(position, position + (own % 2**32).cast("int"))
+
+    later = F.array_except(F.collect_list("span"), F.collect_list("kept"))
+    covered = F.array_distinct(F.flatten(F.transform(later, lines_in)))
+    return both.groupBy(*KEY).agg(covered.alias("repeats")).where(F.size("repeats") > 0)
