@@ -85,9 +85,10 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     """
     texts = docs.select(*key_columns(), "text")
     with scratch_folder(docs.sparkSession) as scratch:
-        passages = staged(_passages(texts, scratch), scratch)
+        # Passages and repeats grow with the corpus, and are far larger in memory than on disk.
+        passages = staged(_passages(texts, scratch), scratch).hint("merge")
         chunks = staged(_chunks(texts.join(passages, list(KEY)), window, radius), scratch)
-        repeats = staged(_repeats(chunks))
+        repeats = staged(_repeats(chunks)).hint("merge")
     marked = wrapped(docs, *key_columns()).join(repeats, list(KEY), "left")
 
     def remaining(own: Column) -> Column:
