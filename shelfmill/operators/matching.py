@@ -1,7 +1,7 @@
 """Recognising the listings of one product across shops.
 
-No step forms all pairs of a group. Members are linked to one anchor or neighbour, and
-connected components then join up the groups that overlap.
+Members are linked to one anchor or neighbour, and connected components then join up the groups
+that overlap. Reworded titles that are still apart, but could match, are compared in bounded tiles.
 """
 
 from itertools import combinations
@@ -20,9 +20,13 @@ from shelfmill.sources.workspace import checkpoint
 # A model code has a letter before a digit, like K200. A measure starts with a digit, like 40W.
 _MODEL_CODE = r"^\p{L}.*[0-9]"
 _MEASURE = "^[0-9]"
-# Matches are looked for among titles that agree in some telling words, numbered from the most
+# The first pass looks among titles that agree in some telling words, numbered from the most
 # telling. There are several choices, because rare sales talk may take up some of the first places.
 _BLOCKS = [(0,), *combinations(range(4), 2), (0, 4), (0, 5)]
+# The wordings on each side of a tile, on average. A larger cell gets more tiles.
+_TILE_SIDE = 512
+# Weights are summed in different orders, so a bound is widened by more than their rounding.
+_ROUNDING = 1 + 1e-9
 
 
 def product_groups(products: DataFrame, placeholder_above: int = 100) -> DataFrame:
@@ -55,7 +59,7 @@ def reworded_matches(products: DataFrame, min_overlap: float = 0.8) -> DataFrame
     counting the other's words that occur nowhere else. They must share three words, or two with a
     model code; share a model code if either has one; and not each have a code, or a measure, that
     the other lacks. So word order, case and added sales talk don't matter, while another model,
-    size or brand does.
+    size or brand does. Two listings are in one group exactly if a chain of matches connects them.
 
     Returns the listings of the groups that span several shops, with their group's figures.
     """
@@ -67,14 +71,22 @@ def reworded_matches(products: DataFrame, min_overlap: float = 0.8) -> DataFrame
     ).where(F.size("words") > 0)
     wordings = first_per_key(listings.select("wording", "words", "id"), ["wording"], ["id"])
     profiles = Lookup(_weighted_words(checkpoint(wordings.drop("id"))), ["id"])
-    components = connected_components(_similar_wordings(profiles, min_overlap))
+    apart = profiles.entries.withColumn("component", F.col("id"))
+    linked = checkpoint(_merged(apart, _similar_wordings(profiles, min_overlap)))
+    components = _merged(linked.drop("profile"), _remaining_links(linked, min_overlap))
 
-    labelled = join_lookup(listings, components.toDF("wording", "component"), ["wording"], "left")
-    component = F.coalesce("component", "wording").alias("component")
-    grouped = _with_group_figures(labelled.select("id", "source", "title", "price", component))
+    labelled = join_lookup(listings, components.withColumnRenamed("id", "wording"), ["wording"])
+    grouped = _with_group_figures(labelled.select("id", "source", "title", "price", "component"))
     return grouped.where(F.col("sources") > 1)
 
 
+def _merged(wordings: DataFrame, links: DataFrame) -> DataFrame:
+    """Give one ``component`` to the wordings of all components that the links connect."""
+    merges = connected_components(links).toDF("component", "merged")
+    joined = join_lookup(wordings, merges, ["component"], "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+
+
 def _weighted_words(wordings: DataFrame) -> DataFrame:
     """Per wording ``id``, a ``profile`` with the terms that recur, the most telling first."""
     word = F.col("word")
@@ -109,7 +121,7 @@ def _total(numbers: Column) -> Column:
 
 
 def _similar_wordings(profiles: Lookup, min_overlap: float) -> DataFrame:
-    """Links between matching wordings, from at most two comparisons per block of a title.
+    """Most links between matching wordings, from at most two comparisons per block of a title.
 
     Each member of a block is compared with the block's plainest wording, the one most likely to
     be contained in the others, and with its neighbour in the order of their telling words.
@@ -142,6 +154,90 @@ def _similar_wordings(profiles: Lookup, min_overlap: float) -> DataFrame:
     return compared.where(is_match).select("id", "other")
 
 
+def _remaining_links(wordings: DataFrame, min_overlap: float) -> DataFrame:
+    """A link for every two components that hold matching wordings.
+
+    Wordings meet in the cells of their :func:`_prefixes`. A term has two cells: in one, its largest
+    component meets the wordier outsiders, and in the other the outsiders meet all wordier members.
+    So a large group that is connected already forms no pairs of its own.
+    """
+    members = checkpoint(_prefixes(wordings, min_overlap))
+    largest = (
+        members.groupBy("term", "component")
+        .count()
+        .groupBy("term")
+        .agg(F.max_by("component", "count").alias("largest"), F.sum("count").alias("members"))
+    )
+    is_plainer, inside = F.col("is_plainer"), F.col("component") == F.col("largest")
+    halves = (
+        F.when(is_plainer, F.array(inside))
+        .when(inside, F.lit([False]))
+        .otherwise(F.lit([False, True]))
+    )
+    placed = Lookup(largest, ["term"], counted="members").join(members)
+    placed, cell = placed.withColumn("half", F.explode(halves)), ["term", "half"]
+    grids = placed.groupBy(*cell).agg(
+        F.ceil(F.count_if(is_plainer) / _TILE_SIDE).alias("rows"),
+        F.ceil(F.count_if(~is_plainer) / _TILE_SIDE).alias("columns"),
+        F.count("*").alias("size"),
+    )
+    tiled = checkpoint(Lookup(grids.where("rows > 0 AND columns > 0"), cell, "size").join(placed))
+
+    def side(rows: DataFrame, own: str, across: str, name: str) -> DataFrame:
+        """Each wording lies in one row or column of its cell, and goes to all tiles along it."""
+        copies = rows.select(
+            *cell,
+            F.pmod("id", f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
+            F.struct("id", "component", "reach", "needed", "profile").alias(name),
+        )
+        # Spark would size the tasks by the wordings, not by the many pairs that they form.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return copies.repartition(tasks, *cell, "row", "column").hint("merge")
+
+    pairs = side(tiled.where(is_plainer), "row", "column", "plainer").join(
+        side(tiled.where(~is_plainer), "column", "row", "wordier"), [*cell, "row", "column"]
+    )
+    plainer, wordier = F.col("plainer"), F.col("wordier")
+
+    def rank(wording: Column) -> Column:
+        """Of two equal weights, the lower id is the wordier, as in the first pass."""
+        weight, tie = wording["profile"]["weight"], F.bitwise_not(wording["id"])
+        return F.struct(weight.alias("weight"), tie.alias("tie"))
+
+    may_match = (
+        (plainer["component"] != wordier["component"])
+        & (plainer["reach"] >= wordier["needed"])
+        & (wordier["reach"] >= plainer["needed"])
+        & (rank(plainer) < rank(wordier))
+    )
+    found = pairs.where(may_match & _matches(plainer["profile"], wordier["profile"], min_overlap))
+    return found.select(plainer["component"].alias("id"), wordier["component"].alias("other"))
+
+
+def _prefixes(wordings: DataFrame, min_overlap: float) -> DataFrame:
+    """A row for each ``term`` that can be the first one a wording shares with a match.
+
+    All wordings list their terms in one order, so two share at most the ``reach`` of their first
+    common term: its weight and that of all after it. How much is ``needed`` depends on whether the
+    wording ``is_plainer`` than its match. Codes come first, and a wording with any must share one.
+    """
+    profile, is_plainer = F.col("profile"), F.col("is_plainer")
+    rarities, codes = profile["rarities"], profile["codes"]
+    reach = _total(F.slice(rarities, F.col("place") + 1, F.size(rarities))) * _ROUNDING
+    needed = F.when(is_plainer, min_overlap * profile["weight"]).otherwise(_total(rarities) / 2)
+    terms_left = F.size(rarities) - F.col("place")
+    is_code = F.array_contains(codes, F.col("term"))
+    return (
+        wordings.select("*", F.posexplode(profile["terms"]).alias("place", "term"))
+        .where(F.when(F.size(codes) > 0, is_code & (terms_left >= 2)).otherwise(terms_left >= 3))
+        .withColumn("is_plainer", F.explode(F.lit([True, False])))
+        .withColumns({"reach": reach, "needed": needed})
+        .where(F.col("reach") >= F.col("needed"))
+        .drop("place")
+    )
+
+
 def _matches(first: Column, second: Column, min_overlap: float) -> Column:
     def contradict(kind: str) -> Column:
         own, other = first[kind], second[kind]

@@ -1,7 +1,8 @@
 """Groups of listings of one product."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from shelfmill.operators.components import connected_components
@@ -95,6 +96,33 @@ def test_sales_talk_is_ignored_and_a_bare_code_or_name_joins_nothing(spark):
         assert matches == [(1, 1), (2, 1), (3, 3), (4, 3)]
 
 
+def groups_from_all_pairs(titles: list[frozenset]) -> set[frozenset]:
+    """The ids in each group of distinct titles that have no codes, measures or unique words."""
+    uses = Counter(word for title in titles for word in title)
+
+    def weight(words):
+        return math.fsum(math.log1p(len(titles) / uses[word]) for word in words)
+
+    members = {}
+    for (a, first), (b, second) in combinations(enumerate(titles, 1), 2):
+        plainer, wordier = sorted([weight(first), weight(second)])
+        if len(first & second) >= 3 and weight(first & second) >= max(0.8 * plainer, wordier / 2):
+            merged = frozenset().union(members.get(a, {a}), members.get(b, {b}))
+            members.update(dict.fromkeys(merged, merged))
+    return set(members.values())
+
+
+def test_titles_without_codes_are_grouped_as_if_all_were_compared(spark, either_way, monkeypatch):
+    monkeypatch.setattr("shelfmill.operators.matching._TILE_SIDE", 8, raising=False)
+    # The titles are made up for the test, from so few words that unrelated ones share many.
+    chance, words = random.Random(3), [a + b for a in "bdfgkl" for b in "aeiou"]
+    drawn = [frozenset(chance.sample(words, chance.randint(4, 8))) for _ in range(200)]
+    titles = list(dict.fromkeys(drawn))
+    offers = [{"source": str(n), "title": " ".join(sorted(own))} for n, own in enumerate(titles)]
+    found = grouped(rows_of(reworded_matches(products(spark, *offers)), "id", "group_id"))
+    assert len(found) > 10 and found == groups_from_all_pairs(titles)
+
+
 def test_title_matches_agree_with_the_images_that_they_never_saw(spark, sample_dir):
     listings = {row["id"]: row for row in table_rows(sample_dir, "products")}
     found = dict(rows_of(match_reworded_listings(spark, sample_dir), "id", "group_id"))
