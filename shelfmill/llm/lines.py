@@ -1,11 +1,13 @@
 """Removing runs of lines that repeat anywhere in a corpus, such as menus, footers and licences.
 
 Rolling hashes over line hashes choose where texts are cut into chunks, so a repeated run is cut
-alike wherever it stands. They give two kinds of boundary:
+alike wherever it stands. They give three kinds of boundary:
 
 1. No repeated chunk spans two lines whose rolling hash occurs only once. Cutting there frees each
    repeated *passage* from its surroundings, however short it is.
 2. A passage is cut at the local minima of the hash, so passages that overlap in part share chunks.
+3. Where a run that is known from earlier documents starts or ends, every holder of those two lines
+   is cut. So the run has the same chunks in a text that holds it inside a longer passage.
 
 Hashes only choose the chunks; their bytes decide. Everything is done with DataFrame operations,
 and a frequent hash or chunk is cut to one row per task before any shuffle by it.
@@ -14,7 +16,7 @@ and a frequent hash or chunk is cut to one row per task before any shuffle by it
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.llm.documents import KEY, key_columns, unwrapped, wrapped
@@ -88,7 +90,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         # Passages and repeats grow with the corpus, and are far larger in memory than on disk.
         passages = staged(_passages(texts, scratch), scratch).hint("merge")
         chunks = staged(_chunks(texts.join(passages, list(KEY)), window, radius), scratch)
-        repeats = staged(_repeats(chunks)).hint("merge")
+        repeats = staged(_repeats(chunks, F.col("removable"))).hint("merge")
     marked = wrapped(docs, *key_columns()).join(repeats, list(KEY), "left")
 
     def remaining(own: Column) -> Column:
@@ -115,7 +117,8 @@ def _passages(texts: DataFrame, scratch: str) -> DataFrame:
     """Per document that has any, the runs of lines in which each pair occurs more than once.
 
     A text that is copied later on is one such run, footer and all. So the runs whose pairs occur
-    in earlier documents are passages too.
+    in earlier documents are passages too, and so are the parts between the edges of all such runs.
+    Parts that no earlier document has are ``originals``: they only show that later ones repeat.
     """
     first_filled = F.col("text").rlike(_BLANK_FIRST_LINE).cast("int").alias("first_filled")
     hashes = _rolled(split_lines(F.col("text")), 2).alias("hashes")
@@ -125,53 +128,85 @@ def _passages(texts: DataFrame, scratch: str) -> DataFrame:
         .where(F.col("line") > F.col("first_filled"))
     )
     counts = pairs.groupBy("hash").agg(F.count("*").alias("n"), F.min("place").alias("earliest"))
-    known = F.when(F.col("place") > F.col("earliest"), F.col("line"))
-    ends = [F.sort_array(F.collect_list(line)) for line in (F.col("line"), known)]
+    is_known = (F.col("place") > F.col("earliest")).alias("is_known")
+    counted = Lookup(counts.where("n > 1"), ["hash"], counted="n").join(pairs)
+    repeated = staged(counted.select(*KEY, "line", "hash", "n", is_known), scratch)
+
+    line, is_known, in_order = F.col("line"), F.col("is_known"), _in_order()
+    opens, closes = _edges(is_known)
+    cuts = (
+        repeated.withColumns({"opens": opens, "closes": closes})
+        .where("opens OR closes")
+        .groupBy("hash")
+        .agg(*[F.max(name).alias(name) for name in ("opens", "closes", "n")])
+    )
+    first, last = _edges(F.lit(True))
+    starts = first | F.col("opens") | F.lag("closes").over(in_order)
+    stops = last | F.col("closes") | F.lead("opens").over(in_order)
+    kinds = {
+        "whole": F.array(first, last),
+        "known": F.array(opens, closes),
+        "known_part": F.array(starts & is_known, stops & is_known),
+        "part": F.array(starts, stops),
+    }
+
+    def runs(kind: str) -> Column:
+        ends = [F.sort_array(F.collect_list(F.when(F.col(kind)[end], line))) for end in (0, 1)]
+        return F.zip_with(*ends, _run)
+
+    passages = reduce(F.array_union, map(runs, ("whole", "known", "known_part")))
     return (
-        Lookup(counts.where("n > 1"), ["hash"], counted="n")
-        .join(pairs)
+        Lookup(cuts, ["hash"], counted="n")
+        .join(repeated.drop("n"), "left")
+        .withColumns(kinds)
         .groupBy(*KEY)
-        .agg(F.array_union(*[bind(own, _runs) for own in ends]).alias("passages"))
+        .agg(passages.alias("passages"), F.array_except(runs("part"), passages).alias("originals"))
     )
 
 
-def _runs(ends: Column) -> Column:
-    """The ``(start, size)`` of the runs of overlapping pairs, given each pair's second line."""
-    firsts = F.filter(ends, lambda line, n: ~F.get(ends, n - 1).eqNullSafe(line - 1))
-    lasts = F.filter(ends, lambda line, n: ~F.get(ends, n + 1).eqNullSafe(line + 1))
+def _in_order() -> Window:
+    return Window.partitionBy(*KEY).orderBy("line")
+
+
+def _edges(chosen: Column) -> list[Column]:
+    """Whether a pair is the first, and whether the last, in a run of overlapping chosen pairs."""
+    line = F.when(chosen, F.col("line"))
+    return [chosen & ~F.lag(line, n).over(_in_order()).eqNullSafe(line - n) for n in (1, -1)]
 
-    def run(first: Column, last: Column) -> Column:
-        return F.struct((first - 1).alias("start"), (last - first + 2).alias("size"))
 
-    return F.zip_with(firsts, lasts, run)
+def _run(first: Column, last: Column) -> Column:
+    """The ``(start, size)`` of a run, given the second lines of its first and last pair."""
+    return F.struct((first - 1).alias("start"), (last - first + 2).alias("size"))
 
 
 def _chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
-    """A row for each chunk of the documents' ``passages``."""
+    """A row for each chunk of the ``passages``, which is ``removable``, and the ``originals``."""
 
     def cut(lines: Column) -> Column:
-        def with_lines(run: Column) -> Column:
-            return run.withField("passage", F.slice(lines, run["start"] + 1, run["size"]))
+        def with_lines(run: Column, n: Column) -> Column:
+            marked = run.withField("removable", n < F.size("passages"))
+            return marked.withField("passage", F.slice(lines, run["start"] + 1, run["size"]))
 
-        return F.transform("passages", with_lines)
+        return F.transform(F.concat("passages", "originals"), with_lines)
 
     chunk = F.rtrim("chunk", F.lit(_WHITE_SPACE))
     position = (F.col("start") + F.col("position")).alias("position")
     return (
         docs.select(*KEY, F.inline(bind(split_lines(F.col("text")), cut)))
-        .select(*KEY, "start", F.inline(line_chunks(F.col("passage"), window, radius)))
-        .select(*KEY, position, "lines", chunk.alias("chunk"))
+        .select(*KEY, "start", "removable", F.inline(line_chunks(F.col("passage"), window, radius)))
+        .select(*KEY, position, "lines", "removable", chunk.alias("chunk"))
         .withColumn("hash", F.xxhash64("chunk"))
     )
 
 
-def _repeats(chunks: DataFrame) -> DataFrame:
-    """Per document that has any, the lines of the chunks whose bytes occur earlier."""
+def _repeats(chunks: DataFrame, removable: Column | bool = True) -> DataFrame:
+    """Per document that has any, the lines of the removable chunks whose bytes occur earlier."""
     # A span is one number, because Spark subtracts arrays of numbers by hashing.
     span = (F.shiftleft(F.col("position").cast("long"), 32) + F.col("lines")).alias("span")
     firsts = chunks.groupBy("hash", "chunk").agg(F.min(F.struct(*KEY, span)).alias("first"))
     kept = firsts.select("first.*").withColumnRenamed("span", "kept")
-    both = chunks.select(*KEY, span).unionByName(kept, allowMissingColumns=True)
+    spans = chunks.where(F.lit(removable)).select(*KEY, span)
+    both = spans.unionByName(kept, allowMissingColumns=True)
 
     def lines_in(own: Column) -> Column:
         position = F.shiftright(own, 32).cast("int")

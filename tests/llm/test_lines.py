@@ -45,6 +45,25 @@ def passages_of(text, chosen):
             yield numbers[0], "\n".join(own[numbers[0] : numbers[-1] + 2])
 
 
+def parts_of(rows, repeated):
+    """The repeated runs, cut at each pair that starts or ends a known run in any text."""
+    earliest, opening, closing = {}, set(), set()
+    for doc_id, text in rows:
+        pairs = pairs_of(text).values()
+        for is_known, run in groupby(pairs, lambda own: earliest.setdefault(own, doc_id) < doc_id):
+            if is_known:
+                run = list(run)
+                opening.add(run[0])
+                closing.add(run[-1])
+    for doc_id, text in rows:
+        pairs, own, start = pairs_of(text), lines_of(text), None
+        for n in [n for n in pairs if pairs[n] in repeated]:
+            start, following = n if start is None else start, pairs.get(n + 1)
+            if pairs[n] in closing or following in opening or following not in repeated:
+                yield (doc_id, start, "\n".join(own[start : n + 2])), earliest[pairs[n]] < doc_id
+                start = None
+
+
 def brute_force(docs):
     rows = rows_of(docs, "doc_id", "text")
     counts = Counter(pair for _, text in rows for pair in pairs_of(text).values())
@@ -54,14 +73,16 @@ def brute_force(docs):
             passages += [(doc_id, *passage) for passage in passages_of(text, chosen)]
         known.update(pairs_of(text).values())
 
-    occurrences = set()
+    passages = dict(parts_of(rows, repeated)) | dict.fromkeys(passages, True)
+    occurrences = defaultdict(bool)
     cut = chunked(corpus(docs.sparkSession, [text for _, _, text in passages]))
-    for (doc_id, start, _), (_, _, chunks) in zip(passages, cut, strict=True):
+    for ((doc_id, start, _), removable), (_, _, chunks) in zip(passages.items(), cut, strict=True):
         bounds = pairwise(accumulate([len(lines_of(chunk)) for chunk in chunks], initial=start))
-        occurrences.update((doc_id, *own, chunk.rstrip()) for own, chunk in zip(bounds, chunks))
+        for own, chunk in zip(bounds, chunks):
+            occurrences[doc_id, *own, chunk.rstrip()] |= removable
     seen, gone = set(), defaultdict(set)
-    for doc_id, start, stop, chunk in sorted(occurrences):
-        if chunk in seen:
+    for (doc_id, start, stop, chunk), removable in sorted(occurrences.items()):
+        if removable and chunk in seen:
             gone[doc_id].update(range(start, stop))
         seen.add(chunk)
 
@@ -112,6 +133,16 @@ def test_a_short_footer_goes_from_a_copied_text_and_the_copy_goes_whole(spark):
     assert [removed for _, _, removed in found] == [0, 2, 2, 5, 0]
 
 
+def test_an_excerpt_goes_whole_although_its_first_holder_is_copied(spark):
+    original = [*lines(0, 12), *["again"] * 3, *lines(1, 5)]
+    excerpts = [original[a:b] for a, b in [(1, 3), (4, 9), (6, 11), (12, 14), (13, 17), (17, 20)]]
+    quoting = ["\n".join([f"head {n}", *own, f"foot {n}"]) for n, own in enumerate(excerpts)]
+    texts = ["\n".join(original), *quoting, "\n".join(original)]
+    found = rows_of(remove_repeated_chunks(corpus(spark, texts)), "doc_id", "text")
+    remains = [f"head {n}\nfoot {n}" for n in range(len(excerpts))]
+    assert [text for _, text in found] == [texts[0], *remains, ""]
+
+
 def test_a_run_of_equal_lines_is_cut_although_its_hashes_tie(spark):
     docs = corpus(spark, ["top\n" + "again\n" * 1000 + "end"])
     assert rows_of(remove_repeated_chunks(docs), "text") == [("top\nagain\nagain\nend",)]
