@@ -47,26 +47,19 @@ class Mix:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: doc_id, size, source_size, target, taken (repeats counted) and source."""
-        taken = self.spans.groupBy(*_PLACEMENT).agg(F.sum("words").alias("taken"))
+        """Per input row: doc_id, size, source_size, target, taken and source.
+
+        ``taken`` counts the row's words in the packed :meth:`blocks`, repeats included.
+        """
+        pieces = self._filled_slots().select("source_no", F.inline("pieces"))
+        taken = pieces.groupBy(*_PLACEMENT).agg(F.sum(F.size("words")).alias("taken"))
         used = self.placed.join(taken, list(_PLACEMENT), "left").fillna({"taken": 0})
         return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
         """The mix itself: per ``shard`` and ``slot``, the ``source`` and an array of ``words``."""
-        spans = F.collect_list(F.struct("shard", "slot", "first_word", "words")).alias("spans")
-        copies = self._with_rows(self.spans.groupBy(*_DOCUMENT, "offset").agg(spans))
-
-        def cut(words: Column) -> Column:
-            return F.transform("spans", lambda span: span.withField("words", _part(words, span)))
-
-        pieces = bind(F.regexp_extract_all("row.text", F.lit(WORD), 0), cut)
-        in_order = F.array_sort(F.collect_list(F.struct("offset", "words")))
-        return (
-            copies.select("row.source", "offset", F.inline(pieces))
-            .groupBy("shard", "slot", "source")
-            .agg(F.flatten(in_order["words"]).alias("words"))
-        )
+        words = F.flatten("pieces.words").alias("words")
+        return self._filled_slots().select("shard", "slot", "source", words)
 
     def documents(self) -> DataFrame:
         """The mix as rows of ``docs``: each once per epoch that takes any of its words.
@@ -85,6 +78,44 @@ class Mix:
         text = F.when(F.col("is_whole"), F.col("row.text")).otherwise(excerpt)
         return unwrapped(self._with_rows(copies), {"text": text})
 
+    def _filled_slots(self) -> DataFrame:
+        """Per shard and slot, its ``pieces`` in order: a document's offset, size and words."""
+
+        def with_words(piece: Column) -> Column:
+            return piece.withField("words", F.split(piece["words"], " "))
+
+        words = F.call_function("substring_index", F.col("words"), F.lit(" "), F.col("length"))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "size", words.alias("words"))))
+        # A piece is shuffled once, as a string, however many epochs take it.
+        return (
+            self._pieces()
+            .repartition("source_no", "block")
+            .select("source", *_PLACEMENT, "block", "words", F.inline("slots"))
+            .groupBy("source_no", "block", "shard", "slot", "source")
+            .agg(F.transform(in_order, with_words).alias("pieces"))
+        )
+
+    def _pieces(self) -> DataFrame:
+        """Per document and block, its ``words`` there, space-separated, and the block's slots."""
+        slot = F.struct("shard", "slot", F.col("words").cast("int").alias("length"))
+        spans = F.collect_list(F.struct("block", "slots", "first_word", "words")).alias("spans")
+        copies = (
+            self.spans.repartition(*_DOCUMENT, "offset")
+            .groupBy(*KEY, *_PLACEMENT, "block", "first_word")
+            .agg(F.max("words").alias("words"), F.collect_list(slot).alias("slots"))
+            .groupBy(*KEY, *_PLACEMENT)
+            .agg(spans)
+        )
+
+        def cut(words: Column) -> Column:
+            def with_text(span: Column) -> Column:
+                return span.withField("words", F.array_join(_part(words, span), " "))
+
+            return F.transform("spans", with_text)
+
+        pieces = bind(F.regexp_extract_all("row.text", F.lit(WORD), 0), cut)
+        return self._with_rows(copies).select("row.source", *_PLACEMENT, F.inline(pieces))
+
     def _with_rows(self, copies: DataFrame) -> DataFrame:
         rows = self.sources.join(wrapped(self.docs, *key_columns(), F.col("source")))
         distinct = rows.select(*_DOCUMENT, "row").dropDuplicates(list(_DOCUMENT))
@@ -251,7 +282,7 @@ def _spans(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
         placed.withColumn("block", touched)
         .join(slots.hint("merge"), ["source_no", "block"])
         .select(
-            *["shard", "slot", "epoch", "doc_id", *KEY, *_PLACEMENT],
+            *["shard", "slot", "epoch", "block", "doc_id", *KEY, *_PLACEMENT],
             (start - offset).alias("first_word"),
             (F.least(end, block_start + F.col("length")) - start).alias("words"),
         )

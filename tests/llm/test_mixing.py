@@ -1,6 +1,7 @@
 """Source mixing: targets against a plain loop, and the blocks against the texts."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -94,6 +95,14 @@ def test_blocks_documents_and_usage_hold_the_same_words(spark):
         assert least * row["size"] <= row["taken"] <= most * row["size"]
 
 
+def test_usage_counts_the_words_that_reach_the_blocks(spark):
+    docs = numbered(spark, [("a", 10), ("a", 7), ("a", 5)])
+    planned = mix_sources(docs, named_weights({"a": 1}), share=2, block_words=4)
+    mix = replace(planned, docs=docs.where("doc_id != 1"))
+    assert rows_of(mix.usage(), "doc_id", "taken") == [(0, 20), (1, 0), (2, 10)]
+    assert sum(len(block.words) for block in mix.blocks().collect()) == 30
+
+
 def test_counts_per_shard_are_multinomial(spark):
     docs = numbered(spark, [("ab"[n % 2], 1000) for n in range(40)])
     mix = mix_sources(docs, named_weights({"a": 3, "b": 1}), block_words=1, shard_blocks=100)
