@@ -10,10 +10,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from shelfmill.llm.batches import SLICE_BYTES
+from shelfmill.session import limit_arrow_batches
 from shelfmill.sources.folders import Folder
 from shelfmill.sources.workspace import new_folder
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "shelfmill-tasks.zip"
 _supplied: WeakSet = WeakSet()
@@ -25,8 +25,7 @@ def prepare_tasks(spark: SparkSession) -> None:
     Unless the session has its own limit, its Arrow batches are cut to the size that tasks work on.
     Each larger batch would be held several times over, outside the executor's heap.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+    limit_arrow_batches(spark, SLICE_BYTES)
     _ship_library(spark)
 
 

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from shelfmill.functions.ratings import lenient_reviews
 from shelfmill.functions.text import trim_to_null
 from shelfmill.operators import layouts
 from shelfmill.schemas import INT, LONG, RECORD_FIELDS, TEXT, struct_of
+from shelfmill.session import limit_arrow_batches
 from shelfmill.sources.inputs import broadcast_configuration, configuration_rows, spread_over_cores
 
 # The page reader travels with each job, so executors don't need this package installed.
@@ -26,6 +28,9 @@ cloudpickle.register_pickle_by_value(markup)
 CARD_FIELDS = ("title", "url", "img_url", "price", "whole", "fraction", "rating", "reviews")
 CARD_ORDER = ("page_id", "card_no")
 
+# As Python objects, pages and their cards take several times their size.
+_HTML_BYTES_AT_ONCE = 2**20
+
 RulesByLayout = Mapping[str, list[Rule]]
 
 
@@ -55,6 +60,7 @@ def scan_pages(pages: DataFrame, rules: RulesByLayout, fields: Sequence[str] = (
     That is ``cards``, each with its card_no and the texts of ``fields``; the ``next`` link; and
     ``rules``, the rule_no of every rule that won, once per win. Pages are read where they are
     stored. Any bytes can be read as a page, so damage costs only the values that it touches.
+    A task holds a few pages at a time, so its memory follows the longest page, not their number.
     """
     for layout_rules in rules.values():
         PageReader(layout_rules)  # Refuses bad selectors and patterns before any task starts.
@@ -62,6 +68,15 @@ def scan_pages(pages: DataFrame, rules: RulesByLayout, fields: Sequence[str] = (
     found = struct_of(cards=T.ArrayType(card), next=TEXT, rules=T.ArrayType(LONG))
     found_in_arrow = to_arrow_schema(found)
 
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = held = 0
+            for stop, size in enumerate(pc.binary_length(batch["html"]).to_pylist(), 1):
+                held += size or 0
+                if held >= _HTML_BYTES_AT_ONCE or stop == len(batch):
+                    yield batch.slice(start, stop - start)
+                    start, held = stop, 0
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = {layout: PageReader(layout_rules) for layout, layout_rules in rules.items()}
         nothing = PageReader([])("")
@@ -71,13 +86,14 @@ def scan_pages(pages: DataFrame, rules: RulesByLayout, fields: Sequence[str] = (
                 return nothing
             return readers[layout](content.decode(errors="replace"))
 
-        for batch in batches:
+        for batch in in_slices(batches):
             results = map(read, batch["layout"].to_pylist(), batch["html"].to_pylist())
             added = pa.RecordBatch.from_pylist(list(results), found_in_arrow)
             kept = batch.drop_columns(["html"])
             names = kept.schema.names + added.schema.names
             yield pa.RecordBatch.from_arrays(kept.columns + added.columns, names)
 
+    limit_arrow_batches(pages.sparkSession)
     pages = spread_over_cores(pages)
     schema = T.StructType([*pages.drop("html").schema, *found])
     return pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(scan, schema)
