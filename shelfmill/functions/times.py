@@ -39,5 +39,16 @@ def to_instant(text: Column) -> Column:
         F.when(text.isNull(), None)
         .when(text.rlike(r"\A-?[0-9]+\z"), F.timestamp_millis(text.cast("long")))
         .when(F.try_to_timestamp(with_offset).isNotNull(), F.try_to_timestamp(with_offset))
-        .otherwise(F.raise_error(F.concat(F.lit("Not a time: "), text)))
+        .otherwise(_not_a_time(text))
     )
+
+
+def json_instant(value: Column) -> Column:
+    """:func:`to_instant` for a variant that holds a JSON integer, string or null."""
+    text = value.cast("string")
+    is_readable = text.isNull() | F.schema_of_variant(value).isin("BIGINT", "STRING")
+    return F.when(is_readable, to_instant(text)).otherwise(_not_a_time(text))
+
+
+def _not_a_time(text: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("Not a time: "), text))

@@ -9,11 +9,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
 from shelfmill.functions.numbers import finite
-from shelfmill.functions.times import to_instant
-from shelfmill.schemas import PRODUCT, TEXT, struct_of
+from shelfmill.functions.times import json_instant
+from shelfmill.schemas import PRODUCT, struct_of
 from shelfmill.sources.workspace import measuring
 
 log = logging.getLogger(__name__)
@@ -71,9 +71,10 @@ def read_product_json(spark: SparkSession, path: str) -> DataFrame:
     start = spark.read.text(path, lineSep="{").first()
     is_array = start is not None and "[" in start.value
     kinds = {column.name: column.dataType for column in PRODUCT}
-    schema = struct_of(**kinds | {"scraped_at": TEXT})
+    # To read a number as text, Spark would go back to the file for its digits, once for each row.
+    schema = struct_of(**kinds | {"scraped_at": VariantType()})
     products = spark.read.options(**_READ_OPTIONS["json"]).json(path, schema, multiLine=is_array)
-    return products.withColumn("scraped_at", to_instant(F.col("scraped_at")))
+    return products.withColumn("scraped_at", json_instant(F.col("scraped_at")))
 
 
 def export(rows: DataFrame, path: str, file_type: str = "csv") -> int:

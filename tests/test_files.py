@@ -153,6 +153,27 @@ def test_a_time_that_is_none_stops_an_import(spark, tmp_path):
         read_product_json(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("time", ["2025.0", "1.5", "1e12", "true", "[1]"])
+def test_a_time_that_is_neither_integer_nor_text_stops_an_import(spark, tmp_path, time):
+    (tmp_path / "p.json").write_text(f'[{{"scraped_at": {time}}}]')
+    with pytest.raises(Exception, match="Not a time: "):
+        read_product_json(spark, str(tmp_path)).collect()
+
+
+def test_an_array_with_times_in_milliseconds_is_read_only_once(spark, tmp_path):
+    def bytes_read():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    times = [-1, 0, *range(1740960000000, 1740960005000)]
+    size = (tmp_path / "p.json").write_text(json.dumps([{"scraped_at": time} for time in times]))
+    before = bytes_read()
+    read = read_product_json(spark, str(tmp_path)).selectExpr("unix_millis(scraped_at)")
+    assert rows_of(read) == [(time,) for time in times]
+    # Telling an array from JSON Lines takes one buffer of the first file.
+    assert size <= bytes_read() - before <= 1.1 * size + 2**16
+
+
 def test_an_export_counts_its_rows_in_the_pass_that_writes_them(spark, tmp_path):
     passes = spark.sparkContext.accumulator(0)
 
