@@ -72,3 +72,8 @@ def test_large_batches_are_kept_if_asked_for_but_not_copied(spark, crawl, peak,
     assert runs.ingest(*crawl, warehouse).count == PAGES
     assert spark.conf.get(ARROW_BATCH_SETTING) == "1g"
     assert 0 < peak.value < 1.3 * ALL_BYTES
+
+
+def test_a_whole_run_holds_few_pages_at_a_time(crawl, peak, tmp_path):
+    assert runs.run_all(*crawl, str(tmp_path)).products.count() == PAGES
+    assert 0 < peak.value < ALL_BYTES / 3
