@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmill.operators.crawl import rule_usage
 from shelfmill.plans import runs
 from shelfmill.schemas import SELECTOR_RULE
 from shelfmill.session import ARROW_BATCH_SETTING, configured
@@ -77,3 +78,8 @@ def test_large_batches_are_kept_if_asked_for_but_not_copied(spark, crawl, peak,
 def test_a_whole_run_holds_few_pages_at_a_time(crawl, peak, tmp_path):
     assert runs.run_all(*crawl, str(tmp_path)).products.count() == PAGES
     assert 0 < peak.value < ALL_BYTES / 3
+
+
+def test_counting_rule_wins_holds_few_pages_at_a_time(crawl, peak):
+    assert rows_of(rule_usage(*crawl), "chances", "wins") == [(PAGES, PAGES)] * 4
+    assert 0 < peak.value < ALL_BYTES / 3
