@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmill.operators.crawl import rule_usage
+from shelfmill.operators.extraction import extract_layout
 from shelfmill.plans import runs
 from shelfmill.schemas import SELECTOR_RULE
 from shelfmill.session import ARROW_BATCH_SETTING, configured
@@ -83,3 +84,9 @@ def test_a_whole_run_holds_few_pages_at_a_time(crawl, peak, tmp_path):
 def test_counting_rule_wins_holds_few_pages_at_a_time(crawl, peak):
     assert rows_of(rule_usage(*crawl), "chances", "wins") == [(PAGES, PAGES)] * 4
     assert 0 < peak.value < ALL_BYTES / 3
+
+
+def test_a_built_in_layout_holds_few_pages_at_a_time(crawl, peak):
+    records = extract_layout(*crawl[:2], "A")
+    assert rows_of(records, "page_id", "price") == [(n, 5.0) for n in range(PAGES)]
+    assert 0 < peak.value < ALL_BYTES / 3
