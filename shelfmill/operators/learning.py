@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import finite
 from shelfmill.functions.text import title_words
+from shelfmill.limits import votes_per_task
 from shelfmill.operators.joins import Lookup, join_lookup
 from shelfmill.schemas import GROUP_FIELDS
-from shelfmill.sources.workspace import checkpoint, measured_checkpoint
+from shelfmill.sources.workspace import checkpoint, measured_checkpoint, measuring
 
 # Category values that say nothing about a product.
 UNKNOWN_CATEGORIES = ("", "unknown")
@@ -46,10 +47,13 @@ def _wording(*columns: str) -> Column:
     return F.xxhash64(*lowered).alias("_wording")
 
 
-def _distinct_terms(rows: DataFrame, terms: Column, *columns: str) -> DataFrame:
-    """One row per wording and ``term`` of it."""
+def _distinct_terms(rows: DataFrame, terms: Column, *columns: str, tasks: int = 0) -> DataFrame:
+    """One row per wording and ``term`` of it; with ``tasks``, dealt out to that many by wording."""
     wordings = rows.select(_wording(*columns), *[F.lower(name).alias(name) for name in columns])
-    return wordings.fillna("").distinct().select("_wording", F.explode(terms).alias("term"))
+    wordings = wordings.fillna("").distinct()
+    if tasks:
+        wordings = wordings.repartition(tasks, "_wording")
+    return wordings.select("_wording", F.explode(terms).alias("term"))
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,7 @@ class CategoryModel:
     words: Lookup | None
     commonest: str | None = None
     commonest_share: float = 0.0
+    votes_per_title: float = 0.0
 
     @classmethod
     def fit(cls, products: DataFrame) -> CategoryModel:
@@ -94,10 +99,11 @@ class CategoryModel:
         other_share = F.greatest(1 - F.sum(prior).over(same_word), F.lit(1 / found["examples"]))
         elsewhere = (total - F.sum(count).over(same_word)) / other_share
         odds = (count / prior + _SMOOTHING) / (elsewhere + _SMOOTHING)
-        weighted = telling.withColumn("weight", F.log(odds))
+        weighted, cast = measuring(telling.withColumn("weight", F.log(odds)), votes=F.sum(total))
         votes = F.collect_list(F.struct("category", "prior", "weight")).alias("votes")
         words = Lookup(weighted.groupBy("term").agg(votes), ["term"])
-        return cls(words, found["commonest"], found["largest"] / found["examples"])
+        votes_per_title = (cast()["votes"] or 0) / found["examples"]
+        return cls(words, found["commonest"], found["largest"] / found["examples"], votes_per_title)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows that have a title, with ``predicted_category`` and its ``confidence``."""
@@ -119,11 +125,19 @@ class CategoryModel:
         return scored.where((filed != suggested) & (F.col("confidence") >= min_confidence))
 
     def _verdicts(self, rows: DataFrame) -> DataFrame:
-        """The best category of each wording whose words lift one above the commonest."""
-        terms = _distinct_terms(rows, title_words(F.col("title")), "title")
-        votes = self.words.join(terms).select("_wording", F.inline("votes"))
+        """The best category of each wording whose words lift one above the commonest.
+
+        Votes far outnumber titles, so their expected number decides how many tasks look them up
+        and add them. They travel packed by word, and one task then settles all of a wording.
+        """
+        spark = rows.sparkSession
+        needed = math.ceil(rows.count() * self.votes_per_title / votes_per_task(spark))
+        tasks = max(needed, spark.sparkContext.defaultParallelism)
+        terms = _distinct_terms(rows, title_words(F.col("title")), "title", tasks=tasks)
+        packed = self.words.join(terms).select("_wording", "votes").repartition(tasks, "_wording")
+        votes = packed.select("_wording", F.inline("votes"))
         # Rounding keeps the order of summation from deciding a tie.
-        score = F.round(F.log("prior") + F.sum("weight"), 9).alias("score")
+        score = (F.rint((F.log("prior") + F.sum("weight")) * 1e9) / 1e9).alias("score")
         scores = votes.groupBy("_wording", "category", "prior").agg(score)
         best = F.col("best")
         ranked = scores.withColumn("best", F.max("score").over(Window.partitionBy("_wording")))

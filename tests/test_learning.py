@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmill.operators import learning
 from shelfmill.operators.learning import UNKNOWN_CATEGORIES, CategoryModel, PriceModel
 from shelfmill.queries import matching
+from shelfmill.session import configured
 from tests.support import NAN, dicts_of, products, rows_of, table_rows
 
 
@@ -100,3 +102,33 @@ def test_with_next_to_nothing_to_learn_from(spark, training, category, price):
     assert rows_of(categories, "predicted_category") == [(category,)] * 2
     estimated = rows_of(prices, "price", "expected_price", "suspicious")
     assert estimated == [(None, price, False), (33.0, price, price is not None)]
+
+
+@pytest.fixture
+def titles_per_task(spark, monkeypatch):
+    """The most titles that one task settled in each prediction, with room for 200 votes a task."""
+    largest, join_lookup = [], learning.join_lookup
+
+    def join_measured(rows, entries, keys, *how):
+        if keys == ["_wording"]:
+            largest.append(max(entries.rdd.glom().map(len).collect()))
+        return join_lookup(rows, entries, keys, *how)
+
+    monkeypatch.setattr(learning, "join_lookup", join_measured)
+    with configured(spark, {"spark.shelfmill.votesPerTask": "200"}):
+        yield largest
+
+
+def mugs_filed_as_desks(spark, *counts):
+    """A model in which each title casts one vote, and that many different titles for it."""
+    examples = [{"title": "mug", "category": "cups"}, {"title": "desk", "category": "desks"}]
+    mugs = [{"title": f"mug {n}", "category": "desks"} for n in range(max(counts))]
+    model = CategoryModel.fit(products(spark, *examples * 50))
+    return model, {count: products(spark, *mugs[:count]) for count in counts}
+
+
+def test_more_titles_take_more_tasks_not_larger_ones(spark, titles_per_task):
+    model, listings = mugs_filed_as_desks(spark, 500, 2000)
+    for count, rows in listings.items():
+        assert rows_of(model.predict(rows), "predicted_category") == [("cups",)] * count
+    assert len(titles_per_task) == 2 and max(titles_per_task) < 300
