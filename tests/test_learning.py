@@ -132,3 +132,9 @@ def test_more_titles_take_more_tasks_not_larger_ones(spark, titles_per_task):
     for count, rows in listings.items():
         assert rows_of(model.predict(rows), "predicted_category") == [("cups",)] * count
     assert len(titles_per_task) == 2 and max(titles_per_task) < 300
+
+
+def test_misfiled_listings_are_found_in_small_tasks(spark, titles_per_task, as_if_large):
+    model, listings = mugs_filed_as_desks(spark, 2000)
+    assert rows_of(model.misfiled(listings[2000]), "predicted_category") == [("cups",)] * 2000
+    assert max(titles_per_task) < 300
