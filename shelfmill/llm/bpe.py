@@ -3,7 +3,7 @@
 import base64
 from array import array
 from collections.abc import Iterator, Mapping
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.llm.batches import SLICE_BYTES, as_list, list_array, offsets_of, slices, text_slices
-from shelfmill.llm.rank_queue import merge_pairs
+from shelfmill.llm.rank_queue import merged_ids
 from shelfmill.llm.shipping import broadcast_model
 from shelfmill.llm.vocabularies import PieceCache
 
@@ -22,6 +22,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PIECES_PER_QUEUE = 8192
 
+# The bytes with which a white space character may begin in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
 
 class Vocabulary:
     """The ranks of byte strings, which are also their ids, and the pattern that splits a text."""
@@ -44,11 +47,17 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text; none for null."""
-        split = [self._pattern.findall(text) for text in as_list(texts.fill_null(""))]
-        packed = self._cache.ids_of(list(chain.from_iterable(split)), self._encode_pieces)
-        bounds = offsets_of(list(map(len, split)))
-        rows = [b"".join(packed[start:stop]) for start, stop in zip(bounds, bounds[1:])]
+        """The ids of each text; none for null. Words that come again are split only once."""
+        texts = texts.fill_null("")
+        if self._pattern.pattern == SPLIT_PATTERN:
+            counts, stretches = _cut_before_words(texts)
+        else:
+            counts, stretches = np.ones(len(texts), int), texts
+        distinct = stretches.dictionary_encode()
+        groups = map(self._encode_stretches, text_slices([distinct.dictionary], SLICE_BYTES // 8))
+        packed = pa.array(list(chain.from_iterable(groups)), pa.large_binary())
+        in_order = list_array(counts, packed.take(distinct.indices))
+        rows = as_list(pc.binary_join(in_order, pa.scalar(b"", packed.type)))
         return list_array([len(row) // 4 for row in rows], np.frombuffer(b"".join(rows), np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -58,16 +67,42 @@ class Vocabulary:
         lists = list_array(ids.value_lengths().fill_null(0).to_numpy(), tokens)
         return pc.if_else(ids.is_valid(), pc.binary_join(lists, b""), None)
 
+    def _encode_stretches(self, stretches: pa.Array) -> list[bytes]:
+        split = list(map(self._pattern.findall, as_list(stretches)))
+        packed = self._cache.ids_of(list(chain.from_iterable(split)), self._encode_pieces)
+        bounds = offsets_of(list(map(len, split))).tolist()
+        return [b"".join(packed[start:stop]) for start, stop in pairwise(bounds)]
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         packed = []
         for group in batched(map(str.encode, pieces), _PIECES_PER_QUEUE):
-            for piece, ids in zip(group, merge_pairs(group, self._ranks, self.size)):
+            ids, bounds = merged_ids(group, self._ranks, self.size)
+            data, spans = ids.tobytes(), pairwise((bounds * ids.itemsize).tolist())
+            for whole, (start, stop) in zip(map(self._ranks.get, group), spans):
                 # A piece that is a token stays whole, even if no sequence of merges leads to it.
-                whole = self._ranks.get(piece)
-                packed.append(array("i", ids if whole is None else [whole]).tobytes())
+                packed.append(data[start:stop] if whole is None else array("i", [whole]).tobytes())
         return packed
 
 
+def _cut_before_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The number of stretches of each text, and all stretches in turn.
+
+    Under :data:`SPLIT_PATTERN`, a space before anything but white space always starts a pre-token,
+    and what lies before it splits as if the text ended there. Texts are cut only at such spaces.
+    """
+    encoded = as_list(texts.cast(pa.large_binary()))
+    data, bounds = b"".join(encoded), offsets_of(list(map(len, encoded)))
+    codes, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(codes[:-1] == ord(" "))
+    is_cut[spaces] = ~_MAY_START_SPACE[codes[spaces + 1]]
+    # What follows the last byte of a text belongs to another.
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int64, copy=False)
+    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+    return np.diff(np.searchsorted(cuts, bounds)), stretches
+
+
 class BytePairCodec:
     """A :class:`Vocabulary` on every executor, applied to columns."""
 
@@ -84,7 +119,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(vocabulary.value.encode, text_slices(batches, SLICE_BYTES // 8))
+            yield from map(vocabulary.value.encode, text_slices(batches))
 
         return encode(text)
 

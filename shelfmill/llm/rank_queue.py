@@ -2,8 +2,13 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from heapq import heappop, heappush
-from itertools import accumulate, pairwise
+from itertools import pairwise
+
+import numpy as np
+
+from shelfmill.llm.batches import offsets_of, run_starts
+
+_NONE = -1
 
 
 class RankQueue:
@@ -11,10 +16,12 @@ class RankQueue:
 
     A bit of the lowest level is set while its rank's bucket is in use, and a bit of a higher
     level while its word below isn't zero. So one find-first-set per level finds the lowest rank.
+    A bucket is sorted only when its turn comes.
     """
 
     def __init__(self, ranks: int):
         self._buckets: defaultdict[int, list[int]] = defaultdict(list)
+        self._interrupted: dict[int, list[int]] = {}
         self._levels: list[list[int]] = []
         self._serving = -1
         while not self._levels or ranks > 1:
@@ -25,12 +32,13 @@ class RankQueue:
         """Add an entry; this is allowed while the queue is being drained."""
         bucket = self._buckets[rank]
         if not bucket:
-            if rank < self._serving:
-                self._serving = -1
-            for level in self._levels:
-                rank, bit = divmod(rank, 64)
-                level[rank] |= 1 << bit
-        heappush(bucket, position)
+            self._mark(rank)
+        bucket.append(position)
+
+    def extend(self, rank: int, positions: list[int]) -> None:
+        """:meth:`push` for many entries of one rank."""
+        self._mark(rank)
+        self._buckets[rank] += positions
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Always the lowest ``(rank, position)`` that is waiting, until none is."""
@@ -39,12 +47,24 @@ class RankQueue:
             for level in reversed(self._levels):
                 word = level[rank]
                 rank = rank * 64 + (word & -word).bit_length() - 1
-            bucket, self._serving = self._buckets[rank], rank
+            bucket, self._serving = self._interrupted.pop(rank, []), rank
+            if rank in self._buckets:
+                bucket += self._buckets.pop(rank)
+                bucket.sort(reverse=True)
             while bucket and self._serving == rank:
-                yield rank, heappop(bucket)
-            if not bucket:
+                yield rank, bucket.pop()
+            if bucket:
+                self._interrupted[rank] = bucket
+            elif rank not in self._buckets:
                 self._unmark(rank)
 
+    def _mark(self, rank: int) -> None:
+        if rank <= self._serving:
+            self._serving = -1
+        for level in self._levels:
+            rank, bit = divmod(rank, 64)
+            level[rank] |= 1 << bit
+
     def _unmark(self, rank: int) -> None:
         for level in self._levels:
             rank, bit = divmod(rank, 64)
@@ -56,43 +76,59 @@ class RankQueue:
 def merge_pairs(pieces: Sequence[bytes], ranks: Mapping[bytes, int], size: int) -> list[list[int]]:
     """The ids of each piece: its lowest-ranked pair is merged, leftmost first, until none is left.
 
-    ``size`` is above every rank. All pieces lie in one linked list of parts and share one queue,
-    so that a rank is looked for once for all of them. A merge doesn't withdraw the entries of the
-    pairs that it destroys; they are recognised as stale when their turn comes.
+    ``size`` is above every rank.
+    """
+    ids, bounds = merged_ids(pieces, ranks, size)
+    return [ids[start:stop].tolist() for start, stop in pairwise(bounds)]
+
+
+def merged_ids(
+    pieces: Sequence[bytes], ranks: Mapping[bytes, int], size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that :func:`merge_pairs` gives as one array, and the offsets of the pieces in it.
+
+    All pieces lie in one linked list of parts and share one queue, so that a rank is looked for
+    once for all of them. A merge doesn't withdraw the entries of the pairs that it destroys; they
+    are recognised as stale when their turn comes.
     """
     data, rank_of = b"".join(pieces), ranks.get
-    bounds = list(accumulate(map(len, pieces), initial=0))
-    starts_piece = bytearray(len(data) + 1)
-    for bound in bounds:
-        starts_piece[bound] = True
+    codes, bounds = np.frombuffer(data, np.uint8), offsets_of(list(map(len, pieces)))
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[bounds] = True
 
-    # By the position at which a part starts: its id, its neighbours, and its pair with the next.
-    byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-    ids: list[int | None] = [byte_ids[byte] for byte in data]
-    following, previous = list(range(1, len(data) + 1)), list(range(-1, len(data)))
-    pair_ranks = [
-        None if starts_piece[right] else rank_of(data[right - 1 : right + 1]) for right in following
-    ]
-
-    queue = RankQueue(size)
-    push = queue.push
-    for left, rank in enumerate(pair_ranks):
+    # Equal pairs of bytes are looked up and queued together.
+    queue, first_ranks = RankQueue(size), np.full(len(data), _NONE, np.int32)
+    lefts = np.flatnonzero(~is_start[1:])
+    pairs = codes[lefts].astype(np.uint16) << 8 | codes[lefts + 1]
+    order = np.argsort(pairs, kind="stable")
+    for start, stop in pairwise([*run_starts(pairs[order]).tolist(), len(order)]):
+        alike = lefts[order[start:stop]]
+        rank = rank_of(data[alike[0] : alike[0] + 2])
         if rank is not None:
-            push(rank, left)
+            first_ranks[alike] = rank
+            queue.extend(rank, alike.tolist())
+
+    # By the position at which a part starts: its id, its neighbours, and its pair with the next.
+    parts = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[codes]
+    ids, pair_ranks = memoryview(parts), memoryview(first_ranks)
+    following = memoryview(np.arange(1, len(data) + 1, dtype=np.int32))
+    previous = memoryview(np.arange(-1, len(data), dtype=np.int32))
+    starts_piece, push = is_start.tobytes(), queue.push
     for rank, left in queue.drain():
         if pair_ranks[left] != rank:
             continue
         right = following[left]
         end = following[left] = following[right]
         previous[end], ids[left] = left, rank
-        ids[right] = pair_ranks[right] = pair_ranks[left] = None
-        if not starts_piece[end]:
-            rank = pair_ranks[left] = rank_of(data[left : following[end]])
-            if rank is not None:
-                push(rank, left)
+        ids[right] = pair_ranks[right] = _NONE
+        rank = _NONE if starts_piece[end] else rank_of(data[left : following[end]], _NONE)
+        pair_ranks[left] = rank
+        if rank != _NONE:
+            push(rank, left)
         if not starts_piece[left]:
             before = previous[left]
-            rank = pair_ranks[before] = rank_of(data[before:end])
-            if rank is not None:
+            rank = pair_ranks[before] = rank_of(data[before:end], _NONE)
+            if rank != _NONE:
                 push(rank, before)
-    return [[token for token in ids[a:b] if token is not None] for a, b in pairwise(bounds)]
+    remaining = np.flatnonzero(parts != _NONE)
+    return parts[remaining], np.searchsorted(remaining, bounds)

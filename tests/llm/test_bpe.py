@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -54,6 +55,28 @@ def test_any_text_is_encoded_as_the_library_does(vocabulary, library, texts):
     assert vocabulary.decode(ids).to_pylist() == list(map(str.encode, texts))
 
 
+def test_repeated_words_are_split_only_once(vocabulary, library, monkeypatch):
+    pattern = Mock(wraps=vocabulary._pattern, pattern=SPLIT_PATTERN)
+    monkeypatch.setattr(vocabulary, "_pattern", pattern)
+    texts = [f"{n}" + " it's a lamp,  это лампа" * 200 for n in range(5)]
+    ids = vocabulary.encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(library.encode_ordinary, texts))
+    assert sum(len(call.args[0]) for call in pattern.findall.call_args_list) < 50
+
+
+def test_every_kind_of_white_space_beside_a_space(vocabulary, library):
+    signs = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["a", "'s", "€", ""]
+    texts = [f"{a} {b}{c}" for a in signs for b in signs for c in ("", " ", "\n", "x", b)]
+    ids = vocabulary.encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+def test_another_pattern_may_keep_words_together():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"a ": 256}
+    ids = Vocabulary(ranks, r"[^,]+").encode(pa.array(["a b,a", None]))
+    assert ids.to_pylist() == [[256, 98, 97], []]
+
+
 def test_very_long_pre_tokens(vocabulary, library):
     letters = "".join(random.Random(1).choices("etaoinshr", k=60_000))
     texts = [letters, "a" * 50_001, "=" * 30_000, " " * 20_000 + "x", "<|endoftext|>"]
@@ -86,6 +109,18 @@ def test_the_queue_sorts(entries):
     assert list(queue.drain()) == sorted(entries)
 
 
+def test_entries_may_arrive_while_the_queue_is_drained():
+    queue = RankQueue(100)
+    queue.extend(70, [5, 1, 9])
+    entries = queue.drain()
+    assert next(entries) == (70, 1)
+    queue.push(70, 3)
+    assert next(entries) == (70, 3)
+    queue.push(2, 8)
+    queue.push(70, 7)
+    assert list(entries) == [(2, 8), (70, 5), (70, 7), (70, 9)]
+
+
 def test_a_full_cache_changes_nothing():
     cache, chance = PieceCache(capacity=8), random.Random(1)
     for _ in range(20):
