@@ -64,10 +64,9 @@ class CategoryModel:
     its likeliest. All other categories share one rate, which keeps the model sparse.
     """
 
-    words: Lookup | None
+    words: DataFrame | None
     commonest: str | None = None
     commonest_share: float = 0.0
-    votes_per_title: float = 0.0
 
     @classmethod
     def fit(cls, products: DataFrame) -> CategoryModel:
@@ -99,11 +98,10 @@ class CategoryModel:
         other_share = F.greatest(1 - F.sum(prior).over(same_word), F.lit(1 / found["examples"]))
         elsewhere = (total - F.sum(count).over(same_word)) / other_share
         odds = (count / prior + _SMOOTHING) / (elsewhere + _SMOOTHING)
-        weighted, cast = measuring(telling.withColumn("weight", F.log(odds)), votes=F.sum(total))
+        weighted = telling.withColumn("weight", F.log(odds))
         votes = F.collect_list(F.struct("category", "prior", "weight")).alias("votes")
-        words = Lookup(weighted.groupBy("term").agg(votes), ["term"])
-        votes_per_title = (cast()["votes"] or 0) / found["examples"]
-        return cls(words, found["commonest"], found["largest"] / found["examples"], votes_per_title)
+        words = checkpoint(weighted.groupBy("term").agg(votes))
+        return cls(words, found["commonest"], found["largest"] / found["examples"])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows that have a title, with ``predicted_category`` and its ``confidence``."""
@@ -127,14 +125,19 @@ class CategoryModel:
     def _verdicts(self, rows: DataFrame) -> DataFrame:
         """The best category of each wording whose words lift one above the commonest.
 
-        Votes far outnumber titles, so their expected number decides how many tasks look them up
-        and add them. They travel packed by word, and one task then settles all of a wording.
+        Votes far outnumber titles, so their number decides how many tasks look them up and add
+        them. It is counted on these rows, whose titles may be much longer than those learned from.
+        Votes travel packed by word, and one task then settles all of a wording.
         """
-        spark = rows.sparkSession
-        needed = math.ceil(rows.count() * self.votes_per_title / votes_per_task(spark))
+        spark, words = rows.sparkSession, title_words(F.col("title"))
+        uses = rows.select(F.explode(words).alias("term")).groupBy("term").count()
+        known = uses.join(self.words.hint("merge"), "term")
+        used, cast = measuring(known, votes=F.sum(F.col("count") * F.size("votes")))
+        voters = Lookup(used, ["term"], "count")
+        needed = math.ceil((cast()["votes"] or 0) / votes_per_task(spark))
         tasks = max(needed, spark.sparkContext.defaultParallelism)
-        terms = _distinct_terms(rows, title_words(F.col("title")), "title", tasks=tasks)
-        packed = self.words.join(terms).select("_wording", "votes").repartition(tasks, "_wording")
+        terms = _distinct_terms(rows, words, "title", tasks=tasks)
+        packed = voters.join(terms).select("_wording", "votes").repartition(tasks, "_wording")
         votes = packed.select("_wording", F.inline("votes"))
         # Rounding keeps the order of summation from deciding a tie.
         score = (F.rint((F.log("prior") + F.sum("weight")) * 1e9) / 1e9).alias("score")

@@ -138,3 +138,24 @@ def test_misfiled_listings_are_found_in_small_tasks(spark, titles_per_task, as_i
     model, listings = mugs_filed_as_desks(spark, 2000)
     assert rows_of(model.misfiled(listings[2000]), "predicted_category") == [("cups",)] * 2000
     assert max(titles_per_task) < 300
+
+
+def test_titles_longer_than_those_learned_take_more_tasks(spark, titles_per_task, either_way):
+    examples = [{"title": f"thing{n}", "category": f"kind {n}"} for n in range(18)]
+    keywords = " ".join(example["title"] for example in examples)
+    examples.append({"title": "tea mug", "category": "cups"})
+    model = CategoryModel.fit(products(spark, *examples * 50))
+    # Made-up titles, stuffed with keywords: each casts 20 votes, so a task has room for ten.
+    stuffed = [{"title": f"Tea Mug {n} {keywords}", "category": "kind 0"} for n in range(200)]
+    misfiled = model.misfiled(products(spark, *stuffed))
+    assert rows_of(misfiled, "predicted_category") == [("cups",)] * 200
+    assert max(titles_per_task) < 25
+
+
+def test_rows_that_cast_no_votes_get_the_commonest_category(spark, either_way):
+    examples = [{"title": "mug", "category": "cups"}] * 3 + [{"title": "desk", "category": "desks"}]
+    model = CategoryModel.fit(products(spark, *examples))
+    for titles in ([], [""], ["lamp", "Lamp"]):
+        predicted = model.predict(products(spark, *[{"title": title} for title in titles]))
+        expected = [("cups", 0.75)] * len(titles)
+        assert rows_of(predicted, "predicted_category", "confidence") == expected
