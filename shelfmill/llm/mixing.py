@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.llm.documents import KEY, SPACE, WORD, key_columns, text_or_empty, unwrapped, wrapped
+from shelfmill.llm.racks import Racks, shelf_of
 from shelfmill.llm.rolling import bind, indices
 from shelfmill.llm.staging import staged
 from shelfmill.operators.joins import Lookup
@@ -45,6 +46,8 @@ class Mix:
     sources: Lookup
     placed: DataFrame
     spans: DataFrame
+    shelves: int
+    seed: int
 
     def usage(self) -> DataFrame:
         """Per input row: doc_id, size, source_size, target, taken and source.
@@ -86,12 +89,11 @@ class Mix:
 
         words = F.call_function("substring_index", F.col("words"), F.lit(" "), F.col("length"))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "size", words.alias("words"))))
-        # A piece is shuffled once, as a string, however many epochs take it.
+        # All pieces of a block are cut in one task, so they aren't shuffled.
         return (
             self._pieces()
-            .repartition("source_no", "block")
-            .select("source", *_PLACEMENT, "block", "words", F.inline("slots"))
-            .groupBy("source_no", "block", "shard", "slot", "source")
+            .select("task", "source", *_PLACEMENT, "block", "words", F.inline("slots"))
+            .groupBy("block", "source_no", "shard", "slot", "source", "task")
             .agg(F.transform(in_order, with_words).alias("pieces"))
         )
 
@@ -99,11 +101,12 @@ class Mix:
         """Per document and block, its ``words`` there, space-separated, and the block's slots."""
         slot = F.struct("shard", "slot", F.col("words").cast("int").alias("length"))
         spans = F.collect_list(F.struct("block", "slots", "first_word", "words")).alias("spans")
+        racks = Racks(self.sources, self.spans, self.shelves, self.seed)
         copies = (
-            self.spans.repartition(*_DOCUMENT, "offset")
-            .groupBy(*KEY, *_PLACEMENT, "block", "first_word")
+            racks.spans()
+            .groupBy(*KEY, *_PLACEMENT, "task", "block", "first_word")
             .agg(F.max("words").alias("words"), F.collect_list(slot).alias("slots"))
-            .groupBy(*KEY, *_PLACEMENT)
+            .groupBy(*KEY, *_PLACEMENT, "task")
             .agg(spans)
         )
 
@@ -114,12 +117,17 @@ class Mix:
             return F.transform("spans", with_text)
 
         pieces = bind(F.regexp_extract_all("row.text", F.lit(WORD), 0), cut)
-        return self._with_rows(copies).select("row.source", *_PLACEMENT, F.inline(pieces))
+        texts = self._with_rows(copies, racks)
+        return texts.select("task", "row.source", *_PLACEMENT, F.inline(pieces))
 
-    def _with_rows(self, copies: DataFrame) -> DataFrame:
-        rows = self.sources.join(wrapped(self.docs, *key_columns(), F.col("source")))
-        distinct = rows.select(*_DOCUMENT, "row").dropDuplicates(list(_DOCUMENT))
-        return copies.join(distinct, list(_DOCUMENT))
+    def _with_rows(self, copies: DataFrame, racks: Racks | None = None) -> DataFrame:
+        rows, keys = wrapped(self.docs, *key_columns(), F.col("source")), list(_DOCUMENT)
+        if racks:
+            rows = racks.documents(rows.where(F.col("row.text").rlike(WORD)))
+            keys.append("task")
+        else:
+            rows = self.sources.join(rows)
+        return copies.join(rows.select(*keys, "row").dropDuplicates(keys), keys)
 
 
 def mix_sources(
@@ -152,13 +160,14 @@ def mix_sources(
         sources = Lookup(_quotas(targets, block_words), ["source"], counted="documents")
         totals = [F.zeroifnull(F.sum(name)) for name in ("documents", "draws")]
         documents, draws = sources.entries.agg(*totals).first()
-        placed = staged(_packed(sources.join(sized), math.isqrt(documents) + 1, seed))
+        shelves = math.isqrt(documents) + 1
+        placed = staged(_packed(sources.join(sized), shelves, seed))
 
     counts = _shard_counts(sources.entries, draws, shard_blocks, seed)
     # Spark sizes tasks by the few counts, not by the many slots that they stand for.
     spread = counts.repartition(draws // _SLOTS_PER_TASK + 1, "shard")
     slots = staged(_slots(spread, block_words, seed))
-    return Mix(docs, sources, placed, _spans(placed, slots, block_words))
+    return Mix(docs, sources, placed, _spans(placed, slots, block_words), shelves, seed)
 
 
 def permuted(index: Column, n: Column, key: Column) -> Column:
@@ -212,7 +221,7 @@ def _packed(sized: DataFrame, shelves: int, seed: int) -> DataFrame:
 
     A source is dealt onto shelves that add up their own documents, so a hot one is spread out.
     """
-    shelved = sized.withColumn("shelf", F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(shelves)))
+    shelved = sized.withColumn("shelf", shelf_of(shelves, seed))
     shelf = ["source_no", "shelf"]
     size = F.col("size")
     start = _before(size, Window.partitionBy("source_no").orderBy("shelf")).alias("start")

@@ -1,16 +1,20 @@
 """Source mixing: targets against a plain loop, and the blocks against the texts."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmill.limits import BROADCAST_BYTES
+from shelfmill.llm.documents import KEY, key_columns
 from shelfmill.llm.mixing import mix_sources, named_weights, permuted
 from shelfmill.llm.queries import mix_usage, read_documents, training_mix
+from shelfmill.session import configured
 from tests.llm.support import ODD_TEXTS, assert_native, table, with_clashes, words_of
-from tests.support import dicts_of, rows_of, table_rows
+from tests.support import dicts_of, plan_of, rows_of, table_rows
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -103,6 +107,41 @@ def test_usage_counts_the_words_that_reach_the_blocks(spark):
     assert sum(len(block.words) for block in mix.blocks().collect()) == 30
 
 
+def test_text_is_shuffled_once_on_its_way_into_blocks(spark):
+    mix = training_mix(numbered(spark, [("ab"[n % 2], 9) for n in range(600)]))
+    only_lookups = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "1000"}
+    with configured(spark, only_lookups):
+        plan = plan_of(mix.blocks())
+    assert len(re.findall(r"\) Exchange\nInput .*row#", plan)) == 1
+    assert "Exchange" not in plan.split("SortMergeJoin")[0]
+
+
+@pytest.mark.parametrize("block_words", [5, 200])
+def test_blocks_are_whole_where_they_cross_racks(spark, monkeypatch, either_way, block_words):
+    monkeypatch.setattr("shelfmill.llm.racks._RACK_ROWS", 1)
+    sizes = [("dense", n % 9) for n in range(300)] + [("sparse", 3)] * 4 + [(None, 700)] * 2
+    odd = [(None, text, "dense") for text in ODD_TEXTS] + [(1, None, "blank"), (7, "v w", "dense")]
+    odd += [(400, "x y z", source) for source in ("dense", "dense", "dense", "sparse", None)]
+    docs = numbered(spark, sizes).union(table(spark, COLUMNS, odd))
+    mix = mix_sources(docs, F.lit(1), share=1.7, block_words=block_words, shard_blocks=10)
+
+    expected = defaultdict(list)
+    texts = docs.select(*key_columns(), "text").distinct()
+    columns = "shard", "slot", "offset", "first_word", "words", "text"
+    for shard, slot, _, first, words, text in rows_of(mix.spans.join(texts, list(KEY)), *columns):
+        expected[shard, slot] += words_of(text)[first : first + words]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        blocks = rows_of(mix.blocks(), "shard", "slot", "words")
+    assert blocks == [(*slot, words) for slot, words in expected.items()]
+
+
+def test_a_hot_source_is_packed_by_many_tasks(spark):
+    mix = mix_sources(numbered(spark, [("a", 4)] * 4000), F.lit(1), block_words=8)
+    with configured(spark, {"spark.sql.shuffle.partitions": "4"}):
+        per_task = Counter(rows_of(mix.blocks().select(F.spark_partition_id())))
+    assert per_task.total() == 2000 and max(per_task.values()) < 400
+
+
 def test_counts_per_shard_are_multinomial(spark):
     docs = numbered(spark, [("ab"[n % 2], 1000) for n in range(40)])
     mix = mix_sources(docs, named_weights({"a": 3, "b": 1}), block_words=1, shard_blocks=100)
