repeated_url_report: shuffle the records of a url once

Symptom: repeated_url_report shuffled 253 MB, written and read, for 39 MB of input.
Evidence: Two chains of distinct counts carried the url through six exchanges and then a join; the largest exchange held three copies of each variant, 85 MB.
Fix: Move the rows of a usual url once and take all its figures in one aggregate. Urls with over 1,000 rows are found by counting hashes, at most 10,000 of which are broadcast, and their values stay spread over the tasks.
Effect: at 1 GB of input CPU 569 -> 425 s, shuffle 2.63 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.69 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 453 -> 50 MB; at 6 GB of input CPU 2202 -> 1184 s, shuffle 16.32 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 4.11 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 621 -> 134 MB; with hot keys, at 1 GB of input CPU 570 -> 416 s, shuffle 2.52 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.61 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 453 -> 84 MB.

@@ -1,10 +1,13 @@
 """Accounts of what cleaning and storing do to the records: what is dropped, hidden or behind."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.numbers import PRICE_TOLERANCE, finite, to_number
 from shelfmill.functions.text import plain_url
+from shelfmill.limits import max_key_rows
 from shelfmill.operators.cleaning import (
     complete_rows,
     is_complete,
@@ -12,10 +15,14 @@ from shelfmill.operators.cleaning import (
     with_lower_keys,
     with_numbers,
 )
-from shelfmill.operators.grouping import first_per_key, union_all
+from shelfmill.operators.grouping import KEY_HASH, first_per_key, key_hash, union_all
+from shelfmill.operators.joins import split_off_hot_keys
 from shelfmill.schemas import NUMERIC_FIELDS, REQUIRED_FIELDS
 from shelfmill.sources.workspace import checkpoint
 
+# A task keeps the sets of many urls at once and can't spill them, so they must be small.
+_ROWS_IN_SETS = 1000
+
 
 def unparsable_values(records: DataFrame) -> DataFrame:
     """Each text that number conversion turns into null or 0, and how widespread it is."""
@@ -72,26 +79,34 @@ def cleaning_losses(records: DataFrame) -> DataFrame:
 def repeated_urls(records: DataFrame) -> DataFrame:
     """One row per url with several records: how often it came and how its records disagree."""
     rows = with_numbers(with_lower_keys(records.where(F.col("url").isNotNull())))
-    per_run = rows.groupBy("url", "run_date").agg(
-        F.count_distinct("record_id").alias("records"), F.min("record_id").alias("first")
-    )
-    deliveries = per_run.groupBy("url").agg(
-        F.sum("records").alias("records"),
-        F.min("first").alias("first_record_id"),
-        F.count("*").alias("runs"),
-    )
-    # Counting several columns' distinct values copies each row, so records become variants first.
-    variants = rows.groupBy("url", "title", "category", "price").count()
-    disagreements = variants.groupBy("url").agg(
-        F.sum("count").alias("rows"),
-        F.count_distinct("title").alias("titles"),
-        F.count_distinct("category").alias("categories"),
-        F.count_distinct("price").alias("prices"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-    )
-    repeated = disagreements.where(F.col("rows") > 1).drop("rows")
-    return deliveries.where(F.col("records") > 1).join(repeated, "url")
+    limit = min(_ROWS_IN_SETS, max_key_rows(rows.sparkSession))
+    usual, hot = split_off_hot_keys(rows, ["url"], limit)
+
+    def set_size(value: Column) -> Column:
+        return F.size(F.collect_set(value)).cast("long")
+
+    # count_distinct shuffles a copy of the url with each value of each column. That spreads a hot
+    # url over the tasks, but the rows of any other are cheaper to move once and count in one place.
+    gathered = _url_figures(usual.repartition("url"), set_size)
+    spread = _url_figures(hot, F.count_distinct)
+    return gathered.unionByName(spread).where(F.col("records") > 1)
+
+
+def _url_figures(rows: DataFrame, count_distinct: Callable[[Column], Column]) -> DataFrame:
+    record = F.when(F.col("record_id").isNotNull(), F.struct("run_date", "record_id"))
+    # In a struct, an unknown date counts as a run. Adding zero makes -0 and 0 the same price.
+    run, price = F.struct("run_date"), F.col("price") + 0.0
+    figures = rows.groupBy(key_hash("url"), "url").agg(
+        count_distinct(record).alias("records"),
+        F.min("record_id").alias("first_record_id"),
+        count_distinct(run).alias("runs"),
+        count_distinct(F.col("title")).alias("titles"),
+        count_distinct(F.col("category")).alias("categories"),
+        count_distinct(price).alias("prices"),
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+    )
+    return figures.drop(KEY_HASH)
 
 
 def coverage(records: DataFrame, shop_categories: DataFrame) -> DataFrame:

@@ -104,6 +104,24 @@ def by_group_size(
     return small(usual).unionByName(large(oversized))
 
 
+def split_off_hot_keys(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the usual keys, and those of the hottest ones with more than ``limit`` rows.
+
+    Unlike :func:`by_group_size`, this starts no work and never shuffles the rows: keys are counted
+    by their hashes, of which :data:`HOT_KEYS` at most are broadcast. No key is on both sides.
+    """
+    hashed = rows.select("*", key_hash(*keys))
+    hot = hashed.groupBy(KEY_HASH).count().where(F.col("count") > limit)
+    hottest = F.broadcast(hot.orderBy(F.desc("count"), KEY_HASH).limit(HOT_KEYS))
+
+    def side(how: str) -> DataFrame:
+        return hashed.join(hottest, KEY_HASH, how).drop(KEY_HASH)
+
+    return side("left_anti"), side("left_semi")
+
+
 def first_with_stored(
     rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str], summary: Column
 ) -> DataFrame:
