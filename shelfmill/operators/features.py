analyze_clean_file: parse the clean JSON once

Symptom: analyze_clean_file read 1,250,004 rows for 250,000 products.
Evidence: Four stages each parsed all 89 MB of JSON: value counts, price counts, null counts and the CSV export. Two of them converted every timestamp, and two counted the same prices.
Fix: Reuse what the run has computed. The parsed products are checkpointed for the report and the export, and the price features take their quantiles from the report's value counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 557 -> 488 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.02 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1258 -> 1151 s, shuffle 0.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 22.09 -> 6.11 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 575 -> 502 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 69 -> 102 MB.

@@ -10,6 +10,7 @@ from shelfmill.operators.comparison import with_known_groups
 from shelfmill.operators.joins import with_group_values
 from shelfmill.operators.quantiles import QUARTILES, count_values, describe_counts
 from shelfmill.schemas import GROUP_FIELDS
+from shelfmill.sources.workspace import checkpoint
 
 # Names of the equal-sized price groups, cheapest first.
 PRICE_GROUPS = ("Low", "Mid-Low", "Mid-High", "High")
@@ -54,19 +55,28 @@ def with_price_quartiles(products: DataFrame, by: Sequence[str] = ()) -> DataFra
     return with_group_values(priced, quartiles.select(*by, *QUARTILES), by)
 
 
-def with_price_features(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_price_features(
+    products: DataFrame, by: Sequence[str] = (), counts: DataFrame | None = None
+) -> DataFrame:
     """Add nine price features, measured against all products or within each group of ``by``.
 
     They are expensive (above the median), five flags price_q_N (above the Nth percentile),
     price_group, price_flag and outlier. With fewer than four different prices, null counting as
     one, there are only that many price groups. Equal prices always get equal features.
+
+    The products' field ``counts``, by keys that include ``by``, spare a pass if they exist already.
     """
     price = F.col("price")
     products = products.withColumn("price", finite(price.cast("double")))
+    if counts is None:
+        price_counts = count_values(products, by, price)
+    else:
+        by_price = counts.where(F.col("field") == "price").groupBy(*by, "value")
+        price_counts = checkpoint(by_price.agg(F.sum("weight").alias("weight")))
     quantiles = {f"_p{percent}": percent / 100 for percent in FLAGGED_PERCENTILES}
     quantiles.update(_one_third=1 / 3, _two_thirds=2 / 3)
     different = F.count_if(F.col("weight") > 0).alias("_prices")
-    described = describe_counts(count_values(products, by, price), by, quantiles, different)
+    described = describe_counts(price_counts, by, quantiles, different)
     measured = with_group_values(products, described.select(*by, "_prices", *quantiles), by)
 
     def holds(condition: Column) -> Column:

@@ -167,24 +167,29 @@ def analyze_and_store(change: Change, products: DataFrame, out_dir: str) -> Anal
 def analyze(products: DataFrame, out_dir: str, report: Report | None = None) -> Report:
     """Write the full report as JSON and the products with their price features as CSV.
 
-    Both go to a new timestamped folder in ``out_dir``. Pass ``report`` if it exists already.
+    Both go to a new timestamped folder in ``out_dir``. Pass the ``report`` on these products if it
+    exists already. Either way, the products' source is read once.
     """
     folder = f"{out_dir}/{Run().stamped('analysis')}"
+    if report is None:
+        # Values, nulls and the export each take a pass, which would parse a JSON source anew.
+        products = checkpoint(products)
+        report = Report(products, per_source=False)
 
-    def write_report() -> Report:
-        written = report or Report(products, per_source=False)
-        sections = statistics_outline(written.fields)
+    def write_report() -> None:
+        sections = statistics_outline(report.fields)
         outline = {"statistics": sections, "trends": TREND_OUTLINE}
-        _write_document(written.figures, f"{folder}/full_report.json", outline)
+        _write_document(report.figures, f"{folder}/full_report.json", outline)
         headline = {name: sections[name] for name in ("summary", "nulls", "uniques")}
-        overall = written.figures.where((F.col("scope") == ALL) & F.col("section").isin(*headline))
+        overall = report.figures.where((F.col("scope") == ALL) & F.col("section").isin(*headline))
         log.info("Statistics: %s", json_documents(overall, [], text=headline).first().text)
-        return written
 
     def write_features() -> None:
-        write_files(with_price_features(products), f"{folder}/products_clean_report.csv", "csv")
+        featured = with_price_features(products, counts=report.counts)
+        write_files(featured, f"{folder}/products_clean_report.csv", "csv")
 
-    return side_by_side(products.sparkSession, write_report, write_features)[0]
+    side_by_side(products.sparkSession, write_report, write_features)
+    return report
 
 
 def purge_runs(change: Change, keep: int) -> None:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmill.operators.features import with_price_features
 from shelfmill.operators.report import STATISTICS_SECTIONS, Report
 from shelfmill.operators.report_json import TREND_OUTLINE, json_documents, statistics_outline
 from shelfmill.plans import analysis, runs
@@ -15,9 +16,11 @@ from shelfmill.plans.dashboard import write_dashboard
 from shelfmill.plans.tables import CLEAN, GROUP_STATS, SCRAPED, SUMMARIES, TREND_ROWS
 from shelfmill.queries import jobs
 from shelfmill.schemas import PRODUCT
+from shelfmill.sources.exports import read_files
 from shelfmill.sources.inputs import read_input, read_inputs
 from tests import naive_pages as naive
 from tests.support import (
+    INF,
     NAN,
     assert_same_rows,
     at,
@@ -147,6 +150,31 @@ def test_analyze_writes_the_report_and_the_features(spark, catalogue, tmp_path,
     assert featured.count() == 3 and '"median":30.0' in caplog.text
 
 
+@pytest.mark.parametrize("has_report", [False, True])
+def test_analyze_reads_its_source_once(spark, catalogue, tmp_path, has_report):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    report = Report(catalogue) if has_report else None
+    analysis.analyze(catalogue.mapInArrow(counting, PRODUCT), str(tmp_path), report)
+    assert rows_read.value == 3
+
+
+@pytest.mark.parametrize("prices", [[], [None, NAN, INF], [0.0, -0.0, 7.0, 7.0, 7.0, None, -INF]])
+def test_a_price_in_several_groups_is_one_price_to_the_features(spark, tmp_path, prices):
+    groups = [{}, {"source": "all"}, {"source": "a", "category": ""}]
+    odd = products(spark, *[{"id": 1, "price": p, **group} for p in prices for group in groups])
+    report = analysis.analyze(odd, str(tmp_path))
+    expected = with_price_features(odd)
+    written = read_files(spark, expected.schema, "csv", f"{tmp_path}/*/products_clean_report.csv")
+    assert rows_of(written) == rows_of(expected)
+    assert_same_rows(rows_of(report.figures), rows_of(Report(odd, per_source=False).figures))
+
+
 def test_a_report_on_no_products_or_few_columns_is_still_a_report(spark, catalogue):
     def document(report):
         outline = statistics_outline(report.fields) | {"trends": TREND_OUTLINE}
